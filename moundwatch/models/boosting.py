@@ -1,0 +1,143 @@
+"""Second-order gradient boosting as a series of Spark aggregations.
+
+MLlib's `GBTClassifier` takes only first-order steps, gives its first tree full weight and runs a shuffle for every
+level of every tree. Here tasks sum derivatives into histograms whose size does not depend on the data, Spark adds
+these up, and splits are read off the totals.
+
+Consecutive trees overlap: each pass over the data grows up to `max_depth` trees by one level each and finishes the
+oldest. A tree's last splits and all its leaf values see every earlier tree, as boosting requires. Only its upper
+splits are chosen before the last few trees are in. That takes one pass per tree instead of one per level.
+"""
+
+import math
+import pickle
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moundwatch.models.histograms import BINS, GrowingTree, add_trees, pack_blocks, sum_derivatives
+from moundwatch.models.scorers import Node
+from moundwatch.operators.column_stats import column_quantiles
+from moundwatch.schema import LABEL, ROW_KEY
+from moundwatch.session import shared_folder
+from moundwatch.settings import BoostedSettings
+
+_EDGE_ACCURACY = 2000
+_TREES_PER_CACHE_UPDATE = 10
+_TREES_PER_CHECKPOINT = 100
+_HISTOGRAMS_PER_MERGE = 32
+_MIN_GAIN = 1e-6
+
+
+def boost(
+    rows: DataFrame, features: Sequence[str], class_weights: Sequence[float], settings: BoostedSettings
+) -> tuple[list[Node], np.ndarray]:
+    """Fit boosted trees to rows without missing features. Returns their nodes and each feature's total split gain."""
+    edges = _bin_edges(rows, features)
+    blocks = _cached_blocks(rows, features, edges)
+    merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_MERGE)))
+    aggregate = partial(sum_derivatives, class_weights=np.array(class_weights), row_share=settings.row_share)
+    random = np.random.default_rng(settings.seed)
+
+    finished, growing, gains = [], [], np.zeros(len(features))
+    caches, n_cached = [blocks], 0
+    try:
+        while len(finished) < settings.trees:
+            if len(finished) + len(growing) < settings.trees and (settings.overlap_trees or not growing):
+                growing.append(_seedling(len(features), settings, random))
+            if len(finished) - n_cached == _TREES_PER_CACHE_UPDATE:
+                caches.append(_advance(caches[-1], finished[n_cached:], len(finished) % _TREES_PER_CHECKPOINT == 0))
+                n_cached = len(finished)
+
+            partials = caches[-1].mapPartitions(partial(aggregate, finished=finished[n_cached:], growing=growing))
+            sums = partials.treeReduce(np.add, merge_depth)
+            while len(caches) > 1:
+                caches.pop(0).unpersist()
+
+            ends = np.cumsum([2**tree.depth for tree in growing])
+            for tree, histogram in zip(growing, np.split(sums, ends[:-1], axis=1), strict=True):
+                _grow_level(tree, histogram, settings, gains)
+            if growing[0].depth == settings.max_depth:
+                finished.append(growing.pop(0))
+    finally:
+        for cache in caches:
+            cache.unpersist()
+    return [node for number, tree in enumerate(finished, 1) for node in _nodes(number, tree, features, edges)], gains
+
+
+def _bin_edges(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    sketches = column_quantiles(rows, features, [k / BINS for k in range(1, BINS)], _EDGE_ACCURACY)
+    quantiles = dict(sketches.select("feature", "quantiles").collect())
+    return [np.unique(quantiles[name]) for name in features]
+
+
+def _cached_blocks(rows: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray]) -> RDD:
+    """Blocks are kept in an RDD, because they are arrays that hundreds of passes read as they are."""
+    shared_folder(rows.sparkSession)
+    columns = rows.select(*features, F.col(LABEL).alias("label"), F.xxhash64(*ROW_KEY).alias("id"))
+    packed = columns.mapInArrow(partial(pack_blocks, edges=edges), "block binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _advance(blocks: RDD, trees: Sequence[GrowingTree], checkpoint: bool) -> RDD:
+    """Fold finished trees into the cached margins; a checkpoint bounds the work that a lost executor costs."""
+    advanced = blocks.map(partial(add_trees, trees=trees)).persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint:
+        advanced.checkpoint()
+    return advanced
+
+
+def _seedling(n_features: int, settings: BoostedSettings, random: np.random.Generator) -> GrowingTree:
+    n_nodes = 2 ** (settings.max_depth + 1)
+    return GrowingTree(
+        candidates=np.sort(random.permutation(n_features)[: max(1, int(settings.feature_share * n_features))]),
+        row_salt=random.integers(2**64, dtype=np.uint64) | np.uint64(1),
+        features=np.zeros(n_nodes, dtype=np.intp),
+        cuts=np.full(n_nodes, BINS, dtype=np.uint8),
+        yields=np.zeros(n_nodes),
+    )
+
+
+def _grow_level(tree: GrowingTree, histogram: np.ndarray, settings: BoostedSettings, gains: np.ndarray) -> None:
+    """Give each deepest node its best split, if any, and its children their Newton step. Adds to `gains`."""
+
+    def loss_saved(sums: np.ndarray) -> np.ndarray:
+        return sums.real**2 / (sums.imag + settings.leaf_penalty)
+
+    left = histogram.swapaxes(0, 1).cumsum(axis=2, dtype=np.complex128)
+    total = left[:, :, -1:]
+    right = total - left
+    gain = loss_saved(left) + loss_saved(right) - loss_saved(total)
+    gain[np.minimum(left.imag, right.imag) < settings.min_leaf_weight] = 0
+
+    index = np.arange(len(gain))
+    nodes = 2**tree.depth + index
+    candidate, cut = np.divmod(gain.reshape(len(gain), -1).argmax(axis=1), BINS)
+    best_gain = gain[index, candidate, cut]
+    splits = (best_gain > _MIN_GAIN) & ((nodes == 1) | (tree.cuts[nodes // 2] < BINS))
+    tree.features[nodes] = tree.candidates[candidate]
+    tree.cuts[nodes[splits]] = cut[splits]
+    np.add.at(gains, tree.features[nodes[splits]], best_gain[splits])
+
+    cut[~splits] = BINS - 1
+    for child, sums in ((2 * nodes, left[index, candidate, cut]), (2 * nodes + 1, right[index, candidate, cut])):
+        tree.yields[child] = -settings.learning_rate * sums.real / (sums.imag + settings.leaf_penalty)
+    tree.depth += 1
+
+
+def _nodes(number: int, tree: GrowingTree, features: Sequence[str], edges: Sequence[np.ndarray]) -> list[Node]:
+    """A finished tree as saved nodes, with its cuts turned back from bins into feature values."""
+    nodes, reached = [], [1]
+    for node in reached:
+        place, cut = tree.features[node], tree.cuts[node]
+        if cut < BINS:
+            nodes.append(Node(number, node, features[place], float(edges[place][cut])))
+            reached += [2 * node, 2 * node + 1]
+        else:
+            resting_node = node << (tree.depth + 1 - node.bit_length())
+            nodes.append(Node(number, node, None, float(tree.yields[resting_node])))
+    return nodes

@@ -1,0 +1,85 @@
+"""The task-side half of boosting: binning rows, and summing their derivatives by tree node, feature and bin."""
+
+import pickle
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BINS = 64
+
+# A batch of rows: `bins` (features by rows), `labels`, `ids` (hashes of the row keys) and current `margins`.
+Block = dict[str, np.ndarray]
+
+
+@dataclass
+class GrowingTree:
+    """A tree as arrays over node numbers: node k sends rows with a bin of `features[k]` above `cuts[k]` to 2k + 1.
+
+    A node that did not split has the cut `BINS` and passes all its rows to the left, so all rows end at one depth.
+    """
+
+    candidates: np.ndarray
+    row_salt: np.uint64
+    features: np.ndarray
+    cuts: np.ndarray
+    yields: np.ndarray
+    depth: int = 0
+
+    def locate(self, bins: np.ndarray) -> np.ndarray:
+        """The node that each row reaches."""
+        cells, rows, starts = bins.ravel(), np.arange(bins.shape[1]), self.features * bins.shape[1]
+        nodes = np.ones_like(rows)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (cells[starts[nodes] + rows] > self.cuts[nodes])
+        return nodes
+
+
+def pack_blocks(batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of features, `label` and `id` into a pickled block that takes one byte per feature value."""
+    for batch in batches:
+        bins = [np.searchsorted(cuts, batch.column(place).to_numpy(), "right") for place, cuts in enumerate(edges)]
+        block = {
+            "bins": np.array(bins, dtype=np.uint8),
+            "labels": batch["label"].to_numpy().astype(np.uint8),
+            "ids": batch["id"].to_numpy().view(np.uint64),
+            "margins": np.zeros(batch.num_rows),
+        }
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def add_trees(block: Block, trees: Sequence[GrowingTree]) -> Block:
+    """The block with the yields of finished trees added to its margins."""
+    return block | {"margins": sum((tree.yields[tree.locate(block["bins"])] for tree in trees), block["margins"])}
+
+
+def sum_derivatives(
+    blocks: Iterable[Block],
+    finished: Sequence[GrowingTree],
+    growing: Sequence[GrowingTree],
+    class_weights: np.ndarray,
+    row_share: float,
+) -> Iterator[np.ndarray]:
+    """One array of candidate features by nodes by bins, holding the deepest nodes of all growing trees side by side.
+
+    The real part of a cell sums the log loss's first derivative and the imaginary part its second, so that one
+    scatter adds both. A tree's sample of rows follows from hashes, so a retried task draws the same one.
+    """
+    first_nodes = np.cumsum([0] + [2**tree.depth for tree in growing])
+    sums = np.zeros((len(growing[0].candidates), first_nodes[-1] * BINS), dtype=np.complex128)
+    for block in blocks:
+        bins, labels = block["bins"], block["labels"]
+        chance = 1 / (1 + np.exp(-add_trees(block, finished)["margins"]))
+        derivatives = class_weights[labels] * (chance - labels + 1j * chance * (1 - chance))
+        for tree, first_node in zip(growing, first_nodes[:-1], strict=True):
+            sampled = derivatives * ((block["ids"] * tree.row_salt) >> np.uint64(32) < row_share * 2**32)
+            node_cells = (tree.locate(bins) - 2**tree.depth + first_node) * BINS
+            for cells, feature in zip(sums, tree.candidates, strict=True):
+                np.add.at(cells, node_cells + bins[feature], sampled)
+    yield sums.astype(np.complex64).reshape(len(sums), -1, BINS)

@@ -14,7 +14,7 @@ _MAX_BROADCAST_GROUPS = 10_000
 
 def fill_with_table_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the nulls of each double column with its median over all rows; a column without values stays null."""
-    medians = median_by_column(rows, columns)
+    medians = median_by_column(rows, columns) if columns else {}
     return rows.fillna(medians) if medians else rows
 
 

@@ -62,6 +62,18 @@ class Sequences:
         """Add one layer of columns; all windows in a layer are evaluated in one pass."""
         return replace(self, working_rows=self.working_rows.withColumns(dict(columns))) if columns else self
 
+    def with_running_max(self, name: str, value: Column, ahead: int = 0) -> Self:
+        """Add the largest `value` from the start of the sequence to `ahead` rows after the current one."""
+        in_block = F.max(value).over(self.ordered.rowsBetween(Window.unboundedPreceding, ahead))
+        if self.oversized is None:
+            return self.with_columns({name: in_block})
+        block = [*self.keys, _BLOCK]
+        own_rows = self.working_rows.where(F.isnotnull(_BLOCK) & ~F.col(_BORROWED))
+        earlier = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        carried = own_rows.groupBy(*block).agg(F.max(F.max(value)).over(earlier).alias(name))
+        rows = self.working_rows.join(broadcast_if_small(carried), block, "left")
+        return replace(self, working_rows=rows.withColumn(name, F.greatest(name, in_block)))
+
     def at_least(self, length: int) -> Self:
         """Keep the sequences that have at least `length` rows."""
         return replace(self, working_rows=self.working_rows.where(F.col(LENGTH) >= length))

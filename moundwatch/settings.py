@@ -80,13 +80,20 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostedSettings:
-    """Gradient-boosted trees with logistic loss, each grown on a share of the rows and of the features."""
+    """Gradient-boosted trees with logistic loss, each grown on a share of the rows and of the features.
+
+    `leaf_penalty` is the L2 penalty on leaf values, and `min_leaf_weight` the least summed second derivative in a
+    leaf. Without `overlap_trees` each tree is finished before the next starts, at `max_depth` times the passes.
+    """
 
     trees: int = 500
     max_depth: int = 6
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
+    leaf_penalty: float = 1.0
+    min_leaf_weight: float = 1.0
+    overlap_trees: bool = True
     seed: int = 42
 
 

@@ -10,11 +10,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundwatch.functions.dates import Period
 from moundwatch.sources.table import Table
 
 # The partition column of tables that are split by day, week, month or year.
 PERIOD = "period"
 _MAX_FOLDERS_PER_PARTITION = 16
+# The number of rows from which a table is worth splitting by month, and by day.
+_MONTHLY_FROM_ROWS = 5_000_000
+_DAILY_FROM_ROWS = 100_000_000
+
+
+def period_for(rows: DataFrame, coarsest: Period = "year") -> Period:
+    """The period to split a table of these rows by: finer periods rewrite less, but cut small tables into crumbs."""
+    n_rows = rows.count()
+    if n_rows >= _DAILY_FROM_ROWS:
+        return "day"
+    return "month" if n_rows >= _MONTHLY_FROM_ROWS else coarsest
 
 
 def clustered(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

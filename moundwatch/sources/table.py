@@ -19,7 +19,9 @@ from moundwatch.sources.files import Files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True}}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# With a null marker that never occurs, a bare empty field still reads as null but a quoted one as empty text.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
 
 class MissingTableError(FileNotFoundError):
@@ -72,7 +74,7 @@ class Table:
         if not folders:
             return literal_table(self.spark, [], state["schema"])
         schema = StructType.fromDDL(state["schema"])
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **_OPTIONS[self._format])
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **_READ_OPTIONS[self._format])
         return reader.load([f"{self.path}/{folder}" for folder in folders], self._format).to(schema)
 
     def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
@@ -87,7 +89,7 @@ class Table:
         state = self._state()
         version = state["version"] + 1
         target = f"write={version:08d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.options(**_OPTIONS[self._format])
+        writer = rows.write.options(**_WRITE_OPTIONS[self._format])
         writer.save(f"{self.path}/{target}", self._format, partitionBy=self.partition_by)
 
         written = [target]

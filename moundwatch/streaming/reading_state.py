@@ -1,0 +1,77 @@
+"""The task-side half of the rolling readings: slotting arrivals into their appearance and measuring each window."""
+
+import sys
+from bisect import bisect_left
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = "at_bats array<bigint>, pitch_numbers array<bigint>, speeds array<double>, spins array<double>"
+READING_COLUMNS = {
+    "game_pk": "bigint",
+    "pitcher": "bigint",
+    "at_bat_number": "bigint",
+    "pitch_number": "bigint",
+    "pitches_seen": "int",
+    "roll_velocity_mean": "double",
+    "roll_velocity_std": "double",
+    "roll_velocity_slope": "double",
+    "velocity_decay": "double",
+    "roll_spin_mean": "double",
+}
+_ARRIVAL = ("received_at", "at_bat_number", "pitch_number", "release_speed", "release_spin_rate")
+
+
+def take_readings(
+    appearance: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState, window: int, baseline_pitches: int
+) -> Iterator[pd.DataFrame]:
+    """Add one appearance's new pitches to its state in order of arrival, and yield their readings."""
+    at_bats, pitch_numbers, speeds, spins = map(list, state.getOption or [()] * 4)
+    seen = list(zip(at_bats, pitch_numbers, strict=True))
+    arrivals = {row[1:3]: row for frame in frames for row in zip(*(frame[name] for name in _ARRIVAL), strict=True)}
+
+    taken = []
+    recent_speeds, recent_spins = np.full((2, len(arrivals), window), np.nan)
+    early_speeds = np.full((len(arrivals), baseline_pitches), np.nan)
+    for _, at_bat, pitch_number, speed, spin in sorted(arrivals.values()):
+        place = bisect_left(seen, (at_bat, pitch_number))
+        if seen[place : place + 1] == [(at_bat, pitch_number)]:
+            continue
+        seen.insert(place, (at_bat, pitch_number))
+        speeds.insert(place, speed)
+        spins.insert(place, spin)
+        row, n_seen = len(taken), place + 1
+        n_recent, n_early = min(n_seen, window), min(n_seen, baseline_pitches)
+        recent_speeds[row, :n_recent] = speeds[n_seen - n_recent : n_seen]
+        recent_spins[row, :n_recent] = spins[n_seen - n_recent : n_seen]
+        early_speeds[row, :n_early] = speeds[:n_early]
+        taken.append((*appearance, at_bat, pitch_number, n_seen))
+
+    if taken:
+        state.update((*map(list, zip(*seen, strict=True)), speeds, spins))
+        statistics = _statistics(*(values[: len(taken)] for values in (recent_speeds, recent_spins, early_speeds)))
+        yield pd.DataFrame(dict(zip(READING_COLUMNS, [*np.array(taken).T, *statistics], strict=True)))
+
+
+def _statistics(speeds: np.ndarray, spins: np.ndarray, early_speeds: np.ndarray) -> list[np.ndarray]:
+    """The five readings of each row's window. NaN marks a missing value, and Spark reads it back as null."""
+    known = ~np.isnan(speeds)
+    n_known = known.sum(axis=1)
+    places = np.where(known, np.arange(speeds.shape[1]), np.nan)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mean = _mean(speeds)
+        speed_offsets, place_offsets = speeds - mean[:, None], places - _mean(places)[:, None]
+        deviation = np.sqrt(_mean(speed_offsets**2) * n_known / (n_known - 1))
+        slope = _mean(speed_offsets * place_offsets) / _mean(place_offsets**2)
+        return [mean, deviation, slope, mean - _mean(early_speeds), _mean(spins)]
+
+
+def _mean(values: np.ndarray) -> np.ndarray:
+    known = ~np.isnan(values)
+    return values.sum(axis=1, where=known) / known.sum(axis=1)

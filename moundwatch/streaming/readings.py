@@ -1,0 +1,46 @@
+"""Trailing-window readings as they looked when each pitch came in, never corrected afterwards."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from moundwatch.features.appearances import has_appearance
+from moundwatch.functions.dates import epoch_micros
+from moundwatch.schema import APPEARANCE, FEED_COLUMNS, PITCH_KEY, ddl
+from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
+from moundwatch.streaming.jobs import LiveJob
+from moundwatch.streaming.reading_state import READING_COLUMNS, STATE_SCHEMA, take_readings
+
+
+class RollingReadings(LiveJob):
+    """Appends one row per pitch, computed from the earlier pitches of its appearance that had arrived by then.
+
+    The stream must come in `received_at` order. State is four numbers per distinct pitch and never expires, since a
+    pitch of any age may still come; on a cluster, keep it on disk with the RocksDB state store.
+    """
+
+    input_columns = FEED_COLUMNS
+
+    def __init__(self, spark: SparkSession, folder: str, settings: FeatureSettings = FEATURE_DEFAULTS) -> None:
+        super().__init__(spark, folder)
+        self.settings = settings
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Spark's state store and file sink commit together, which makes each row appear exactly once."""
+        arrivals = stream.where(has_appearance()).select(
+            *PITCH_KEY, "release_speed", "release_spin_rate", epoch_micros("received_at").alias("received_at")
+        )
+        readings = arrivals.groupBy(*APPEARANCE).applyInPandasWithState(
+            partial(take_readings, window=self.settings.window, baseline_pitches=self.settings.baseline_pitches),
+            ddl(READING_COLUMNS),
+            STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        return readings.writeStream.format("parquet").option("path", f"{self.folder}/readings")
+
+    def result(self) -> DataFrame:
+        """All readings so far."""
+        return self.spark.read.schema(ddl(READING_COLUMNS)).parquet(f"{self.folder}/readings")
