@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moundwatch.functions.pitch_values import fastball_speed, is_fastball, is_hard_contact
 from moundwatch.operators.sequences import Sequences
+from moundwatch.operators.trailing import frame_rate, trailing_rate
 from moundwatch.schema import LABEL
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
 
@@ -14,12 +15,15 @@ SPEED_TOLERANCE = 1e-9
 
 def look_ahead(appearances: Sequences, settings: FeatureSettings = FEATURE_DEFAULTS) -> dict[str, Column]:
     """What the next `horizon` pitches hold: their number, their fastballs, fastball speed and hard-contact rate."""
-    future = appearances.following(settings.horizon)
+
+    def in_future(count: Column) -> Column:
+        return appearances.whole_number_total(count, 1, settings.horizon).cast("int")
+
     return {
-        "future_pitches": F.count("*").over(future).cast("int"),
-        "future_fastballs": F.count_if(is_fastball(settings)).over(future).cast("int"),
-        "future_fb_velocity": F.avg(fastball_speed(settings)).over(future),
-        "future_hc_rate": F.avg(is_hard_contact(settings)).over(future),
+        "future_pitches": in_future(F.count("*")),
+        "future_fastballs": in_future(F.count_if(is_fastball(settings))),
+        "future_fb_velocity": F.avg(fastball_speed(settings)).over(appearances.following(settings.horizon)),
+        "future_hc_rate": frame_rate(appearances, is_hard_contact(settings), 1, settings.horizon),
     }
 
 
@@ -27,7 +31,7 @@ def label_evidence(appearances: Sequences, settings: FeatureSettings = FEATURE_D
     """A struct of all that a label rests on: `look_ahead`, the fastball baseline and the current hard-contact rate."""
     fields = look_ahead(appearances, settings) | {
         "baseline_speed": appearances.head_mean(fastball_speed(settings), settings.baseline_pitches),
-        "current_hc_rate": F.avg(is_hard_contact(settings)).over(appearances.trailing(settings.window)),
+        "current_hc_rate": trailing_rate(appearances, is_hard_contact(settings), settings.window),
     }
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
@@ -46,19 +50,19 @@ def can_be_labelled(evidence: Column, settings: FeatureSettings = FEATURE_DEFAUL
     )
 
 
-def fatigue_label(evidence: Column, settings: FeatureSettings = FEATURE_DEFAULTS) -> Column:
-    """1 or 0 from `label_evidence`, or null where the pitch cannot be labelled.
+def is_fatigued(evidence: Column, settings: FeatureSettings = FEATURE_DEFAULTS) -> Column:
+    """1 or 0 from the `label_evidence` of a pitch that can be labelled.
 
     Speed is compared with the early-game baseline, but hard contact with the current trailing rate. A missing rate
     on either side gives 0.
     """
     slower = has_slowed(evidence["future_fb_velocity"], evidence["baseline_speed"], settings)
     hit_harder = evidence["future_hc_rate"] >= evidence["current_hc_rate"] + settings.contact_rise
-    return F.when(can_be_labelled(evidence, settings), F.when(slower & hit_harder, 1).otherwise(0))
+    return F.when(slower & hit_harder, 1).otherwise(0)
 
 
 def with_label(appearances: Sequences, settings: FeatureSettings = FEATURE_DEFAULTS, name: str = LABEL) -> Sequences:
-    """Add the fatigue label of every pitch."""
-    evidence = f"{name}_evidence"
-    gathered = appearances.with_columns({evidence: label_evidence(appearances, settings)})
-    return gathered.with_columns({name: fatigue_label(F.col(evidence), settings)})
+    """Add the fatigue label of every pitch: 1, 0, or null where it cannot be labelled."""
+    gathered = appearances.with_columns({f"{name}_evidence": label_evidence(appearances, settings)})
+    evidence = F.col(f"{name}_evidence")
+    return gathered.with_columns({name: F.when(can_be_labelled(evidence, settings), is_fatigued(evidence, settings))})

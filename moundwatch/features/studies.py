@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwatch.features.appearances import distinct_pitches, has_appearance, number_pitches
-from moundwatch.features.labels import fatigue_label, label_evidence, with_label
+from moundwatch.features.labels import can_be_labelled, is_fatigued, label_evidence, with_label
 from moundwatch.features.windows import with_features
 from moundwatch.functions.dates import in_years
 from moundwatch.functions.numbers import ranking_value
@@ -16,6 +16,7 @@ from moundwatch.functions.pitch_values import fastball_speed
 from moundwatch.operators.groups import top_rows
 from moundwatch.operators.lookups import literal_table
 from moundwatch.operators.sequences import LENGTH
+from moundwatch.operators.trailing import trailing_mean
 from moundwatch.schema import APPEARANCE, LABEL, POSITION
 from moundwatch.settings import FEATURE_DEFAULTS, NULL_POLICIES, TOP_N, FeatureSettings
 
@@ -51,21 +52,26 @@ def label_sensitivity(
 
     All combinations share one shuffle and one window pass.
     """
-    variants = [
-        replace(settings, horizon=horizon, speed_drop=float(drop), contact_rise=float(rise))
-        for horizon, drop, rise in product(horizons, speed_drops, contact_rises)
-    ]
+    rules = list(product(map(float, speed_drops), map(float, contact_rises)))
+    by_horizon = {f"next_{horizon}": replace(settings, horizon=horizon) for horizon in horizons}
     appearances = number_pitches(pitches, replace(settings, horizon=max(horizons)))
-    evidence = {f"next_{h}": label_evidence(appearances, replace(settings, horizon=h)) for h in horizons}
-    labels = [fatigue_label(F.col(f"next_{variant.horizon}"), variant) for variant in variants]
+    outlooks = [
+        F.struct(
+            F.lit(own.horizon).alias("horizon"),
+            F.when(can_be_labelled(F.col(name), own), F.col(name)).alias("evidence"),
+        )
+        for name, own in by_horizon.items()
+    ]
+    labels = [is_fatigued(F.col("evidence"), replace(settings, speed_drop=d, contact_rise=r)) for d, r in rules]
     counts = (
-        appearances.with_columns(evidence)
+        appearances.with_columns({name: label_evidence(appearances, own) for name, own in by_horizon.items()})
         .rows()
-        .select(*APPEARANCE, F.posexplode(F.array(*labels)).alias("variant", LABEL))
-        .where(F.isnotnull(LABEL))
-        .groupBy(*APPEARANCE, "variant")
-        .agg(F.count("*").alias("n_labelled"), F.sum(LABEL).alias("n_positive"))
-        .groupBy("variant")
+        .select(*APPEARANCE, F.inline(F.array(*outlooks)))
+        .where(F.isnotnull("evidence"))
+        .groupBy(*APPEARANCE, "horizon")
+        .agg(F.count("*").alias("n_labelled"), F.array(*map(F.sum, labels)).alias("positives"))
+        .select("horizon", "n_labelled", F.posexplode("positives").alias("rule", "n_positive"))
+        .groupBy("horizon", "rule")
         .agg(
             F.sum("n_labelled").alias("n_labelled"),
             F.sum("n_positive").alias("n_positive"),
@@ -74,10 +80,10 @@ def label_sensitivity(
     )
     grid = literal_table(
         pitches.sparkSession,
-        [(number, v.horizon, v.speed_drop, v.contact_rise) for number, v in enumerate(variants)],
-        "variant int, horizon int, speed_drop double, contact_rise double",
+        [(horizon, number, *rule) for horizon in horizons for number, rule in enumerate(rules)],
+        "horizon int, rule int, speed_drop double, contact_rise double",
     )
-    complete = grid.join(counts, "variant", "left").drop("variant").fillna(0)
+    complete = grid.join(counts, ["horizon", "rule"], "left").drop("rule").fillna(0)
     return complete.withColumn("positive_rate", F.try_divide("n_positive", "n_labelled"))
 
 
@@ -91,7 +97,7 @@ def decay_by_window_length(
     decays = [
         F.struct(
             F.lit(length).alias("window_length"),
-            (F.avg(speed).over(appearances.trailing(length)) - baseline).alias("decay"),
+            (trailing_mean(appearances, speed, length) - baseline).alias("decay"),
         )
         for length in lengths
     ]

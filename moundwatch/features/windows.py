@@ -13,14 +13,10 @@ from moundwatch.features.appearances import HAS_BARREL_FLAGS, number_pitches
 from moundwatch.features.catalog import FEATURES
 from moundwatch.functions.pitch_values import fallback_barrel, fastball_speed, offspeed_speed, pitch_values
 from moundwatch.operators.sequences import Sequences
+from moundwatch.operators.trailing import trailing_mean, trailing_rate, trailing_slope, trailing_std
 from moundwatch.schema import APPEARANCE, POSITION
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
 
-
-def _slope(column: str) -> Column:
-    return F.regr_slope(column, POSITION)
-
-
 # Each baseline is the mean of one per-pitch value over the start of the appearance.
 BASELINES = {
     "baseline_velocity": "release_speed",
@@ -33,7 +29,7 @@ BASELINES = {
 }
 
 # A column `roll_<stem>_<statistic>` is that statistic of the stem's per-pitch value over the trailing window.
-_STATISTICS = {"mean": F.avg, "rate": F.avg, "std": F.stddev_samp, "slope": _slope}
+_STATISTICS = {"mean": trailing_mean, "rate": trailing_rate, "std": trailing_std, "slope": trailing_slope}
 _STEMS = {
     "velocity": "release_speed",
     "fb_velocity": "fastball_speed",
@@ -102,14 +98,13 @@ def _per_pitch(settings: FeatureSettings) -> dict[str, Column]:
 
 
 def _over_pitches(appearances: Sequences, settings: FeatureSettings, names: Collection[str]) -> dict[str, Column]:
-    recent = appearances.trailing(settings.window)
     columns = {}
     for name in names:
         if name in BASELINES:
             columns[name] = appearances.head_mean(F.col(BASELINES[name]), settings.baseline_pitches)
         elif name.startswith("roll_"):
             stem, _, statistic = name.removeprefix("roll_").rpartition("_")
-            columns[name] = _STATISTICS[statistic](_STEMS[stem]).over(recent)
+            columns[name] = _STATISTICS[statistic](appearances, F.col(_STEMS[stem]), settings.window)
     return columns
 
 

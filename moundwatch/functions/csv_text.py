@@ -1,48 +1,46 @@
-"""Splitting and typing CSV records whose layout is only known row by row.
-
-`from_csv` needs one schema for all rows and reads past an unclosed quote without a sign, so it can neither follow
-drifting headers nor tell a cut line from a whole one.
-"""
+"""Splitting and typing CSV records whose layout is only known row by row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'\G("{_QUOTED_BODY}"[^,]*+|[^,"][^,]*+|),'
+# Spark's CSV reader pads short records and reads past an unclosed quote without a sign. A marker is therefore
+# appended to each line: it comes out as a field of its own, in the expected place, only if the line is whole.
+_END_MARKER = "\x1eend\x1e"
+_CSV_OPTIONS = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 
-_INTEGER = r"\A *[+-]?\d+(?:\.0+)? *\z"
-_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _ISO_DATE = rf"\A *\d{{4}}-\d\d-\d\d(?:[ T]{_TIME_OF_DAY})? *\z"
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a record with their quoting, up to but not including one whose quote never closes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def covers_line(fields: Column, line: Column) -> Column:
-    """Whether `raw_fields` got to the end of the line, that is, whether every quote was closed."""
-    return F.octet_length(F.array_join(fields, ",")) == F.octet_length(line)
+def read_record(line: Column, n_fields: Column, width: int) -> Column:
+    """A line that should have `n_fields` fields, at most `width`, as a struct of texts. Empty fields are null."""
+    marked = F.concat(line, F.lit(f",{_END_MARKER}"), F.repeat(F.lit(","), width - n_fields))
+    return F.from_csv(marked, ", ".join(f"field_{place} string" for place in range(width + 1)), _CSV_OPTIONS)
 
 
-def field_text(field: Column) -> Column:
-    """A raw field without its quoting; null if that leaves nothing."""
-    unquoted = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+def is_complete(fields: Column, n_fields: Column) -> Column:
+    """Whether an array of the fields of `read_record` came from exactly `n_fields` fields with all quotes closed."""
+    return F.get(fields, n_fields) == _END_MARKER
 
 
 def to_integer(text: Column) -> Column:
     """A whole number that may be padded or end in `.0`; null for anything else."""
-    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    bare = F.rtrim(text)
+    digits = F.when(bare.endswith(".0"), F.left(bare, F.length(bare) - 2)).when(_ends_like_a_number(text), text)
+    return digits.try_cast("bigint")
 
 
 def to_double(text: Column) -> Column:
     """A decimal number that may be padded; null for anything else, including words such as `NA` and `nan`."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    is_hexadecimal = text.contains("x") | text.contains("X")
+    return F.when(_ends_like_a_number(text) & ~is_hexadecimal, text.try_cast("double"))
 
 
 def to_date(text: Column) -> Column:
     """An ISO date that may carry a time of day; null for anything else."""
     return F.when(text.rlike(_ISO_DATE), F.substring(F.ltrim(text), 1, 10).try_cast("date"))
+
+
+def _ends_like_a_number(text: Column) -> Column:
+    """A cheap test that spares words the cost of a failing cast, and rules out Java's `1f` and `1d`."""
+    return F.lit("0123456789.").contains(F.substring(F.rtrim(text), -1, 1))

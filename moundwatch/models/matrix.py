@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundwatch.features.catalog import FEATURES, describe_features, widen_features
+from moundwatch.features.catalog import FEATURES, describe_features, require_features, widen_features
 from moundwatch.functions.dates import in_years
 from moundwatch.operators.column_stats import column_medians, column_moments, median_by_column
 from moundwatch.operators.lookups import literal_table
@@ -104,11 +104,11 @@ def train_fill_values(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS
 
 def design_matrix(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS) -> DesignMatrix:
     """Split the feature rows and fill them with train medians; test rows influence neither step."""
-    features = widen_features(features)
+    require_features(features)
     rows, fill_values = concurrently(
         features.sparkSession, [lambda: assign_subsets(features, split), lambda: train_fill_values(features, split)]
     )
-    return DesignMatrix(rows.selectExpr(*ROW_KEY, "subset", *FEATURES, LABEL).fillna(fill_values), fill_values)
+    return DesignMatrix(widen_features(rows, fill_values).selectExpr(*ROW_KEY, "subset", *FEATURES, LABEL), fill_values)
 
 
 def feature_scaling(rows: DataFrame) -> dict[str, tuple[float, float]]:

@@ -4,6 +4,7 @@ Both are plain tables, so a model fitted elsewhere can be scored here and the ot
 one of the 38 features reads as null.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -58,13 +59,11 @@ class LinearScorer:
 
     def probability(self, inputs: Mapping[str, str]) -> Column:
         """The probability as one native expression, given the SQL expression for each feature."""
-        parts = [f"{sum(term.weight for term in self.rows if term.feature == INTERCEPT)}D"]
-        parts += [
-            f"coalesce(({inputs[term.feature]} - {term.center}D) * {term.weight / term.spread}D, 0D)"
-            for term in self.rows
-            if term.feature in self.features
-        ]
-        return sigmoid(F.expr(" + ".join(parts)))
+        slopes = {term: term.weight / term.spread for term in self.rows if term.feature in self.features}
+        intercept = sum(term.weight for term in self.rows if term.feature == INTERCEPT)
+        constant = intercept - math.fsum(term.center * slope for term, slope in slopes.items())
+        parts = [f"coalesce({inputs[term.feature]}, {term.center}D) * {slope}D" for term, slope in slopes.items()]
+        return sigmoid(F.expr(" + ".join([*parts, f"{constant}D"])))
 
 
 @dataclass(frozen=True)

@@ -73,7 +73,7 @@ def column_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 def median_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has a value, by name."""
-    medians = dict(column_medians(rows, columns).select("feature", "median_value").collect())
+    medians = dict(column_medians(rows, columns).select("feature", "median_value").collect()) if columns else {}
     return {name: medians[name] for name in columns if medians.get(name) is not None}
 
 

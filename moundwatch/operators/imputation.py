@@ -1,23 +1,17 @@
-"""Filling missing values with exact medians."""
+"""Filling missing values with the exact medians of their group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundwatch.operators.column_stats import column_medians, median_by_column
+from moundwatch.operators.column_stats import column_medians
 from moundwatch.operators.lookups import broadcast_if_small
 from moundwatch.session import materialize
 
 _MAX_BROADCAST_GROUPS = 10_000
 
 
-def fill_with_table_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the nulls of each double column with its median over all rows; a column without values stays null."""
-    medians = median_by_column(rows, columns) if columns else {}
-    return rows.fillna(medians) if medians else rows
-
-
 def fill_with_group_medians(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], oversized: DataFrame | None
 ) -> DataFrame:

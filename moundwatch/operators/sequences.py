@@ -21,6 +21,7 @@ LENGTH = "sequence_length"
 _BLOCK = "_block"
 _BORROWED = "_borrowed"
 _FIRST_COPY = "_first_copy"
+_STEP = "_step"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,11 @@ class Sequences:
     ordered: WindowSpec
     oversized: DataFrame | None
 
+    @property
+    def step(self) -> Column:
+        """A number that rises by one from row to row like the position, but stays small in any sequence."""
+        return F.col(self.position if self.oversized is None else _STEP).cast("double")
+
     def trailing(self, length: int) -> WindowSpec:
         """The current row and up to `length - 1` before it."""
         return self.ordered.rowsBetween(1 - length, Window.currentRow)
@@ -54,6 +60,15 @@ class Sequences:
         """The head and the reachable rows up to the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    def whole_number_total(self, aggregate: Column, first: int, last: int) -> Column:
+        """A count, or a sum of whole numbers, over the rows from offset `first` to `last`.
+
+        Such totals are exact as a difference of running totals, whose cost does not grow with the frame.
+        """
+        through_last = aggregate.over(self.ordered.rowsBetween(Window.unboundedPreceding, last))
+        before_first = aggregate.over(self.ordered.rowsBetween(Window.unboundedPreceding, first - 1))
+        return through_last - F.zeroifnull(before_first)
+
     def head_mean(self, value: Column, length: int) -> Column:
         """The mean of `value` over the first `length` rows of the sequence, on every row."""
         return F.avg(F.when(F.col(self.position) <= length, value)).over(_whole(self.ordered))
@@ -82,7 +97,7 @@ class Sequences:
         """Every row once, with its position, its sequence's `LENGTH` and the columns added since."""
         if self.oversized is None:
             return self.working_rows
-        return self.working_rows.where(~F.col(_BORROWED)).drop(_BLOCK, _BORROWED)
+        return self.working_rows.where(~F.col(_BORROWED)).drop(_BLOCK, _BORROWED, _STEP)
 
 
 def number_sequences(
@@ -105,16 +120,17 @@ def number_sequences(
 
     if oversized is None:
         ordered = Window.partitionBy(*keys).orderBy(*sort)
-        number, length = F.dense_rank().over(ordered), F.col(position)
+        numbers, length = {position: F.dense_rank().over(ordered).cast("bigint")}, F.col(position)
     else:
         blocks = _cut_into_blocks(rows.join(oversized, list(keys), "semi"), keys, order, position, reach, list(maxima))
         intact = rows.join(oversized, list(keys), "anti").select(*rows.columns, F.lit(False).alias(_BORROWED))
         rows = intact.unionByName(blocks, allowMissingColumns=True)
         ordered = Window.partitionBy(*keys, _BLOCK).orderBy(*sort)
-        number, length = F.coalesce(position, F.dense_rank().over(ordered)), F.coalesce(LENGTH, position)
+        step = F.dense_rank().over(ordered)
+        numbers, length = {position: F.coalesce(position, step), _STEP: step}, F.coalesce(LENGTH, position)
 
     first_copy = F.row_number().over(ordered) == F.rank().over(ordered)
-    numbered = rows.withColumns({position: number.cast("bigint"), _FIRST_COPY: first_copy})
+    numbered = rows.withColumns(numbers | {_FIRST_COPY: first_copy})
     spread = {LENGTH: length} | {name: F.col(name) for name in maxima}
     numbered = (
         numbered.where(_FIRST_COPY)

@@ -1,8 +1,9 @@
 """From landed extracts to season tables, and from those to one table that holds each pitch once."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,19 @@ from pyspark.sql import functions as F
 from moundwatch.features.appearances import distinct_pitches
 from moundwatch.operators.groups import keep_first
 from moundwatch.plans.warehouse import Warehouse
-from moundwatch.schema import PITCH_KEY
+from moundwatch.schema import PITCH_COLUMNS, PITCH_KEY
 from moundwatch.session import cached
 from moundwatch.sources.calendar import with_season
 from moundwatch.sources.extracts import Extracts
-from moundwatch.sources.parsing import ORIGIN, accepted, file_layouts, missing_columns, parse_lines, rejected
+from moundwatch.sources.parsing import (
+    ORIGIN,
+    accepted,
+    conform_pitches,
+    file_layouts,
+    missing_columns,
+    parse_lines,
+    rejected,
+)
 from moundwatch.sources.table import MissingTableError, Table
 
 log = logging.getLogger(__name__)
@@ -90,10 +99,19 @@ def write_combined(warehouse: Warehouse, seasons: Collection[int], force: bool =
         raise MissingTableError(f"None of the chosen seasons has a table under {warehouse.seasons.path}.")
     if force or warehouse.combined.notes() != notes:
         first_copies = keep_first(warehouse.seasons.read(seasons), PITCH_KEY, ORIGIN).drop("line_id", "file_id")
-        warehouse.combined.overwrite(first_copies.sortWithinPartitions("season", *PITCH_KEY), notes)
-    n_pitches = warehouse.combined.read().count()
-    log.info("The combined table at %s holds %d pitches", warehouse.combined.path, n_pitches)
-    return n_pitches
+        _store_combined(warehouse, first_copies, notes)
+    return _count_combined(warehouse)
+
+
+def combine_columnar(extracts: Sequence[DataFrame], calendar: DataFrame, warehouse: Warehouse) -> int:
+    """Build the combined table from extracts that are tables already, whatever their columns and types.
+
+    Of several copies of a pitch, the one from the earliest extract wins. Returns the number of pitches.
+    """
+    ranked = (conform_pitches(extract).withColumn("extract_no", F.lit(n)) for n, extract in enumerate(extracts))
+    first_copies = keep_first(reduce(DataFrame.union, ranked), PITCH_KEY, ["extract_no", F.xxhash64(*PITCH_COLUMNS)])
+    _store_combined(warehouse, with_season(first_copies.drop("extract_no"), calendar), {})
+    return _count_combined(warehouse)
 
 
 def store_first_fetches(extracts: Extracts, calendar: DataFrame, table: Table) -> None:
@@ -115,6 +133,16 @@ def store_by_season(pitches: DataFrame, calendar: DataFrame, table: Table) -> No
     table.overwrite(with_season(distinct_pitches(pitches), calendar).sortWithinPartitions("season", "game_pk"))
 
 
+def _store_combined(warehouse: Warehouse, pitches: DataFrame, notes: dict) -> None:
+    warehouse.combined.overwrite(pitches.sortWithinPartitions("season", *PITCH_KEY), notes)
+
+
+def _count_combined(warehouse: Warehouse) -> int:
+    n_pitches = warehouse.combined.read().count()
+    log.info("The combined table at %s holds %d pitches", warehouse.combined.path, n_pitches)
+    return n_pitches
+
+
 def _store_lines(parsed: DataFrame, seasons: list[int | None], warehouse: Warehouse, force: bool) -> None:
     """Write the parsed lines of some seasons. Empty seasons come up in every run, so no change means no write."""
     with cached(parsed):

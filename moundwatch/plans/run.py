@@ -12,7 +12,7 @@ from moundwatch.plans.ingest import IngestResult, ingest_seasons, write_combined
 from moundwatch.plans.training import TrainingResult, train_and_compare
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.schema import LABEL
-from moundwatch.settings import FEATURE_DEFAULTS, TRAINING_DEFAULTS, FeatureSettings, TrainingSettings
+from moundwatch.settings import DEFAULTS, Settings
 from moundwatch.sources.extracts import Extracts
 from moundwatch.sources.table import MissingTableError, Table
 
@@ -27,8 +27,6 @@ class RunOptions:
     skip_features: bool = False
     skip_training: bool = False
     season_by_season: bool = False
-    features: FeatureSettings = FEATURE_DEFAULTS
-    training: TrainingSettings = TRAINING_DEFAULTS
 
 
 @dataclass(frozen=True)
@@ -40,7 +38,11 @@ class RunResult:
 
 
 def run_stages(
-    extracts: Extracts | None, calendar: DataFrame, warehouse: Warehouse, options: RunOptions | None = None
+    extracts: Extracts | None,
+    calendar: DataFrame,
+    warehouse: Warehouse,
+    options: RunOptions | None = None,
+    settings: Settings = DEFAULTS,
 ) -> RunResult:
     """Ingest, build features and train, each stage reading what the one before stored in the warehouse.
 
@@ -57,10 +59,10 @@ def run_stages(
     if not options.skip_features:
         _require(warehouse.combined, needed_by="feature", made_by="ingest")
         source = {"combined_version": warehouse.combined.version()}
-        build_feature_table(warehouse.combined.read(), warehouse.features, options.features, options.force, source)
+        build_feature_table(warehouse.combined.read(), warehouse.features, settings.features, options.force, source)
     if not options.skip_training:
         _require(warehouse.features, needed_by="training", made_by="feature")
-        training = train_and_compare(warehouse.features.path, warehouse, options.training)
+        training = train_and_compare(warehouse.features.path, warehouse, settings.training)
     return RunResult(ingest, training)
 
 

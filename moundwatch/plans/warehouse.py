@@ -19,5 +19,6 @@ class Warehouse:
         self.combined = Table(spark, f"{self.root}/combined", partition_by="season")
         self.features = feature_table_at(spark, f"{self.root}/features")
         self.profiles = Table(spark, f"{self.root}/profiles")
+        self.predictions = Table(spark, f"{self.root}/predictions")
         self.models = ModelStore(spark, f"{self.root}/models")
         self.reports = Reports(spark, f"{self.root}/reports")

@@ -16,6 +16,8 @@ _MAX_CONCURRENT_JOBS = 8
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM only interprets methods above 8000 bytes, so stages over very wide rows are better split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,9 @@
 """Every tunable number of the features, the label, the split and the three models."""
 
-from dataclasses import dataclass
-from typing import Literal
+import tomllib
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, is_dataclass, replace
+from typing import Any, Literal
 
 MODEL_NAMES = ("logistic", "forest", "boosted")
 DEFAULT_MODEL = "boosted"
@@ -65,7 +67,7 @@ class LogisticSettings:
 
     c: float = 0.1
     max_iterations: int = 1000
-    tolerance: float = 1e-10
+    tolerance: float = 1e-6
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,34 @@ class TrainingSettings:
     boosted: BoostedSettings = BoostedSettings()
 
 
+@dataclass(frozen=True)
+class Settings:
+    """Everything that shapes a whole run."""
+
+    features: FeatureSettings = FeatureSettings()
+    training: TrainingSettings = TrainingSettings()
+
+
 FEATURE_DEFAULTS = FeatureSettings()
 SPLIT_DEFAULTS = SplitSettings()
 TRAINING_DEFAULTS = TrainingSettings()
+DEFAULTS = Settings()
+
+
+def load_settings(path: str) -> Settings:
+    """The defaults with the overrides of a TOML file, in tables such as `[features]` and `[training.forest]`."""
+    with open(path, "rb") as file:
+        return _override(DEFAULTS, tomllib.load(file))
+
+
+def _override[T](settings: T, overrides: Mapping[str, Any]) -> T:
+    unknown = set(overrides) - {field.name for field in fields(settings)}
+    if unknown:
+        raise ValueError(f"{type(settings).__name__} has no setting named {', '.join(sorted(unknown))}.")
+
+    def new_value(old: Any, new: Any) -> Any:
+        if is_dataclass(old):
+            return _override(old, new)
+        return tuple(new) if isinstance(new, list) else new
+
+    return replace(settings, **{name: new_value(getattr(settings, name), new) for name, new in overrides.items()})

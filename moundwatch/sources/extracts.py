@@ -17,6 +17,7 @@ from moundwatch.operators.ordering import running_totals
 from moundwatch.sources.files import Files
 from moundwatch.sources.table import MissingTableError
 
+_SEASON_FOLDER = r"(?<=/season=)\d{4}(?=/)"
 # A year on its own, or as the start of a date without dashes.
 _YEAR_IN_NAME = r"(?<!\d)(?:19|20)\d\d(?=(?:\d{4})?(?!\d))"
 _DATE_IN_NAME = r"\d{4}-\d\d-\d\d"
@@ -50,7 +51,10 @@ class ExtractTables:
 
 @dataclass(frozen=True)
 class ExtractFolder:
-    """A folder of `.csv` files, each with its own header and with its chunk's first day, or its year, in its name.
+    """A folder of CSV files named `*.csv` or `*.txt`, each with its own header.
+
+    A file's season is that of a folder `season=<year>` above it, or else the year in its name; a date in the name is
+    taken as the first day of its chunk.
 
     Files are numbered by modification time, then name. Large files are read in parallel splits, and a line's id is
     derived from the byte offset of its split, so that no task has to count through a whole file.
@@ -88,7 +92,7 @@ class ExtractFolder:
 
     def lines_of(self, seasons: Collection[int | None] | None = None) -> DataFrame:
         """See `Extracts`. Files of other seasons are not opened."""
-        text = self._text(F.lit(True) if seasons is None else _is_one_of(_season_in_name(), seasons))
+        text = self._text(F.lit(True) if seasons is None else _is_one_of(_season_of_file(), seasons))
         in_split = F.row_number().over(Window.partitionBy("file_id", "split_start").orderBy("read_order")) - 1
         return (
             text.join(self.files.select("path", "file_id", "start_offset"), "path")
@@ -98,7 +102,7 @@ class ExtractFolder:
         )
 
     def _text(self, file_filter: Column) -> DataFrame:
-        text = self.spark.read.text(self.path, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        text = self.spark.read.text(self.path, pathGlobFilter="*.{csv,txt}", recursiveFileLookup=True)
         return text.where(file_filter).select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("path"),
@@ -106,13 +110,14 @@ class ExtractFolder:
             F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_modification_time").alias("fetched_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            _season_in_name().alias("season"),
+            _season_of_file().alias("season"),
             F.monotonically_increasing_id().alias("read_order"),
         )
 
 
-def _season_in_name() -> Column:
-    return F.regexp_substr("_metadata.file_name", F.lit(_YEAR_IN_NAME)).cast("int")
+def _season_of_file() -> Column:
+    in_folder = F.regexp_substr("_metadata.file_path", F.lit(_SEASON_FOLDER))
+    return F.coalesce(in_folder, F.regexp_substr("_metadata.file_name", F.lit(_YEAR_IN_NAME))).cast("int")
 
 
 def _is_one_of(season: Column, seasons: Collection[int | None]) -> Column:

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,15 +56,16 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     The reason is the first that applies of `malformed`, `missing_key` and `out_of_season`. An unreadable value in
     any other column is merely null. With broadcast `layouts` nothing is shuffled.
     """
-    line, fields = F.col("line"), F.col("fields")
+    width = layouts.agg(F.max("n_fields")).first()[0] or 0
     columns = [f"{kind}_values[{pitch_columns_of(kind).index(name)}] AS {name}" for name, kind in PITCH_COLUMNS.items()]
     typed = (
         lines.join(layouts, "file_id", "left")
-        .withColumn("fields", csv_text.raw_fields(line))
+        .withColumn("record", csv_text.read_record(F.col("line"), F.col("n_fields"), width))
+        .withColumn("fields", F.array("record.*"))
         .withColumns({f"{kind}_values": _read_values(kind) for kind in _READERS})
         .selectExpr("*", *columns)
     )
-    well_formed = (F.size(fields) == F.col("n_fields")) & csv_text.covers_line(fields, line)
+    well_formed = csv_text.is_complete(F.col("fields"), F.col("n_fields"))
     in_season = F.col("game_date").between(F.col("start_date"), F.col("end_date"))
     reason = (
         F.when(~well_formed.eqNullSafe(True), "malformed")
@@ -88,15 +88,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select("line_id", "file_id", "season", "reason", "line")
 
 
-def conform_pitches(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack columnar extracts with differing columns and types into one frame of the 41 pitch columns.
+def conform_pitches(frame: DataFrame) -> DataFrame:
+    """A columnar extract with exactly the 41 pitch columns and their types.
 
     Other columns are dropped, absent ones are logged and left null, and text is typed by the same rules as in a line.
     """
-    return reduce(DataFrame.union, (_conform(frame) for frame in frames))
-
-
-def _conform(frame: DataFrame) -> DataFrame:
     kinds = dict(frame.dtypes)
     absent = [name for name in PITCH_COLUMNS if name not in kinds]
     if absent:
@@ -115,8 +111,8 @@ def _conform(frame: DataFrame) -> DataFrame:
 
 def _read_values(kind: str) -> Column:
     """All columns of one type as an array; a loop keeps the generated code small enough for the JIT compiler."""
-    raw = F.transform(f"{kind}_places", lambda place: F.get("fields", place))
-    values = F.transform(F.transform(raw, csv_text.field_text), _READERS[kind])
+    texts = F.transform(f"{kind}_places", lambda place: F.get("fields", place))
+    values = F.transform(texts, _READERS[kind])
     return F.transform(values, finite_or_null) if kind == "double" else values
 
 
