@@ -59,11 +59,11 @@ def _run(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings
 def _load(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> None:
     """Build the combined pitch table from Parquet files instead of CSV extracts."""
     extracts = [read_parquet(warehouse.spark, path) for path in arguments.paths]
-    combine_columnar(extracts, _calendar(arguments, warehouse), warehouse)
+    combine_columnar(extracts, warehouse)
 
 
 def _train(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
-    """Train, tune, judge and save the three models."""
+    """Train, tune, evaluate and save the three models."""
     result = train_and_compare(arguments.features or warehouse.features.path, warehouse, settings.training)
     result.summary.show(truncate=False)
 
@@ -122,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     for stage in ("ingest", "features", "training"):
         run.add_argument(f"--skip-{stage}", action="store_true")
 
-    subcommand("load", _load, calendar).add_argument("paths", nargs="+", help="Parquet pitch tables; earlier ones win")
+    subcommand("load", _load).add_argument("paths", nargs="+", help="Parquet pitch tables; earlier ones win")
     subcommand("train", _train).add_argument("--features", help="feature table (default: the warehouse's)")
 
     profile = subcommand("profile", _profile, model)

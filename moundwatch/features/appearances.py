@@ -1,13 +1,14 @@
 """Appearances: the pitches of one pitcher in one game, numbered in the order they were thrown."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundwatch.functions.dates import in_years
 from moundwatch.functions.numbers import nans_as_nulls
 from moundwatch.operators.sequences import LENGTH, Reach, Sequences, number_sequences
-from moundwatch.schema import APPEARANCE, PITCH_KEY, PITCH_ORDER, POSITION
+from moundwatch.schema import APPEARANCE, PITCH_KEY, PITCH_ORDER, POSITION, YEAR
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
 
 HAS_BARREL_FLAGS = "has_barrel_flags"
@@ -28,6 +29,17 @@ def distinct_pitches(pitches: DataFrame, columns: Sequence[str] | None = None) -
     return nans_as_nulls(pitches if columns is None else pitches.select(*PITCH_KEY, *columns)).distinct()
 
 
+def with_year(rows: DataFrame) -> DataFrame:
+    """Add `game_year`, the calendar year of `game_date`."""
+    return rows.withColumn(YEAR, F.year("game_date"))
+
+
+def of_years(rows: DataFrame, years: Collection[int]) -> DataFrame:
+    """The rows dated in one of `years`. Of a table that is split by `game_year`, only those partitions are listed."""
+    dated = rows.where(in_years("game_date", years))
+    return dated.where(F.col(YEAR).isin(list(years))) if YEAR in rows.columns else dated
+
+
 def has_appearance() -> Column:
     """Whether a pitch names both its game and its pitcher."""
     return F.isnotnull("game_pk") & F.isnotnull("pitcher")
@@ -50,7 +62,7 @@ def from_first_pitch(appearances: Sequences, column: str) -> Column:
 
 
 def appearance_headers(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULTS) -> DataFrame:
-    """One row per appearance: the name and date of its first pitch, its length, and which jobs it is long enough for."""
+    """One row per appearance: the name and date of its first pitch, its length, and what it is long enough for."""
     first_pitches = number_pitches(pitches, settings).rows().where(F.col(POSITION) == 1)
     return first_pitches.select(
         *APPEARANCE,

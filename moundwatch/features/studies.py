@@ -7,17 +7,16 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwatch.features.appearances import distinct_pitches, has_appearance, number_pitches
+from moundwatch.features.appearances import distinct_pitches, has_appearance, number_pitches, of_years, with_year
 from moundwatch.features.labels import can_be_labelled, is_fatigued, label_evidence, with_label
 from moundwatch.features.windows import with_features
-from moundwatch.functions.dates import in_years
 from moundwatch.functions.numbers import ranking_value
 from moundwatch.functions.pitch_values import fastball_speed
 from moundwatch.operators.groups import top_rows
 from moundwatch.operators.lookups import literal_table
 from moundwatch.operators.sequences import LENGTH
 from moundwatch.operators.trailing import trailing_mean
-from moundwatch.schema import APPEARANCE, LABEL, POSITION
+from moundwatch.schema import APPEARANCE, LABEL, POSITION, YEAR
 from moundwatch.settings import FEATURE_DEFAULTS, NULL_POLICIES, TOP_N, FeatureSettings
 
 
@@ -142,8 +141,8 @@ def fatigue_by_pitch_count(pitches: DataFrame, settings: FeatureSettings = FEATU
     appearances = number_pitches(pitches, settings).at_least(settings.min_pitches)
     measured = with_label(with_features(appearances, settings, ["fb_velocity_decay", "spin_decay"]), settings)
     return (
-        measured.rows()
-        .groupBy(F.year("game_date").alias("game_year"), POSITION)
+        with_year(measured.rows())
+        .groupBy(YEAR, POSITION)
         .agg(
             F.count("*").alias("n_pitches"),
             F.count(LABEL).alias("n_labelled"),
@@ -158,7 +157,7 @@ def largest_fastball_losses(
     pitches: DataFrame, year: int, top_n: int = TOP_N, settings: FeatureSettings = FEATURE_DEFAULTS
 ) -> DataFrame:
     """The appearances of a year whose fastballs were furthest below their baseline late in the game."""
-    season = number_pitches(pitches.where(in_years("game_date", [year])), settings)
+    season = number_pitches(of_years(pitches, [year]), settings)
     decays = with_features(season.at_least(settings.late_game_pitch), settings, ["fb_velocity_decay"]).rows()
     late_decay = F.when(F.col(POSITION) >= settings.late_game_pitch, F.col("fb_velocity_decay"))
     losses = decays.groupBy(*APPEARANCE).agg(

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundwatch.features.appearances import of_years
 from moundwatch.features.catalog import FEATURES, describe_features, require_features, widen_features
 from moundwatch.functions.dates import in_years
 from moundwatch.operators.column_stats import column_medians, column_moments, median_by_column
@@ -63,7 +64,7 @@ class FitRows:
 
 def train_rows(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS) -> DataFrame:
     """The rows of the train years."""
-    return features.where(in_years("game_date", split.train_years))
+    return of_years(features, split.train_years)
 
 
 def split_stats(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS) -> DataFrame:
@@ -94,7 +95,7 @@ def assign_subsets(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS) -
     """
     is_validation = _from_first_validation_row(features, split) if split.validation_percent else F.lit(False)
     subset = F.when(in_years("game_date", split.test_years), "test").when(is_validation, "validation").otherwise("fit")
-    return features.where(in_years("game_date", split.train_years + split.test_years)).withColumn("subset", subset)
+    return of_years(features, split.train_years + split.test_years).withColumn("subset", subset)
 
 
 def train_fill_values(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS) -> dict[str, float]:

@@ -123,10 +123,19 @@ def read_scorer(kind: str, table: DataFrame) -> Scorer:
         raise ValueError(f"Unknown model {kind!r}; choose one of {', '.join(MODEL_NAMES)}.")
     record = Term if kind == LinearScorer.kind else Node
     rows = table.select(*record._fields).limit(MAX_MODEL_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_MODEL_ROWS:
+    require_portable(kind, rows.num_rows)
+    records = map(record, *(column.to_pylist() for column in rows.columns))
+    if kind != LinearScorer.kind:
+        return TreeScorer(kind, tuple(sorted(records)))
+    # Terms are added up in model order, however they were stored, so that a reloaded model agrees to the last bit.
+    places = {name: place for place, name in enumerate(FEATURES)}
+    return LinearScorer(tuple(sorted(records, key=lambda term: places.get(term.feature, len(places)))))
+
+
+def require_portable(kind: str, n_rows: int) -> None:
+    """Fail if a model has too many terms or nodes to be sent to every executor."""
+    if n_rows > MAX_MODEL_ROWS:
         raise ValueError(f"The {kind} model has over {MAX_MODEL_ROWS} rows, too many to send to every executor.")
-    records = tuple(map(record, *(column.to_pylist() for column in rows.columns)))
-    return LinearScorer(records) if kind == LinearScorer.kind else TreeScorer(kind, records)
 
 
 def _flatten(nodes: Mapping[int, Node], places: Mapping[str, int]) -> FlatTree:

@@ -1,6 +1,9 @@
 """Small tables: building them, and broadcasting them only once their size is known."""
 
+import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 200_000
+from moundwatch.session import materialize, max_broadcast_rows
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -18,27 +23,50 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A join side, computed once and broadcast if it has at most `max_rows` rows.
+def small_side(side: DataFrame, max_rows: int | None = None) -> DataFrame | None:
+    """A join side, computed and marked for broadcast, or None if it has too many rows or bytes for that.
 
-    A larger side comes back unchanged and is joined by shuffle, where adaptive execution splits skewed keys.
+    `max_rows` lowers the session's limit, for sides with wide rows.
     """
+    max_rows = min(max_broadcast_rows(side.sparkSession), max_rows or math.inf)
     head = side.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return side
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
     return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
 
 
-def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct values of `keys`, ready to be the small side of semi and anti joins."""
-    return broadcast_if_small(rows.select(*keys).distinct())
+def broadcast_if_small(side: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A join side that is cheap to use again: broadcast if it is small, and otherwise stored in the shared folder.
+
+    A stored side is joined by shuffle, where adaptive execution splits skewed keys.
+    """
+    small = small_side(side, max_rows)
+    return materialize(side) if small is None else small
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of `keys` in all its columns.
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct keys to pick or drop rows by, with the range of their first column; null keys match nothing."""
 
-    The range of the first key column is added as a filter, which lets a scan skip row groups outside it.
-    """
-    lead = keys.columns[0]
-    low, high = keys.agg(F.min(lead), F.max(lead)).first()
-    return rows.where(F.col(lead).between(low, high)).join(keys, keys.columns, "semi").select(*rows.columns)
+    keys: DataFrame
+    low: Any
+    high: Any
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        """The keys that occur in `rows`."""
+        keys = broadcast_if_small(rows.select(*columns).distinct())
+        return cls(keys, *keys.agg(F.min(columns[0]), F.max(columns[0])).first())
+
+    def overlaps(self, low: Any, high: Any) -> bool:
+        """Whether a key could have its first column between `low` and `high`."""
+        return self.low is not None and self.low <= high and low <= self.high
+
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. The range reaches the scan, which skips row groups outside it."""
+        in_range = rows.where(F.col(self.keys.columns[0]).between(self.low, self.high))
+        return in_range.join(self.keys, self.keys.columns, "semi").to(rows.schema)
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self.keys, self.keys.columns, "anti").to(rows.schema)

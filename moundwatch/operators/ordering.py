@@ -36,9 +36,9 @@ def running_totals(
         return rows.withColumns(_sums(by, order, amounts))
 
     # Range boundaries are sampled afresh by every action, so the slices are fixed before they are read twice.
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    sliced = sliced.withColumn(_GROUP, F.struct(*by))
-    within = _sums((_SLICE, _GROUP), order, amounts)
+    ranged = rows.repartitionByRange(*by, *order)
+    sliced = materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _GROUP: F.struct(*by)}))
+    within = _sums((_SLICE, *by), order, amounts)
     # Only one group can cross each boundary, so this side has at most two rows per shuffle partition.
     elsewhere = F.broadcast(_sums_in_other_slices(sliced, amounts))
     joined = sliced.withColumns(within).join(elsewhere, [_SLICE, _GROUP], "left")

@@ -161,6 +161,7 @@ def _cut_into_blocks(
         return F.floor((F.least(F.greatest(place, F.lit(1)), F.col(LENGTH)) - 1) / block_rows)
 
     place = F.col(position)
+    first_reader = F.when(place <= reach.head, 1).otherwise(place - reach.ahead)
     last_reader = F.when(place <= reach.head, F.col(LENGTH)).otherwise(place + reach.behind)
-    readers = F.sequence(block_of(place - reach.ahead), block_of(last_reader))
+    readers = F.sequence(block_of(first_reader), block_of(last_reader))
     return numbered.withColumn(_BLOCK, F.explode(readers)).withColumn(_BORROWED, F.col(_BLOCK) != block_of(place))

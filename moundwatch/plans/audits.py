@@ -7,7 +7,7 @@ from moundwatch.features.appearances import has_appearance, number_pitches
 from moundwatch.functions.numbers import nans_as_nulls
 from moundwatch.functions.pitch_values import fastball_speed
 from moundwatch.operators.lookups import broadcast_if_small
-from moundwatch.schema import APPEARANCE, PITCH_COLUMNS, PITCH_KEY, POSITION, pitch_columns_of
+from moundwatch.schema import APPEARANCE, PITCH_COLUMNS, PITCH_KEY, POSITION, YEAR, pitch_columns_of
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
 from moundwatch.sources.calendar import by_day, season_chunks
 from moundwatch.sources.extracts import Extracts
@@ -82,15 +82,15 @@ def repeated_pitches(accepted_lines: DataFrame) -> DataFrame:
 def missing_values(pitches: DataFrame) -> DataFrame:
     """For each year and measurement: how many pitches and whole games lack it, and the range of its values."""
     columns = pitch_columns_of("double")
-    rows = nans_as_nulls(pitches.select(*PITCH_KEY, F.year("game_date").alias("game_year"), *columns))
+    rows = nans_as_nulls(pitches.select(*PITCH_KEY, F.year("game_date").alias(YEAR), *columns))
 
     # Repeated rows change neither a range nor a blank game, so these come straight from the scan.
     per_game = ", ".join(f"named_struct('column_name', '{c}', 'low', min({c}), 'high', max({c}))" for c in columns)
     ranges = (
-        rows.groupBy("game_year", "game_pk")
+        rows.groupBy(YEAR, "game_pk")
         .agg(F.expr(f"array({per_game})").alias("columns"))
-        .select("game_year", F.inline("columns"))
-        .groupBy("game_year", "column_name")
+        .select(YEAR, F.inline("columns"))
+        .groupBy(YEAR, "column_name")
         .agg(
             F.count_if(F.isnull("low")).alias("n_blank_games"),
             F.min("low").alias("min_value"),
@@ -101,15 +101,15 @@ def missing_values(pitches: DataFrame) -> DataFrame:
     # Counting needs distinct pitches, but only one bit per measurement has to go through that shuffle.
     gaps = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(columns)))
     counts = (
-        rows.select(*PITCH_KEY, "game_year", gaps.alias("gaps"))
+        rows.select(*PITCH_KEY, YEAR, gaps.alias("gaps"))
         .distinct()
-        .groupBy("game_year", "gaps")
+        .groupBy(YEAR, "gaps")
         .count()
         .select("*", F.posexplode(F.lit(columns)).alias("bit", "column_name"))
-        .groupBy("game_year", "column_name")
+        .groupBy(YEAR, "column_name")
         .agg(F.sum("count").alias("n_rows"), F.sum(F.col("count") * F.getbit("gaps", "bit")).alias("n_missing"))
     )
-    return counts.join(ranges, ["game_year", "column_name"])
+    return counts.join(ranges, [YEAR, "column_name"])
 
 
 def estimated_year_sizes(pitches: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def estimated_year_sizes(pitches: DataFrame) -> DataFrame:
     def estimate(known: Column, *key: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(known, F.xxhash64(*key)), _SKETCH_REGISTER_BITS))
 
-    return pitches.groupBy(F.year("game_date").alias("game_year")).agg(
+    return pitches.groupBy(F.year("game_date").alias(YEAR)).agg(
         F.count("*").alias("raw_rows"),
         estimate(F.isnotnull("game_pk"), "game_pk").alias("n_games"),
         estimate(F.isnotnull("pitcher"), "pitcher").alias("n_pitchers"),

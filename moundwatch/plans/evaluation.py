@@ -1,4 +1,4 @@
-"""Judging models by a score log: rows of `model`, `holdout` (validation or test), `score` and `label`."""
+"""Evaluating models by a score log: rows of `model`, `holdout` (validation or test), `score` and `label`."""
 
 from functools import cached_property
 
@@ -26,7 +26,7 @@ def usable_scores(log: DataFrame, *holdouts: str) -> DataFrame:
 
 
 class Evaluation:
-    """Tunes each model's threshold on the validation rows and judges it on the test rows, from one sort of the log."""
+    """Tunes each model's threshold on the validation rows and tries it on the test rows, from one sort of the log."""
 
     def __init__(self, log: DataFrame) -> None:
         table = materialize(thresholds.threshold_table(usable_scores(log, "validation", "test"), MODEL_HOLDOUT))

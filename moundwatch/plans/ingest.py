@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwatch.features.appearances import distinct_pitches
+from moundwatch.features.appearances import distinct_pitches, with_year
 from moundwatch.operators.groups import keep_first
 from moundwatch.plans.warehouse import Warehouse
-from moundwatch.schema import PITCH_COLUMNS, PITCH_KEY
+from moundwatch.schema import PITCH_COLUMNS, PITCH_KEY, YEAR
 from moundwatch.session import cached
 from moundwatch.sources.calendar import with_season
 from moundwatch.sources.extracts import Extracts
@@ -43,7 +43,7 @@ class IngestResult:
 
 
 def parse_extracts(extracts: Extracts, calendar: DataFrame, seasons: Collection[int | None] | None = None) -> DataFrame:
-    """The lines of the given seasons, or all lines, typed and judged by `parse_lines`."""
+    """The lines of the given seasons, or all lines, typed and checked by `parse_lines`."""
     return parse_lines(extracts.lines_of(seasons), file_layouts(extracts.files, calendar))
 
 
@@ -62,19 +62,22 @@ def ingest_seasons(
     at most one. Repeated pitches are kept; `combine_seasons` drops them.
     """
     chosen = _choose_seasons(extracts, calendar, seasons)
-    reused = tuple(season for season in chosen if not force and warehouse.seasons.folders([season]))
-    pending = [season for season in chosen if season not in reused]
-    if reused:
-        log.info("Reusing the stored seasons %s", reused)
+    before = {season: warehouse.seasons.folders([season]) for season in chosen}
+    pending = [season for season in chosen if force or not before[season]]
     if pending:
         _warn_of_missing_columns(extracts.files.where(F.col("season").isin(pending)))
         layouts = file_layouts(extracts.files, calendar)
         for group in [[season] for season in pending] if season_by_season else [pending]:
             lines = extracts.lines_of(group)
             # Looking for lines reads only their file ids, so a run with nothing to do never scans the text.
-            if force or not warehouse.seasons.exists() or not lines.isEmpty():
-                _store_lines(parse_lines(lines, layouts), group, warehouse, force)
-    return IngestResult(tuple(season for season in pending if warehouse.seasons.folders([season])), reused)
+            if not warehouse.seasons.exists() or not lines.isEmpty():
+                _store_lines(parse_lines(lines, layouts), warehouse, force)
+
+    after = {season: folders for season in chosen if (folders := warehouse.seasons.folders([season]))}
+    reused = tuple(season for season in after if after[season] == before[season])
+    if reused:
+        log.info("Kept the stored seasons %s", reused)
+    return IngestResult(tuple(season for season in after if season not in reused), reused)
 
 
 def combine_seasons(
@@ -98,19 +101,19 @@ def write_combined(warehouse: Warehouse, seasons: Collection[int], force: bool =
     if not notes["season_tables"]:
         raise MissingTableError(f"None of the chosen seasons has a table under {warehouse.seasons.path}.")
     if force or warehouse.combined.notes() != notes:
-        first_copies = keep_first(warehouse.seasons.read(seasons), PITCH_KEY, ORIGIN).drop("line_id", "file_id")
+        first_copies = keep_first(warehouse.seasons.read(seasons), PITCH_KEY, ORIGIN).drop(*ORIGIN)
         _store_combined(warehouse, first_copies, notes)
     return _count_combined(warehouse)
 
 
-def combine_columnar(extracts: Sequence[DataFrame], calendar: DataFrame, warehouse: Warehouse) -> int:
+def combine_columnar(extracts: Sequence[DataFrame], warehouse: Warehouse) -> int:
     """Build the combined table from extracts that are tables already, whatever their columns and types.
 
     Of several copies of a pitch, the one from the earliest extract wins. Returns the number of pitches.
     """
     ranked = (conform_pitches(extract).withColumn("extract_no", F.lit(n)) for n, extract in enumerate(extracts))
     first_copies = keep_first(reduce(DataFrame.union, ranked), PITCH_KEY, ["extract_no", F.xxhash64(*PITCH_COLUMNS)])
-    _store_combined(warehouse, with_season(first_copies.drop("extract_no"), calendar), {})
+    _store_combined(warehouse, first_copies.drop("extract_no"), {})
     return _count_combined(warehouse)
 
 
@@ -134,7 +137,7 @@ def store_by_season(pitches: DataFrame, calendar: DataFrame, table: Table) -> No
 
 
 def _store_combined(warehouse: Warehouse, pitches: DataFrame, notes: dict) -> None:
-    warehouse.combined.overwrite(pitches.sortWithinPartitions("season", *PITCH_KEY), notes)
+    warehouse.combined.overwrite(with_year(pitches).sortWithinPartitions(YEAR, *PITCH_KEY), notes)
 
 
 def _count_combined(warehouse: Warehouse) -> int:
@@ -143,21 +146,21 @@ def _count_combined(warehouse: Warehouse) -> int:
     return n_pitches
 
 
-def _store_lines(parsed: DataFrame, seasons: list[int | None], warehouse: Warehouse, force: bool) -> None:
-    """Write the parsed lines of some seasons. Empty seasons come up in every run, so no change means no write."""
+def _store_lines(parsed: DataFrame, warehouse: Warehouse, force: bool) -> None:
+    """Replace the seasons that have lines. One with only rejects comes up in every run, but is written just once."""
     with cached(parsed):
         counts = parsed.groupBy("season").agg(F.count_if(F.isnull("reason")), F.count("reason")).collect()
         for season, n_accepted, n_rejected in counts:
             log.info("Season %s: %d lines accepted, %d rejected", season or "unknown", n_accepted, n_rejected)
-        seasons_change = force or any(n for _, n, _ in counts) or not warehouse.seasons.exists()
-
+        seasons = [season for season, _, _ in counts]
         known_rejects = warehouse.rejects.notes()
-        rejects = {season: n for season, n in known_rejects.items() if season not in map(str, seasons)}
-        rejects |= {str(season): n for season, _, n in counts if n}
+        rejects = known_rejects | {str(season): n_rejected for season, _, n_rejected in counts}
+
+        pitches_change = force or any(n_accepted for _, n_accepted, _ in counts) or not warehouse.seasons.exists()
         # Rejects go first: once a season counts as finished, its lines are not read again.
-        if seasons_change or rejects != known_rejects:
+        if pitches_change or rejects != known_rejects:
             warehouse.rejects.replace_partitions(rejected(parsed), seasons, rejects)
-        if seasons_change:
+        if pitches_change:
             warehouse.seasons.replace_partitions(accepted(parsed), seasons)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moundwatch.features.appearances import appearance_headers, from_first_pitch, has_appearance, number_pitches
 from moundwatch.models.store import ModelSource
-from moundwatch.operators.lookups import broadcast_if_small, distinct_keys, rows_with_keys
+from moundwatch.operators.lookups import KeySet, broadcast_if_small
 from moundwatch.plans.scoring import UNFILLED, score_with_each, scoring_features
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.schema import APPEARANCE, POSITION, PROBABILITY, ROW_KEY
@@ -23,7 +23,7 @@ _READINGS = ("baseline_velocity", "baseline_spin_rate", "roll_velocity_mean", "v
 
 def look_up_appearances(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     """Each request with its `status` (found, not_found or incomplete) and its appearance's length, name and date."""
-    headers = appearance_headers(rows_with_keys(pitches, distinct_keys(requests, APPEARANCE)))
+    headers = appearance_headers(KeySet.of(requests, APPEARANCE).select_from(pitches))
     status = F.when(~has_appearance(), "incomplete").when(F.isnull("total_pitches"), "not_found").otherwise("found")
     return requests.join(broadcast_if_small(headers), list(APPEARANCE), "left").select(
         "request_id",
@@ -45,7 +45,7 @@ def appearance_profiles(
     answerable = broadcast_if_small(answerable.select("request_id", "model", *APPEARANCE))
     models = {name: source.load(name) for (name,) in sorted(answerable.select("model").distinct().collect())}
 
-    appearances = number_pitches(rows_with_keys(pitches, distinct_keys(answerable, APPEARANCE)), settings)
+    appearances = number_pitches(KeySet.of(answerable, APPEARANCE).select_from(pitches), settings)
     appearances = appearances.with_columns({name: from_first_pitch(appearances, name) for name in _HEADER})
     rows = scoring_features(appearances, list(models.values()), settings, _READINGS)
     shown = [*ROW_KEY, *_HEADER, *_MEASUREMENTS]

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwatch.features.appearances import number_pitches
-from moundwatch.functions.dates import in_years
+from moundwatch.features.appearances import number_pitches, of_years, with_year
 from moundwatch.models.store import FatigueModel, ModelSource
 from moundwatch.operators.groups import top_per_group
 from moundwatch.operators.ordering import row_numbers
 from moundwatch.plans.alerts import late_game_aggregates, most_fatigued_first
 from moundwatch.plans.scoring import scoring_features
-from moundwatch.schema import APPEARANCE, POSITION, PROBABILITY
+from moundwatch.schema import APPEARANCE, POSITION, PROBABILITY, YEAR
 from moundwatch.session import materialize
 from moundwatch.settings import DEFAULT_MODEL, FEATURE_DEFAULTS, TOP_N, FeatureSettings
 from moundwatch.sources.reports import Reports
@@ -28,7 +27,7 @@ def rank_season(
 ) -> DataFrame:
     """Every appearance of a year that reaches the late game, starter or not, with its `place`."""
     # Sorting samples its input first, which would otherwise score every pitch twice.
-    summaries = materialize(_summarise(pitches.where(in_years("game_date", [year])), model, APPEARANCE, settings))
+    summaries = materialize(_summarise(of_years(pitches, [year]), model, APPEARANCE, settings))
     ranked = row_numbers(summaries, [], most_fatigued_first(*APPEARANCE), "place")
     return ranked.select("place", "pitcher", "player_name", "game_pk", "game_date", *_FIGURES)
 
@@ -58,14 +57,13 @@ def top_by_year(
     pitches: DataFrame, model: FatigueModel, top_n: int = TOP_N, settings: FeatureSettings = FEATURE_DEFAULTS
 ) -> DataFrame:
     """The most fatigued appearances of every calendar year, each year scored as if it stood alone."""
-    keys = ("game_year", *APPEARANCE)
-    summaries = _summarise(pitches.withColumn("game_year", F.year("game_date")), model, keys, settings)
-    top = top_per_group(summaries, ["game_year"], most_fatigued_first(*APPEARANCE), top_n)
-    return top.select("game_year", "place", *APPEARANCE, *_FIGURES)
+    summaries = _summarise(with_year(pitches), model, (YEAR, *APPEARANCE), settings)
+    top = top_per_group(summaries, [YEAR], most_fatigued_first(*APPEARANCE), top_n)
+    return top.select(YEAR, "place", *APPEARANCE, *_FIGURES)
 
 
 def _summarise(pitches: DataFrame, model: FatigueModel, keys: Sequence[str], settings: FeatureSettings) -> DataFrame:
-    """Numbering, features, medians, scoring and this aggregate all share one shuffle."""
+    """Numbering, features, medians and scoring share one shuffle, after which an appearance is a single row."""
     long_enough = number_pitches(pitches, settings, keys).at_least(max(settings.min_pitches, settings.late_game_pitch))
     scored = scoring_features(long_enough, [model], settings).withColumn(PROBABILITY, model.probability())
     header = [F.min_by(name, POSITION).alias(name) for name in ("player_name", "game_date")]

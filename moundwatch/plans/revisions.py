@@ -7,16 +7,16 @@ A revision sets only its non-null columns, and for each column the latest revisi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwatch.features.appearances import distinct_pitches
+from moundwatch.features.appearances import with_year
 from moundwatch.functions.dates import Period, period_start
 from moundwatch.functions.numbers import nans_as_nulls
-from moundwatch.operators.lookups import broadcast_if_small, distinct_keys, rows_with_keys
+from moundwatch.operators.groups import oversized_groups
+from moundwatch.operators.lookups import KeySet, broadcast_if_small, small_side
 from moundwatch.plans.feature_table import labelled_features
 from moundwatch.schema import APPEARANCE, PITCH_KEY, REVISABLE_COLUMNS
 from moundwatch.session import concurrently
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
-from moundwatch.sources.merging import PERIOD, append_new, clustered, partitions_in, replace_groups
-from moundwatch.sources.table import Table
+from moundwatch.sources.merging import PERIOD, MergeTable
 
 
 def fold_revisions(revisions: DataFrame) -> DataFrame:
@@ -29,9 +29,10 @@ def fold_revisions(revisions: DataFrame) -> DataFrame:
 
 def correct_pitches(pitches: DataFrame, corrections: DataFrame) -> DataFrame:
     """`pitches` with the values of `fold_revisions` in place of their own, wherever a correction has one."""
-    revised = [name for name in corrections.schema["correction"].dataType.names if name in pitches.columns]
-    columns = [f"coalesce(correction.{name}, {name}) AS {name}" if name in revised else name for name in pitches.columns]
-    return pitches.join(corrections, list(PITCH_KEY), "left").selectExpr(*columns)
+    fields = corrections.schema["correction"].dataType.names
+    revised = {name: f"coalesce(correction.{name}, {name}) AS {name}" for name in fields}
+    joined = pitches.join(corrections, list(PITCH_KEY), "left")
+    return joined.selectExpr(*(revised.get(name, name) for name in pitches.columns))
 
 
 class PitchStore:
@@ -42,39 +43,40 @@ class PitchStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, period: Period = "month") -> None:
-        self.pitches = Table(spark, f"{root}/pitches", PERIOD)
-        self.log = Table(spark, f"{root}/revisions", PERIOD)
-        self.unmatched = Table(spark, f"{root}/unmatched_revisions", PERIOD)
+        self.pitches = MergeTable(spark, f"{root}/pitches")
+        self.log = MergeTable(spark, f"{root}/revisions")
+        self.unmatched = MergeTable(spark, f"{root}/unmatched_revisions")
+        self._spark = spark
         self._period = period
 
     def load(self, pitches: DataFrame) -> None:
-        """Store the distinct pitches, none of them revised yet."""
-        bookkeeping = {
-            "n_revisions": F.lit(0).cast("bigint"),
-            "last_revised_at": F.lit(None).cast("timestamp_ntz"),
-            PERIOD: period_start("game_date", self._period),
-        }
-        self.pitches.overwrite(clustered(self.pitches, distinct_pitches(pitches).withColumns(bookkeeping), PITCH_KEY))
+        """Store the distinct pitches in key order, none of them revised yet."""
+        dated = nans_as_nulls(pitches).withColumn(PERIOD, period_start("game_date", self._period))
+        # Sorting brings copies together, so they need a shuffle of their own only if one task could not take them.
+        if oversized_groups(pitches, APPEARANCE) is None:
+            ordered = dated.repartitionByRange(PERIOD, *PITCH_KEY).distinct()
+        else:
+            ordered = dated.distinct().repartitionByRange(PERIOD, *PITCH_KEY)
+        unrevised = {"n_revisions": F.lit(0).cast("bigint"), "last_revised_at": F.lit(None).cast("timestamp_ntz")}
+        self.pitches.load(ordered.withColumns(unrevised), self.pitches.footprint(dated))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions to the stored pitches, and set aside those that name no stored pitch."""
         revisions = nans_as_nulls(revisions).withColumn(PERIOD, period_start("revised_at", self._period))
-        append_new(self.log, revisions, ["revision_id"])
-
-        named = distinct_keys(revisions, PITCH_KEY)
-        corrections, found = concurrently(
-            self.pitches.spark,
+        named = KeySet.of(revisions, PITCH_KEY)
+        _, found = concurrently(
+            self._spark,
             [
-                lambda: broadcast_if_small(fold_revisions(rows_with_keys(self.log.read(), named))),
-                lambda: broadcast_if_small(rows_with_keys(self.pitches.read().select(*PITCH_KEY, PERIOD), named)),
+                lambda: self.log.append_new(revisions, ["revision_id"]),
+                lambda: broadcast_if_small(self.pitches.find(named).select(*PITCH_KEY, PERIOD)),
             ],
         )
         unmatched = revisions.join(found, list(PITCH_KEY), "anti").select(*revisions.columns)
         concurrently(
-            self.pitches.spark,
+            self._spark,
             [
-                lambda: append_new(self.unmatched, unmatched, ["revision_id"]),
-                lambda: self._rewrite(partitions_in(self.pitches, found), corrections),
+                lambda: self.unmatched.append_new(unmatched, ["revision_id"]),
+                lambda: self._rewrite(list(self.pitches.footprint(found)), fold_revisions(self.log.find(named))),
             ],
         )
 
@@ -82,14 +84,20 @@ class PitchStore:
         """The pitches as they now stand, each with its `n_revisions` and `last_revised_at`."""
         return self.pitches.read().drop(PERIOD)
 
-    def _rewrite(self, periods: list, corrections: DataFrame) -> None:
-        if periods:
-            corrected = correct_pitches(self.pitches.read(periods), corrections)
-            self.pitches.replace_partitions(clustered(self.pitches, corrected, PITCH_KEY), periods)
+    def _rewrite(self, periods: list[str], corrections: DataFrame) -> None:
+        """Few corrections are broadcast, which leaves the stored rows where they are; many need a shuffle."""
+        if not periods:
+            return
+        stored, few = self.pitches.read(periods), small_side(corrections)
+        if few is None:
+            corrected = correct_pitches(stored, corrections).hint("rebalance", F.col(PERIOD))
+        else:
+            corrected = correct_pitches(stored, few)
+        self.pitches.replace_partitions(corrected.sortWithinPartitions(PERIOD, "game_pk"), periods)
 
 
 def refresh_features(
-    table: Table, pitches: DataFrame, revisions: DataFrame, settings: FeatureSettings = FEATURE_DEFAULTS
+    table: MergeTable, pitches: DataFrame, revisions: DataFrame, settings: FeatureSettings = FEATURE_DEFAULTS
 ) -> DataFrame:
     """Bring a stored feature table in line with all `revisions` of the `pitches` it was built from.
 
@@ -97,11 +105,10 @@ def refresh_features(
     correction can add or remove labels. Returns the table, in which those rows are marked as `refreshed`.
     """
     corrections = broadcast_if_small(fold_revisions(revisions))
-    touched = distinct_keys(rows_with_keys(pitches, corrections.select(*PITCH_KEY)), APPEARANCE)
-    affected = rows_with_keys(pitches, touched)
+    touched = KeySet.of(pitches.join(corrections, list(PITCH_KEY), "semi"), APPEARANCE)
+    affected = touched.select_from(pitches)
     rebuilt = labelled_features(correct_pitches(affected, corrections), settings).withColumn("refreshed", F.lit(True))
-    years = partitions_in(table, affected.withColumn(table.partition_by, F.year("game_date")))
-    replace_groups(table, touched, rebuilt, years)
+    table.replace_groups(touched, rebuilt, table.footprint(with_year(affected)))
 
     stored = table.read()
     return stored.withColumn("refreshed", F.isnotnull("refreshed") if "refreshed" in stored.columns else F.lit(False))

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from moundwatch.models.store import ModelStore
-from moundwatch.plans.feature_table import feature_table_at
+from moundwatch.schema import YEAR
+from moundwatch.sources.merging import MergeTable
 from moundwatch.sources.reports import Reports
 from moundwatch.sources.table import Table
 
@@ -16,8 +17,8 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.seasons = Table(spark, f"{self.root}/seasons", partition_by="season")
         self.rejects = Table(spark, f"{self.root}/rejects", partition_by="season")
-        self.combined = Table(spark, f"{self.root}/combined", partition_by="season")
-        self.features = feature_table_at(spark, f"{self.root}/features")
+        self.combined = Table(spark, f"{self.root}/combined", partition_by=YEAR)
+        self.features = MergeTable(spark, f"{self.root}/features", partition_by=YEAR)
         self.profiles = Table(spark, f"{self.root}/profiles")
         self.predictions = Table(spark, f"{self.root}/predictions")
         self.models = ModelStore(spark, f"{self.root}/models")

@@ -1,4 +1,4 @@
-"""Queries that judge models by their logged scores, and turn those scores into alerts and leaderboards."""
+"""Queries that evaluate models by their logged scores, and turn those scores into alerts and leaderboards."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.features import studies, windows
-from moundwatch.features.appearances import appearance_headers, clean_pitches, has_appearance, number_pitches
+from moundwatch.features.appearances import appearance_headers, clean_pitches, has_appearance, number_pitches, with_year
 from moundwatch.features.catalog import CATEGORIES, FEATURES
 from moundwatch.features.labels import look_ahead, with_label
 from moundwatch.functions.numbers import finite_or_null
 from moundwatch.functions.pitch_values import pitch_values
 from moundwatch.operators.drift import measure_drift
 from moundwatch.plans import feature_table
-from moundwatch.schema import LABEL, PITCH_KEY, POSITION, ROW_KEY
-from moundwatch.session import fresh_folder
+from moundwatch.queries.inputs import open_warehouse
+from moundwatch.schema import LABEL, PITCH_KEY, POSITION, ROW_KEY, YEAR
 from moundwatch.settings import FEATURE_DEFAULTS
 from moundwatch.sources.datasets import read_dataset
 
@@ -31,7 +31,7 @@ def pitch_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct pitch with the flags and values that the window features average."""
     values = [value.alias(name) for name, value in pitch_values(FEATURE_DEFAULTS).items()]
     pitches = clean_pitches(_pitches(spark, data_dir)).where(has_appearance())
-    return pitches.select(*PITCH_KEY, F.year("game_date").alias("game_year"), *values).distinct()
+    return with_year(pitches).select(*PITCH_KEY, YEAR, *values).distinct()
 
 
 def appearance_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +96,10 @@ def fatigue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(number_pitches(_pitches(spark, data_dir))).rows().select(*ROW_KEY, LABEL)
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the labelled pitches with their baselines and features as the training table, and read it back."""
-    table = feature_table.feature_table_at(spark, fresh_folder(spark, "features"))
-    return feature_table.build_feature_table(_pitches(spark, data_dir), table).drop(table.partition_by)
+    table = open_warehouse(spark, out_dir).features
+    return feature_table.build_feature_table(_pitches(spark, data_dir), table).drop(YEAR)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +139,8 @@ def event_drift_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("user_id") & F.isnotnull("ts"))
         .select("user_id", "ts", "event_id", finite_or_null(F.col("value")).alias("value"))
     )
-    order = ["ts", "event_id", "value"]
-    drift = measure_drift(events, ["user_id"], order, "value", FEATURE_DEFAULTS.window, FEATURE_DEFAULTS.baseline_pitches)
+    window, baseline_rows = FEATURE_DEFAULTS.window, FEATURE_DEFAULTS.baseline_pitches
+    drift = measure_drift(events, ["user_id"], ["ts", "event_id", "value"], "value", window, baseline_rows)
     return drift.select("user_id", "seq", "event_id", "roll_mean", "roll_std", "roll_slope", "baseline", "drift")
 
 

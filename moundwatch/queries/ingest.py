@@ -10,7 +10,7 @@ from moundwatch.plans import audits, ingest
 from moundwatch.plans.feature_table import build_feature_table
 from moundwatch.plans.revisions import PitchStore, refresh_features
 from moundwatch.queries.inputs import open_warehouse, output_folder, read_extracts
-from moundwatch.schema import LABEL, PITCH_COLUMNS, ROW_KEY
+from moundwatch.schema import LABEL, PITCH_COLUMNS, ROW_KEY, YEAR
 from moundwatch.sources.datasets import read_dataset
 from moundwatch.sources.merging import period_for
 from moundwatch.sources.parsing import ORIGIN, accepted, rejected
@@ -40,7 +40,7 @@ def combine_seasons(
     """Build the one pitch table that later stages read, in which the first delivered copy of a pitch wins."""
     warehouse = open_warehouse(spark, out_dir)
     ingest.combine_seasons(read_extracts(spark, data_dir), _calendar(spark, data_dir), warehouse, seasons, force)
-    return warehouse.combined.read().drop("season")
+    return warehouse.combined.read().drop(YEAR)
 
 
 def force_refresh_seasons(

@@ -35,13 +35,13 @@ typed AS MATERIALIZED (
          len(pieces) % 2 = 1 AND len(fields) = len(names) AS well_formed,
          {_TYPED_COLUMNS}
   FROM split),
-judged AS (
+checked AS (
   SELECT *, CASE WHEN well_formed IS NOT TRUE THEN 'malformed'
                  WHEN game_pk IS NULL OR game_date IS NULL OR at_bat_number IS NULL OR pitch_number IS NULL
                    THEN 'missing_key'
                  WHEN (game_date BETWEEN start_date AND end_date) IS NOT TRUE THEN 'out_of_season' END AS reason
   FROM typed),
-accepted AS (SELECT line_id, file_id, season, {_COLUMNS} FROM judged WHERE reason IS NULL),
+accepted AS (SELECT line_id, file_id, season, {_COLUMNS} FROM checked WHERE reason IS NULL),
 combined AS (
   SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY season, file_id, line_id) = 1)"""
 
@@ -49,7 +49,7 @@ INGEST_SEASONS = f"WITH {PARSED_LINES} SELECT * FROM accepted"
 
 COMBINE_SEASONS = f"WITH {PARSED_LINES} SELECT {_COLUMNS} FROM combined"
 
-EXTRACT_REJECTS = f"WITH {PARSED_LINES} SELECT line_id, file_id, reason, line FROM judged WHERE reason IS NOT NULL"
+EXTRACT_REJECTS = f"WITH {PARSED_LINES} SELECT line_id, file_id, reason, line FROM checked WHERE reason IS NOT NULL"
 
 FORCE_REFRESH_SEASONS = f"""WITH {PARSED_LINES}
 SELECT season, file_id, line_id, {_COLUMNS} FROM accepted

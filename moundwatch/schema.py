@@ -7,6 +7,7 @@ PITCH_ORDER = ("at_bat_number", "pitch_number")
 PITCH_KEY = (*APPEARANCE, *PITCH_ORDER)
 POSITION = "game_pitch_num"
 ROW_KEY = (*APPEARANCE, POSITION)
+YEAR = "game_year"
 LABEL = "fatigue_label"
 PROBABILITY = "fatigue_proba"
 

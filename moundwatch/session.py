@@ -10,7 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 GROUP_ROWS_SETTING = "spark.moundwatch.maxGroupRows"
-_DEFAULT_GROUP_ROWS = 50_000
+BROADCAST_ROWS_SETTING = "spark.moundwatch.maxBroadcastRows"
+_DEFAULT_GROUP_ROWS = 20_000
+_DEFAULT_BROADCAST_ROWS = 200_000
 _MAX_CONCURRENT_JOBS = 8
 
 _SESSION_DEFAULTS = {
@@ -34,6 +36,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a join side that may be broadcast; larger sides are shuffled."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 

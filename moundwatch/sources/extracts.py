@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moundwatch.operators.lookups import broadcast_if_small, rows_with_keys
+from moundwatch.operators.lookups import KeySet, broadcast_if_small
 from moundwatch.operators.ordering import running_totals
 from moundwatch.sources.files import Files
 from moundwatch.sources.table import MissingTableError
@@ -46,7 +46,7 @@ class ExtractTables:
         wanted = _is_one_of(F.col("season"), seasons)
         if None in seasons:
             return self.lines.join(self.files.where(~wanted), "file_id", "anti")
-        return rows_with_keys(self.lines, self.files.where(wanted).select("file_id"))
+        return KeySet.of(self.files.where(wanted), ["file_id"]).select_from(self.lines)
 
 
 @dataclass(frozen=True)

@@ -1,25 +1,29 @@
-"""Changing some rows of a partitioned table while rewriting only the partitions that hold them.
+"""Changing some rows of a partitioned table while reading and rewriting only the partitions that can hold them.
 
-Every function here can be repeated with the same input without changing the table's rows, which is what lets a
+Every change here can be repeated with the same input without altering the table's rows, which is what lets a
 stopped job or a replayed micro-batch simply run again.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.functions.dates import Period
-from moundwatch.sources.table import Table
+from moundwatch.operators.lookups import KeySet
+from moundwatch.sources.table import Table, partition_name
 
 # The partition column of tables that are split by day, week, month or year.
 PERIOD = "period"
+_RANGES_NOTE = "id_ranges"
 _MAX_FOLDERS_PER_PARTITION = 16
 # The number of rows from which a table is worth splitting by month, and by day.
 _MONTHLY_FROM_ROWS = 5_000_000
 _DAILY_FROM_ROWS = 100_000_000
 
+# The lowest and highest id of some rows, for each partition that they fall in.
+type Footprint = Mapping[str, tuple[int, int]]
+
 
 def period_for(rows: DataFrame, coarsest: Period = "year") -> Period:
     """The period to split a table of these rows by: finer periods rewrite less, but cut small tables into crumbs."""
@@ -29,46 +33,72 @@ def period_for(rows: DataFrame, coarsest: Period = "year") -> Period:
     return "month" if n_rows >= _MONTHLY_FROM_ROWS else coarsest
 
 
-def clustered(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`rows` laid out for writing: few files per partition, large partitions split, each file sorted by `keys`."""
-    return rows.hint("rebalance", F.col(table.partition_by)).sortWithinPartitions(table.partition_by, *keys)
-
-
-def partitions_in(table: Table, *frames: DataFrame) -> list:
-    """The values of the table's partition column that occur in any of `frames`."""
-    values = reduce(DataFrame.union, (frame.select(table.partition_by) for frame in frames))
-    return [row[0] for row in values.distinct().collect()]
-
+class MergeTable(Table):
+    """A table whose rows are looked up by an integer id that is never null, such as their game.
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add the distinct `rows` whose `keys` are not stored yet; null keys equal each other.
-
-    Copies of a row must share its partition and have a first key, so only that part of the table is searched.
-    """
-    lead = keys[0]
-    partitions, low, high = rows.agg(F.collect_set(table.partition_by), F.min(lead), F.max(lead)).first()
-    fresh, crowded = rows.distinct(), []
-    if table.exists():
-        if not partitions:
-            return
-        stored = table.read(partitions).where(F.col(lead).between(low, high)).select(F.struct(*keys).alias("_stored"))
-        fresh = fresh.join(stored, F.struct(*keys) == F.col("_stored"), "anti")
-        # Many small appends are folded into one write now and then, so the number of files stays bounded.
-        crowded = [value for value in partitions if len(table.folders([value])) >= _MAX_FOLDERS_PER_PARTITION]
-        if crowded:
-            fresh = fresh.unionByName(table.read(crowded))
-    table.replace_partitions(clustered(table, fresh, [lead]), crowded)
-
-
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, partitions: Iterable) -> None:
-    """Swap the stored rows that match a row of `groups` for `rows`: an update, insert and delete in one.
-
-    `partitions` must include every partition in which those groups have old or new rows.
+    It remembers the range of ids in each partition and sorts its files by id. Where ids go with time, a lookup
+    opens only a few partitions; where they do not, it is slower but still complete.
     """
-    partitions = list(partitions)
-    if table.exists():
-        if not partitions:
-            return
-        untouched = table.read(partitions).join(groups, groups.columns, "anti")
-        rows = rows.unionByName(untouched, allowMissingColumns=True)
-    table.replace_partitions(clustered(table, rows, groups.columns), partitions)
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str = PERIOD, id_column: str = "game_pk") -> None:
+        super().__init__(spark, path, partition_by)
+        self.id_column = id_column
+
+    def footprint(self, rows: DataFrame) -> Footprint:
+        """Where `rows` belong in this table."""
+        ranges = rows.groupBy(self.partition_by).agg(F.min(self.id_column), F.max(self.id_column))
+        return {partition_name(value): (low, high) for value, low, high in ranges.collect()}
+
+    def find(self, keys: KeySet) -> DataFrame:
+        """The stored rows that match `keys`, whose first column must be the id."""
+        known = self.notes().get(_RANGES_NOTE, {})
+        candidates = [name for name in self.partitions() if name not in known or keys.overlaps(*known[name])]
+        return keys.select_from(self.read(candidates))
+
+    def load(self, rows: DataFrame, footprint: Footprint) -> None:
+        """Make `rows`, which lie within `footprint`, the whole table."""
+        self.overwrite(self._sorted(rows), {_RANGES_NOTE: footprint})
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the distinct `rows` whose `key` is not stored yet; nulls in a key equal each other.
+
+        Copies of a row must share its partition and id, so only that part of the table is searched.
+        """
+        footprint, fresh, crowded = self.footprint(rows), rows.distinct(), []
+        if self.exists():
+            if not footprint:
+                return
+            lows, highs = zip(*footprint.values(), strict=True)
+            stored = self.read(footprint).where(F.col(self.id_column).between(min(lows), max(highs)))
+            fresh = fresh.join(stored.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key"), "anti")
+            # Many small appends are folded into one write now and then, so the number of files stays bounded.
+            crowded = [name for name in footprint if len(self.folders([name])) >= _MAX_FOLDERS_PER_PARTITION]
+            if crowded:
+                fresh = fresh.unionByName(self.read(crowded))
+        self._store(fresh, footprint, crowded)
+
+    def replace_groups(self, groups: KeySet, rows: DataFrame, footprint: Footprint) -> None:
+        """Swap the stored rows that match `groups` for `rows`: an update, insert and delete in one.
+
+        `footprint` must cover both the old and the new rows of those groups.
+        """
+        if self.exists():
+            if not footprint:
+                return
+            rows = rows.unionByName(groups.remove_from(self.read(footprint)), allowMissingColumns=True)
+        self._store(rows, footprint, list(footprint))
+
+    def _store(self, rows: DataFrame, footprint: Footprint, replacing: Sequence[str]) -> None:
+        """Write few files per partition, with large partitions split, and widen the remembered ranges."""
+        notes, stored = self.notes(), self.partitions()
+        ranges = dict(notes.get(_RANGES_NOTE, {}))
+        for name, ids in footprint.items():
+            # A partition that was written without a range may hold any id, so it never gets one.
+            if name in ranges or name not in stored:
+                ends = [*ids, *ranges.get(name, ())]
+                ranges[name] = (min(ends), max(ends))
+        balanced = rows.hint("rebalance", F.col(self.partition_by))
+        self.replace_partitions(self._sorted(balanced), replacing, notes | {_RANGES_NOTE: ranges})
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.partition_by, self.id_column)

@@ -73,9 +73,9 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .when(~in_season.eqNullSafe(True), "out_of_season")
     )
     # As the output of a generator, the reason stops filters here; pushed further down they would parse lines again.
-    judged = typed.withColumn("reason", F.explode(F.array(reason)))
+    checked = typed.withColumn("reason", F.explode(F.array(reason)))
     rejected_line = "if(reason IS NULL, NULL, line) AS line"
-    return judged.selectExpr("line_id", "file_id", "season", "reason", rejected_line, *PITCH_COLUMNS)
+    return checked.selectExpr("line_id", "file_id", "season", "reason", rejected_line, *PITCH_COLUMNS)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ class Table:
         self.partition_by = partition_by
         self._format = file_format
         self._files = Files(spark, self.path)
+        self._last_seen: dict[str, Any] | None = None
 
     def version(self) -> int:
         """The number of finished writes."""
@@ -54,7 +55,11 @@ class Table:
 
     def notes(self) -> dict[str, Any]:
         """What the last writer recorded about the table."""
-        return self._state()["notes"]
+        return dict(self._state()["notes"])
+
+    def partitions(self) -> set[str]:
+        """The `partition_name` of every partition that has rows."""
+        return {_partition_of(folder) for folder in self.folders()}
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders, relative to `path`, that hold the given partition values or the whole table."""
@@ -102,13 +107,17 @@ class Table:
             "folders": [folder for folder in state["folders"] if folder not in replaced] + written,
             "notes": state["notes"] if notes is None else dict(notes),
         }
-        self._files.publish_text(f"_versions/{version:08d}.json", json.dumps(state, indent=1))
+        self._files.publish_text(_version_file(version), json.dumps(state, indent=1))
 
     def _state(self) -> dict[str, Any]:
-        latest = self._files.last_name("_versions/*.json")
-        if latest is None:
-            return {"version": 0, "folders": [], "notes": {}}
-        return json.loads(self._files.read_text(f"_versions/{latest}"))
+        """The newest version file. A long-lived table only checks for the next one instead of listing them all."""
+        if self._last_seen is None:
+            latest = self._files.last_name("_versions/*.json")
+            empty = {"version": 0, "folders": [], "notes": {}}
+            self._last_seen = json.loads(self._files.read_text(f"_versions/{latest}")) if latest else empty
+        while self._files.exists(newer := _version_file(self._last_seen["version"] + 1)):
+            self._last_seen = json.loads(self._files.read_text(newer))
+        return self._last_seen
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -119,8 +128,19 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read() if files.last_name("write=*") else spark.read.parquet(path)
 
 
+def partition_name(value: object) -> str:
+    """How Spark writes an integer, a date or null in the name of a partition's folder."""
+    return _NULL_PARTITION if value is None else str(value)
+
+
 def _select(folders: list[str], partitions: Iterable | None) -> list[str]:
-    if partitions is None:
-        return folders
-    wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+    wanted = None if partitions is None else set(map(partition_name, partitions))
+    return [folder for folder in folders if wanted is None or _partition_of(folder) in wanted]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:08d}.json"

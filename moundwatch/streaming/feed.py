@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.features.appearances import has_appearance
-from moundwatch.functions.dates import Period, hour_start, period_start, seconds_between
+from moundwatch.functions.dates import Period, epoch_micros, hour_start, period_start, seconds_between
 from moundwatch.functions.numbers import nans_as_nulls
-from moundwatch.operators.lookups import distinct_keys, rows_with_keys
+from moundwatch.operators.lookups import KeySet
 from moundwatch.schema import APPEARANCE, FEED_COLUMNS, PITCH_KEY
 from moundwatch.session import concurrently
-from moundwatch.sources.merging import PERIOD, append_new, partitions_in, replace_groups
+from moundwatch.sources.merging import PERIOD
 from moundwatch.streaming.jobs import MergingJob
 
 LATE_AFTER_SECONDS = 60
@@ -28,8 +28,8 @@ class FeedLanding(MergingJob):
         concurrently(
             self.spark,
             [
-                lambda: append_new(self.table("pitches"), pitches.where(has_appearance()), PITCH_KEY),
-                lambda: append_new(self.table("unassigned"), pitches.where(~has_appearance()), PITCH_KEY),
+                lambda: self.table("pitches").append_new(pitches.where(has_appearance()), PITCH_KEY),
+                lambda: self.table("unassigned").append_new(pitches.where(~has_appearance()), PITCH_KEY),
             ],
         )
 
@@ -58,14 +58,14 @@ class AppearanceView(MergingJob):
         """Land the batch, and recompute its appearances from all their pitches so far."""
         landed, results = self.table("pitches"), self.table("results")
         history = arrived = _with_period(batch, self.period).where(has_appearance())
-        touched = distinct_keys(arrived, APPEARANCE)
+        touched = KeySet.of(arrived, APPEARANCE)
         if landed.exists():
-            history = rows_with_keys(landed.read(), touched).unionByName(arrived)
+            history = landed.find(touched).unionByName(arrived)
         concurrently(
             self.spark,
             [
-                lambda: replace_groups(results, touched, self.view(history), partitions_in(results, history)),
-                lambda: append_new(landed, arrived, PITCH_KEY),
+                lambda: results.replace_groups(touched, self.view(history), results.footprint(history)),
+                lambda: landed.append_new(arrived, PITCH_KEY),
             ],
         )
 
@@ -81,23 +81,25 @@ class FeedHealth(MergingJob):
 
     def merge(self, batch: DataFrame) -> None:
         """Note the batch's new pitches, and count the hours they belong to again."""
-        deliveries, hours = self.table("deliveries"), self.table("hours")
-        arrived = _with_period(batch, self.period).select(
-            *PITCH_KEY,
-            hour_start("thrown_at").alias("hour_start"),
-            seconds_between(F.col("thrown_at"), F.col("received_at")).cast("double").alias("delay"),
-            F.isnull("release_speed").alias("untracked"),
-            PERIOD,
+        deliveries, hours = self.table("deliveries", id_column="hour_id"), self.table("hours", id_column="hour_id")
+        arrived = (
+            _with_period(batch, self.period)
+            .select(
+                *PITCH_KEY,
+                hour_start("thrown_at").alias("hour_start"),
+                seconds_between(F.col("thrown_at"), F.col("received_at")).cast("double").alias("delay"),
+                F.isnull("release_speed").alias("untracked"),
+                PERIOD,
+            )
+            .withColumn("hour_id", epoch_micros("hour_start"))
         )
         _, touched = concurrently(
             self.spark,
-            [lambda: append_new(deliveries, arrived, PITCH_KEY), lambda: distinct_keys(arrived, [PERIOD, "hour_start"])],
+            [lambda: deliveries.append_new(arrived, PITCH_KEY), lambda: KeySet.of(arrived, ["hour_id", PERIOD])],
         )
-        periods = partitions_in(hours, touched)
         counts = (
-            deliveries.read(periods)
-            .join(touched, touched.columns, "semi")
-            .groupBy(*touched.columns)
+            deliveries.find(touched)
+            .groupBy("hour_start", "hour_id", PERIOD)
             .agg(
                 F.count("*").alias("n_pitches"),
                 F.count_distinct("game_pk").alias("n_games"),
@@ -106,11 +108,11 @@ class FeedHealth(MergingJob):
                 F.max("delay").alias("max_delay_seconds"),
             )
         )
-        replace_groups(hours, touched, counts, periods)
+        hours.replace_groups(touched, counts, hours.footprint(touched.keys))
 
     def result(self) -> DataFrame:
         """One row per hour."""
-        return self.table("hours").read().drop(PERIOD)
+        return self.table("hours", id_column="hour_id").read().drop("hour_id", PERIOD)
 
 
 def _with_period(batch: DataFrame, period: Period) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moundwatch.functions.dates import Period
 from moundwatch.schema import ddl
-from moundwatch.sources.merging import PERIOD
-from moundwatch.sources.table import Table
+from moundwatch.sources.merging import MergeTable
 
 
 class LiveJob(ABC):
@@ -58,6 +57,7 @@ class MergingJob(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
         super().__init__(spark, folder)
         self.period = period
+        self._tables: dict[str, MergeTable] = {}
 
     @abstractmethod
     def merge(self, batch: DataFrame) -> None:
@@ -67,9 +67,9 @@ class MergingJob(LiveJob):
         """Merge each micro-batch."""
         return stream.writeStream.foreachBatch(lambda batch, _: self.merge(batch))
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, **layout: str) -> MergeTable:
         """One of the job's tables."""
-        return Table(self.spark, f"{self.folder}/{name}", PERIOD)
+        return self._tables.setdefault(name, MergeTable(self.spark, f"{self.folder}/{name}", **layout))
 
 
 def replay(job: LiveJob, rows: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from moundwatch.functions.dates import Period, period_start
 from moundwatch.operators.groups import keep_first
-from moundwatch.operators.lookups import distinct_keys, rows_with_keys
+from moundwatch.operators.lookups import KeySet
 from moundwatch.plans.evaluation import monthly_outcomes
 from moundwatch.plans.revisions import PitchStore
 from moundwatch.schema import LINE_COLUMNS, PITCH_KEY, REVISION_COLUMNS, SCORE_COLUMNS
 from moundwatch.session import cached, concurrently
-from moundwatch.sources.merging import PERIOD, append_new, partitions_in, replace_groups
+from moundwatch.sources.merging import PERIOD
 from moundwatch.sources.parsing import ORIGIN, accepted, file_layouts, parse_lines, rejected
 from moundwatch.sources.table import Table
 from moundwatch.streaming.jobs import LiveJob, MergingJob
@@ -26,7 +26,7 @@ class ExtractIngest(MergingJob):
     ) -> None:
         super().__init__(spark, folder, period)
         self.combined = self.table("combined")
-        self.rejects = Table(spark, f"{self.folder}/rejects", partition_by="season")
+        self.rejects = self.table("rejects", partition_by="season", id_column="line_id")
         self._layouts = file_layouts(files, calendar)
 
     def merge(self, batch: DataFrame) -> None:
@@ -36,7 +36,7 @@ class ExtractIngest(MergingJob):
                 self.spark,
                 [
                     lambda: self._merge_pitches(accepted(parsed)),
-                    lambda: append_new(self.rejects, rejected(parsed), ["line_id"]),
+                    lambda: self.rejects.append_new(rejected(parsed), ["line_id"]),
                 ],
             )
 
@@ -47,10 +47,10 @@ class ExtractIngest(MergingJob):
     def _merge_pitches(self, pitches: DataFrame) -> None:
         """Copies may disagree on the date, so stored ones are looked for by game in every period."""
         copies = pitches.withColumn(PERIOD, period_start("game_date", self.period))
-        games = distinct_keys(copies, ["game_pk"])
+        games = KeySet.of(copies, ["game_pk"])
         if self.combined.exists():
-            copies = rows_with_keys(self.combined.read(), games).unionByName(copies)
-        replace_groups(self.combined, games, keep_first(copies, PITCH_KEY, ORIGIN), partitions_in(self.combined, copies))
+            copies = self.combined.find(games).unionByName(copies)
+        self.combined.replace_groups(games, keep_first(copies, PITCH_KEY, ORIGIN), self.combined.footprint(copies))
 
 
 class RevisionUpsert(MergingJob):

@@ -45,7 +45,8 @@ def fatigue_scores(
     The source's barrel flags and the appearance's medians depend on pitches yet to come, so neither is used.
     """
     appearances = number_pitches(pitches.drop("barrel"), settings).at_least(settings.baseline_pitches)
-    scored = with_features(appearances, settings, model.scorer.features).rows().withColumn(PROBABILITY, model.probability())
+    measured = with_features(appearances, settings, model.scorer.features).rows()
+    scored = measured.withColumn(PROBABILITY, model.probability())
     fatigued = decide(F.col(PROBABILITY), threshold).alias("fatigued")
     return scored.select(*PITCH_KEY, POSITION, PROBABILITY, fatigued, PERIOD)
 
