@@ -123,7 +123,7 @@ def read_scorer(kind: str, table: DataFrame) -> Scorer:
         raise ValueError(f"Unknown model {kind!r}; choose one of {', '.join(MODEL_NAMES)}.")
     record = Term if kind == LinearScorer.kind else Node
     rows = table.select(*record._fields).limit(MAX_MODEL_ROWS + 1).toArrow()
-    require_portable(kind, rows.num_rows)
+    require_portable(rows.num_rows)
     records = map(record, *(column.to_pylist() for column in rows.columns))
     if kind != LinearScorer.kind:
         return TreeScorer(kind, tuple(sorted(records)))
@@ -132,10 +132,10 @@ def read_scorer(kind: str, table: DataFrame) -> Scorer:
     return LinearScorer(tuple(sorted(records, key=lambda term: places.get(term.feature, len(places)))))
 
 
-def require_portable(kind: str, n_rows: int) -> None:
+def require_portable(n_rows: int) -> None:
     """Fail if a model has too many terms or nodes to be sent to every executor."""
     if n_rows > MAX_MODEL_ROWS:
-        raise ValueError(f"The {kind} model has over {MAX_MODEL_ROWS} rows, too many to send to every executor.")
+        raise ValueError(f"The model has over {MAX_MODEL_ROWS} rows, too many to send to every executor.")
 
 
 def _flatten(nodes: Mapping[int, Node], places: Mapping[str, int]) -> FlatTree:

@@ -147,12 +147,17 @@ def _whole(ordered: WindowSpec) -> WindowSpec:
 def _cut_into_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: str, reach: Reach, maxima: Sequence[str]
 ) -> DataFrame:
-    """Number long sequences, then give each row to its own block and lend it to the blocks that can reach it."""
-    sort = [F.asc_nulls_last(name) for name in order]
-    numbered = row_numbers(rows.dropDuplicates([*keys, *order]), keys, sort, position)
-    numbered = numbered.withColumnRenamed(total_of(position), LENGTH)
+    """Number long sequences, then give each row to its own block and lend it to the blocks that can reach it.
+
+    Only keys go through the distributed sort, so Spark can still prune the other columns to those in use.
+    """
+    identity = [*keys, *order]
+    numbers = row_numbers(rows.select(identity).distinct(), keys, [F.asc_nulls_last(name) for name in order], position)
+    numbers = numbers.select(F.struct(*identity).alias("_row"), position, F.col(total_of(position)).alias(LENGTH))
+    single = rows.withColumn("_row", F.struct(*identity)).dropDuplicates(["_row"])
+    numbered = single.join(numbers, "_row").drop("_row")
     if maxima:
-        largest = numbered.groupBy(*keys).agg(*(F.max(name).alias(name) for name in maxima))
+        largest = rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in maxima))
         numbered = numbered.drop(*maxima).join(broadcast_if_small(largest), list(keys))
 
     block_rows = max_group_rows(rows.sparkSession)

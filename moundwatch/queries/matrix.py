@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwatch.features.catalog import FEATURES, widen_features
+from moundwatch.features.catalog import FEATURES, feature_names, widen_features
 from moundwatch.models import matrix
 from moundwatch.operators.column_stats import column_medians, column_quantiles
 from moundwatch.operators.groups import oversized_groups
@@ -28,13 +28,13 @@ def ordered_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of each feature in the train years, which stands in for its missing values."""
     medians = column_medians(matrix.train_rows(_feature_rows(spark, data_dir)), FEATURES)
-    return medians.select("feature", "n_values", "n_missing", "median_value")
+    return _for_every_feature(medians)
 
 
 def approx_train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train medians from a single scan, each within 0.1% of the middle by rank."""
     sketches = column_quantiles(matrix.train_rows(_feature_rows(spark, data_dir)), FEATURES, [0.5], _MEDIAN_ACCURACY)
-    return sketches.select("feature", "n_values", F.col("quantiles")[0].alias("approx_median"))
+    return _for_every_feature(sketches).select("feature", "n_values", F.col("quantiles")[0].alias("approx_median"))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +66,11 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.feature_summary(_feature_rows(spark, data_dir), read_dataset(spark, data_dir, "feature_catalog"))
 
 
+def _for_every_feature(statistics: DataFrame) -> DataFrame:
+    """All 38 features are listed, even if there are no rows at all."""
+    complete = feature_names(statistics.sparkSession).join(statistics, "feature", "left")
+    return complete.fillna(0, ["n_values", "n_missing"])
+
+
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "feature_rows")

@@ -84,6 +84,7 @@ class ForestSettings:
 class BoostedSettings:
     """Gradient-boosted trees with logistic loss, each grown on a share of the rows and of the features.
 
+    Without `second_order`, MLlib's `GBTClassifier` does the fitting and the last three settings have no effect.
     `leaf_penalty` is the L2 penalty on leaf values, and `min_leaf_weight` the least summed second derivative in a
     leaf. Without `overlap_trees` each tree is finished before the next starts, at `max_depth` times the passes.
     """
@@ -93,10 +94,15 @@ class BoostedSettings:
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
+    seed: int = 42
+    second_order: bool = True
     leaf_penalty: float = 1.0
     min_leaf_weight: float = 1.0
     overlap_trees: bool = True
-    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if min(self.trees, self.max_depth, self.leaf_penalty, self.min_leaf_weight) <= 0:
+            raise ValueError("trees, max_depth, leaf_penalty and min_leaf_weight must each be positive")
 
 
 @dataclass(frozen=True)
