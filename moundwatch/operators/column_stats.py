@@ -15,8 +15,9 @@ from moundwatch.operators.lookups import broadcast_if_small
 from moundwatch.operators.ordering import running_totals
 
 _COLUMN_NO = "_column_no"
-_BRACKET_ACCURACY = 2000
-_BRACKET_MARGIN = 3 / _BRACKET_ACCURACY
+# Ranks from a KLL sketch of this size have a standard error below 0.0003, so the margin is over eight of those.
+_BRACKET_SKETCH_SIZE = 4096
+_BRACKET_MARGIN = 0.0025
 
 
 def column_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -37,23 +38,23 @@ def column_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 def column_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[float], accuracy: int) -> DataFrame:
     """`n_values`, `n_missing` and estimated `quantiles` of each column; ranks are off by at most 1 / `accuracy`."""
-    return _named(_sketch(_stack(rows, columns, ()), [_COLUMN_NO], levels, accuracy), columns)
+    quantiles = F.percentile_approx("value", list(levels), accuracy).alias("quantiles")
+    return _named(_stack(rows, columns, ()).groupBy(_COLUMN_NO).agg(*_counts(), quantiles), columns)
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """`n_values`, `n_missing` and the exact `median_value` of each column.
 
     Spark's `median` gathers all distinct values of a column in one task. Here a first scan sketches a narrow
-    bracket that is sure to hold the middle values. A second scan only counts what falls outside the bracket, so
-    under half a percent of the values are shuffled and ranked.
+    bracket around the middle values. A second scan only counts what falls outside the bracket, so about
+    half a percent of the values are shuffled and ranked.
     """
     keys = [*by, _COLUMN_NO]
     values = _stack(rows, columns, by)
-    levels = (0.5 - _BRACKET_MARGIN, 0.5 + _BRACKET_MARGIN)
-    brackets = broadcast_if_small(_sketch(values, keys, levels, _BRACKET_ACCURACY))
+    brackets = broadcast_if_small(_brackets(values, keys))
     most_values = brackets.agg(F.max("n_values")).first()[0] or 0
 
-    value, bracket = F.col("value"), F.col("quantiles")
+    value, bracket = F.col("value"), F.col("bracket")
     collapsed = F.when(value < bracket[0], -math.inf).when(value > bracket[1], math.inf).otherwise(value)
     counts = values.join(brackets, keys).groupBy(*keys, "n_values", "n_missing", collapsed.alias("value")).count()
     ranked = running_totals(
@@ -83,12 +84,15 @@ def _stack(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFr
     return stacked.withColumn("value", finite_or_null(F.col("value")))
 
 
-def _sketch(values: DataFrame, keys: Sequence[str], levels: Sequence[float], accuracy: int) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("value").alias("n_values"),
-        F.count_if(F.isnull("value")).alias("n_missing"),
-        F.percentile_approx("value", list(levels), accuracy).alias("quantiles"),
-    )
+def _counts() -> list[Column]:
+    return [F.count("value").alias("n_values"), F.count_if(F.isnull("value")).alias("n_missing")]
+
+
+def _brackets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sketch = F.kll_sketch_agg_double("value", _BRACKET_SKETCH_SIZE).alias("sketch")
+    ends = F.kll_sketch_get_quantile_double("sketch", F.lit([0.5 - _BRACKET_MARGIN, 0.5 + _BRACKET_MARGIN]))
+    sketches = values.groupBy(*keys).agg(*_counts(), sketch)
+    return sketches.withColumn("bracket", F.when(F.col("n_values") > 0, ends)).drop("sketch")
 
 
 def _inside_bracket(median: Column) -> Column:

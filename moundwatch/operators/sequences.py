@@ -93,6 +93,10 @@ class Sequences:
         """Keep the sequences that have at least `length` rows."""
         return replace(self, working_rows=self.working_rows.where(F.col(LENGTH) >= length))
 
+    def up_to(self, last_position: Column) -> Self:
+        """Cut off the end of each sequence. What is left keeps its trailing windows and its `LENGTH`."""
+        return replace(self, working_rows=self.working_rows.where(F.col(self.position) <= last_position))
+
     def rows(self) -> DataFrame:
         """Every row once, with its position, its sequence's `LENGTH` and the columns added since."""
         if self.oversized is None:

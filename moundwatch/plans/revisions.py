@@ -38,12 +38,14 @@ def correct_pitches(pitches: DataFrame, corrections: DataFrame) -> DataFrame:
 class PitchStore:
     """A pitch table that takes corrections in any order and any number of times.
 
-    It keeps a log of all revisions beside the pitches, and derives a pitch's values from its whole log. Pitches are
-    split by `period` of their date, and a merge rewrites only the periods that hold a revised pitch.
+    Revisions are few but fall all over the history, so rewriting the files they touch would rewrite nearly all of it
+    for every batch. A merge therefore upserts one correction per revised pitch, derived from the pitch's whole log,
+    and reading lays the corrections over the loaded rows. `compact` writes them into those rows for good.
     """
 
     def __init__(self, spark: SparkSession, root: str, period: Period = "month") -> None:
         self.pitches = MergeTable(spark, f"{root}/pitches")
+        self.corrections = MergeTable(spark, f"{root}/corrections")
         self.log = MergeTable(spark, f"{root}/revisions")
         self.unmatched = MergeTable(spark, f"{root}/unmatched_revisions")
         self._spark = spark
@@ -72,28 +74,33 @@ class PitchStore:
             ],
         )
         unmatched = revisions.join(found, list(PITCH_KEY), "anti").select(*revisions.columns)
+        corrections = fold_revisions(self.log.find(named)).join(found, list(PITCH_KEY))
         concurrently(
             self._spark,
             [
                 lambda: self.unmatched.append_new(unmatched, ["revision_id"]),
-                lambda: self._rewrite(list(self.pitches.footprint(found)), fold_revisions(self.log.find(named))),
+                lambda: self.corrections.replace_groups(named, corrections, self.corrections.footprint(found)),
             ],
         )
 
     def read(self) -> DataFrame:
         """The pitches as they now stand, each with its `n_revisions` and `last_revised_at`."""
-        return self.pitches.read().drop(PERIOD)
+        loaded = self.pitches.read().drop(PERIOD)
+        return correct_pitches(loaded, self.corrections.read()) if self.corrections.partitions() else loaded
 
-    def _rewrite(self, periods: list[str], corrections: DataFrame) -> None:
-        """Few corrections are broadcast, which leaves the stored rows where they are; many need a shuffle."""
+    def compact(self) -> None:
+        """Rewrite the periods that have corrections, so that reading needs no join. This changes no result."""
+        periods = self.corrections.partitions()
         if not periods:
             return
-        stored, few = self.pitches.read(periods), small_side(corrections)
-        if few is None:
-            corrected = correct_pitches(stored, corrections).hint("rebalance", F.col(PERIOD))
+        loaded, corrections = self.pitches.read(periods), self.corrections.read()
+        # Few corrections are broadcast, which leaves the rows where they are; many need a shuffle.
+        if (few := small_side(corrections.drop(PERIOD))) is not None:
+            corrected = correct_pitches(loaded, few)
         else:
-            corrected = correct_pitches(stored, few)
+            corrected = correct_pitches(loaded, corrections.drop(PERIOD)).hint("rebalance", F.col(PERIOD))
         self.pitches.replace_partitions(corrected.sortWithinPartitions(PERIOD, "game_pk"), periods)
+        self.corrections.overwrite(corrections.limit(0))
 
 
 def refresh_features(

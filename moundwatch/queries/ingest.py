@@ -113,6 +113,7 @@ def apply_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if not store.pitches.exists():
         store.load(pitches)
     store.merge(read_dataset(spark, data_dir, "pitch_revisions"))
+    store.compact()
     return store.read().drop("last_revised_at")
 
 

@@ -18,8 +18,10 @@ _MAX_CONCURRENT_JOBS = 8
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The JVM only interprets methods above 8000 bytes, so stages over very wide rows are better split up.
+    # A fused stage over wide rows is one huge method, which the JVM compiles very late or never.
+    "spark.sql.codegen.maxFields": "30",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -150,7 +150,10 @@ def test_revisions_can_be_merged_again_and_unmatched_ones_are_kept_apart(spark,
     store, revisions = PitchStore(spark, str(tmp_path), "day"), read_dataset(spark, odd_dir, "pitch_revisions")
     store.load(read_dataset(spark, odd_dir, "pitches"))
     store.merge(revisions.where("day(revised_at) > 1"))
+    store.compact()
+    loaded_files = store.pitches.folders()
     store.merge(revisions)
+    assert store.pitches.folders() == loaded_files
     assert_same_rows(store.read().drop("last_revised_at"), run_sql(ingest_sql.APPLY_REVISIONS, odd_dir))
     assert [row.game_pk for row in store.unmatched.read().collect()] == [404] * 3
 
