@@ -42,6 +42,7 @@ class Sequences:
     position: str
     ordered: WindowSpec
     oversized: DataFrame | None
+    reach: Reach
 
     @property
     def step(self) -> Column:
@@ -50,10 +51,12 @@ class Sequences:
 
     def trailing(self, length: int) -> WindowSpec:
         """The current row and up to `length - 1` before it."""
+        self._require_reach(behind=length - 1)
         return self.ordered.rowsBetween(1 - length, Window.currentRow)
 
     def following(self, length: int) -> WindowSpec:
         """Up to `length` rows after the current one."""
+        self._require_reach(ahead=length)
         return self.ordered.rowsBetween(1, length)
 
     def so_far(self) -> WindowSpec:
@@ -65,12 +68,14 @@ class Sequences:
 
         Such totals are exact as a difference of running totals, whose cost does not grow with the frame.
         """
+        self._require_reach(behind=-first, ahead=last)
         through_last = aggregate.over(self.ordered.rowsBetween(Window.unboundedPreceding, last))
         before_first = aggregate.over(self.ordered.rowsBetween(Window.unboundedPreceding, first - 1))
         return through_last - F.zeroifnull(before_first)
 
     def head_mean(self, value: Column, length: int) -> Column:
         """The mean of `value` over the first `length` rows of the sequence, on every row."""
+        self._require_reach(head=length)
         return F.avg(F.when(F.col(self.position) <= length, value)).over(_whole(self.ordered))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
@@ -79,6 +84,7 @@ class Sequences:
 
     def with_running_max(self, name: str, value: Column, ahead: int = 0) -> Self:
         """Add the largest `value` from the start of the sequence to `ahead` rows after the current one."""
+        self._require_reach(ahead=ahead)
         in_block = F.max(value).over(self.ordered.rowsBetween(Window.unboundedPreceding, ahead))
         if self.oversized is None:
             return self.with_columns({name: in_block})
@@ -103,6 +109,11 @@ class Sequences:
             return self.working_rows
         return self.working_rows.where(~F.col(_BORROWED)).drop(_BLOCK, _BORROWED, _STEP)
 
+    def _require_reach(self, head: int = 0, behind: int = 0, ahead: int = 0) -> None:
+        """Fail on any data, rather than answer wrongly on the day that a sequence is split."""
+        if head > self.reach.head or behind > self.reach.behind or ahead > self.reach.ahead:
+            raise ValueError(f"This frame goes beyond the reach that the sequences were built for: {self.reach}")
+
 
 def number_sequences(
     rows: DataFrame,
@@ -141,7 +152,7 @@ def number_sequences(
         .drop(_FIRST_COPY)
         .withColumns({name: F.max(value).over(_whole(ordered)) for name, value in spread.items()})
     )
-    return Sequences(numbered, tuple(keys), position, ordered, oversized)
+    return Sequences(numbered, tuple(keys), position, ordered, oversized, reach)
 
 
 def _whole(ordered: WindowSpec) -> WindowSpec:

@@ -15,9 +15,8 @@ from moundwatch.settings import DEFAULT_MODEL
 from moundwatch.sources.datasets import read_dataset
 from moundwatch.sources.merging import period_for
 from moundwatch.streaming import views
-from moundwatch.streaming.feed import AppearanceView, FeedHealth, FeedLanding
+from moundwatch.streaming.feed import AppearanceLog, AppearanceView, FeedHealth, FeedLanding
 from moundwatch.streaming.jobs import MergingJob, replay
-from moundwatch.streaming.readings import RollingReadings
 from moundwatch.streaming.upkeep import ExtractIngest, ModelMonitor, RevisionUpsert
 
 
@@ -54,8 +53,7 @@ def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed and spin readings that a live display would have shown when each pitch came in."""
-    feed = read_dataset(spark, data_dir, "pitch_feed")
-    return replay(RollingReadings(spark, _job_folder(spark)), feed, epoch_micros("received_at"))
+    return _replay_feed(spark, data_dir, partial(AppearanceLog, view=views.arrival_readings))
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,12 +59,14 @@ class MergeTable(Table):
         """Make `rows`, which lie within `footprint`, the whole table."""
         self.overwrite(self._sorted(rows), {_RANGES_NOTE: footprint})
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], footprint: Footprint | None = None) -> None:
         """Add the distinct `rows` whose `key` is not stored yet; nulls in a key equal each other.
 
         Copies of a row must share its partition and id, so only that part of the table is searched.
+        Passing a `footprint` that covers the rows saves computing them twice.
         """
-        footprint, fresh, crowded = self.footprint(rows), rows.distinct(), []
+        footprint = self.footprint(rows) if footprint is None else footprint
+        fresh, crowded = rows.distinct(), []
         if self.exists():
             if not footprint:
                 return

@@ -56,24 +56,33 @@ class AppearanceView(MergingJob):
 
     def merge(self, batch: DataFrame) -> None:
         """Land the batch, and recompute its appearances from all their pitches so far."""
-        landed, results = self.table("pitches"), self.table("results")
+        landed = self.table("pitches")
         history = arrived = _with_period(batch, self.period).where(has_appearance())
         touched = KeySet.of(arrived, APPEARANCE)
         if landed.exists():
             history = landed.find(touched).unionByName(arrived)
-        concurrently(
-            self.spark,
-            [
-                lambda: results.replace_groups(touched, self.view(history), results.footprint(history)),
-                lambda: landed.append_new(arrived, PITCH_KEY),
-            ],
-        )
+        writes = [lambda: self.publish(touched, history), lambda: landed.append_new(arrived, PITCH_KEY)]
+        concurrently(self.spark, writes)
+
+    def publish(self, touched: KeySet, history: DataFrame) -> None:
+        """Store the view of the touched appearances in place of what they had."""
+        results = self.table("results")
+        results.replace_groups(touched, self.view(history), results.footprint(history))
 
     def result(self) -> DataFrame:
-        """What the view gives for all pitches so far."""
+        """The view's stored rows."""
         return self.table("results").read().drop(PERIOD)
 
 
+class AppearanceLog(AppearanceView):
+    """For a view with one row per pitch that is final as soon as the pitch is in: each row is appended once."""
+
+    def publish(self, touched: KeySet, history: DataFrame) -> None:
+        """Append the view's rows for the pitches that have none yet."""
+        results = self.table("results")
+        results.append_new(self.view(history), PITCH_KEY, results.footprint(history))
+
+
 class FeedHealth(MergingJob):
     """Counts, for each hour in which pitches were thrown, how many came late and how many without tracking."""
 

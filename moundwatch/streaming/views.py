@@ -1,16 +1,17 @@
-"""What an `AppearanceView` can keep current. Each view is the batch code, so live and batch results agree."""
+"""What the jobs on the feed can keep current. Each view is batch code, so live and batch results agree."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwatch.features.appearances import number_pitches
+from moundwatch.features.appearances import has_appearance, number_pitches
 from moundwatch.features.labels import has_slowed, with_label
 from moundwatch.features.windows import with_features
 from moundwatch.functions.pitch_values import fastball_speed, is_fastball, is_hard_contact
 from moundwatch.models.store import FatigueModel
+from moundwatch.operators.arrivals import statistics_on_arrival
 from moundwatch.operators.decisions import decide
 from moundwatch.operators.sequences import LENGTH
-from moundwatch.schema import APPEARANCE, LABEL, PITCH_KEY, POSITION, PROBABILITY
+from moundwatch.schema import APPEARANCE, LABEL, PITCH_KEY, PITCH_ORDER, POSITION, PROBABILITY
 from moundwatch.settings import DEFAULT_THRESHOLD, FEATURE_DEFAULTS, FeatureSettings
 from moundwatch.sources.merging import PERIOD
 
@@ -34,6 +35,24 @@ def status_board(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULT
     )
 
 
+def arrival_readings(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULTS) -> DataFrame:
+    """Each pitch's speed and spin readings from only the pitches received by then, so later ones never change them."""
+    values = ["release_speed AS speed", "release_spin_rate AS spin"]
+    arrivals = pitches.where(has_appearance()).selectExpr(*PITCH_KEY, "received_at", *values, PERIOD)
+    return statistics_on_arrival(
+        arrivals, APPEARANCE, PITCH_ORDER, "received_at", ["speed", "spin"], settings.window, settings.baseline_pitches
+    ).selectExpr(
+        *PITCH_KEY,
+        "CAST(n_seen AS int) AS pitches_seen",
+        "speed_mean AS roll_velocity_mean",
+        "speed_std AS roll_velocity_std",
+        "speed_slope AS roll_velocity_slope",
+        "speed_mean - speed_head_mean AS velocity_decay",
+        "spin_mean AS roll_spin_mean",
+        PERIOD,
+    )
+
+
 def fatigue_scores(
     pitches: DataFrame,
     model: FatigueModel,

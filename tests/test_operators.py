@@ -5,11 +5,13 @@ import statistics
 from itertools import accumulate, groupby
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from moundwatch.operators.arrivals import statistics_on_arrival
 from moundwatch.operators.column_stats import column_medians, column_quantiles, median_by_column
 from moundwatch.operators.groups import keep_first, oversized_groups
 from moundwatch.operators.lookups import KeySet, literal_table, small_side
@@ -75,6 +77,31 @@ def test_no_block_of_a_long_sequence_exceeds_its_share_and_its_reach(spark):
     assert sorted(map(tuple, numbered)) == [(place, place + 1, 201) for place in range(201)]
 
 
+@pytest.mark.parametrize("lateness", [0, 12, 10_000])
+def test_statistics_on_arrival_are_exact_in_shifts(spark, lateness):
+    random = np.random.default_rng(lateness)
+    arrivals = np.arange(400) // 2 + random.integers(lateness + 1, size=400)
+    values = np.where(random.random(400) < 0.2, np.nan, random.normal(size=400))
+    records = [(1, *row) for row in zip(range(400), arrivals.tolist(), values.tolist(), strict=True)]
+    rows = literal_table(spark, [*records, *records[:9], (2, 0, 0, None)], "key int, place int, arrival int, x double")
+    *long, short = sorted(statistics_on_arrival(rows, ["key"], ["place"], "arrival", ["x"], 4, 3).collect())
+
+    assert short[4:] == (1, None, None, None, None)
+    for place, row in zip(range(400), long, strict=True):
+        history = pd.Series(values[: place + 1][arrivals[: place + 1] <= arrivals[place]])
+        recent = history.tail(4).dropna()
+        slope = np.polyfit(recent.index, recent, 1)[0] if len(recent) > 1 else math.nan
+        expected = [len(history), recent.mean(), recent.std(), slope, history.head(3).mean()]
+        assert list(row[4:]) == pytest.approx([None if math.isnan(figure) else figure for figure in expected])
+
+
+def test_a_frame_beyond_the_declared_reach_is_refused(spark):
+    sequences = number_sequences(spark.range(2).withColumn("key", F.lit(1)), ["key"], ["id"], "n", Reach(behind=4))
+    sequences.trailing(5)
+    with pytest.raises(ValueError, match="reach"):
+        sequences.trailing(6)
+
+
 def test_keep_first_keeps_whole_rows_and_groups_null_keys(spark):
     rows = literal_table(spark, [(None, 2, "b"), (None, 1, None), (7, 3, "c")], "key int, origin int, text string")
     assert set(map(tuple, keep_first(rows, ["key"], ["origin"]).collect())) == {(None, 1, None), (7, 3, "c")}

@@ -10,9 +10,8 @@ from moundwatch.queries.inputs import read_extracts
 from moundwatch.schema import FEED_COLUMNS
 from moundwatch.sources.datasets import read_dataset
 from moundwatch.streaming import views
-from moundwatch.streaming.feed import AppearanceView, FeedHealth, FeedLanding
+from moundwatch.streaming.feed import AppearanceLog, AppearanceView, FeedHealth, FeedLanding
 from moundwatch.streaming.jobs import MergingJob
-from moundwatch.streaming.readings import RollingReadings
 from moundwatch.streaming.upkeep import ExtractIngest, RevisionUpsert
 from tests.building import appearance, frame
 from tests.comparing import assert_same_rows, run_sql
@@ -81,9 +80,9 @@ def test_late_pitches_move_an_alert_and_then_withdraw_it(spark, tmp_path):
 
 def test_readings_are_written_once_from_what_had_arrived(spark, tmp_path):
     pitches = live_appearance(4, release_speed=lambda n: 90.0 + n)
-    job = RollingReadings(spark, tmp_path)
+    job = AppearanceLog(spark, tmp_path, views.arrival_readings)
     deliver(job, [pitches[0], pitches[2]])
-    deliver(job, [pitches[1] | {"received_at": pitches[3]["received_at"]}, *pitches[2:]])
+    deliver_and_crash_before_the_commit(job, [pitches[1] | {"received_at": pitches[3]["received_at"]}, *pitches[2:]])
     readings = sorted((row.pitch_number, row.pitches_seen, row.roll_velocity_mean) for row in job.result().collect())
     assert readings == [(1, 1, 91.0), (2, 2, 91.5), (3, 2, 92.0), (4, 4, 92.5)]
 
