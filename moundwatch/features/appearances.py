@@ -12,6 +12,8 @@ from moundwatch.schema import APPEARANCE, PITCH_KEY, PITCH_ORDER, POSITION, YEAR
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
 
 HAS_BARREL_FLAGS = "has_barrel_flags"
+# What reports take from an appearance's first pitch.
+HEADER = ("player_name", "game_date")
 
 
 def clean_pitches(pitches: DataFrame) -> DataFrame:
@@ -66,8 +68,7 @@ def appearance_headers(pitches: DataFrame, settings: FeatureSettings = FEATURE_D
     first_pitches = number_pitches(pitches, settings).rows().where(F.col(POSITION) == 1)
     return first_pitches.select(
         *APPEARANCE,
-        "player_name",
-        "game_date",
+        *HEADER,
         F.col(LENGTH).alias("total_pitches"),
         (F.col(LENGTH) >= settings.min_pitches).alias("long_enough"),
         (F.col(LENGTH) >= settings.late_game_pitch).alias("reaches_late_game"),

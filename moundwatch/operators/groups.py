@@ -37,3 +37,21 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sizes = rows.groupBy(*keys).count()
     oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select(*keys)
     return None if oversized.isEmpty() else broadcast_if_small(oversized)
+
+
+def fan_out(answers: DataFrame, questions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that gives every question all the answer rows of its key.
+
+    The output of a popular key is far larger than its input, which hides the skew from adaptive execution. Such a
+    key's questions are salted into shares, and its answers are copied to each share.
+    """
+    keys, spark = list(keys), questions.sparkSession
+    if oversized_groups(questions, keys) is None:
+        return answers.join(questions, keys)
+    n_shares = F.ceil(F.count("*") / max_group_rows(spark)).alias("_shares")
+    shares = broadcast_if_small(questions.groupBy(keys).agg(n_shares))
+    salted = questions.join(shares, keys).withColumn("_share", F.pmod(F.xxhash64(*questions.columns), "_shares"))
+    copied = answers.join(shares, keys).withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    share = [*keys, "_shares", "_share"]
+    spread = copied.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *share)
+    return spread.join(salted, share).drop("_shares", "_share")

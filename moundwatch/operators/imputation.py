@@ -1,4 +1,7 @@
-"""Filling missing values with the exact medians of their group."""
+"""Filling missing values with the exact medians of their group.
+
+Groups that fit a task get their medians from a window, and larger ones from a distributed search.
+"""
 
 from collections.abc import Sequence
 
@@ -6,27 +9,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundwatch.operators.column_stats import column_medians
+from moundwatch.operators.groups import oversized_groups
 from moundwatch.operators.lookups import broadcast_if_small
+from moundwatch.operators.sequences import Sequences
 from moundwatch.session import materialize
 
 _MAX_BROADCAST_GROUPS = 10_000
 
 
-def fill_with_group_medians(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], oversized: DataFrame | None
-) -> DataFrame:
-    """Fill the nulls of each double column with its median in the group; without values there it stays null.
-
-    `oversized` is the result of `oversized_groups`. Those groups get their medians from a distributed search; all
-    others from a window, which needs no shuffle if the rows are already partitioned by `keys`.
-    """
-    if not columns:
-        return rows
+def fill_with_group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill the nulls of each double column with its median in the group; without values there it stays null."""
+    oversized = oversized_groups(rows, keys)
     if oversized is None:
         return _fill_within_tasks(rows, keys, columns)
-    small = _fill_within_tasks(rows.join(oversized, list(keys), "anti"), keys, columns)
-    large = _fill_across_tasks(materialize(rows.join(oversized, list(keys), "semi")), keys, columns)
-    return small.unionByName(large).select(*rows.columns)
+    small, large = (rows.join(oversized, list(keys), side).select(*rows.columns) for side in ("anti", "semi"))
+    return _fill_within_tasks(small, keys, columns).unionByName(_fill_across_tasks(large, keys, columns))
+
+
+def fill_with_sequence_medians(sequences: Sequences, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The keys, the `keep` columns and the filled `columns` of sequences. Unsplit ones need no further shuffle."""
+    keys, wanted = sequences.keys, [*sequences.keys, *keep, *columns]
+    if sequences.oversized is None or not columns:
+        return _fill_within_tasks(sequences.rows().select(wanted), keys, columns)
+    small, large = (sequences.only(split).rows().select(wanted) for split in (False, True))
+    return _fill_within_tasks(small, keys, columns).unionByName(_fill_across_tasks(large, keys, columns))
 
 
 def _fill_within_tasks(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -35,6 +41,7 @@ def _fill_within_tasks(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
 
 
 def _fill_across_tasks(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    rows = materialize(rows)
     by_name = F.map_from_entries(F.collect_list(F.struct("feature", "median_value"))).alias("_medians")
     medians = column_medians(rows, columns, keys).groupBy(*keys).agg(by_name)
     joined = rows.join(broadcast_if_small(medians, _MAX_BROADCAST_GROUPS), list(keys))

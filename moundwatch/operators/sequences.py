@@ -103,6 +103,11 @@ class Sequences:
         """Cut off the end of each sequence. What is left keeps its trailing windows and its `LENGTH`."""
         return replace(self, working_rows=self.working_rows.where(F.col(self.position) <= last_position))
 
+    def only(self, split: bool) -> Self:
+        """Keep the sequences that were cut into blocks, or the others. The rest is then not computed at all."""
+        is_split = F.lit(False) if self.oversized is None else F.isnotnull(_BLOCK)
+        return replace(self, working_rows=self.working_rows.where(is_split if split else ~is_split))
+
     def rows(self) -> DataFrame:
         """Every row once, with its position, its sequence's `LENGTH` and the columns added since."""
         if self.oversized is None:

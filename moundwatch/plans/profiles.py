@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwatch.features.appearances import appearance_headers, from_first_pitch, has_appearance, number_pitches
+from moundwatch.features.appearances import HEADER, appearance_headers, from_first_pitch, has_appearance, number_pitches
 from moundwatch.models.store import ModelSource
+from moundwatch.operators.groups import fan_out
 from moundwatch.operators.lookups import KeySet, broadcast_if_small
 from moundwatch.plans.scoring import UNFILLED, score_with_each, scoring_features
 from moundwatch.plans.warehouse import Warehouse
@@ -16,7 +17,6 @@ from moundwatch.settings import DEFAULT_MODEL, FEATURE_DEFAULTS, MODEL_NAMES, Fe
 log = logging.getLogger(__name__)
 
 UNANSWERED_REPORT = "unanswered_requests"
-_HEADER = ("player_name", "game_date")
 _MEASUREMENTS = ("pitch_type", "release_speed", "release_spin_rate")
 _READINGS = ("baseline_velocity", "baseline_spin_rate", "roll_velocity_mean", "velocity_decay", "roll_hc_rate")
 
@@ -30,7 +30,7 @@ def look_up_appearances(requests: DataFrame, pitches: DataFrame) -> DataFrame:
         *APPEARANCE,
         status.alias("status"),
         F.coalesce("total_pitches", F.lit(0)).alias("total_pitches"),
-        *_HEADER,
+        *HEADER,
     )
 
 
@@ -46,10 +46,10 @@ def appearance_profiles(
     models = {name: source.load(name) for (name,) in sorted(answerable.select("model").distinct().collect())}
 
     appearances = number_pitches(KeySet.of(answerable, APPEARANCE).select_from(pitches), settings)
-    appearances = appearances.with_columns({name: from_first_pitch(appearances, name) for name in _HEADER})
-    rows = scoring_features(appearances, list(models.values()), settings, _READINGS)
-    shown = [*ROW_KEY, *_HEADER, *_MEASUREMENTS]
-    answers = score_with_each(rows, models, [*shown, UNFILLED]).join(answerable, ["model", *APPEARANCE])
+    appearances = appearances.with_columns({name: from_first_pitch(appearances, name) for name in HEADER})
+    rows = scoring_features(appearances, list(models.values()), [*HEADER, *_MEASUREMENTS], settings, _READINGS)
+    shown = [*ROW_KEY, *HEADER, *_MEASUREMENTS]
+    answers = fan_out(score_with_each(rows, models, [*shown, UNFILLED]), answerable, ["model", *APPEARANCE])
     return answers.select("request_id", "model", *shown, f"{UNFILLED}.*", PROBABILITY)
 
 

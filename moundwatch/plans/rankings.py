@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwatch.features.appearances import number_pitches, of_years, with_year
+from moundwatch.features.appearances import HEADER, number_pitches, of_years, with_year
 from moundwatch.models.store import FatigueModel, ModelSource
 from moundwatch.operators.groups import top_per_group
 from moundwatch.operators.ordering import row_numbers
@@ -65,6 +65,6 @@ def top_by_year(
 def _summarise(pitches: DataFrame, model: FatigueModel, keys: Sequence[str], settings: FeatureSettings) -> DataFrame:
     """Numbering, features, medians and scoring share one shuffle, after which an appearance is a single row."""
     long_enough = number_pitches(pitches, settings, keys).at_least(max(settings.min_pitches, settings.late_game_pitch))
-    scored = scoring_features(long_enough, [model], settings).withColumn(PROBABILITY, model.probability())
-    header = [F.min_by(name, POSITION).alias(name) for name in ("player_name", "game_date")]
+    scored = scoring_features(long_enough, [model], HEADER, settings).withColumn(PROBABILITY, model.probability())
+    header = [F.min_by(name, POSITION).alias(name) for name in HEADER]
     return scored.groupBy(*keys).agg(*header, *late_game_aggregates(PROBABILITY, settings))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from moundwatch.features.catalog import FEATURES, feature_names, widen_features
 from moundwatch.models import matrix
 from moundwatch.operators.column_stats import column_medians, column_quantiles
-from moundwatch.operators.groups import oversized_groups
 from moundwatch.operators.imputation import fill_with_group_medians
 from moundwatch.schema import APPEARANCE, LABEL, ROW_KEY
 from moundwatch.sources.datasets import read_dataset
@@ -57,7 +56,7 @@ def impute_appearance_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with their gaps filled from their own appearance, and how many values each row gained."""
     n_null = F.expr(f"{len(FEATURES)} - size(array_compact(array({', '.join(FEATURES)})))")
     rows = widen_features(_feature_rows(spark, data_dir)).selectExpr(*ROW_KEY, *FEATURES).withColumn("n_gaps", n_null)
-    filled = fill_with_group_medians(rows, APPEARANCE, FEATURES, oversized_groups(rows, APPEARANCE))
+    filled = fill_with_group_medians(rows, APPEARANCE, FEATURES)
     return filled.withColumn("n_filled", F.col("n_gaps") - n_null).drop("n_gaps")
 
 

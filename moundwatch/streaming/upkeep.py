@@ -17,7 +17,10 @@ from moundwatch.streaming.jobs import LiveJob, MergingJob
 
 
 class ExtractIngest(MergingJob):
-    """Keeps a combined pitch table as lines land. A pitch's first line by origin wins, even if it arrives last."""
+    """Keeps a combined pitch table as lines land. A pitch's first line by origin wins, even if it arrives last.
+
+    The files and the calendar are read once, so the job must be restarted to learn of a new file.
+    """
 
     input_columns = LINE_COLUMNS
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moundwatch.operators.arrivals import statistics_on_arrival
 from moundwatch.operators.column_stats import column_medians, column_quantiles, median_by_column
-from moundwatch.operators.groups import keep_first, oversized_groups
+from moundwatch.operators.groups import fan_out, keep_first, oversized_groups
 from moundwatch.operators.lookups import KeySet, literal_table, small_side
 from moundwatch.operators.ordering import running_totals
 from moundwatch.operators.runs import consecutive_runs
@@ -107,6 +107,14 @@ def test_keep_first_keeps_whole_rows_and_groups_null_keys(spark):
     assert set(map(tuple, keep_first(rows, ["key"], ["origin"]).collect())) == {(None, 1, None), (7, 3, "c")}
 
 
+def test_the_answers_to_a_popular_key_come_from_many_tasks(spark):
+    questions = spark.range(90).selectExpr("id AS question", "if(id < 85, 0, id) AS key")
+    answers = literal_table(spark, [(0, "a"), (0, "b"), (86, "c"), (404, "d")], "key bigint, answer string")
+    joined = fan_out(answers, questions, ["key"])
+    assert sorted(joined.collect()) == sorted(answers.join(questions, "key").collect())
+    assert len(set(joined.where("key = 0").select(F.spark_partition_id()).collect())) > 3
+
+
 def test_a_side_is_broadcast_only_within_its_limits(spark):
     assert small_side(spark.range(10), max_rows=10).count() == 10
     assert small_side(spark.range(11), max_rows=10) is None
