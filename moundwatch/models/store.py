@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +10,31 @@ from pyspark.sql import functions as F
 from moundwatch.features.catalog import FEATURES
 from moundwatch.models.scorers import LinearScorer, Scorer, read_scorer
 from moundwatch.operators.lookups import literal_table
-from moundwatch.settings import DEFAULT_THRESHOLD
+from moundwatch.settings import DEFAULT_THRESHOLD, FeatureSettings
 from moundwatch.sources.datasets import read_dataset
 from moundwatch.sources.table import MissingTableError, Table
 
 
 @dataclass(frozen=True)
 class FatigueModel:
-    """A scorer with the train medians that stand in for missing features, its threshold and its importances."""
+    """A scorer and what its training established.
+
+    `fill_values` are the train medians that stand in for missing features. `feature_definition` says how the
+    features it learned from were measured, where that is known.
+    """
 
     scorer: Scorer
     fill_values: Mapping[str, float] = field(default_factory=dict)
     threshold: float = DEFAULT_THRESHOLD
     importances: Mapping[str, float] = field(default_factory=dict)
+    feature_definition: Mapping[str, Any] = field(default_factory=dict)
+
+    def require_trained_for(self, settings: FeatureSettings) -> None:
+        """Fail if features measured with `settings` would mean something else than those the model learned from."""
+        given = settings.feature_definition()
+        differing = {name: value for name, value in self.feature_definition.items() if given[name] != value}
+        if differing:
+            raise ValueError(f"The model was trained on features with other settings: {differing}")
 
     def probability(self) -> Column:
         """The probability of fatigue, for rows whose features are doubles without NaN."""
@@ -52,13 +64,14 @@ class ModelStore:
     path: str
 
     def save(self, name: str, model: FatigueModel) -> None:
-        """Save a model with its feature order, fill values, threshold and importances."""
+        """Save a model whole, together with the order of its features."""
         notes = {
             "kind": model.scorer.kind,
             "feature_order": FEATURES,
             "fill_values": dict(model.fill_values),
             "threshold": model.threshold,
             "importances": dict(model.importances),
+            "feature_definition": dict(model.feature_definition),
         }
         rows = literal_table(self.spark, model.scorer.rows, model.scorer.schema)
         self._table(name).overwrite(rows, notes)
@@ -70,7 +83,8 @@ class ModelStore:
         if not notes:
             raise MissingTableError(f"No model named {name!r} has been saved under {self.path}.")
         scorer = read_scorer(notes["kind"], table.read())
-        return FatigueModel(scorer, notes["fill_values"], notes["threshold"], notes["importances"])
+        saved_beside = ("fill_values", "threshold", "importances", "feature_definition")
+        return FatigueModel(scorer, **{name: notes[name] for name in saved_beside})
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")

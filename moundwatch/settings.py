@@ -45,6 +45,12 @@ class FeatureSettings:
         if min(self.window, self.baseline_pitches, self.horizon) < 1:
             raise ValueError("window, baseline_pitches and horizon must each be at least 1")
 
+    def feature_definition(self) -> dict[str, Any]:
+        """The settings that shape the value of a feature, as plain JSON values. The others only pick or label rows."""
+        unrelated = ("min_pitches", "late_game_pitch", "horizon", "speed_drop", "contact_rise", "min_fastballs")
+        shaping = {name: value for name, value in vars(self).items() if name not in unrelated}
+        return {name: list(value) if isinstance(value, tuple) else value for name, value in shaping.items()}
+
 
 @dataclass(frozen=True)
 class SplitSettings:

@@ -63,6 +63,7 @@ def fatigue_scores(
 
     The source's barrel flags and the appearance's medians depend on pitches yet to come, so neither is used.
     """
+    model.require_trained_for(settings)
     appearances = number_pitches(pitches.drop("barrel"), settings).at_least(settings.baseline_pitches)
     measured = with_features(appearances, settings, model.scorer.features).rows()
     scored = measured.withColumn(PROBABILITY, model.probability())

@@ -9,6 +9,9 @@ from tests.comparing import run_sql
 from tests.odd_tables import HUGE_ID
 
 SETTINGS = """
+[features]
+window = 10
+
 [training.forest]
 trees = 3
 min_leaf_rows = 2
@@ -18,7 +21,7 @@ trees = 3
 """
 
 
-def test_run_then_profile_rank_and_predict(spark, odd_dir, tmp_path, capsys):
+def test_run_then_profile_rank_and_predict(spark, odd_dir, tmp_path, capsys, caplog):
     (tmp_path / "settings.toml").write_text(SETTINGS)
     (tmp_path / "landed").mkdir()
     files = """
@@ -42,6 +45,9 @@ def test_run_then_profile_rank_and_predict(spark, odd_dir, tmp_path, capsys):
     assert command(f"predict --batch {warehouse.features.path} --model logistic --tuned") == 0
     assert warehouse.predictions.read().where("fatigued IN (0, 1)").count() == warehouse.features.read().count()
 
+    assert main(["rank", "--year", "2024", "--warehouse", warehouse.root]) == 1
+    assert "other settings: {'window': 10}" in caplog.text
+
 
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("arguments", ["run", "run --skip-ingest", "train", "rank --year 2024"])

@@ -68,6 +68,19 @@ def test_pitches_without_a_pitcher_land_apart(spark, tmp_path):
     assert (job.result().count(), job.table("unassigned").read().count()) == (0, 3)
 
 
+def test_a_job_that_keeps_running_takes_files_as_they_land(spark, tmp_path):
+    pitches, job, inbox = live_appearance(4), FeedLanding(spark, tmp_path), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(job.read_inbox(inbox), processingTime="1 second")
+    try:
+        for n_pitches in (2, 4):
+            frame(spark, pitches[:n_pitches], FEED_COLUMNS).write.parquet(str(inbox), mode="append")
+            query.processAllAvailable()
+            assert job.result().count() == n_pitches
+    finally:
+        query.stop()
+
+
 def test_late_pitches_move_an_alert_and_then_withdraw_it(spark, tmp_path):
     pitches = live_appearance(32, release_speed=lambda n: {1: 65.0, 2: 95.0}.get(n, 95.0 if n <= 17 else 93.0))
     job = AppearanceView(spark, tmp_path, views.first_alerts)
