@@ -1,7 +1,7 @@
 """Dates and timestamps, written so that the session's time zone never matters."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 from typing import Literal
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 type Period = Literal["day", "week", "month", "year"]
 
 
-def in_years(day: str, years: Iterable[int]) -> Column:
+def in_years(day: str, years: Collection[int]) -> Column:
     """Whether a date column lies in one of `years`, stated as ranges so that the test reaches the Parquet scan."""
-    ranges = (F.col(day).between(date(year, 1, 1), date(year, 12, 31)) for year in years)
+    firsts = sorted({year for year in years if year - 1 not in years})
+    lasts = sorted({year for year in years if year + 1 not in years})
+    spans = zip(firsts, lasts, strict=True)
+    ranges = (F.col(day).between(date(first, 1, 1), date(last, 12, 31)) for first, last in spans)
     return reduce(operator.or_, ranges, F.lit(False))
 
 

@@ -68,10 +68,8 @@ def ingest_seasons(
         _warn_of_missing_columns(extracts.files.where(F.col("season").isin(pending)))
         layouts = file_layouts(extracts.files, calendar)
         for group in [[season] for season in pending] if season_by_season else [pending]:
-            lines = extracts.lines_of(group)
-            # Looking for lines reads only their file ids, so a run with nothing to do never scans the text.
-            if not warehouse.seasons.exists() or not lines.isEmpty():
-                _store_lines(parse_lines(lines, layouts), warehouse, force)
+            if not warehouse.seasons.exists() or extracts.has_any(group):
+                _store_lines(parse_lines(extracts.lines_of(group), layouts), warehouse, force)
 
     after = {season: folders for season in chosen if (folders := warehouse.seasons.folders([season]))}
     reused = tuple(season for season in after if after[season] == before[season])

@@ -31,6 +31,9 @@ class Extracts(Protocol):
     def lines_of(self, seasons: Collection[int | None] | None = None) -> DataFrame:
         """The lines of the given seasons' files, or all lines. The season None stands for unknown files."""
 
+    def has_any(self, seasons: Collection[int | None]) -> bool:
+        """Whether there is anything to read for the given seasons, found out without scanning the text."""
+
 
 @dataclass(frozen=True)
 class ExtractTables:
@@ -48,6 +51,10 @@ class ExtractTables:
             return self.lines.join(self.files.where(~wanted), "file_id", "anti")
         return KeySet.of(self.files.where(wanted), ["file_id"]).select_from(self.lines)
 
+    def has_any(self, seasons: Collection[int | None]) -> bool:
+        """See `Extracts`."""
+        return not self.lines_of(seasons).isEmpty()
+
 
 @dataclass(frozen=True)
 class ExtractFolder:
@@ -69,7 +76,7 @@ class ExtractFolder:
 
     @cached_property
     def files(self) -> DataFrame:
-        """One row per file that has at least a header."""
+        """One row per file that has at least a header. Finding the headers reads the first split of every file."""
         headers = (
             self._text(F.col("_metadata.file_block_start") == 0)
             .groupBy("path", "file_name", "size", "fetched_at", "season")
@@ -101,6 +108,10 @@ class ExtractFolder:
             .select((F.col("start_offset") + F.col("in_file")).alias("line_id"), "file_id", "line")
         )
 
+    def has_any(self, seasons: Collection[int | None]) -> bool:
+        """See `Extracts`."""
+        return not self._text(_is_one_of(_season_of_file(), seasons)).isEmpty()
+
     def _text(self, file_filter: Column) -> DataFrame:
         text = self.spark.read.text(self.path, pathGlobFilter="*.{csv,txt}", recursiveFileLookup=True)
         return text.where(file_filter).select(

@@ -127,6 +127,15 @@ def test_a_folder_of_csv_files_gives_the_same_pitches_even_when_files_are_split(
     assert dict(statuses) == {date(2024, 5, 2): "landed", date(2024, 6, 1): "missing"}
 
 
+def test_reading_one_season_of_a_folder_opens_no_other_file(spark, tmp_path):
+    (tmp_path / "season=2023").mkdir()
+    for name in ("season=2023/part.csv", "pitches_20240601.csv"):
+        (tmp_path / name).write_text(f"game_pk\n{name}\n")
+    lines = ExtractFolder(spark, str(tmp_path)).lines_of([2024])
+    (tmp_path / "season=2023/part.csv").unlink()
+    assert [row.line for row in lines.collect()] == ["pitches_20240601.csv"]
+
+
 def test_the_earliest_columnar_extract_wins_with_all_its_values(spark, warehouse):
     earlier = frame(spark, appearance(1, release_speed=None)).drop("barrel")
     later = frame(spark, appearance(2, barrel=1.0)).withColumn("extra", F.lit(0))
