@@ -20,7 +20,7 @@ _BASE64 = _ALPHANUMERIC + "+/"
 # Prefix, alphabet and length of the random part of well-known kinds of credential.
 _FORMATS = (
     ("AKIA", string.ascii_uppercase + "234567", 16),
-    ("AKIA", string.ascii_uppercase + string.digits, 16),
+    ("ASIA", string.ascii_uppercase + string.digits, 16),
     ("AIza", _ALPHANUMERIC + "-_", 35),
     ("eyJ", _ALPHANUMERIC + "-_.", 140),
     ("ghp_", _ALPHANUMERIC, 36),
@@ -46,7 +46,7 @@ _EXAMPLE_PATHS = ("docs/setup.md", "tests/fixtures/login.json", "README.md", "ya
 _OTHER_PATHS = ("", "web", "forum", "src/main.py", "notes/monday.txt", "scripts/run.sh")
 
 
-def starter_findings(spark: SparkSession, n_findings: int = 4000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0) -> DataFrame:
     """Labelled findings with the columns of `FINDING_SCHEMA`; two in five are secrets."""
     maker = _FindingMaker(seed)
     return literal_table(spark, [maker.finding(number % 5 < 2) for number in range(n_findings)], FINDING_SCHEMA)
@@ -65,12 +65,15 @@ class _FindingMaker(random.Random):
         assigned = self._assignment(_CREDENTIAL_NAMES)
         if self.random() < 0.35:
             prefix, alphabet, length = self.choice(_FORMATS)
+            alphabet += string.digits * self.choice((0, 0, 2, 5))
             value = prefix + self._string(alphabet, length, length) if self.random() < 0.9 else self._private_key()
             return self.choice((assigned, ("", ""), ("", ""))), self._with_stray_word(value)
         values = (
             self._string(_HEX, 12, 24),
             self._string(_HEX, 24, 64),
             self._string(_ALPHANUMERIC, 16, 48),
+            self._string(string.ascii_letters + string.ascii_lowercase * self.randint(0, 2), 16, 40),
+            self._string(self.choice((string.digits, string.digits * 2 + _HEX)), 8, 24),
             self._string(_BASE64, 24, 88),
             self._string(_ALPHANUMERIC + "!#$%@", 8, 20),
             self._string(string.ascii_lowercase + string.digits, 10, 32),
@@ -96,7 +99,7 @@ class _FindingMaker(random.Random):
             ((identifier, mentioned, plain, bare), str(uuid.UUID(int=self.getrandbits(128)))),
             ((identifier, plain, bare), self._string(string.digits, 10, 20)),
             ((plain, bare, credential), self._words(3, " ").title().replace(" ", "") + self.choice(("", "2", "V1"))),
-            ((plain, bare), self._words(3, self.choice("-_/")) + self.choice("-_/") + self._string(string.digits, 1, 8)),
+            ((plain, bare), self.choice("-_/").join([*self.choices(_WORDS, k=3), self._string(string.digits, 1, 8)])),
             ((plain, bare), self.choice((str.lower, str.upper))(self._words(self.randint(2, 4), ""))),
             ((credential,), self.choice(_PLACEHOLDERS)),
             ((credential, bare), self.choice((prefix + self.choice("xX0") * length, self.choice(_WORDS)))),

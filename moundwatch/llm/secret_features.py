@@ -61,7 +61,7 @@ def candidate_features(finding: Column) -> dict[str, Column]:
         "template_share": rate(r"[<>{}()\[\]*]|[^\x00-\x7F]"),
         "letter_digit_transitions": rate("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "case_transitions": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
-        "repeat_transitions": rate(r"(.)(?=\1)"),
+        "repeat_transitions": rate(r"(.)(?=\1{5})"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(_DICTIONARY), "")) / length,
         "known_format": value.rlike(_KNOWN_FORMAT),
         "example_path": path.rlike(_EXAMPLE_PATHS),

@@ -106,10 +106,13 @@ def _scanned(docs: DataFrame, forest: Sequence[Node], path: str | None, threshol
     n_values = F.size("values")
     rows = rows.withColumn("gaps", F.when(n_values > 0, F.split("text", CANDIDATE)).otherwise(F.array(F.lit(""))))
     before, after = F.slice("gaps", 1, n_values).alias("before"), F.slice("gaps", 2, n_values).alias("after")
-    rows = rows.withColumn("candidates", F.arrays_zip(before, F.col("values").alias("value"), after))
+    previous = F.slice(F.array_prepend("values", ""), 1, n_values).alias("previous")
+    rows = rows.withColumn("candidates", F.arrays_zip(previous, before, F.col("values").alias("value"), after))
 
     def describe(candidate: Column) -> Column:
-        features = candidate_features(candidate.withField("path", F.col("path")))
+        # A long name can be a candidate itself, and is still the neighbour of its value.
+        in_context = candidate.withField("before", F.concat(candidate["previous"], candidate["before"]))
+        features = candidate_features(in_context.withField("path", F.col("path")))
         return F.struct(*(feature.alias(name) for name, feature in features.items()))
 
     def locate(candidate: Column, stop: Column) -> Column:
