@@ -19,7 +19,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Segments(NamedTuple):
-    """For each segment: its text, first window, number of windows, anchor's offset in that window, and anchor's hash."""
+    """For each segment: its text, first window, number of windows, the anchor's offset in that window, and its hash."""
 
     owners: np.ndarray
     starts: np.ndarray

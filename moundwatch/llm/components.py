@@ -106,7 +106,8 @@ def _seats_for_leftovers(members: DataFrame, forests: DataFrame) -> DataFrame:
     main = forests.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", "count").alias("root"))
     attached = forests.join(main, ["group", "root"], "semi")
     loose = F.col("root").isNull().alias("loose")
-    members = stored(members.join(attached, ["group", "node"], "left").select("group", "node", "share", loose), "crowds")
+    members = members.join(attached, ["group", "node"], "left").select("group", "node", "share", loose)
+    members = stored(members, "crowds")
     blocks = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(F.col("loose"), F.col("share")).otherwise(0))).alias("n_loose"),
         F.ceil(F.sum(F.when(~F.col("loose"), F.col("share")).otherwise(0))).alias("n_attached"),

@@ -99,7 +99,7 @@ def _grow(measures: pd.DataFrame, is_target: np.ndarray, max_conditions: int, mi
     conditions = []
     while len(conditions) < max_conditions and is_target.any() and not is_target.all():
         options = [
-            option for name in measures for option in _best_cuts(name, measures[name].to_numpy(), is_target, min_support)
+            cut for name in measures for cut in _best_cuts(name, measures[name].to_numpy(), is_target, min_support)
         ]
         gain, _, condition = max(options, key=lambda option: option[:2], default=(0, 0, None))
         if gain <= 0:

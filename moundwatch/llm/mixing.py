@@ -93,7 +93,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     documents = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     n_shards = max(settings.min_shards, math.ceil(sum(source[-1] for source in planned) / settings.shard_blocks))
-    spans = _cut_blocks(documents, settings).join(_deal_blocks(sources, n_shards, settings.seed), ["source_no", "block"])
+    shards = _deal_blocks(sources, n_shards, settings.seed)
+    spans = _cut_blocks(documents, settings).join(shards, ["source_no", "block"])
     shuffled = [F.xxhash64(F.lit(settings.seed), "key", "pass_no", "block"), "serial"]
     spans = spans.withColumn("position", F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)) - 1)
     return Mix(documents, spans)
@@ -127,7 +128,8 @@ def _plan_sources(sizes: DataFrame, weights: Weights, settings: MixSettings) ->
         raise ValueError(f"There are more than {settings.max_sources} sources; group them or raise max_sources.")
     weights = weights(list(totals)) if callable(weights) else weights
     total = Fraction(settings.total_share) * sum(totals.values())
-    targets = capped_targets(list(totals.values()), [weights.get(name, 0) for name in totals], total, settings.max_passes)
+    shares = [weights.get(name, 0) for name in totals]
+    targets = capped_targets(list(totals.values()), shares, total, settings.max_passes)
     return [
         (name, number, totals[name], float(target), round(target), -(-round(target) // settings.block_words))
         for number, (name, target) in enumerate(zip(totals, targets, strict=True))
@@ -140,7 +142,8 @@ def _cut_blocks(documents: DataFrame, settings: MixSettings) -> DataFrame:
     drawn = documents.where("size > 0 and quota > 0").select("source_no", "quota", "serial", "key", "size", passes)
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(settings.seed), "pass_no", "key"))
     laid = running_totals(drawn, ["source_no"], ["pass_no", "draw", "serial"], {"end": F.col("size")})
-    laid = laid.withColumns({"begin": F.col("end") - F.col("size"), "end": F.least("end", "quota")}).where("begin < end")
+    laid = laid.withColumns({"begin": F.col("end") - F.col("size"), "end": F.least("end", "quota")})
+    laid = laid.where("begin < end")
 
     width = settings.block_words
     block = F.explode(F.sequence(F.expr(f"begin div {width:d}"), F.expr(f"(end - 1) div {width:d}")))
@@ -150,7 +153,7 @@ def _cut_blocks(documents: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def _deal_blocks(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """The `shard` of each `block` of each source: the tree deals out slots, and an affine map turns them into blocks."""
+    """The `shard` of each `block` of each source: the tree deals out slots, and an affine map permutes them."""
     shares = split_quotas(sources, n_shards, seed).hint("rebalance", "shard")
     slot = F.explode(F.sequence("first_slot", F.col("first_slot") + F.col("n_blocks") - 1)).alias("slot")
     slots = shares.select("shard", "source_no", slot).join(F.broadcast(sources), "source_no")

@@ -82,7 +82,8 @@ def close_signatures(nodes: DataFrame, settings: NearDuplicateSettings = NearDup
         for batch in batches:
             for rows in pa.Table.from_batches([batch]).to_batches(max_chunksize=512):
                 keys = scheme.keys(_signature_matrix(rows))
-                yield pa.record_batch({"group": keys.ravel(), "node": np.repeat(rows["node"].to_numpy(), keys.shape[1])})
+                owners = np.repeat(rows["node"].to_numpy(), keys.shape[1])
+                yield pa.record_batch({"group": keys.ravel(), "node": owners})
 
     def make_test(rows: pa.RecordBatch) -> PairTest:
         signatures = _signature_matrix(rows)
@@ -139,4 +140,5 @@ def _confirmed_links(
     wanted = members.select(_document().alias("key"), "node", "signature")
     payloads = texts.select(_document().alias("key"), F.col("text").cast("binary")).join(wanted, "key").drop("key")
     payloads = frames.stored(keep_first(payloads, ["node"], ["node"]).select("node", "signature", "text"), "texts")
-    return link_within_groups(members.select("group", "node", "n_bytes"), payloads, make_test, settings.text_block_bytes)
+    members = members.select("group", "node", "n_bytes")
+    return link_within_groups(members, payloads, make_test, settings.text_block_bytes)

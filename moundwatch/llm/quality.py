@@ -54,7 +54,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule], settings: QualitySetti
     return frames.unwrapped(judged, *COUNTS, "base_failed", "rejected_by", "kept")
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule], settings: QualitySettings = QualitySettings()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule], settings: QualitySettings = QualitySettings()
+) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
     return frames.unwrapped(_judged(docs, rules, settings).where("kept"))
 

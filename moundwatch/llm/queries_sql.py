@@ -47,7 +47,8 @@ SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM url
 FORMATTED_CHATS = """
 WITH turns AS (
     SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text) AS place
-    FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text FROM conversations)
+    FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
+          FROM conversations)
 ), chats AS (
     SELECT conv_id, list([role, text] ORDER BY place) AS said FROM turns GROUP BY conv_id
 ), maximal AS (
@@ -57,8 +58,8 @@ WITH turns AS (
 ), written AS (
     SELECT turns.conv_id, place, (place - 1) // 1000 AS part, role,
            regexp_replace(text, '<([|]im_(start|end)[|]>)', '< \\1', 'g') || '<|im_end|>' AS body,
-           '<|im_start|>' || regexp_replace(role, '<([|]im_(start|end)[|]>)', '< \\1', 'g') || chr(10) || body || chr(10)
-               AS whole
+           '<|im_start|>' || regexp_replace(role, '<([|]im_(start|end)[|]>)', '< \\1', 'g') || chr(10)
+               || body || chr(10) AS whole
     FROM turns JOIN maximal ON turns.conv_id IS NOT DISTINCT FROM maximal.conv_id
 ), located AS (
     SELECT *, (sum(length(whole)) OVER (PARTITION BY conv_id, part ORDER BY place) - 1)::BIGINT AS stop FROM written

@@ -64,7 +64,8 @@ def test_each_source_gives_its_target_from_disjoint_spans(spark):
     mix = mix_sources(documents(spark, rows, DOCS), cycling_weights, SMALL)
     usage, taken = mix.usage().collect(), Counter()
     for row in usage:
-        assert row.taken <= 3 * row.size and (row.source_size, row.target) == (sizes[row.source], float(targets[row.source]))
+        assert (row.source_size, row.target) == (sizes[row.source], float(targets[row.source]))
+        assert row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert len(usage) == len(rows) and taken == {name: round(target) for name, target in targets.items()}
 

@@ -33,13 +33,14 @@ def plain_groups(rows):
     for row in rows:
         words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in row[1] or ""))
         sets[row] = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)) if words}
-    links = [(a, b) for a, b in combinations(sets, 2) if 0 < 4 * (n := len(sets[a] & sets[b])) >= 3 * (len(sets[a]) + len(sets[b]) - n)]
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
+    links = [(a, b) for (a, b), n in shared.items() if n and 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)]
     groups = plain_components(sets, links)
     first = {row: min(group, key=lambda member: (member[0] is None, member[0])) for row, group in groups.items()}
     return Counter((row[0], len(sets[row]), first[row][0], first[row] == row) for row in rows)
 
 
-@pytest.mark.parametrize("scheme", [SignatureScheme(), SignatureScheme(n_chunks=6, chunk_size=6, chunk_errors=2, bits=4)])
+@pytest.mark.parametrize("scheme", [SignatureScheme(), SignatureScheme(n_chunks=6, chunk_errors=2, bits=4)])
 def test_signatures_within_the_distance_always_share_a_key(scheme):
     chance = np.random.default_rng(0)
     bits = chance.integers(0, 2, (300, scheme.bits, 8 * scheme.plane_bytes), dtype=np.uint8)
@@ -72,7 +73,8 @@ def test_signature_distances_scatter_like_independent_draws():
 def test_tile_search_connects_what_all_pairs_connect(rows):
     tiles, values = np.array(sorted(rows, key=lambda row: row[0])).T
     pairs = combinations(range(len(rows)), 2)
-    groups = plain_components(range(len(rows)), [(a, b) for a, b in pairs if tiles[a] == tiles[b] and abs(values[a] - values[b]) < 4])
+    links = [(a, b) for a, b in pairs if tiles[a] == tiles[b] and abs(values[a] - values[b]) < 4]
+    groups = plain_components(range(len(rows)), links)
     roots = spanning_roots(tiles, lambda left, right: abs(values[left] - values[right]) < 4)
     assert roots.tolist() == [min(groups[row]) for row in range(len(rows))]
 

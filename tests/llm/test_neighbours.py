@@ -21,7 +21,7 @@ def plain_search(rows, query_ids, k=10):
     for query_id in sorted(query_ids):
         scores = np.linalg.norm(vectors - vectors[ids == query_id], axis=1)
         nearest = [place for place in np.lexsort((ids, scores)) if ids[place] != query_id][:k]
-        hits += [(query_id, rank, ids[place], pytest.approx(scores[place], 1e-12)) for rank, place in enumerate(nearest, 1)]
+        hits += [(query_id, rank, ids[at], pytest.approx(scores[at], 1e-12)) for rank, at in enumerate(nearest, 1)]
     return hits
 
 
@@ -40,7 +40,7 @@ def test_the_inverted_files_give_the_footrule_distance():
 
 def test_unusable_rows_ties_and_fewer_candidates_than_asked(spark):
     usable = [(0, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [0.0, 1.0]), (4, [1.0, 0.0]), (-7, [3e30, -2.5])]
-    unusable = [(10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None]), (14, [math.nan, 1.0]), (15, [-math.inf, 1.0])]
+    unusable = list(enumerate([None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]], start=10))
     rows = documents(spark, usable + unusable + [usable[1], (4, [2.0, 0.0]), (None, [1.0, 1.0]), (16, [1.0])], VECTORS)
     assert sorted(map(tuple, PermutationIndex.build(rows).search(rows).collect())) == plain_search(usable, dict(usable))
 

@@ -14,7 +14,7 @@ from tests.building import physical_plan
 from tests.llm.corpora import WORD, awkward_rows, documents, prose, tally
 
 LABELS = "doc_id long, quality int"
-BASE = ("n_words", "n_distinct_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+BASE = "n_words n_distinct_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
 
 
 def plain_counts(text):

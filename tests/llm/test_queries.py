@@ -51,7 +51,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = [row for row in rows if row[0] % 5 or row[0] == 200] + awkward_rows()[12:-2] + awkward_rows()[-1:]
     assert good == Counter(clean)
     assert distinct == Counter(set(clean) - {rows[-2], (22, prose(120, 1)), (None, prose(90, 2))})
-    assert list(masked - distinct) == [(201, f"{prose(60, 'x')} password=[SECRET] end")] and len(masked) == len(distinct)
+    assert list(masked - distinct) == [(201, f"{prose(60, 'x')} password=[SECRET] end")]
+    assert len(masked) == len(distinct)
     assert results[3].where(F.length("text") != F.col("n_chars")).isEmpty()
     assert set(mixed) <= set(masked) and max(mixed.values()) == 3
 
@@ -60,7 +61,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         expected.update((doc_id, *placed) for placed in enumerate([*library.encode(text).ids, 0]))
     for piece in results[-1].collect():
         assert (piece.ids_crc32, piece.offset) == (zlib.crc32(piece.ids), 0)
-        packed.update((piece.doc_id, *placed) for placed in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start))
+        ids = np.frombuffer(piece.ids, "<u4").tolist()
+        packed.update((piece.doc_id, *placed) for placed in enumerate(ids, piece.start))
     assert packed == expected
 
 

@@ -14,7 +14,7 @@ from moundwatch.llm.token_counts import count_tokens
 from moundwatch.llm.tokenizing import BulkTokenizer, tokenizer_file
 from tests.llm.corpora import awkward_rows, documents, tally
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'", "'s", "a", "é", "7", ".", "<"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\u3000\x85\x1c'aé7.<", "  ", "'s"]
 texts = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=3), max_size=14).map("".join)
 
 

@@ -39,12 +39,12 @@ def test_the_index_finds_every_rule_that_fits(spark):
 
     labels, folders = ["a", "ab", "b-a", "org", "test"], ["en", "en1", "1", "12", "a.b", "c+(d)", ""]
     rules = [
-        (name([*labels, "*", "a*"], ".", 2), "/" + name([*folders, "*", "e*1"], "/", 2), chance.choice(("allow", "block")))
-        for _ in range(120)
+        (name([*labels, "*", "a*"], ".", 2), "/" + name([*folders, "*", "e*1"], "/", 2), verdict)
+        for verdict in ("allow", "block") * 60
     ]
     rules += [rules[0], (None, "/12/", "block"), ("B-A.test", None, "block"), ("*", "/*+", "block")]
     urls = [f"https://{name(labels, '.', 3)}/{name(folders, '/', 3)}" for _ in range(500)]
-    urls += [None, "", "a.org/en", "://", "http://A.ORG", "http://a.org?x=/en", "http://a.org:80/en#f", "x://É.Org/EN\n1"]
+    urls += [None, "", "a.org/en", "://", "http://A.ORG", "http://a.org?x=/en", "http://a.org:80/e#f", "x://É.Org/E\n1"]
     urls += ["http://xorg/en/", "http://a.test/r?u=http://ab.org/en", "http://b-a.test/" + "en/" * 5000]
     pages = [*enumerate(urls), (1, urls[1]), (None, urls[2])]
     judged = judge_urls(documents(spark, pages, PAGES), literal_table(spark, rules, RULE_SCHEMA))
