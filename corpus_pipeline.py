@@ -19,7 +19,7 @@ from moundwatch.sources.datasets import read_dataset
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or the rules learned from `labels` reject, such as null and empty texts."""
+    """Drop what the base rules or the rules learned from `labels` reject, which includes null and empty texts."""
     return drop_low_quality(docs, learn_quality_rules(docs, read_dataset(spark, sf_dir, "labels")))
 
 
