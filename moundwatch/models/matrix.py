@@ -13,13 +13,13 @@ from moundwatch.features.catalog import FEATURES, describe_features, require_fea
 from moundwatch.functions.dates import in_years
 from moundwatch.operators.column_stats import column_medians, column_moments, median_by_column
 from moundwatch.operators.lookups import literal_table
-from moundwatch.operators.ordering import row_numbers, total_of
-from moundwatch.schema import APPEARANCE, LABEL, ROW_KEY
-from moundwatch.session import concurrently, materialize
+from moundwatch.operators.ordering import row_numbers, running_totals, total_of
+from moundwatch.schema import APPEARANCE, LABEL, POSITION, ROW_KEY
+from moundwatch.session import concurrently, materialize, max_group_rows
 from moundwatch.settings import SPLIT_DEFAULTS, SplitSettings
 
-_MAX_TASK_ROWS = 500_000
-_MIN_TASK_ROWS = 1_000
+_FIT_PARTITION_ROWS = 50_000
+_MIN_FIT_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,11 @@ class DesignMatrix:
 
 
 class FitRows:
-    """The fit rows of a design matrix, stored in a fixed order so that seeded learners repeat their results."""
+    """The fit rows of a design matrix, stored in the shared folder.
+
+    MLlib draws its samples partition by partition. The layout here follows from the rows alone, never from the cluster,
+    so one seed means one model everywhere.
+    """
 
     def __init__(self, matrix: DesignMatrix) -> None:
         rows = matrix.subset("fit").drop("subset")
@@ -46,21 +50,14 @@ class FitRows:
         self.has_both_classes = all(row.n_rows for row in classes)
         self.balanced_weights = [row.balanced_weight for row in classes]
         self.boosted_weights = [row.boosted_weight for row in classes]
-        self.rows = materialize(rows.repartition(self._tasks(_MIN_TASK_ROWS), *ROW_KEY).sortWithinPartitions(*ROW_KEY))
+        n_partitions = max(_MIN_FIT_PARTITIONS, math.ceil(self.n_rows / _FIT_PARTITION_ROWS))
+        self.rows = materialize(rows.repartition(n_partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
 
     @cached_property
     def scaling(self) -> dict[str, tuple[float, float]]:
         """The center and spread of each feature."""
         return feature_scaling(self.rows)
 
-    def in_tasks_of(self, min_rows: int) -> DataFrame:
-        """The rows spread over all cores, unless that leaves a task fewer than `min_rows` to pay for its launch."""
-        return self.rows.coalesce(self._tasks(min_rows))
-
-    def _tasks(self, min_rows: int) -> int:
-        worthwhile = min(self.spark.sparkContext.defaultParallelism, self.n_rows // min_rows)
-        return max(1, worthwhile, math.ceil(self.n_rows / _MAX_TASK_ROWS))
-
 
 def train_rows(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS) -> DataFrame:
     """The rows of the train years."""
@@ -91,7 +88,7 @@ def ordered_holdout(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS)
 def assign_subsets(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS) -> DataFrame:
     """The train and test rows with their `subset`.
 
-    Only keys are sorted, to find the first validation row. The wide rows are compared with it and never shuffled.
+    Only appearances are sorted, to find the first validation row. The wide rows are compared with it, not shuffled.
     """
     is_validation = _from_first_validation_row(features, split) if split.validation_percent else F.lit(False)
     subset = F.when(in_years("game_date", split.test_years), "test").when(is_validation, "validation").otherwise("fit")
@@ -162,7 +159,14 @@ def feature_summary(features: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _from_first_validation_row(features: DataFrame, split: SplitSettings) -> Column:
     key, kinds = F.struct(*ROW_KEY), dict(features.dtypes)
-    cut = ordered_holdout(features, split).where("subset = 'validation'").agg(F.min(key)).first()[0]
+    stretch = F.floor(F.col(POSITION) / max_group_rows(features.sparkSession)).alias("stretch")
+    places, size = F.sort_array(F.collect_list(POSITION)).alias("places"), F.size("places")
+    stretches = train_rows(features, split).groupBy(*APPEARANCE, stretch).agg(places)
+    counted = running_totals(stretches, [], [*APPEARANCE, "stretch"], {"through": size})
+    n_fit = F.expr(f"({100 - split.validation_percent} * {total_of('through')}) div 100")
+    in_stretch = n_fit - (F.col("through") - size)
+    holder = counted.where((in_stretch >= 0) & (in_stretch < size))
+    cut = holder.select(*APPEARANCE, F.get("places", in_stretch.cast("int")).alias(POSITION)).first()
     if cut is None:
         return F.lit(False)
     return key >= F.struct(*(F.lit(cut[name]).cast(kinds[name]).alias(name) for name in ROW_KEY))
