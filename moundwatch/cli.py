@@ -1,14 +1,15 @@
-"""The command line: one subcommand per job, all working in one warehouse folder."""
+"""The command line: one subcommand per job."""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moundwatch.operators.lookups import literal_table
 from moundwatch.plans.ingest import combine_columnar
 from moundwatch.plans.profiles import write_profiles
+from moundwatch.plans.publishing import publish_features, publish_warehouse
 from moundwatch.plans.rankings import write_season_ranking
 from moundwatch.plans.run import RunOptions, run_stages
 from moundwatch.plans.scoring import predict_batch
@@ -23,8 +24,6 @@ from moundwatch.sources.table import read_parquet
 
 log = logging.getLogger(__name__)
 
-_MAX_PITCHES_SHOWN = 200
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand. Missing input and bad arguments give a one-line error and exit code 1."""
@@ -33,8 +32,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("moundwatch").setLevel(logging.INFO)
     try:
         settings = load_settings(arguments.settings) if arguments.settings else Settings()
-        arguments.job(arguments, Warehouse(get_session(), arguments.warehouse), settings)
-    except (FileNotFoundError, ValueError) as error:
+        spark = get_session()
+        arguments.job(arguments, Warehouse(spark, arguments.warehouse) if "warehouse" in arguments else spark, settings)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -62,6 +62,17 @@ def _load(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> N
     combine_columnar(extracts, warehouse)
 
 
+def _features(arguments: argparse.Namespace, spark: SparkSession, settings: Settings) -> None:
+    """Turn a Parquet table of pitches into a plain Parquet table of labelled features, without a warehouse."""
+    features = publish_features(spark, arguments.pitches, arguments.out, arguments.force, settings.features)
+    log.info("%s holds %d labelled pitches", arguments.out, features.count())
+
+
+def _publish(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> None:
+    """Write the current tables and reports to plain folders that any Parquet or CSV reader can open."""
+    log.info("Published %s under %s", ", ".join(publish_warehouse(warehouse, arguments.out)), arguments.out)
+
+
 def _train(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Train, tune, evaluate and save the three models."""
     result = train_and_compare(arguments.features or warehouse.features.path, warehouse, settings.training)
@@ -76,9 +87,10 @@ def _profile(arguments: argparse.Namespace, warehouse: Warehouse, settings: Sett
         "request_id bigint, game_pk bigint, pitcher bigint, model string",
     )
     profile = write_profiles(request, warehouse.combined.read(), warehouse.models, warehouse, settings.features)
-    if profile.isEmpty():
+    n_pitches = profile.count()
+    if not n_pitches:
         raise ValueError(f"Pitcher {arguments.pitcher} has no pitches in game {arguments.game}.")
-    profile.drop(*request.columns).orderBy(POSITION).show(_MAX_PITCHES_SHOWN)
+    profile.drop(*request.columns).orderBy(POSITION).show(n_pitches)
 
 
 def _rank(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
@@ -106,34 +118,40 @@ def _parser() -> argparse.ArgumentParser:
 
     def subcommand(name: str, job: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=shared)
-        command.add_argument("--warehouse", required=True, help="folder of the tables, models and reports")
         command.add_argument("--settings", help="TOML file that overrides feature and training settings")
         command.set_defaults(job=job)
         return command
 
-    calendar, model = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    warehouse, calendar, model = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse.add_argument("--warehouse", required=True, help="folder of the tables, models and reports")
     calendar.add_argument("--calendar", help="Parquet table of season, start_date and end_date (default: built in)")
     model.add_argument("--model", choices=MODEL_NAMES, default=DEFAULT_MODEL)
 
-    run = subcommand("run", _run, calendar)
+    run = subcommand("run", _run, warehouse, calendar)
     run.add_argument("--extracts", help="folder of landed CSV files")
     run.add_argument("--years", nargs="+", type=int, help="seasons to use (default: all)")
     run.add_argument("--force", action="store_true", help="rebuild finished tables")
     for stage in ("ingest", "features", "training"):
         run.add_argument(f"--skip-{stage}", action="store_true")
 
-    subcommand("load", _load).add_argument("paths", nargs="+", help="Parquet pitch tables; earlier ones win")
-    subcommand("train", _train).add_argument("--features", help="feature table (default: the warehouse's)")
+    subcommand("load", _load, warehouse).add_argument("paths", nargs="+", help="Parquet tables; earlier ones win")
+    subcommand("train", _train, warehouse).add_argument("--features", help="feature table (default: the warehouse's)")
+    subcommand("publish", _publish, warehouse).add_argument("--out", required=True, help="folder for the plain copies")
+
+    features = subcommand("features", _features)
+    features.add_argument("--pitches", required=True, help="Parquet table to read")
+    features.add_argument("--out", required=True, help="Parquet folder to write")
+    features.add_argument("--force", action="store_true", help="rebuild a finished output")
 
-    profile = subcommand("profile", _profile, model)
+    profile = subcommand("profile", _profile, warehouse, model)
     profile.add_argument("--pitcher", type=int, required=True)
     profile.add_argument("--game", type=int, required=True)
 
-    rank = subcommand("rank", _rank, model)
+    rank = subcommand("rank", _rank, warehouse, model)
     rank.add_argument("--year", type=int, required=True)
     rank.add_argument("--top", type=int, default=TOP_N, help="how many appearances to log")
 
-    predict = subcommand("predict", _predict, model)
+    predict = subcommand("predict", _predict, warehouse, model)
     predict.add_argument("--batch", required=True, help="Parquet table with the 38 feature columns")
     threshold = predict.add_mutually_exclusive_group()
     threshold.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)

@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 # appended to each line: it comes out as a field of its own, in the expected place, only if the line is whole.
 _END_MARKER = "\x1eend\x1e"
 _CSV_OPTIONS = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
+# The reader fails the whole job on a line with more fields than its buffer, so long lines are counted first.
+_SHORT_LINE_BYTES = 4096
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _ISO_DATE = rf"\A *\d{{4}}-\d\d-\d\d(?:[ T]{_TIME_OF_DAY})? *\z"
 
 
 def read_record(line: Column, n_fields: Column, width: int) -> Column:
-    """A line that should have `n_fields` fields, at most `width`, as a struct of texts. Empty fields are null."""
-    marked = F.concat(line, F.lit(f",{_END_MARKER}"), F.repeat(F.lit(","), width - n_fields))
-    return F.from_csv(marked, ", ".join(f"field_{place} string" for place in range(width + 1)), _CSV_OPTIONS)
+    """A line that should have `n_fields` fields, at most `width`, as a struct of texts. Empty fields are null.
+
+    No line can make this fail: a long one with too many fields gives null.
+    """
+    n_commas = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(","))
+    readable = F.when((F.octet_length(line) <= _SHORT_LINE_BYTES) | (n_commas < n_fields), line)
+    marked = F.concat(readable, F.lit(f",{_END_MARKER}"), F.repeat(F.lit(","), width - n_fields))
+    options = _CSV_OPTIONS | {"maxColumns": str(_SHORT_LINE_BYTES + 2 * width + 2)}
+    return F.from_csv(marked, ", ".join(f"field_{place} string" for place in range(width + 1)), options)
 
 
 def is_complete(fields: Column, n_fields: Column) -> Column:

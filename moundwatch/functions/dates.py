@@ -4,13 +4,10 @@ import operator
 from collections.abc import Collection
 from datetime import date
 from functools import reduce
-from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type Period = Literal["day", "week", "month", "year"]
-
 
 def in_years(day: str, years: Collection[int]) -> Column:
     """Whether a date column lies in one of `years`, stated as ranges so that the test reaches the Parquet scan."""
@@ -21,12 +18,6 @@ def in_years(day: str, years: Collection[int]) -> Column:
     return reduce(operator.or_, ranges, F.lit(False))
 
 
-def period_start(moment: str, period: Period) -> Column:
-    """The first date of the day, week, month or year that holds a date or timestamp."""
-    day = F.col(moment).cast("date")
-    return day if period == "day" else F.trunc(day, period)
-
-
 def hour_start(moment: str) -> Column:
     """A timestamp without time zone, cut to its clock hour."""
     return F.expr(f"CAST(CAST(`{moment}` AS date) AS timestamp_ntz) + make_dt_interval(0, hour(`{moment}`))")

@@ -1,30 +1,22 @@
 """Window statistics as they stood when each row arrived, for sequences whose rows arrive out of order.
 
-A row's history is itself and the earlier rows of its sequence that arrived no later. No window frame can say that,
-so each sequence is replayed in order of arrival inside a task. One that is too long for a task is replayed in
-shifts of consecutive arrivals. Each shift borrows from the earlier ones only the rows that its windows can reach,
-and learns of all others as a count.
+A row's history is itself and the earlier rows of its sequence that arrived no later. No window frame can say that, so
+each row filters an array of the rows before it. To keep those arrays short, a long sequence is replayed in shifts of
+consecutive arrivals. Each shift borrows from the earlier ones only the rows that its windows can reach, and learns of
+all others as a count.
 """
 
-import sys
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundwatch.operators.groups import oversized_groups
 from moundwatch.operators.ordering import row_numbers, total_of
 from moundwatch.session import max_group_rows
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATISTICS = ("mean", "std", "slope", "head_mean")
-_SHIFT, _REPLAYED_IN, _SKIPPED = "_shift", "_replayed_in", "_skipped"
+_MAX_SHIFT_ROWS = 512
+_SHIFT, _REPLAYED_IN, _N_VISIBLE = "_shift", "_replayed_in", "_n_visible"
 
 
 def statistics_on_arrival(
@@ -39,88 +31,82 @@ def statistics_on_arrival(
     """Each distinct row with `n_seen`, the size of its history, and four statistics of each of `values`.
 
     `<value>_mean`, `_std` and `_slope` are over the history's last `window` rows, and `_head_mean` over its first
-    `head`. Null values are skipped but keep their position. Keys, order and arrival must not be null.
+    `head`. Null and NaN values are skipped but keep their position. Keys, order and arrival must not be null.
     """
-    columns, sort = rows.columns, [(name, "ascending") for name in order]
-    added = [f"{value}_{statistic}" for value in values for statistic in _STATISTICS]
-
-    def replay(shift: pa.Table) -> pa.Table:
-        shift = shift.sort_by(sort)
-        own, n_seen, last, first = _histories(shift, arrival, window, head)
-        figures = [figure for value in values for figure in _statistics(shift[value].to_numpy(), last, first)]
-        arrays = [*shift.select(columns).take(own).columns, n_seen, *(pa.array(x, from_pandas=True) for x in figures)]
-        return pa.table(arrays, [*columns, "n_seen", *added])
-
-    schema = ", ".join([rows.schema.toNullable().toDDL(), "n_seen bigint", *(f"{name} double" for name in added)])
-    oversized, single = oversized_groups(rows, keys), rows.dropDuplicates([*keys, *order])
-    shifts = single.withColumns(dict.fromkeys((_SHIFT, _REPLAYED_IN, _SKIPPED), F.lit(0).cast("bigint")))
+    shift_rows = min(_MAX_SHIFT_ROWS, max_group_rows(rows.sparkSession))
+    oversized, single = oversized_groups(rows, keys, shift_rows), rows.dropDuplicates([*keys, *order])
+    shifts = single.withColumns(dict.fromkeys((_SHIFT, _REPLAYED_IN, _N_VISIBLE), F.lit(None).cast("bigint")))
     if oversized is not None:
-        long = _cut_into_shifts(single.join(oversized, list(keys), "semi"), keys, order, arrival, window, head)
+        long = single.join(oversized, list(keys), "semi")
+        long = _cut_into_shifts(long, keys, order, arrival, max(window, head), shift_rows)
         shifts = shifts.join(oversized, list(keys), "anti").unionByName(long.select(*shifts.columns))
-    return shifts.groupBy(*keys, _REPLAYED_IN).applyInArrow(replay, schema)
+
+    entry = F.struct(arrival, *(F.nanvl(value, F.lit(None)).alias(value) for value in values))
+    so_far = F.collect_list(entry).over(Window.partitionBy(*keys, _REPLAYED_IN).orderBy(*order))
+    own = shifts.withColumn("_so_far", so_far).where(F.col(_SHIFT).eqNullSafe(F.col(_REPLAYED_IN)))
+    own = own.withColumn("_history", F.filter("_so_far", lambda earlier: earlier[arrival] <= F.col(arrival)))
+    n_left_out = F.zeroifnull(F.col(_N_VISIBLE) - F.size("_so_far"))
+    measured = own.select(*rows.columns, (F.size("_history") + n_left_out).alias("n_seen"), "_history")
+    for value in values:
+        measured = _with_statistics(measured, value, F.col("_history")[value], window, head)
+    return measured.drop("_history")
+
+
+def _with_statistics(rows: DataFrame, name: str, history: Column, window: int, head: int) -> DataFrame:
+    def total(items: Column, term: Callable[[Column], Column] = lambda item: item) -> Column:
+        return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + term(item))
+
+    def mean(items: Column) -> Column:
+        return F.try_divide(total(items), F.size(items))
+
+    def comoment(one: str, other: str) -> Column:
+        return total(points, lambda point: (point[one] - center[one]) * (point[other] - center[other]))
+
+    recent = F.slice(history, -F.least(F.size(history), F.lit(window)), window)
+    placed = F.transform(recent, lambda value, place: F.struct(place.alias("x"), value.alias("y")))
+    points, center = F.col("_points"), F.col("_center")
+    rows = rows.withColumn("_points", F.filter(placed, lambda point: point["y"].isNotNull()))
+    rows = rows.withColumn("_center", F.struct(mean(points["x"]).alias("x"), mean(points["y"]).alias("y")))
+    statistics = {
+        f"{name}_mean": center["y"],
+        f"{name}_std": F.when(F.size(points) > 1, F.sqrt(comoment("y", "y") / (F.size(points) - 1))),
+        f"{name}_slope": F.try_divide(comoment("x", "y"), comoment("x", "x")),
+        f"{name}_head_mean": mean(F.array_compact(F.slice(history, 1, head))),
+    }
+    return rows.withColumns(statistics).drop("_points", "_center")
 
 
 def _cut_into_shifts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], arrival: str, window: int, head: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], arrival: str, reach: int, shift_rows: int
 ) -> DataFrame:
-    """Cut long sequences into blocks by position, and let each block send every shift the rows it needs."""
-
-    def lend(block: pa.Table) -> pa.Table:
-        block = block.sort_by("_place")
-        return pa.concat_tables(_rows_for(block, shift, window, head) for shift in range(block["_shifts"][0].as_py()))
+    """Give each shift its own rows, and the rows of earlier shifts within `reach` of those or of the sequence's start.
 
+    A shift sees the rows that arrived by its end, and `_N_VISIBLE` is a row's place among all of them. The sequence is
+    cut into blocks by position, and each block sends a shift only its two ends and the surroundings of its own rows.
+    """
     numbered = row_numbers(row_numbers(rows, keys, order, "_place"), keys, [arrival, *order], "_turn")
     # Every block writes to every shift, so both grow with the square root of an extremely long sequence.
-    size = F.greatest(F.lit(max_group_rows(rows.sparkSession)), F.ceil(F.sqrt(total_of("_place"))))
-    parts = {"_block": F.floor((F.col("_place") - 1) / size), _SHIFT: F.floor((F.col("_turn") - 1) / size)}
-    blocks = numbered.withColumns(parts | {"_shifts": F.ceil(F.col(total_of("_turn")) / size)})
-    schema = f"{blocks.schema.toNullable().toDDL()}, {_REPLAYED_IN} bigint, {_SKIPPED} bigint"
-    return blocks.groupBy(*keys, "_block").applyInArrow(lend, schema)
-
-
-def _rows_for(block: pa.Table, shift: int, window: int, head: int) -> pa.Table:
-    """A sorted block's rows of one shift, and of earlier shifts the first few and those just before such a row.
-
-    The block's end counts as such a row, for the sake of later blocks. `_skipped` counts the earlier arrivals that
-    were left out just before a row.
-    """
-    shifts = block[_SHIFT].to_numpy()
-    own, earlier = np.flatnonzero(shifts == shift), np.flatnonzero(shifts < shift)
-    ends = np.append(np.searchsorted(earlier, own), len(earlier))
-    reached = np.union1d(np.arange(head), ends[:, None] - np.arange(1, window + 1))
-    reached = reached[(reached >= 0) & (reached < len(earlier))]
-    skipped = np.append(np.zeros_like(own), np.diff(reached, prepend=-1) - 1)
-    sent = block.take(np.append(own, earlier[reached]))
-    return sent.append_column(_REPLAYED_IN, [np.full_like(skipped, shift)]).append_column(_SKIPPED, [skipped])
-
-
-def _histories(shift: pa.Table, arrival: str, window: int, head: int) -> tuple[np.ndarray, ...]:
-    """A sorted shift's own rows, and of each one's history the size and the last and first rows, padded with -1."""
-    is_own = shift[_SHIFT].to_numpy() == shift[_REPLAYED_IN].to_numpy()
-    own = np.flatnonzero(is_own)[np.argsort(shift[arrival].to_numpy()[is_own], kind="stable")]
-    seen, n_seen = np.flatnonzero(~is_own).tolist(), shift[_SKIPPED].to_numpy().cumsum()[own]
-    last, first = np.full((len(own), window), -1), np.full((len(own), head), -1)
-    for turn, row in enumerate(own.tolist()):
-        n = bisect_left(seen, row) + 1
-        seen.insert(n - 1, row)
-        n_seen[turn] += n
-        last[turn, :n], first[turn, :n] = seen[max(n - window, 0) : n], seen[: min(n, head)]
-    return own, n_seen, last, first
-
-
-def _statistics(values: np.ndarray, last: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """The `_STATISTICS` of each history, NaN where there are too few values."""
-    padded = np.append(values, np.nan)
-    recent = padded[last]
-    n_known = (~np.isnan(recent)).sum(axis=1)
-    places = np.where(np.isnan(recent), np.nan, np.arange(recent.shape[1]))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        mean = _mean(recent)
-        offsets, steps = recent - mean[:, None], places - _mean(places)[:, None]
-        deviation = np.sqrt(_mean(offsets**2) * n_known / (n_known - 1))
-        return [mean, deviation, _mean(offsets * steps) / _mean(steps**2), _mean(padded[first])]
-
-
-def _mean(rows: np.ndarray) -> np.ndarray:
-    known = ~np.isnan(rows)
-    return rows.sum(axis=1, where=known) / known.sum(axis=1)
+    length = F.col(total_of("_place"))
+    size = F.greatest(F.lit(shift_rows), F.ceil(F.sqrt(length)))
+    carried = [name for name in rows.columns if name not in keys]
+    member = F.struct("_place", F.floor((F.col("_turn") - 1) / size).alias(_SHIFT), *carried)
+    blocks = numbered.groupBy(*keys, F.floor((F.col("_place") - 1) / size).alias("_block")).agg(
+        F.sort_array(F.collect_list(member)).alias("_members"), F.max(F.floor((length - 1) / size)).alias("_last_shift")
+    )
+
+    shift, visible, own_places = F.col(_REPLAYED_IN), F.col("_visible"), F.col("_own_places")
+    cells = blocks.withColumn(_REPLAYED_IN, F.explode(F.sequence(F.array_min(f"_members.{_SHIFT}"), "_last_shift")))
+    arrived = F.filter("_members", lambda row: row[_SHIFT] <= shift)
+    cells = cells.withColumn("_visible", F.transform(arrived, lambda row, index: row.withField("_index", index)))
+    cells = cells.withColumn("_own_places", F.explode(F.array(F.filter(visible, lambda row: row[_SHIFT] == shift))))
+
+    def is_needed(row: Column, index: Column) -> Column:
+        near_own = F.exists(own_places, lambda own: F.abs(own["_index"] - index) <= reach)
+        return (index < reach) | (index >= F.size(visible) - reach) | near_own
+
+    sent = cells.select(*keys, _REPLAYED_IN, F.inline(F.filter(visible, is_needed)))
+    in_shift = Window.partitionBy(*keys, _REPLAYED_IN).orderBy("_place")
+    step = F.when(F.col("_index") == 0, 1).otherwise(F.col("_index") - F.lag("_index").over(in_shift))
+    sent = sent.withColumn("_step", step).withColumn(_N_VISIBLE, F.sum("_step").over(in_shift))
+    near_own = F.max(F.col(_SHIFT) == shift).over(in_shift.rowsBetween(-reach, reach))
+    return sent.withColumn("_needed", near_own | (F.col(_N_VISIBLE) <= reach)).where("_needed")

@@ -1,5 +1,6 @@
 """Picking rows from groups, and finding the groups that are too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,24 +30,25 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFram
     return rows.orderBy(*order).limit(n).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are too large for one task, or None if there are none.
+def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame | None:
+    """The keys of the groups of over `max_rows`, by default what one task takes, or None if there are none.
 
     This reads only the key columns and shuffles one count per key and task.
     """
     sizes = rows.groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select(*keys)
+    oversized = sizes.where(F.col("count") > (max_rows or max_group_rows(rows.sparkSession))).select(*keys)
     return None if oversized.isEmpty() else broadcast_if_small(oversized)
 
 
-def fan_out(answers: DataFrame, questions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out(answers: DataFrame, questions: DataFrame, keys: Sequence[str], n_questions: float = math.inf) -> DataFrame:
     """An inner join that gives every question all the answer rows of its key.
 
     The output of a popular key is far larger than its input, which hides the skew from adaptive execution. Such a
-    key's questions are salted into shares, and its answers are copied to each share.
+    key's questions are salted into shares, and its answers are copied to each share. Knowing `n_questions` can
+    save the search for such keys.
     """
     keys, spark = list(keys), questions.sparkSession
-    if oversized_groups(questions, keys) is None:
+    if n_questions <= max_group_rows(spark) or oversized_groups(questions, keys) is None:
         return answers.join(questions, keys)
     n_shares = F.ceil(F.count("*") / max_group_rows(spark)).alias("_shares")
     shares = broadcast_if_small(questions.groupBy(keys).agg(n_shares))

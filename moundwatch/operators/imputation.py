@@ -14,8 +14,6 @@ from moundwatch.operators.lookups import broadcast_if_small
 from moundwatch.operators.sequences import Sequences
 from moundwatch.session import materialize
 
-_MAX_BROADCAST_GROUPS = 10_000
-
 
 def fill_with_group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Fill the nulls of each double column with its median in the group; without values there it stays null."""
@@ -44,5 +42,5 @@ def _fill_across_tasks(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     rows = materialize(rows)
     by_name = F.map_from_entries(F.collect_list(F.struct("feature", "median_value"))).alias("_medians")
     medians = column_medians(rows, columns, keys).groupBy(*keys).agg(by_name)
-    joined = rows.join(broadcast_if_small(medians, _MAX_BROADCAST_GROUPS), list(keys))
+    joined = rows.join(broadcast_if_small(medians), list(keys))
     return joined.withColumns({name: F.coalesce(name, F.col("_medians")[name]) for name in columns}).drop("_medians")

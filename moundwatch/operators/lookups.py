@@ -1,12 +1,11 @@
 """Small tables: building them, and broadcasting them only once their size is known."""
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,30 +22,26 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def small_side(side: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """A join side, computed and marked for broadcast, or None if it has too many rows or bytes for that.
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """A join side, computed once into the shared folder, and marked for broadcast if its rows and bytes allow.
 
-    `max_rows` lowers the session's limit, for sides with wide rows.
+    A larger side is joined by shuffle, where adaptive execution splits skewed keys.
     """
-    max_rows = min(max_broadcast_rows(side.sparkSession), max_rows or math.inf)
-    head = side.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
+    return measured_side(side)[0]
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """A join side that is cheap to use again: broadcast if it is small, and otherwise stored in the shared folder.
-
-    A stored side is joined by shuffle, where adaptive execution splits skewed keys.
-    """
-    small = small_side(side, max_rows)
-    return materialize(side) if small is None else small
+def measured_side(side: DataFrame, *aggregates: Column) -> tuple:
+    """`broadcast_if_small`, followed by further aggregates from the scan that measures the side."""
+    stored = materialize(side)
+    size = F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
+    n_rows, n_bytes, *figures = stored.agg(F.count("*"), size, *aggregates).first()
+    is_small = n_rows <= max_broadcast_rows(side.sparkSession) and n_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored, *figures
 
 
 @dataclass(frozen=True)
 class KeySet:
-    """Distinct keys to pick or drop rows by, with the range of their first column; null keys match nothing."""
+    """Keys to pick or drop rows by, with the range of their first column; null keys match nothing."""
 
     keys: DataFrame
     low: Any
@@ -55,12 +50,7 @@ class KeySet:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """The keys that occur in `rows`."""
-        keys = broadcast_if_small(rows.select(*columns).distinct())
-        return cls(keys, *keys.agg(F.min(columns[0]), F.max(columns[0])).first())
-
-    def overlaps(self, low: Any, high: Any) -> bool:
-        """Whether a key could have its first column between `low` and `high`."""
-        return self.low is not None and self.low <= high and low <= self.high
+        return cls(*measured_side(rows.select(*columns).distinct(), F.min(columns[0]), F.max(columns[0])))
 
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. The range reaches the scan, which skips row groups outside it."""

@@ -12,14 +12,15 @@ from moundwatch.features.appearances import distinct_pitches, with_year
 from moundwatch.operators.groups import keep_first
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.schema import PITCH_COLUMNS, PITCH_KEY, YEAR
-from moundwatch.session import cached
 from moundwatch.sources.calendar import with_season
 from moundwatch.sources.extracts import Extracts
+from moundwatch.sources.files import Files
 from moundwatch.sources.parsing import (
     ORIGIN,
     accepted,
     conform_pitches,
     file_layouts,
+    lacks_key,
     missing_columns,
     parse_lines,
     rejected,
@@ -28,6 +29,8 @@ from moundwatch.sources.table import MissingTableError, Table
 
 log = logging.getLogger(__name__)
 
+SKIPPED_REPORT = "skipped_files"
+
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -62,6 +65,7 @@ def ingest_seasons(
     at most one. Repeated pitches are kept; `combine_seasons` drops them.
     """
     chosen = _choose_seasons(extracts, calendar, seasons)
+    _report_skipped_files(extracts, warehouse)
     before = {season: warehouse.seasons.folders([season]) for season in chosen}
     pending = [season for season in chosen if force or not before[season]]
     if pending:
@@ -69,7 +73,8 @@ def ingest_seasons(
         layouts = file_layouts(extracts.files, calendar)
         for group in [[season] for season in pending] if season_by_season else [pending]:
             if not warehouse.seasons.exists() or extracts.has_any(group):
-                _store_lines(parse_lines(extracts.lines_of(group), layouts), warehouse, force)
+                with Files(warehouse.spark, warehouse.root).scratch_folder() as scratch:
+                    _store_lines(parse_lines(extracts.lines_of(group), layouts), f"{scratch}/lines", warehouse, force)
 
     after = {season: folders for season in chosen if (folders := warehouse.seasons.folders([season]))}
     reused = tuple(season for season in after if after[season] == before[season])
@@ -107,11 +112,22 @@ def write_combined(warehouse: Warehouse, seasons: Collection[int], force: bool =
 def combine_columnar(extracts: Sequence[DataFrame], warehouse: Warehouse) -> int:
     """Build the combined table from extracts that are tables already, whatever their columns and types.
 
-    Of several copies of a pitch, the one from the earliest extract wins. Returns the number of pitches.
+    Of several copies of a pitch, the one from the earliest extract wins; a table has no row order, so within one
+    extract the copy with the lowest hash does. Rows whose key or date is missing or unreadable go to the table
+    `unkeyed`, as JSON, and an extract without one of those columns is refused. Returns the number of pitches.
     """
-    ranked = (conform_pitches(extract).withColumn("extract_no", F.lit(n)) for n, extract in enumerate(extracts))
-    first_copies = keep_first(reduce(DataFrame.union, ranked), PITCH_KEY, ["extract_no", F.xxhash64(*PITCH_COLUMNS)])
-    _store_combined(warehouse, first_copies.drop("extract_no"), {})
+    for number, extract in enumerate(extracts):
+        if absent := [name for name in (*PITCH_KEY, "game_date") if name not in extract.columns]:
+            raise ValueError(f"Extract {number + 1} lacks the columns {', '.join(absent)}, which identify a pitch.")
+    original = F.to_json(F.struct("*")).alias("original")
+    typed = (conform_pitches(extract, F.lit(n).alias("extract_no"), original) for n, extract in enumerate(extracts, 1))
+    rows = reduce(DataFrame.union, typed)
+
+    warehouse.unkeyed.overwrite(rows.where(lacks_key()).selectExpr("extract_no", "'missing_key' AS reason", "original"))
+    if n_unkeyed := warehouse.unkeyed.read().count():
+        log.warning("%d rows lack part of the pitch key and were set aside in %s", n_unkeyed, warehouse.unkeyed.path)
+    first_copies = keep_first(rows.where(~lacks_key()), PITCH_KEY, ["extract_no", F.xxhash64(*PITCH_COLUMNS)])
+    _store_combined(warehouse, first_copies.select(*PITCH_COLUMNS), {})
     return _count_combined(warehouse)
 
 
@@ -144,22 +160,36 @@ def _count_combined(warehouse: Warehouse) -> int:
     return n_pitches
 
 
-def _store_lines(parsed: DataFrame, warehouse: Warehouse, force: bool) -> None:
-    """Replace the seasons that have lines. One with only rejects comes up in every run, but is written just once."""
-    with cached(parsed):
-        counts = parsed.groupBy("season").agg(F.count_if(F.isnull("reason")), F.count("reason")).collect()
-        for season, n_accepted, n_rejected in counts:
-            log.info("Season %s: %d lines accepted, %d rejected", season or "unknown", n_accepted, n_rejected)
-        seasons = [season for season, _, _ in counts]
-        known_rejects = warehouse.rejects.notes()
-        rejects = known_rejects | {str(season): n_rejected for season, _, n_rejected in counts}
-
-        pitches_change = force or any(n_accepted for _, n_accepted, _ in counts) or not warehouse.seasons.exists()
-        # Rejects go first: once a season counts as finished, its lines are not read again.
-        if pitches_change or rejects != known_rejects:
-            warehouse.rejects.replace_partitions(rejected(parsed), seasons, rejects)
-        if pitches_change:
-            warehouse.seasons.replace_partitions(accepted(parsed), seasons)
+def _store_lines(parsed: DataFrame, staging: str, warehouse: Warehouse, force: bool) -> None:
+    """Parse and write every line in one pass, split by outcome and season, and hand each half to its table.
+
+    A season with only rejects comes up in every run, but is stored just once.
+    """
+    spark, lines = warehouse.spark, parsed.withColumn("accepted", F.isnull("reason").cast("int"))
+    lines.write.parquet(staging, partitionBy=["accepted", "season"])
+    outcomes = [F.count_if(F.col("accepted") == flag) for flag in (1, 0)]
+    counts = spark.read.schema(lines.schema).parquet(staging).groupBy("season").agg(*outcomes).collect()
+    for season, n_accepted, n_rejected in counts:
+        log.info("Season %s: %d lines accepted, %d rejected", season or "unknown", n_accepted, n_rejected)
+    seasons = [season for season, _, _ in counts]
+    known_rejects = warehouse.rejects.notes()
+    rejects = known_rejects | {str(season): n_rejected for season, _, n_rejected in counts}
+
+    pitches_change = force or any(n_accepted for _, n_accepted, _ in counts) or not warehouse.seasons.exists()
+    # Rejects go first: once a season counts as finished, its lines are not read again.
+    if pitches_change or rejects != known_rejects:
+        warehouse.rejects.adopt(Files(spark, f"{staging}/accepted=0"), rejected(parsed).schema, seasons, rejects)
+    if pitches_change:
+        warehouse.seasons.adopt(Files(spark, f"{staging}/accepted=1"), accepted(parsed).schema, seasons, {})
+
+
+def _report_skipped_files(extracts: Extracts, warehouse: Warehouse) -> None:
+    skipped, report = extracts.skipped_files(), warehouse.reports.table(SKIPPED_REPORT)
+    n_files, example = skipped.agg(F.count("*"), F.min("path")).first()
+    if n_files or report.exists():
+        report.overwrite(skipped)
+    if n_files:
+        log.warning("%d files, such as %s, are not named like extracts; see %s", n_files, example, report.path)
 
 
 def _choose_seasons(extracts: Extracts, calendar: DataFrame, seasons: Collection[int] | None) -> list[int | None]:

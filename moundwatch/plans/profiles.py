@@ -1,6 +1,7 @@
 """Answering analysts' requests, each a `request_id` with a `game_pk`, a `pitcher` and optionally a `model`."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from moundwatch.features.appearances import HEADER, appearance_headers, from_first_pitch, has_appearance, number_pitches
 from moundwatch.models.store import ModelSource
 from moundwatch.operators.groups import fan_out
-from moundwatch.operators.lookups import KeySet, broadcast_if_small
+from moundwatch.operators.lookups import KeySet, broadcast_if_small, measured_side
 from moundwatch.plans.scoring import UNFILLED, score_with_each, scoring_features
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.schema import APPEARANCE, POSITION, PROBABILITY, ROW_KEY
+from moundwatch.session import concurrently
 from moundwatch.settings import DEFAULT_MODEL, FEATURE_DEFAULTS, MODEL_NAMES, FeatureSettings
 
 log = logging.getLogger(__name__)
@@ -42,14 +44,21 @@ def appearance_profiles(
     An appearance is computed once however often it is asked for, and may have any length.
     """
     answerable = _with_default_model(requests).where(has_appearance() & F.col("model").isin(*MODEL_NAMES))
-    answerable = broadcast_if_small(answerable.select("request_id", "model", *APPEARANCE))
-    models = {name: source.load(name) for (name,) in sorted(answerable.select("model").distinct().collect())}
+    answerable, n_requests, names, *games = measured_side(
+        answerable.select("request_id", "model", *APPEARANCE),
+        F.count("*"),
+        F.collect_set("model"),
+        F.min("game_pk"),
+        F.max("game_pk"),
+    )
+    loads = {name: partial(source.load, name) for name in sorted(names)}
+    models = dict(zip(loads, concurrently(requests.sparkSession, loads.values()), strict=True))
 
-    appearances = number_pitches(KeySet.of(answerable, APPEARANCE).select_from(pitches), settings)
+    appearances = number_pitches(KeySet(answerable.select(*APPEARANCE), *games).select_from(pitches), settings)
     appearances = appearances.with_columns({name: from_first_pitch(appearances, name) for name in HEADER})
     rows = scoring_features(appearances, list(models.values()), [*HEADER, *_MEASUREMENTS], settings, _READINGS)
     shown = [*ROW_KEY, *HEADER, *_MEASUREMENTS]
-    answers = fan_out(score_with_each(rows, models, [*shown, UNFILLED]), answerable, ["model", *APPEARANCE])
+    answers = fan_out(score_with_each(rows, models, [*shown, UNFILLED]), answerable, ["model", *APPEARANCE], n_requests)
     return answers.select("request_id", "model", *shown, f"{UNFILLED}.*", PROBABILITY)
 
 

@@ -7,16 +7,14 @@ A revision sets only its non-null columns, and for each column the latest revisi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwatch.features.appearances import with_year
-from moundwatch.functions.dates import Period, period_start
 from moundwatch.functions.numbers import nans_as_nulls
 from moundwatch.operators.groups import oversized_groups
-from moundwatch.operators.lookups import KeySet, broadcast_if_small, small_side
+from moundwatch.operators.lookups import KeySet, broadcast_if_small
 from moundwatch.plans.feature_table import labelled_features
 from moundwatch.schema import APPEARANCE, PITCH_KEY, REVISABLE_COLUMNS
-from moundwatch.session import concurrently
+from moundwatch.session import concurrently, materialize
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
-from moundwatch.sources.merging import PERIOD, MergeTable
+from moundwatch.sources.merging import MergeTable
 
 
 def fold_revisions(revisions: DataFrame) -> DataFrame:
@@ -38,69 +36,50 @@ def correct_pitches(pitches: DataFrame, corrections: DataFrame) -> DataFrame:
 class PitchStore:
     """A pitch table that takes corrections in any order and any number of times.
 
-    Revisions are few but fall all over the history, so rewriting the files they touch would rewrite nearly all of it
-    for every batch. A merge therefore upserts one correction per revised pitch, derived from the pitch's whole log,
-    and reading lays the corrections over the loaded rows. `compact` writes them into those rows for good.
+    A merge rewrites the files that hold a revised pitch, with values derived from that pitch's whole log of revisions.
+    The table itself is therefore always current, and reading it needs no join.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = "month") -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.pitches = MergeTable(spark, f"{root}/pitches")
-        self.corrections = MergeTable(spark, f"{root}/corrections")
         self.log = MergeTable(spark, f"{root}/revisions")
         self.unmatched = MergeTable(spark, f"{root}/unmatched_revisions")
         self._spark = spark
-        self._period = period
 
     def load(self, pitches: DataFrame) -> None:
         """Store the distinct pitches in key order, none of them revised yet."""
-        dated = nans_as_nulls(pitches).withColumn(PERIOD, period_start("game_date", self._period))
         # Sorting brings copies together, so they need a shuffle of their own only if one task could not take them.
         if oversized_groups(pitches, APPEARANCE) is None:
-            ordered = dated.repartitionByRange(PERIOD, *PITCH_KEY).distinct()
+            ordered = nans_as_nulls(pitches).repartitionByRange(*PITCH_KEY).distinct()
         else:
-            ordered = dated.distinct().repartitionByRange(PERIOD, *PITCH_KEY)
+            ordered = nans_as_nulls(pitches).distinct().repartitionByRange(*PITCH_KEY)
         unrevised = {"n_revisions": F.lit(0).cast("bigint"), "last_revised_at": F.lit(None).cast("timestamp_ntz")}
-        self.pitches.load(ordered.withColumns(unrevised), self.pitches.footprint(dated))
+        self.pitches.overwrite(ordered.sortWithinPartitions(*PITCH_KEY).withColumns(unrevised))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions to the stored pitches, and set aside those that name no stored pitch."""
-        revisions = nans_as_nulls(revisions).withColumn(PERIOD, period_start("revised_at", self._period))
+        revisions = nans_as_nulls(revisions)
         named = KeySet.of(revisions, PITCH_KEY)
         _, found = concurrently(
             self._spark,
             [
-                lambda: self.log.append_new(revisions, ["revision_id"]),
-                lambda: broadcast_if_small(self.pitches.find(named).select(*PITCH_KEY, PERIOD)),
+                lambda: self.log.append_new(revisions, ["revision_id"], named),
+                lambda: materialize(self.pitches.find(named)),
             ],
         )
         unmatched = revisions.join(found, list(PITCH_KEY), "anti").select(*revisions.columns)
-        corrections = fold_revisions(self.log.find(named)).join(found, list(PITCH_KEY))
+        corrected = correct_pitches(found, fold_revisions(self.log.find(named)))
         concurrently(
             self._spark,
             [
-                lambda: self.unmatched.append_new(unmatched, ["revision_id"]),
-                lambda: self.corrections.replace_groups(named, corrections, self.corrections.footprint(found)),
+                lambda: self.unmatched.append_new(unmatched, ["revision_id"], named),
+                lambda: self.pitches.replace_groups(named, corrected),
             ],
         )
 
     def read(self) -> DataFrame:
         """The pitches as they now stand, each with its `n_revisions` and `last_revised_at`."""
-        loaded = self.pitches.read().drop(PERIOD)
-        return correct_pitches(loaded, self.corrections.read()) if self.corrections.partitions() else loaded
-
-    def compact(self) -> None:
-        """Rewrite the periods that have corrections, so that reading needs no join. This changes no result."""
-        periods = self.corrections.partitions()
-        if not periods:
-            return
-        loaded, corrections = self.pitches.read(periods), self.corrections.read()
-        # Few corrections are broadcast, which leaves the rows where they are; many need a shuffle.
-        if (few := small_side(corrections.drop(PERIOD))) is not None:
-            corrected = correct_pitches(loaded, few)
-        else:
-            corrected = correct_pitches(loaded, corrections.drop(PERIOD)).hint("rebalance", F.col(PERIOD))
-        self.pitches.replace_partitions(corrected.sortWithinPartitions(PERIOD, "game_pk"), periods)
-        self.corrections.overwrite(corrections.limit(0))
+        return self.pitches.read()
 
 
 def refresh_features(
@@ -115,7 +94,7 @@ def refresh_features(
     touched = KeySet.of(pitches.join(corrections, list(PITCH_KEY), "semi"), APPEARANCE)
     affected = touched.select_from(pitches)
     rebuilt = labelled_features(correct_pitches(affected, corrections), settings).withColumn("refreshed", F.lit(True))
-    table.replace_groups(touched, rebuilt, table.footprint(with_year(affected)))
+    table.replace_groups(touched, rebuilt)
 
     stored = table.read()
     return stored.withColumn("refreshed", F.isnotnull("refreshed") if "refreshed" in stored.columns else F.lit(False))

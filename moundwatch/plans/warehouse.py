@@ -17,6 +17,7 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.seasons = Table(spark, f"{self.root}/seasons", partition_by="season")
         self.rejects = Table(spark, f"{self.root}/rejects", partition_by="season")
+        self.unkeyed = Table(spark, f"{self.root}/unkeyed")
         self.combined = Table(spark, f"{self.root}/combined", partition_by=YEAR)
         self.features = MergeTable(spark, f"{self.root}/features", partition_by=YEAR)
         self.profiles = Table(spark, f"{self.root}/profiles")

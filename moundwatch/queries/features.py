@@ -16,7 +16,7 @@ from moundwatch.plans import feature_table
 from moundwatch.queries.inputs import open_warehouse
 from moundwatch.schema import LABEL, PITCH_KEY, POSITION, ROW_KEY, YEAR
 from moundwatch.settings import FEATURE_DEFAULTS
-from moundwatch.sources.datasets import read_dataset
+from moundwatch.sources.datasets import dataset_path, read_dataset
 
 _PITCH_CLASS = [name for name in CATEGORIES["Velocity"] if "fb_" in name or "os_" in name]
 _ALL_PITCHES = [name for name in CATEGORIES["Velocity"] if name not in _PITCH_CLASS]
@@ -96,10 +96,12 @@ def fatigue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(number_pitches(_pitches(spark, data_dir))).rows().select(*ROW_KEY, LABEL)
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, force: bool = False, out_dir: str | None = None
+) -> DataFrame:
     """Store the labelled pitches with their baselines and features as the training table, and read it back."""
-    table = open_warehouse(spark, out_dir).features
-    return feature_table.build_feature_table(_pitches(spark, data_dir), table).drop(YEAR)
+    table, source = open_warehouse(spark, out_dir).features, {"path": dataset_path(data_dir, "pitches")}
+    return feature_table.build_feature_table(_pitches(spark, data_dir), table, force=force, source=source).drop(YEAR)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

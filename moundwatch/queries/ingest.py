@@ -11,8 +11,7 @@ from moundwatch.plans.feature_table import build_feature_table
 from moundwatch.plans.revisions import PitchStore, refresh_features
 from moundwatch.queries.inputs import open_warehouse, output_folder, read_extracts
 from moundwatch.schema import LABEL, PITCH_COLUMNS, ROW_KEY, YEAR
-from moundwatch.sources.datasets import read_dataset
-from moundwatch.sources.merging import period_for
+from moundwatch.sources.datasets import dataset_path, read_dataset
 from moundwatch.sources.parsing import ORIGIN, accepted, rejected
 from moundwatch.sources.table import Table
 
@@ -109,18 +108,17 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the pitches, merge the source's corrections into them, and return them with their revision counts."""
     pitches = _pitches(spark, data_dir)
-    store = PitchStore(spark, output_folder(spark, out_dir), period_for(pitches))
+    store = PitchStore(spark, output_folder(spark, out_dir))
     if not store.pitches.exists():
         store.load(pitches)
     store.merge(read_dataset(spark, data_dir, "pitch_revisions"))
-    store.compact()
     return store.read().drop("last_revised_at")
 
 
 def refresh_revised_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the feature table, then recompute only the appearances that corrections reach."""
     pitches, table = _pitches(spark, data_dir), open_warehouse(spark, out_dir).features
-    build_feature_table(pitches, table)
+    build_feature_table(pitches, table, source={"path": dataset_path(data_dir, "pitches")})
     refreshed = refresh_features(table, pitches, read_dataset(spark, data_dir, "pitch_revisions"))
     return refreshed.selectExpr(*ROW_KEY, *FEATURES, LABEL, "refreshed")
 

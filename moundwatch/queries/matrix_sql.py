@@ -11,16 +11,22 @@ def each_feature(template: str, separator: str = ", ") -> str:
 ROW_KEY = "game_pk, pitcher, game_pitch_num"
 BY_FEATURE = f"UNPIVOT INCLUDE NULLS (value FOR feature IN ({each_feature('{0}')}))"
 
-WIDE_ROWS = f"""
+
+def widened(feature_rows: str) -> str:
+    """Common table expressions `wide`, `train` and `filled` over a table of feature rows."""
+    return f"""
 wide AS (
   SELECT * REPLACE ({each_feature("CASE WHEN NOT isnan({0}) THEN CAST({0} AS DOUBLE) END AS {0}")}),
          CAST(year(game_date) AS INT) AS game_year
-  FROM feature_rows),
+  FROM {feature_rows}),
 train AS (SELECT * FROM wide WHERE game_year BETWEEN 2019 AND 2023),
 filled AS (
   SELECT * REPLACE ({each_feature("coalesce({0}, median({0}) FILTER (game_year <= 2023) OVER (), 0) AS {0}")})
   FROM wide WHERE game_year BETWEEN 2019 AND 2025)"""
 
+
+WIDE_ROWS = widened("feature_rows")
+
 _MATRIX = f"""WITH {WIDE_ROWS},
 holdout AS (
   SELECT {ROW_KEY}, row_number() OVER (ORDER BY {ROW_KEY}) AS row_position,

@@ -4,11 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundwatch.features.catalog import widen_features
+from moundwatch.features.appearances import distinct_pitches
+from moundwatch.features.catalog import FEATURES, widen_features
 from moundwatch.models.store import FatigueModel, ModelTables
-from moundwatch.plans import profiles, rankings, scoring
-from moundwatch.queries.inputs import open_warehouse
-from moundwatch.schema import PROBABILITY, ROW_KEY
+from moundwatch.plans import model_checks, profiles, rankings, scoring
+from moundwatch.plans.feature_table import labelled_features
+from moundwatch.plans.publishing import SeasonOutputs
+from moundwatch.plans.revisions import correct_pitches, fold_revisions
+from moundwatch.queries.inputs import open_warehouse, output_folder
+from moundwatch.schema import LABEL, PROBABILITY, ROW_KEY
 from moundwatch.session import concurrently
 from moundwatch.settings import DEFAULT_MODEL, DEFAULT_THRESHOLD, MODEL_NAMES
 from moundwatch.sources.datasets import read_dataset
@@ -59,6 +63,48 @@ def top_appearances_by_season(spark: SparkSession, data_dir: str, model_name: st
     return rankings.top_by_year(read_dataset(spark, data_dir, "pitches"), ModelTables(spark, data_dir).load(model_name))
 
 
+def explain_alerts(
+    spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Why each flagged pitch was flagged: the three features that raise its probability most."""
+    rows, catalog = read_dataset(spark, data_dir, "feature_rows"), read_dataset(spark, data_dir, "feature_catalog")
+    return model_checks.alert_reasons(rows, ModelTables(spark, data_dir).load(model_name), catalog, threshold)
+
+
+def opponent_results_around_alert(
+    spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Whether alerts come before batters gain the upper hand: contact and speed around each first alert."""
+    model = ModelTables(spark, data_dir).load(model_name)
+    return model_checks.results_around_alerts(read_dataset(spark, data_dir, "pitches"), model, threshold)
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the source's corrections move the labels, decisions and test metrics of the saved models."""
+    pitches, revisions = read_dataset(spark, data_dir, "pitches"), read_dataset(spark, data_dir, "pitch_revisions")
+    before, after = (
+        labelled_features(side).select(*ROW_KEY, "game_date", *FEATURES, LABEL)
+        for side in (pitches, correct_pitches(pitches, fold_revisions(revisions)))
+    )
+    return model_checks.compare_versions(before, after, _all_models(spark, data_dir))
+
+
+def feature_shift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has drifted from the train years, year by year, which tells when to retrain."""
+    return model_checks.feature_shift(read_dataset(spark, data_dir, "feature_rows"))
+
+
+def publish_outputs(spark: SparkSession, data_dir: str, year: int = 2024, out_dir: str | None = None) -> DataFrame:
+    """Publish pitches, features and a ranking at plain paths, again after corrections, and sum up what they hold."""
+    folder, model = output_folder(spark, out_dir), ModelTables(spark, data_dir).load(DEFAULT_MODEL)
+    outputs = SeasonOutputs(spark, f"{folder}/pitches", f"{folder}/features", f"{folder}/season_{year}_ranking")
+    pitches = distinct_pitches(read_dataset(spark, data_dir, "pitches"))
+    revisions = read_dataset(spark, data_dir, "pitch_revisions")
+    outputs.publish(pitches, model, year)
+    outputs.publish(correct_pitches(pitches, fold_revisions(revisions)), model, year, force=True)
+    return outputs.by_appearance()
+
+
 def _all_models(spark: SparkSession, data_dir: str) -> dict[str, FatigueModel]:
     loads = [partial(ModelTables(spark, data_dir).load, name) for name in MODEL_NAMES]
     return dict(zip(MODEL_NAMES, concurrently(spark, loads), strict=True))

@@ -2,7 +2,8 @@
 
 from moundwatch.queries.evaluation_sql import ranking_figures
 from moundwatch.queries.features_sql import APPEARANCE_HEADER, DISTINCT_PITCHES, feature_steps
-from moundwatch.queries.matrix_sql import BY_FEATURE, ROW_KEY, WIDE_ROWS, each_feature
+from moundwatch.queries.ingest_sql import CORRECTED_PITCHES
+from moundwatch.queries.matrix_sql import BY_FEATURE, ROW_KEY, WIDE_ROWS, each_feature, widened
 
 
 def scoring_steps(rows: str, *models: str) -> str:
@@ -78,14 +79,19 @@ JOIN measured AS own USING ({ROW_KEY})
 JOIN (SELECT game_pk, pitcher, player_name, game_date FROM numbered WHERE game_pitch_num = 1) AS opening
   USING (game_pk, pitcher)"""
 
-SEASON_RANKING = f"""
-WITH RECURSIVE {feature_steps(f"{DISTINCT_PITCHES} WHERE year(game_date) = 2024")},
+
+def _ranking(pitches: str) -> str:
+    return f"""
+WITH RECURSIVE {feature_steps(f"{pitches} WHERE year(game_date) = 2024")},
 {scoring_steps(_filled("measured", "PARTITION BY game_pk, pitcher"), "boosted")}
 SELECT row_number() OVER ({_MOST_FATIGUED_FIRST}) AS place, *
 FROM (SELECT pitcher, max(player_name) FILTER (game_pitch_num = 1) AS player_name, game_pk,
              max(game_date) FILTER (game_pitch_num = 1) AS game_date, {_LATE_GAME}
       FROM scored GROUP BY game_pk, pitcher HAVING count(*) >= 40)"""
 
+
+SEASON_RANKING = _ranking(DISTINCT_PITCHES)
+
 _PITCHES_WITH_YEAR = f"SELECT *, CAST(year(game_date) AS INT) AS game_year FROM ({DISTINCT_PITCHES})"
 
 TOP_APPEARANCES_BY_SEASON = f"""
@@ -96,3 +102,85 @@ SELECT game_year, CAST(row_number() OVER (PARTITION BY game_year {_MOST_FATIGUED
 FROM (SELECT game_year, game_pk, pitcher, {_LATE_GAME}
       FROM scored GROUP BY game_year, game_pk, pitcher HAVING count(*) >= 40)
 QUALIFY place <= 20"""
+
+PUBLISH_OUTPUTS = f"""WITH {CORRECTED_PITCHES},
+labels AS (
+  WITH {feature_steps("FROM corrected")}
+  SELECT game_pk, pitcher, count(fatigue_label) AS n_labelled, count(*) FILTER (fatigue_label = 1) AS n_positive
+  FROM measured GROUP BY ALL)
+SELECT game_pk, pitcher, n_pitches, mean_launch_speed, coalesce(n_labelled, 0) AS n_labelled,
+       coalesce(n_positive, 0) AS n_positive, place, nullif(player_name, '') AS player_name, mean_late_fatigue
+FROM (SELECT game_pk, pitcher, count(*) AS n_pitches, avg(launch_speed) AS mean_launch_speed
+      FROM corrected GROUP BY ALL)
+LEFT JOIN labels USING (game_pk, pitcher) LEFT JOIN ({_ranking("FROM corrected")}) USING (game_pk, pitcher)"""
+
+_TRIALS = f"""
+SELECT * REPLACE ({each_feature("CASE WHEN tried = '{0}' THEN median_value ELSE {0} END AS {0}")})
+FROM flagged JOIN (SELECT {ROW_KEY}, feature AS tried, value AS feature_value FROM flagged {BY_FEATURE})
+  USING ({ROW_KEY})
+JOIN (SELECT feature AS tried, median(value) AS median_value FROM wide {BY_FEATURE} GROUP BY ALL) USING (tried)"""
+
+EXPLAIN_ALERTS = f"""WITH {WIDE_ROWS},
+flagged AS MATERIALIZED (
+  WITH RECURSIVE {scoring_steps(_filled("wide", ""), "boosted")}
+  SELECT {ROW_KEY}, {each_feature("{0}")}, fatigue_proba AS original FROM scored WHERE round(fatigue_proba, 9) >= 0.5),
+effects AS (
+  WITH RECURSIVE {scoring_steps(_TRIALS, "boosted")}
+  SELECT {ROW_KEY}, original, tried AS feature, feature_value, median_value, original - fatigue_proba AS effect
+  FROM scored)
+SELECT {ROW_KEY},
+       CAST(row_number() OVER (PARTITION BY {ROW_KEY} ORDER BY round(effect, 9) DESC, feature) AS INT) AS place,
+       original AS fatigue_proba, feature, coalesce(category, 'Other') AS category,
+       coalesce(display_name, feature) AS display_name, feature_value, median_value, effect
+FROM effects LEFT JOIN feature_catalog USING (feature) WHERE round(effect, 9) > 0 QUALIFY place <= 3"""
+
+OPPONENT_RESULTS_AROUND_ALERT = f"""
+WITH RECURSIVE {feature_steps(f"SELECT * REPLACE (CAST(NULL AS DOUBLE) AS barrel) FROM ({DISTINCT_PITCHES})")},
+{scoring_steps("FROM measured WHERE total_pitches >= 15", "boosted")},
+placed AS (
+  SELECT *, avg(xwoba_fill) OVER (PARTITION BY game_pitch_num) AS usual,
+         min(game_pitch_num) FILTER (game_pitch_num > 15 AND round(fatigue_proba, 9) >= 0.5)
+           OVER (PARTITION BY game_pk, pitcher) AS alert
+  FROM scored)
+SELECT game_pitch_num - alert AS pitch_offset, count(*) AS n_pitches, count(launch_speed) AS n_contact,
+       avg(is_hard_contact) AS hc_rate, avg(xwoba_fill) AS mean_xwoba, avg(xwoba_fill - baseline_xwoba) AS xwoba_change,
+       avg(fb_speed - baseline_velocity_fb) AS fb_speed_change, avg(usual) AS usual_xwoba
+FROM placed WHERE alert IS NOT NULL GROUP BY ALL"""
+
+
+def _test_scores(pitches: str) -> str:
+    stored = f"""(SELECT {ROW_KEY}, game_date, {each_feature("CAST({0} AS FLOAT) AS {0}")}, fatigue_label
+                  FROM measured WHERE fatigue_label IS NOT NULL)"""
+    return f"""
+  WITH RECURSIVE {feature_steps(pitches)}, {widened(stored)},
+  {scoring_steps("FROM filled WHERE game_year >= 2024", *_ALL_MODELS)}
+  SELECT model, game_year, {ROW_KEY}, round(fatigue_proba, 9) AS score, fatigue_label AS label
+  FROM scored WHERE score IS NOT NULL"""
+
+
+REVISION_IMPACT = f"""WITH {CORRECTED_PITCHES},
+earlier AS MATERIALIZED ({_test_scores(DISTINCT_PITCHES)}),
+later AS MATERIALIZED ({_test_scores("FROM corrected")}),
+changes AS (
+  SELECT model, game_year, count(*) FILTER (earlier.label <> later.label) AS labels,
+         count(*) FILTER ((earlier.score >= 0.5) <> (later.score >= 0.5)) AS decisions,
+         max(abs(earlier.score - later.score)) AS max_proba_change
+  FROM earlier JOIN later USING (model, game_year, {ROW_KEY}) GROUP BY ALL)
+SELECT model, game_year, coalesce(b.n_rows, 0) AS n_before, coalesce(a.n_rows, 0) AS n_after,
+       coalesce(labels, 0) AS labels_changed, coalesce(decisions, 0) AS decisions_changed, max_proba_change,
+       b.roc_auc AS roc_auc_before, a.roc_auc AS roc_auc_after, b.pr_auc AS pr_auc_before, a.pr_auc AS pr_auc_after
+FROM ({ranking_figures("earlier", "model, game_year")}) b
+FULL JOIN ({ranking_figures("later", "model, game_year")}) a USING (model, game_year)
+LEFT JOIN changes USING (model, game_year)"""
+
+FEATURE_SHIFT_BY_YEAR = f"""WITH {WIDE_ROWS},
+cells AS (SELECT game_year AS own_year, feature, value FROM wide {BY_FEATURE}),
+curves AS (
+  SELECT *, own_year = game_year AS is_own, own_year BETWEEN 2019 AND 2023 AS is_train,
+         count(value) FILTER (is_own) OVER rising / nullif(count(value) FILTER (is_own) OVER whole, 0)
+         - count(value) FILTER (is_train) OVER rising / nullif(count(value) FILTER (is_train) OVER whole, 0) AS gap
+  FROM cells JOIN (SELECT DISTINCT game_year FROM wide) ON own_year = game_year OR own_year BETWEEN 2019 AND 2023
+  WINDOW whole AS (PARTITION BY feature, game_year), rising AS (PARTITION BY feature, game_year ORDER BY value))
+SELECT feature, game_year, count(value) FILTER (is_own) AS n_values, count(value) FILTER (is_train) AS n_train_values,
+       avg(CAST(value IS NULL AS DOUBLE)) FILTER (is_own) AS missing_share, max(abs(gap)) AS ks_distance
+FROM curves GROUP BY ALL"""

@@ -13,7 +13,6 @@ from moundwatch.schema import PITCH_KEY, REVISABLE_COLUMNS
 from moundwatch.session import fresh_folder
 from moundwatch.settings import DEFAULT_MODEL
 from moundwatch.sources.datasets import read_dataset
-from moundwatch.sources.merging import period_for
 from moundwatch.streaming import views
 from moundwatch.streaming.feed import AppearanceLog, AppearanceView, FeedHealth, FeedLanding
 from moundwatch.streaming.jobs import MergingJob, replay
@@ -59,14 +58,14 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined pitch table, built up line by line instead of season by season."""
     extracts, calendar = read_extracts(spark, data_dir), read_dataset(spark, data_dir, "seasons")
-    job = ExtractIngest(spark, _job_folder(spark), extracts.files, calendar, period_for(extracts.lines))
+    job = ExtractIngest(spark, _job_folder(spark), extracts.files, calendar)
     return replay(job, extracts.lines, F.col("line_id"))
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revised pitches after their corrections have been streamed into the stored table."""
     pitches = read_dataset(spark, data_dir, "pitches")
-    job = RevisionUpsert(spark, _job_folder(spark), period_for(pitches))
+    job = RevisionUpsert(spark, _job_folder(spark))
     job.store.load(pitches)
     corrected = replay(job, read_dataset(spark, data_dir, "pitch_revisions"), F.col("revision_id"))
     return corrected.where("n_revisions > 0").select(*PITCH_KEY, *REVISABLE_COLUMNS, "n_revisions", "last_revised_at")
@@ -84,5 +83,4 @@ def _job_folder(spark: SparkSession) -> str:
 
 def _replay_feed(spark: SparkSession, data_dir: str, make_job: Callable[..., MergingJob]) -> DataFrame:
     feed = read_dataset(spark, data_dir, "pitch_feed")
-    job = make_job(spark, _job_folder(spark), period=period_for(feed, coarsest="month"))
-    return replay(job, feed, epoch_micros("received_at"))
+    return replay(make_job(spark, _job_folder(spark)), feed, epoch_micros("received_at"))

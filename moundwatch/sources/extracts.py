@@ -4,19 +4,25 @@ Both kinds offer `files`, with at least `file_id`, `season` and `header`, and `l
 and `line`. File ids rise with each fetch, and line ids rise through a file.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwatch.operators.lookups import KeySet, broadcast_if_small
+from moundwatch.operators.lookups import KeySet, broadcast_if_small, literal_table
 from moundwatch.operators.ordering import running_totals
 from moundwatch.sources.files import Files
 from moundwatch.sources.table import MissingTableError
 
+_COMPRESSED = r"\.(?:gz|bz2|zst)"
+_EXTRACT_NAME = rf"\.(?i:csv|txt)(?:{_COMPRESSED})?$"
+# A plain file has fewer lines than bytes. A compressed one gets this many line ids for each of its bytes.
+_IDS_PER_COMPRESSED_BYTE = 2**15
 _SEASON_FOLDER = r"(?<=/season=)\d{4}(?=/)"
 # A year on its own, or as the start of a date without dashes.
 _YEAR_IN_NAME = r"(?<!\d)(?:19|20)\d\d(?=(?:\d{4})?(?!\d))"
@@ -34,6 +40,9 @@ class Extracts(Protocol):
     def has_any(self, seasons: Collection[int | None]) -> bool:
         """Whether there is anything to read for the given seasons, found out without scanning the text."""
 
+    def skipped_files(self) -> DataFrame:
+        """The `path` of each landed file that is not read as an extract."""
+
 
 @dataclass(frozen=True)
 class ExtractTables:
@@ -55,10 +64,16 @@ class ExtractTables:
         """See `Extracts`."""
         return not self.lines_of(seasons).isEmpty()
 
+    def skipped_files(self) -> DataFrame:
+        """See `Extracts`."""
+        return literal_table(self.files.sparkSession, [], "path string")
+
 
 @dataclass(frozen=True)
 class ExtractFolder:
-    """A folder of CSV files named `*.csv` or `*.txt`, each with its own header.
+    """A folder of CSV files named `*.csv` or `*.txt` in any case, each with its own header.
+
+    They may be compressed as `.gz`, `.bz2` or `.zst`. Names that start with `_` or `.` are hidden from Spark.
 
     A file's season is that of a folder `season=<year>` above it, or else the year in its name; a date in the name is
     taken as the first day of its chunk.
@@ -79,10 +94,10 @@ class ExtractFolder:
         """One row per file that has at least a header. Finding the headers reads the first split of every file."""
         headers = (
             self._text(F.col("_metadata.file_block_start") == 0)
-            .groupBy("path", "file_name", "size", "fetched_at", "season")
+            .groupBy("path", "file_name", "n_ids", "fetched_at", "season")
             .agg(F.min_by("line", "read_order").alias("header"))
         )
-        amounts = {"file_id": F.lit(1), "end_offset": F.col("size")}
+        amounts = {"file_id": F.lit(1), "end_id": F.col("n_ids")}
         numbered = running_totals(headers, [], ["fetched_at", "file_name", "path"], amounts)
         return broadcast_if_small(
             numbered.select(
@@ -93,39 +108,60 @@ class ExtractFolder:
                 "fetched_at",
                 F.replace("header", F.lit('"')).alias("header"),
                 "path",
-                (F.col("end_offset") - F.col("size")).alias("start_offset"),
+                (F.col("end_id") - F.col("n_ids")).alias("first_id"),
             )
         )
 
     def lines_of(self, seasons: Collection[int | None] | None = None) -> DataFrame:
-        """See `Extracts`. Files of other seasons are not opened."""
+        """See `Extracts`. Files of other seasons are not opened, and lines are numbered where they are read."""
         text = self._text(F.lit(True) if seasons is None else _is_one_of(_season_of_file(), seasons))
-        in_split = F.row_number().over(Window.partitionBy("file_id", "split_start").orderBy("read_order")) - 1
         return (
-            text.join(self.files.select("path", "file_id", "start_offset"), "path")
-            .withColumn("in_file", F.col("split_start") + in_split)
+            text.withColumn("in_file", F.col("split_id") + _place_in_run(F.xxhash64("path", "split_id")))
             .where("in_file > 0")
-            .select((F.col("start_offset") + F.col("in_file")).alias("line_id"), "file_id", "line")
+            .join(self.files.select("path", "file_id", "first_id"), "path")
+            .select((F.col("first_id") + F.col("in_file")).alias("line_id"), "file_id", "line")
         )
 
     def has_any(self, seasons: Collection[int | None]) -> bool:
         """See `Extracts`."""
         return not self._text(_is_one_of(_season_of_file(), seasons)).isEmpty()
 
+    def skipped_files(self) -> DataFrame:
+        """See `Extracts`. Only the folder's listing is read."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select("path")
+        return listing.where(~F.col("path").rlike(_EXTRACT_NAME))
+
     def _text(self, file_filter: Column) -> DataFrame:
-        text = self.spark.read.text(self.path, pathGlobFilter="*.{csv,txt}", recursiveFileLookup=True)
-        return text.where(file_filter).select(
+        text, name = self.spark.read.text(self.path, recursiveFileLookup=True), F.col("_metadata.file_name")
+        ids_per_byte = F.when(name.rlike(f"{_COMPRESSED}$"), _IDS_PER_COMPRESSED_BYTE).otherwise(1)
+        return text.where(name.rlike(_EXTRACT_NAME) & file_filter).select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_size").alias("size"),
+            name.alias("file_name"),
+            (F.col("_metadata.file_size") * ids_per_byte).alias("n_ids"),
             F.col("_metadata.file_modification_time").alias("fetched_at"),
-            F.col("_metadata.file_block_start").alias("split_start"),
+            (F.col("_metadata.file_block_start") * ids_per_byte).alias("split_id"),
             _season_of_file().alias("season"),
             F.monotonically_increasing_id().alias("read_order"),
         )
 
 
+def _place_in_run(key: Column) -> Column:
+    """How many rows just before this one in its task have the same key. A window would shuffle the rows to say so."""
+
+    @F.arrow_udf("bigint")
+    def count_along(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, next_place = None, 0
+        for keys in (batch.to_numpy() for batch in batches if len(batch)):
+            rows = np.arange(len(keys))
+            run_starts = np.maximum.accumulate(rows * (keys != np.roll(keys, 1)))
+            places = rows - run_starts + (run_starts == 0) * (next_place if keys[0] == last_key else 0)
+            last_key, next_place = keys[-1], places[-1] + 1
+            yield pa.array(places)
+
+    return count_along.asNondeterministic()(key)
+
+
 def _season_of_file() -> Column:
     in_folder = F.regexp_substr("_metadata.file_path", F.lit(_SEASON_FOLDER))
     return F.coalesce(in_folder, F.regexp_substr("_metadata.file_name", F.lit(_YEAR_IN_NAME))).cast("int")

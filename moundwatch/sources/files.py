@@ -1,15 +1,19 @@
 """The few file operations that jobs need, on whichever file system Spark reaches a path through."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and reads and writes small texts. It cannot delete or overwrite anything."""
+    """Lists and renames folders, and reads and writes small texts. It deletes only its own scratch folders."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
+        self._spark = spark
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._make_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,6 +25,11 @@ class Files:
         """The last parts of the paths that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def parent_and_name(self) -> tuple[Self, str]:
+        """The folder that holds the root, and the root's name in it."""
+        root = self._system.makeQualified(self._make_path(self.root))
+        return type(self)(self._spark, root.getParent().toString()), root.getName()
+
     def last_name(self, pattern: str) -> str | None:
         """The last of `names`, without fetching the others."""
         matches = self._matches(pattern)
@@ -36,14 +45,30 @@ class Files:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all; fail if it already exists."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.root}/{name} was written by another job in the meantime.")
+        self.rename(draft, f"{self.root}/{name}")
+
+    def rename(self, name: str, new_path: str) -> None:
+        """Give a file or folder a new full path on the same file system; fail if that is taken."""
+        target = self._make_path(new_path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(name), target):
+            raise FileExistsError(f"{new_path} was written by another job in the meantime.")
+
+    @contextmanager
+    def scratch_folder(self) -> Iterator[str]:
+        """The path of a new hidden folder under the root, which is removed again after the `with` block."""
+        name = f"_scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(name))
+        try:
+            yield f"{self.root}/{name}"
+        finally:
+            self._system.delete(self._path(name), True)
 
     def _path(self, name: str):
         return self._make_path(f"{self.root}/{name}")

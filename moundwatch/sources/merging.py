@@ -1,106 +1,108 @@
-"""Changing some rows of a partitioned table while reading and rewriting only the partitions that can hold them.
+"""Changing some rows of a table at a cost that follows the change, not the table.
 
-Every change here can be repeated with the same input without altering the table's rows, which is what lets a
-stopped job or a replayed micro-batch simply run again.
+A merge rewrites only the files that hold a changed row, and rows are found by their id alone, so there is no layout
+that a later run could get wrong. Every change can be repeated with the same input without altering the table's rows,
+which is what lets a stopped job or a replayed micro-batch simply run again.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwatch.functions.dates import Period
 from moundwatch.operators.lookups import KeySet
-from moundwatch.sources.table import Table, partition_name
+from moundwatch.session import concurrently
+from moundwatch.sources.table import Table, file_in_table
 
-# The partition column of tables that are split by day, week, month or year.
-PERIOD = "period"
-_RANGES_NOTE = "id_ranges"
-_MAX_FOLDERS_PER_PARTITION = 16
-# The number of rows from which a table is worth splitting by month, and by day.
-_MONTHLY_FROM_ROWS = 5_000_000
-_DAILY_FROM_ROWS = 100_000_000
-
-# The lowest and highest id of some rows, for each partition that they fall in.
-type Footprint = Mapping[str, tuple[int, int]]
-
-
-def period_for(rows: DataFrame, coarsest: Period = "year") -> Period:
-    """The period to split a table of these rows by: finer periods rewrite less, but cut small tables into crumbs."""
-    n_rows = rows.count()
-    if n_rows >= _DAILY_FROM_ROWS:
-        return "day"
-    return "month" if n_rows >= _MONTHLY_FROM_ROWS else coarsest
+# For each folder that a merge wrote: the lowest id, the highest id and the number of rows of that write.
+_CONTENTS_NOTE = "contents"
+_FOLDERS_PER_FOLD = 8
+_SMALL_FOLDER_ROWS = 1_000_000
 
 
 class MergeTable(Table):
     """A table whose rows are looked up by an integer id that is never null, such as their game.
 
-    It remembers the range of ids in each partition and sorts its files by id. Where ids go with time, a lookup
-    opens only a few partitions; where they do not, it is slower but still complete.
+    It remembers the range of ids that each merge wrote, and sorts its files by id. Where ids go with time, a lookup
+    opens only a few folders; where they do not, it is slower but still complete.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = PERIOD, id_column: str = "game_pk") -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, id_column: str = "game_pk"):
         super().__init__(spark, path, partition_by)
         self.id_column = id_column
 
-    def footprint(self, rows: DataFrame) -> Footprint:
-        """Where `rows` belong in this table."""
-        ranges = rows.groupBy(self.partition_by).agg(F.min(self.id_column), F.max(self.id_column))
-        return {partition_name(value): (low, high) for value, low, high in ranges.collect()}
-
     def find(self, keys: KeySet) -> DataFrame:
         """The stored rows that match `keys`, whose first column must be the id."""
-        known = self.notes().get(_RANGES_NOTE, {})
-        candidates = [name for name in self.partitions() if name not in known or keys.overlaps(*known[name])]
-        return keys.select_from(self.read(candidates))
+        return keys.select_from(self._near(keys.low, keys.high))
 
-    def load(self, rows: DataFrame, footprint: Footprint) -> None:
-        """Make `rows`, which lie within `footprint`, the whole table."""
-        self.overwrite(self._sorted(rows), {_RANGES_NOTE: footprint})
-
-    def append_new(self, rows: DataFrame, key: Sequence[str], footprint: Footprint | None = None) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], within: KeySet | None = None) -> None:
         """Add the distinct `rows` whose `key` is not stored yet; nulls in a key equal each other.
 
-        Copies of a row must share its partition and id, so only that part of the table is searched.
-        Passing a `footprint` that covers the rows saves computing them twice.
+        Copies of a row must share its id. Naming keys that the ids lie `within` saves computing the rows twice.
         """
-        footprint = self.footprint(rows) if footprint is None else footprint
-        fresh, crowded = rows.distinct(), []
+        fresh, ids = rows.distinct(), F.col(self.id_column)
         if self.exists():
-            if not footprint:
+            low, high = (within.low, within.high) if within else rows.agg(F.min(ids), F.max(ids)).first()
+            if low is None:
                 return
-            lows, highs = zip(*footprint.values(), strict=True)
-            stored = self.read(footprint).where(F.col(self.id_column).between(min(lows), max(highs)))
-            fresh = fresh.join(stored.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key"), "anti")
-            # Many small appends are folded into one write now and then, so the number of files stays bounded.
-            crowded = [name for name in footprint if len(self.folders([name])) >= _MAX_FOLDERS_PER_PARTITION]
-            if crowded:
-                fresh = fresh.unionByName(self.read(crowded))
-        self._store(fresh, footprint, crowded)
-
-    def replace_groups(self, groups: KeySet, rows: DataFrame, footprint: Footprint) -> None:
+            stored = self._near(low, high).where(ids.between(low, high)).select(F.struct(*key).alias("_key"))
+            fresh = fresh.join(stored, F.struct(*key) == F.col("_key"), "anti")
+        self._merge([self._clustered(fresh)])
+
+    def replace_groups(self, groups: KeySet, rows: DataFrame) -> None:
         """Swap the stored rows that match `groups` for `rows`: an update, insert and delete in one.
 
-        `footprint` must cover both the old and the new rows of those groups.
+        The other rows of the affected files are stored apart from the new ones, so a group that changes in every batch
+        does not drag its neighbours along each time.
         """
-        if self.exists():
-            if not footprint:
-                return
-            rows = rows.unionByName(groups.remove_from(self.read(footprint)), allowMissingColumns=True)
-        self._store(rows, footprint, list(footprint))
-
-    def _store(self, rows: DataFrame, footprint: Footprint, replacing: Sequence[str]) -> None:
-        """Write few files per partition, with large partitions split, and widen the remembered ranges."""
-        notes, stored = self.notes(), self.partitions()
-        ranges = dict(notes.get(_RANGES_NOTE, {}))
-        for name, ids in footprint.items():
-            # A partition that was written without a range may hold any id, so it never gets one.
-            if name in ranges or name not in stored:
-                ends = [*ids, *ranges.get(name, ())]
-                ranges[name] = (min(ends), max(ends))
-        balanced = rows.hint("rebalance", F.col(self.partition_by))
-        self.replace_partitions(self._sorted(balanced), replacing, notes | {_RANGES_NOTE: ranges})
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.partition_by, self.id_column)
+        parts, files = [self._clustered(rows)], []
+        if self.exists() and groups.low is None:
+            return
+        if folders := self._folders_between(groups.low, groups.high):
+            located = groups.select_from(self._load(folders, file_in_table().alias("_file")))
+            files = [file for (file,) in located.select("_file").distinct().collect()]
+        if files:
+            parts.append(groups.remove_from(self._load(files)))
+        self._merge(parts, files)
+
+    def _folders_between(self, low: int | None, high: int | None) -> list[str]:
+        contents, unknown = self.notes().get(_CONTENTS_NOTE, {}), (-math.inf, math.inf)
+        ranges = {} if low is None else {folder: contents.get(folder, unknown) for folder in self.folders()}
+        return [folder for folder, ids in ranges.items() if ids[0] <= high and low <= ids[1]]
+
+    def _near(self, low: int | None, high: int | None) -> DataFrame:
+        return self._load(self._folders_between(low, high))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        order = [F.col(name) for name in (self.partition_by, self.id_column) if name]
+        return rows.hint("rebalance", *order).sortWithinPartitions(*order)
+
+    def _merge(self, parts: Sequence[DataFrame], replacing: Collection[str] = ()) -> None:
+        """Swap files or folders for `parts` in one version. The first part sets the table's columns."""
+        written = {}
+        for contents in concurrently(self.spark, [partial(self._save_measured, part) for part in parts]):
+            written |= contents
+        notes, live = self.notes(), set(self.folders())
+        known = {folder: contents for folder, contents in notes.get(_CONTENTS_NOTE, {}).items() if folder in live}
+        self._commit(list(written), replacing, parts[0].schema, notes | {_CONTENTS_NOTE: known | written})
+        self._fold_small_folders()
+
+    def _save_measured(self, rows: DataFrame) -> dict[str, tuple[int, int, int]]:
+        folders = self._save(rows)
+        if not folders:
+            return {}
+        ids = self.spark.read.schema(rows.select(self.id_column).schema).parquet(*map(self._full_path, folders))
+        low, high, n_rows = ids.agg(F.min(self.id_column), F.max(self.id_column), F.count("*")).first()
+        return dict.fromkeys(folders if n_rows else [], (low, high, n_rows))
+
+    def _fold_small_folders(self) -> None:
+        """Join small folders of like size, so that their number stays low and a row is rewritten only a few times."""
+        tiers, contents = defaultdict(list), self.notes()[_CONTENTS_NOTE]
+        for folder in contents.keys() & self.folders():
+            if (n_rows := contents[folder][2]) < _SMALL_FOLDER_ROWS:
+                tiers[folder.partition("/")[2], int(math.log(n_rows, _FOLDERS_PER_FOLD))].append(folder)
+        if crowded := [folder for tier in tiers.values() if len(tier) >= _FOLDERS_PER_FOLD for folder in tier]:
+            self._merge([self._clustered(self._load(crowded))], crowded)

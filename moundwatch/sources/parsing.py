@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     in_season = F.col("game_date").between(F.col("start_date"), F.col("end_date"))
     reason = (
         F.when(~well_formed.eqNullSafe(True), "malformed")
-        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED)), "missing_key")
+        .when(lacks_key(), "missing_key")
         .when(~in_season.eqNullSafe(True), "out_of_season")
     )
     # As the output of a generator, the reason stops filters here; pushed further down they would parse lines again.
@@ -78,6 +78,11 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return checked.selectExpr("line_id", "file_id", "season", "reason", rejected_line, *PITCH_COLUMNS)
 
 
+def lacks_key() -> Column:
+    """Whether a typed pitch lacks a value without which it cannot be told from others. Its pitcher may be unknown."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The pitches among parsed lines, with their origin."""
     return parsed.where(F.isnull("reason")).drop("reason", "line")
@@ -88,8 +93,8 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select("line_id", "file_id", "season", "reason", "line")
 
 
-def conform_pitches(frame: DataFrame) -> DataFrame:
-    """A columnar extract with exactly the 41 pitch columns and their types.
+def conform_pitches(frame: DataFrame, *extra: Column) -> DataFrame:
+    """A columnar extract with exactly the 41 pitch columns and their types, followed by `extra`.
 
     Other columns are dropped, absent ones are logged and left null, and text is typed by the same rules as in a line.
     """
@@ -106,7 +111,7 @@ def conform_pitches(frame: DataFrame) -> DataFrame:
             return F.when(value == F.col(name), value)
         return finite_or_null(value) if kind == "double" else value
 
-    return frame.select(*(typed(name, kind).alias(name) for name, kind in PITCH_COLUMNS.items()))
+    return frame.select(*(typed(name, kind).alias(name) for name, kind in PITCH_COLUMNS.items()), *extra)
 
 
 def _read_values(kind: str) -> Column:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moundwatch.sources.files import Files
 from moundwatch.sources.table import Table
 
 
@@ -14,6 +15,10 @@ class Reports:
     spark: SparkSession
     path: str
 
+    def names(self) -> list[str]:
+        """The reports that have been started."""
+        return Files(self.spark, self.path).names("*")
+
     def table(self, name: str) -> Table:
         """The named report, written or not."""
         return Table(self.spark, f"{self.path}/{name}", file_format="csv")

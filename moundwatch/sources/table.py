@@ -8,20 +8,24 @@ names the folders that make up the table. Unfinished output is never named, so i
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundwatch.operators.lookups import literal_table
 from moundwatch.sources.files import Files
 
+type FileFormat = Literal["parquet", "csv"]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # With a null marker that never occurs, a bare empty field still reads as null but a quoted one as empty text.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
+READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
 
 class MissingTableError(FileNotFoundError):
@@ -36,12 +40,12 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
-        file_format: Literal["parquet", "csv"] = "parquet",
+        file_format: FileFormat = "parquet",
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._format = file_format
+        self.file_format = file_format
         self._files = Files(spark, self.path)
         self._last_seen: dict[str, Any] | None = None
 
@@ -66,48 +70,88 @@ class Table:
         return _select(self._state()["folders"], partitions)
 
     def unused_folders(self) -> list[str]:
-        """The folders of unfinished or wholly replaced writes, relative to `path`."""
-        in_use = {folder.partition("/")[0] for folder in self.folders()}
-        return [name for name in self._files.names("write=*") if name not in in_use]
+        """The unfinished or replaced writes, partitions of writes and single files, relative to `path`."""
+        live = set(self.folders())
+        writes = {folder.partition("/")[0] for folder in live}
+        partitions = [folder for write in writes for folder in self._folders_of(write)]
+        return sorted({*self._files.names("write=*"), *partitions, *self._retired_files()} - writes - live)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the given partition values or of the whole table, unaffected by later writes."""
-        state = self._state()
-        if not state["version"]:
-            raise MissingTableError(f"No finished table at {self.path}.")
-        folders = _select(state["folders"], partitions)
-        if not folders:
-            return literal_table(self.spark, [], state["schema"])
-        schema = StructType.fromDDL(state["schema"])
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **_READ_OPTIONS[self._format])
-        return reader.load([f"{self.path}/{folder}" for folder in folders], self._format).to(schema)
+        return self._load(self.folders(partitions))
+
+    def read_for_export(self) -> DataFrame:
+        """The whole table; a CSV table comes in the order it was written in, as people read it from the top."""
+        if self.file_format != "csv":
+            return self.read()
+        order = {"_file": file_in_table(), "_line": F.monotonically_increasing_id()}
+        rows = self._load(self.folders(), *(column.alias(name) for name, column in order.items()))
+        return rows.orderBy(*order).drop(*order)
 
     def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, None, notes or {})
+        self._commit(self._save(rows), self.folders(), rows.schema, notes or {})
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, notes: Mapping[str, Any] | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
         """Drop the given partitions from the table and add `rows` to it. Other partitions keep their files."""
-        self._write(rows, partitions, notes)
-
-    def _write(self, rows: DataFrame, replacing: Iterable | None, notes: Mapping[str, Any] | None) -> None:
-        state = self._state()
-        version = state["version"] + 1
-        target = f"write={version:08d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.options(**_WRITE_OPTIONS[self._format])
-        writer.save(f"{self.path}/{target}", self._format, partitionBy=self.partition_by)
-
-        written = [target]
-        if self.partition_by:
-            written = [f"{target}/{name}" for name in self._files.names(f"{target}/{self.partition_by}=*")]
-        replaced = set(_select(state["folders"], replacing))
+        self._commit(self._save(rows), self.folders(partitions), rows.schema, self.notes())
+
+    def adopt(self, staged: Files, schema: StructType, partitions: Iterable, notes: Mapping[str, Any]) -> None:
+        """`replace_partitions` with a folder that this run has just written in the table's layout, if there is one."""
+        write = self._new_write()
+        if staged.exists():
+            staged.rename("", self._full_path(write))
+        self._commit(self._folders_of(write), self.folders(partitions), schema, notes)
+
+    def _load(self, places: Sequence[str], *extra: Column) -> DataFrame:
+        """The live rows of some of the table's folders or files."""
+        if not self.exists():
+            raise MissingTableError(f"No finished table at {self.path}.")
+        if not places:
+            return literal_table(self.spark, [], self._state()["schema"])
+        schema = StructType.fromDDL(self._state()["schema"])
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **READ_OPTIONS[self.file_format])
+        rows = reader.load(list(map(self._full_path, places)), self.file_format)
+        if retired := self._retired_files():
+            rows = rows.where(~file_in_table().isin(retired))
+        return rows.select(*schema.names, *extra) if extra else rows.to(schema)
+
+    def _save(self, rows: DataFrame) -> list[str]:
+        write = self._new_write()
+        writer = rows.write.options(**WRITE_OPTIONS[self.file_format])
+        writer.save(self._full_path(write), self.file_format, partitionBy=self.partition_by)
+        return self._folders_of(write)
+
+    def _commit(self, added: Sequence[str], dropped: Collection[str], schema: StructType, notes: Mapping) -> None:
+        """Publish a version with some folders added, and some folders or single files of folders dropped."""
+        folders = set(self.folders()) - set(dropped)
+        retired = [file for file in {*self._retired_files(), *dropped} if _folder_of(file) in folders]
+        n_retired = Counter(map(_folder_of, retired))
+        for folder in folders & set(map(_folder_of, dropped)):
+            if n_retired[folder] == len(self._files.names(f"{folder}/part-*")):
+                folders.remove(folder)
         state = {
-            "version": version,
-            "schema": rows.schema.toNullable().toDDL(),
-            "folders": [folder for folder in state["folders"] if folder not in replaced] + written,
-            "notes": state["notes"] if notes is None else dict(notes),
+            "version": self.version() + 1,
+            "schema": schema.toNullable().toDDL(),
+            "folders": sorted({*folders, *added}),
+            "retired_files": sorted(file for file in retired if _folder_of(file) in folders),
+            "notes": dict(notes),
         }
-        self._files.publish_text(_version_file(version), json.dumps(state, indent=1))
+        self._files.publish_text(_version_file(state["version"]), json.dumps(state, indent=1))
+
+    def _new_write(self) -> str:
+        return f"write={self.version() + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.partition_by:
+            return [write]
+        return [f"{write}/{name}" for name in self._files.names(f"{write}/{self.partition_by}=*")]
+
+    def _full_path(self, place: str) -> str:
+        return f"{self.path}/{place}"
+
+    def _retired_files(self) -> list[str]:
+        return self._state().get("retired_files", [])
 
     def _state(self) -> dict[str, Any]:
         """The newest version file. A long-lived table only checks for the next one instead of listing them all."""
@@ -128,6 +172,11 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read() if files.last_name("write=*") else spark.read.parquet(path)
 
 
+def file_in_table() -> Column:
+    """The file that a row is being read from, relative to its table's path."""
+    return F.regexp_extract("_metadata.file_path", ".*/(write=.*)", 1)
+
+
 def partition_name(value: object) -> str:
     """How Spark writes an integer, a date or null in the name of a partition's folder."""
     return _NULL_PARTITION if value is None else str(value)
@@ -138,6 +187,10 @@ def _select(folders: list[str], partitions: Iterable | None) -> list[str]:
     return [folder for folder in folders if wanted is None or _partition_of(folder) in wanted]
 
 
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

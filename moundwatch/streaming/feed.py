@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.features.appearances import has_appearance
-from moundwatch.functions.dates import Period, epoch_micros, hour_start, period_start, seconds_between
+from moundwatch.functions.dates import epoch_micros, hour_start, seconds_between
 from moundwatch.functions.numbers import nans_as_nulls
 from moundwatch.operators.lookups import KeySet
 from moundwatch.schema import APPEARANCE, FEED_COLUMNS, PITCH_KEY
-from moundwatch.session import concurrently
-from moundwatch.sources.merging import PERIOD
+from moundwatch.session import concurrently, materialize
+from moundwatch.sources.table import Table
 from moundwatch.streaming.jobs import MergingJob
 
 LATE_AFTER_SECONDS = 60
@@ -24,7 +24,7 @@ class FeedLanding(MergingJob):
 
     def merge(self, batch: DataFrame) -> None:
         """Append the pitches that are not stored yet."""
-        pitches = _with_period(batch, self.period)
+        pitches = nans_as_nulls(batch)
         concurrently(
             self.spark,
             [
@@ -35,7 +35,7 @@ class FeedLanding(MergingJob):
 
     def result(self) -> DataFrame:
         """The landed pitches that have a pitcher."""
-        return self.table("pitches").read().drop(PERIOD)
+        return self.table("pitches").read()
 
 
 class AppearanceView(MergingJob):
@@ -43,44 +43,66 @@ class AppearanceView(MergingJob):
 
     Each batch recomputes only the appearances it adds to, and swaps their stored rows. A late pitch can thereby
     renumber, change or withdraw earlier rows. `view` gets pitches that may repeat, and must return the columns
-    `game_pk`, `pitcher` and the `period` of one of the appearance's pitches.
+    `game_pk` and `pitcher`.
     """
 
     input_columns = FEED_COLUMNS
 
-    def __init__(
-        self, spark: SparkSession, folder: str, view: Callable[[DataFrame], DataFrame], period: Period = "day"
-    ) -> None:
-        super().__init__(spark, folder, period)
+    def __init__(self, spark: SparkSession, folder: str, view: Callable[[DataFrame], DataFrame]) -> None:
+        super().__init__(spark, folder)
         self.view = view
 
     def merge(self, batch: DataFrame) -> None:
         """Land the batch, and recompute its appearances from all their pitches so far."""
         landed = self.table("pitches")
-        history = arrived = _with_period(batch, self.period).where(has_appearance())
-        touched = KeySet.of(arrived, APPEARANCE)
+        history = arrived = nans_as_nulls(batch).where(has_appearance())
+        touched = self.touched_by(arrived)
         if landed.exists():
             history = landed.find(touched).unionByName(arrived)
-        writes = [lambda: self.publish(touched, history), lambda: landed.append_new(arrived, PITCH_KEY)]
+        writes = [lambda: self.publish(touched, history), lambda: landed.append_new(arrived, PITCH_KEY, touched)]
         concurrently(self.spark, writes)
 
+    def touched_by(self, arrived: DataFrame) -> KeySet:
+        """The appearances to recompute."""
+        return KeySet.of(arrived, APPEARANCE)
+
     def publish(self, touched: KeySet, history: DataFrame) -> None:
         """Store the view of the touched appearances in place of what they had."""
-        results = self.table("results")
-        results.replace_groups(touched, self.view(history), results.footprint(history))
+        self.table("results").replace_groups(touched, self.view(history))
 
     def result(self) -> DataFrame:
         """The view's stored rows."""
-        return self.table("results").read().drop(PERIOD)
+        return self.table("results").read()
 
 
 class AppearanceLog(AppearanceView):
-    """For a view with one row per pitch that is final as soon as the pitch is in: each row is appended once."""
+    """For a view with a row and a `received_at` per pitch, which later pitches never change: each is appended once.
+
+    The next batch may bring more pitches of the newest `received_at`, so the rows of that instant are held back until
+    a later one arrives or the job is closed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, view: Callable[[DataFrame], DataFrame]) -> None:
+        super().__init__(spark, folder, view)
+        self._held = Table(spark, f"{self.folder}/held_back")
+
+    def touched_by(self, arrived: DataFrame) -> KeySet:
+        """The appearances of the batch and those with rows held back."""
+        if self._held.exists():
+            arrived = arrived.select(*APPEARANCE).union(self._held.read().select(*APPEARANCE))
+        return KeySet.of(arrived, APPEARANCE)
 
     def publish(self, touched: KeySet, history: DataFrame) -> None:
-        """Append the view's rows for the pitches that have none yet."""
-        results = self.table("results")
-        results.append_new(self.view(history), PITCH_KEY, results.footprint(history))
+        """Append the view's rows that have become final, and hold back the others."""
+        rows, received = materialize(self.view(history)), epoch_micros("received_at")
+        newest = rows.agg(F.max(received)).first()[0]
+        self.table("results").append_new(rows.where(received < newest).drop("received_at"), PITCH_KEY, touched)
+        self._held.overwrite(rows.where(received == newest))
+
+    def close(self) -> DataFrame:
+        """Release the rows that were held back."""
+        self.table("results").append_new(self._held.read().drop("received_at"), PITCH_KEY)
+        return self.result()
 
 
 class FeedHealth(MergingJob):
@@ -92,23 +114,22 @@ class FeedHealth(MergingJob):
         """Note the batch's new pitches, and count the hours they belong to again."""
         deliveries, hours = self.table("deliveries", id_column="hour_id"), self.table("hours", id_column="hour_id")
         arrived = (
-            _with_period(batch, self.period)
+            nans_as_nulls(batch)
             .select(
                 *PITCH_KEY,
                 hour_start("thrown_at").alias("hour_start"),
                 seconds_between(F.col("thrown_at"), F.col("received_at")).cast("double").alias("delay"),
                 F.isnull("release_speed").alias("untracked"),
-                PERIOD,
             )
             .withColumn("hour_id", epoch_micros("hour_start"))
         )
         _, touched = concurrently(
             self.spark,
-            [lambda: deliveries.append_new(arrived, PITCH_KEY), lambda: KeySet.of(arrived, ["hour_id", PERIOD])],
+            [lambda: deliveries.append_new(arrived, PITCH_KEY), lambda: KeySet.of(arrived, ["hour_id"])],
         )
         counts = (
             deliveries.find(touched)
-            .groupBy("hour_start", "hour_id", PERIOD)
+            .groupBy("hour_start", "hour_id")
             .agg(
                 F.count("*").alias("n_pitches"),
                 F.count_distinct("game_pk").alias("n_games"),
@@ -117,12 +138,8 @@ class FeedHealth(MergingJob):
                 F.max("delay").alias("max_delay_seconds"),
             )
         )
-        hours.replace_groups(touched, counts, hours.footprint(touched.keys))
+        hours.replace_groups(touched, counts)
 
     def result(self) -> DataFrame:
         """One row per hour."""
-        return self.table("hours", id_column="hour_id").read().drop("hour_id", PERIOD)
-
-
-def _with_period(batch: DataFrame, period: Period) -> DataFrame:
-    return nans_as_nulls(batch).withColumn(PERIOD, period_start("thrown_at", period))
+        return self.table("hours", id_column="hour_id").read().drop("hour_id")

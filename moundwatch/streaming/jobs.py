@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moundwatch.functions.dates import Period
 from moundwatch.schema import ddl
 from moundwatch.sources.merging import MergeTable
 
@@ -34,6 +33,10 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it now stands."""
 
+    def close(self) -> DataFrame:
+        """The job's final output, once its input has ended for good."""
+        return self.result()
+
     def read_inbox(self, inbox: str, **options: str | int) -> DataFrame:
         """The Parquet files that land in a folder, as a stream; options such as `maxBytesPerTrigger` size a batch."""
         return self.spark.readStream.schema(ddl(self.input_columns)).options(**options).parquet(str(inbox))
@@ -49,14 +52,10 @@ class LiveJob(ABC):
 
 
 class MergingJob(LiveJob):
-    """A live job whose memory is its stored tables, so that executors hold no state that grows with history.
-
-    Tables are split by `period`, and a batch rewrites only the periods that it reaches.
-    """
+    """A live job whose memory is its stored tables, so that executors hold no state that grows with history."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.period = period
         self._tables: dict[str, MergeTable] = {}
 
     @abstractmethod
@@ -86,4 +85,4 @@ def replay(job: LiveJob, rows: DataFrame, arrival: Column, batches: int = 3) ->
         batch = batch if through is None else batch.where(arrival <= through)
         batch.write.parquet(inbox, mode="append")
         job.catch_up(inbox)
-    return job.result()
+    return job.close()

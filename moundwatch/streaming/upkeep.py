@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from moundwatch.functions.dates import Period, period_start
 from moundwatch.operators.groups import keep_first
 from moundwatch.operators.lookups import KeySet
 from moundwatch.plans.evaluation import monthly_outcomes
 from moundwatch.plans.revisions import PitchStore
 from moundwatch.schema import LINE_COLUMNS, PITCH_KEY, REVISION_COLUMNS, SCORE_COLUMNS
-from moundwatch.session import cached, concurrently
-from moundwatch.sources.merging import PERIOD
+from moundwatch.session import concurrently, materialize
 from moundwatch.sources.parsing import ORIGIN, accepted, file_layouts, parse_lines, rejected
 from moundwatch.sources.table import Table
 from moundwatch.streaming.jobs import LiveJob, MergingJob
@@ -24,36 +22,32 @@ class ExtractIngest(MergingJob):
 
     input_columns = LINE_COLUMNS
 
-    def __init__(
-        self, spark: SparkSession, folder: str, files: DataFrame, calendar: DataFrame, period: Period = "day"
-    ) -> None:
-        super().__init__(spark, folder, period)
+    def __init__(self, spark: SparkSession, folder: str, files: DataFrame, calendar: DataFrame) -> None:
+        super().__init__(spark, folder)
         self.combined = self.table("combined")
         self.rejects = self.table("rejects", partition_by="season", id_column="line_id")
         self._layouts = file_layouts(files, calendar)
 
     def merge(self, batch: DataFrame) -> None:
         """Merge the batch's accepted lines, and quarantine the others."""
-        with cached(parse_lines(batch, self._layouts)) as parsed:
-            concurrently(
-                self.spark,
-                [
-                    lambda: self._merge_pitches(accepted(parsed)),
-                    lambda: self.rejects.append_new(rejected(parsed), ["line_id"]),
-                ],
-            )
+        parsed = materialize(parse_lines(batch, self._layouts))
+        concurrently(
+            self.spark,
+            [
+                lambda: self._merge_pitches(accepted(parsed)),
+                lambda: self.rejects.append_new(rejected(parsed), ["line_id"]),
+            ],
+        )
 
     def result(self) -> DataFrame:
         """Each pitch once, with the origin of its winning line."""
-        return self.combined.read().drop(PERIOD)
+        return self.combined.read()
 
-    def _merge_pitches(self, pitches: DataFrame) -> None:
-        """Copies may disagree on the date, so stored ones are looked for by game in every period."""
-        copies = pitches.withColumn(PERIOD, period_start("game_date", self.period))
+    def _merge_pitches(self, copies: DataFrame) -> None:
         games = KeySet.of(copies, ["game_pk"])
         if self.combined.exists():
             copies = self.combined.find(games).unionByName(copies)
-        self.combined.replace_groups(games, keep_first(copies, PITCH_KEY, ORIGIN), self.combined.footprint(copies))
+        self.combined.replace_groups(games, keep_first(copies, PITCH_KEY, ORIGIN))
 
 
 class RevisionUpsert(MergingJob):
@@ -61,9 +55,9 @@ class RevisionUpsert(MergingJob):
 
     input_columns = REVISION_COLUMNS
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
-        super().__init__(spark, folder, period)
-        self.store = PitchStore(spark, self.folder, period)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.store = PitchStore(spark, self.folder)
 
     def merge(self, batch: DataFrame) -> None:
         """Apply the batch's corrections."""

@@ -11,9 +11,9 @@ from moundwatch.models.store import FatigueModel
 from moundwatch.operators.arrivals import statistics_on_arrival
 from moundwatch.operators.decisions import decide
 from moundwatch.operators.sequences import LENGTH
+from moundwatch.plans.scoring import score_as_live
 from moundwatch.schema import APPEARANCE, LABEL, PITCH_KEY, PITCH_ORDER, POSITION, PROBABILITY
 from moundwatch.settings import DEFAULT_THRESHOLD, FEATURE_DEFAULTS, FeatureSettings
-from moundwatch.sources.merging import PERIOD
 
 
 def status_board(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULTS) -> DataFrame:
@@ -30,7 +30,6 @@ def status_board(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULT
             F.avg(F.when(number <= settings.baseline_pitches, speed)).alias("baseline_velocity_fb"),
             F.avg(F.when(number > F.col(LENGTH) - settings.window, speed)).alias("recent_velocity_fb"),
             F.count_if(is_hard_contact(settings) == 1).alias("hard_contacts"),
-            F.min(PERIOD).alias(PERIOD),
         )
     )
 
@@ -38,7 +37,7 @@ def status_board(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULT
 def arrival_readings(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULTS) -> DataFrame:
     """Each pitch's speed and spin readings from only the pitches received by then, so later ones never change them."""
     values = ["release_speed AS speed", "release_spin_rate AS spin"]
-    arrivals = pitches.where(has_appearance()).selectExpr(*PITCH_KEY, "received_at", *values, PERIOD)
+    arrivals = pitches.where(has_appearance()).selectExpr(*PITCH_KEY, "received_at", *values)
     return statistics_on_arrival(
         arrivals, APPEARANCE, PITCH_ORDER, "received_at", ["speed", "spin"], settings.window, settings.baseline_pitches
     ).selectExpr(
@@ -49,7 +48,7 @@ def arrival_readings(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEF
         "speed_slope AS roll_velocity_slope",
         "speed_mean - speed_head_mean AS velocity_decay",
         "spin_mean AS roll_spin_mean",
-        PERIOD,
+        "received_at",
     )
 
 
@@ -59,16 +58,9 @@ def fatigue_scores(
     threshold: float = DEFAULT_THRESHOLD,
     settings: FeatureSettings = FEATURE_DEFAULTS,
 ) -> DataFrame:
-    """Probability and decision for every pitch of the appearances whose baseline is complete.
-
-    The source's barrel flags and the appearance's medians depend on pitches yet to come, so neither is used.
-    """
-    model.require_trained_for(settings)
-    appearances = number_pitches(pitches.drop("barrel"), settings).at_least(settings.baseline_pitches)
-    measured = with_features(appearances, settings, model.scorer.features).rows()
-    scored = measured.withColumn(PROBABILITY, model.probability())
+    """Probability and decision for every pitch of the appearances whose baseline is complete."""
     fatigued = decide(F.col(PROBABILITY), threshold).alias("fatigued")
-    return scored.select(*PITCH_KEY, POSITION, PROBABILITY, fatigued, PERIOD)
+    return score_as_live(pitches, model, settings).select(*PITCH_KEY, POSITION, PROBABILITY, fatigued)
 
 
 def first_alerts(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULTS) -> DataFrame:
@@ -82,7 +74,7 @@ def first_alerts(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULT
         & (F.col("fastballs") >= settings.min_fastballs)
         & has_slowed(F.col(recent), F.col(baseline), settings)
     )
-    first = F.min(F.struct(POSITION, "thrown_at", baseline, recent, PERIOD))
+    first = F.min(F.struct(POSITION, "thrown_at", baseline, recent))
     return qualifying.groupBy(*APPEARANCE).agg(first.alias("first")).select(*APPEARANCE, "first.*")
 
 
@@ -90,4 +82,4 @@ def known_labels(pitches: DataFrame, settings: FeatureSettings = FEATURE_DEFAULT
     """The pitches that have a label, with `known_at`: when the last pitch that the label rests on came in."""
     appearances = number_pitches(pitches, settings).with_running_max("known_at", F.col("received_at"), settings.horizon)
     labelled = with_label(appearances, settings).rows().where(F.isnotnull(LABEL))
-    return labelled.select(*PITCH_KEY, POSITION, LABEL, "known_at", PERIOD)
+    return labelled.select(*PITCH_KEY, POSITION, LABEL, "known_at")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from moundwatch.operators.lookups import literal_table
@@ -38,6 +39,12 @@ def files_under(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def rows_on_disk(path: str | Path) -> int:
+    """The rows of a Parquet file or of all those below a folder, whether a table still uses them or not."""
+    files = [path] if Path(path).is_file() else Path(path).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark starts from, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,10 +1,12 @@
 """The command line, from a folder of CSV files to a ranking with the models it trained."""
 
+import pandas as pd
 import pytest
 
 from moundwatch.cli import main
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.settings import DEFAULTS, load_settings
+from tests.building import appearance, frame
 from tests.comparing import run_sql
 from tests.odd_tables import HUGE_ID
 
@@ -45,10 +47,26 @@ def test_run_then_profile_rank_and_predict(spark, odd_dir, tmp_path, capsys, cap
     assert command(f"predict --batch {warehouse.features.path} --model logistic --tuned") == 0
     assert warehouse.predictions.read().where("fatigued IN (0, 1)").count() == warehouse.features.read().count()
 
+    for _ in range(2):
+        assert command(f"publish --out {tmp_path}/plain") == 0
+    assert spark.read.parquet(f"{tmp_path}/plain/combined").count() == warehouse.combined.read().count()
+    assert spark.read.csv(f"{tmp_path}/plain/model_summary", header=True).count() == 3
+    ranking = pd.concat(map(pd.read_csv, sorted((tmp_path / "plain/season_2024_ranking").glob("*.csv"))))
+    assert ranking.place.tolist() == [1, 2, 3, 4]
+
     assert main(["rank", "--year", "2024", "--warehouse", warehouse.root]) == 1
     assert "other settings: {'window': 10}" in caplog.text
 
 
+def test_the_feature_stage_runs_from_one_path_to_another(spark, tmp_path):
+    counts = []
+    for length, force in ((25, []), (30, []), (22, ["--force"])):
+        frame(spark, appearance(length)).write.parquet(f"{tmp_path}/{length}")
+        assert main(["features", "--pitches", f"{tmp_path}/{length}", "--out", f"{tmp_path}/out", *force]) == 0
+        counts.append(len(pd.read_parquet(tmp_path / "out")))
+    assert counts == [5, 5, 2]
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("arguments", ["run", "run --skip-ingest", "train", "rank --year 2024"])
 def test_missing_input_gives_one_line_and_an_exit_code(tmp_path, caplog, arguments):

@@ -1,5 +1,7 @@
 """What the ingest and revision jobs write, reuse and leave alone."""
 
+import bz2
+import gzip
 import os
 from datetime import date
 
@@ -8,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from moundwatch.plans.audits import backfill_plan
+from moundwatch.plans.feature_table import build_feature_table
 from moundwatch.plans.ingest import (
     IngestResult,
     combine_columnar,
@@ -24,16 +27,21 @@ from moundwatch.queries.inputs import read_extracts
 from moundwatch.sources.datasets import read_dataset
 from moundwatch.sources.extracts import ExtractFolder, ExtractTables
 from moundwatch.sources.table import MissingTableError, Table
-from tests.building import appearance, files_under, frame, session_settings
+from tests.building import appearance, files_under, frame, physical_plan, session_settings
 from tests.comparing import assert_same_rows, run_sql
 
+SMALL_SPLITS_AND_BATCHES = {
+    "spark.sql.files.maxPartitionBytes": "40000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
-class FailsIn2023(Table):
-    """Season tables whose write of 2023 dies in the middle of its tasks."""
 
-    def replace_partitions(self, rows, partitions, notes=None):
-        alive = F.assert_true((F.col("season") != 2023) | (F.col("at_bat_number") < 20))
-        super().replace_partitions(rows.where(alive.isNull()), partitions, notes)
+class FailsIn2023(ExtractTables):
+    """Extracts whose season 2023 dies in the middle of the tasks that store it."""
+
+    def lines_of(self, seasons=None):
+        lines = super().lines_of(seasons)
+        return lines.where(F.assert_true(F.col("line_id") % 20 > 0).isNull()) if 2023 in seasons else lines
 
 
 @pytest.fixture
@@ -87,12 +95,10 @@ def test_missing_inputs_are_named(extracts, calendar, warehouse, tmp_path):
         ExtractFolder(warehouse.spark, str(tmp_path / "nowhere"))
 
 
-def test_a_stopped_run_resumes_and_a_finished_one_rewrites_nothing(spark, extracts, calendar, warehouse, odd_dir):
+def test_a_stopped_run_resumes_and_a_finished_one_rewrites_nothing(extracts, calendar, warehouse, odd_dir):
     options = RunOptions(skip_training=True, season_by_season=True)
-    doomed = Warehouse(spark, warehouse.root)
-    doomed.seasons = FailsIn2023(spark, doomed.seasons.path, "season")
     with pytest.raises(PySparkException):
-        run_stages(extracts, calendar, doomed, options)
+        run_stages(FailsIn2023(extracts.files, extracts.lines), calendar, warehouse, options)
     assert warehouse.seasons.partitions() == {"2022"} and not warehouse.combined.exists()
 
     resumed = run_stages(extracts, calendar, warehouse, options).ingest
@@ -120,7 +126,7 @@ def test_a_folder_of_csv_files_gives_the_same_pitches_even_when_files_are_split(
         os.utime(path, (file.file_id + 1, file.file_id + 1))
 
     landed = ExtractFolder(spark, str(folder))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40000"}):
+    with session_settings(spark, SMALL_SPLITS_AND_BATCHES):
         combine_seasons(landed, calendar, warehouse)
     assert_same_rows(warehouse.combined.read().drop("game_year"), run_sql(ingest_sql.COMBINE_SEASONS, odd_dir))
     statuses = backfill_plan(landed, calendar).where("season = 2024").select("chunk_start", "status").collect()
@@ -136,6 +142,31 @@ def test_reading_one_season_of_a_folder_opens_no_other_file(spark, tmp_path):
     assert [row.line for row in lines.collect()] == ["pitches_20240601.csv"]
 
 
+def test_compressed_and_upper_case_files_are_read_and_other_files_are_reported(spark, calendar, warehouse, tmp_path):
+    (folder := tmp_path / "landed").mkdir()
+    packers = {"csv": bytes, "csv.gz": gzip.compress, "CSV": bytes, "txt.bz2": bz2.compress, "xlsx": bytes}
+    for game, (suffix, pack) in enumerate(packers.items()):
+        text = "game_pk,game_date,at_bat_number,pitch_number\n" + f"{game},2024-05-10,1,1\n" * 2000
+        (folder / f"2024.{suffix}").write_bytes(pack(text.encode()))
+    landed = ExtractFolder(spark, str(folder))
+    ingest_seasons(landed, calendar, warehouse)
+    stored = warehouse.seasons.read()
+    assert dict(stored.groupBy("game_pk").count().collect()) == dict.fromkeys(range(4), 2000)
+    assert stored.select("line_id").distinct().count() == 8000
+    assert [row.path[-9:] for row in warehouse.reports.table("skipped_files").read().collect()] == ["2024.xlsx"]
+    assert "Exchange hashpartitioning" not in physical_plan(landed.lines_of())
+
+
+def test_columnar_rows_without_a_key_are_set_aside_and_never_merged(spark, warehouse):
+    pitches = frame(spark, appearance(8))
+    unreadable = pitches.withColumn("game_pk", F.when(F.col("pitch_number") > 1, "NA").otherwise("1"))
+    assert combine_columnar([unreadable], warehouse) == 2
+    set_aside = warehouse.unkeyed.read().collect()
+    assert [(row.reason, '"game_pk":"NA"' in row.original) for row in set_aside] == [("missing_key", True)] * 6
+    with pytest.raises(ValueError, match="at_bat_number"):
+        combine_columnar([pitches.drop("at_bat_number")], warehouse)
+
+
 def test_the_earliest_columnar_extract_wins_with_all_its_values(spark, warehouse):
     earlier = frame(spark, appearance(1, release_speed=None)).drop("barrel")
     later = frame(spark, appearance(2, barrel=1.0)).withColumn("extra", F.lit(0))
@@ -156,17 +187,22 @@ def test_a_refresh_touches_only_its_seasons_and_can_be_repeated(spark, extracts,
 
 
 def test_revisions_can_be_merged_again_and_unmatched_ones_are_kept_apart(spark, odd_dir, tmp_path):
-    store, revisions = PitchStore(spark, str(tmp_path), "day"), read_dataset(spark, odd_dir, "pitch_revisions")
+    store, revisions = PitchStore(spark, str(tmp_path)), read_dataset(spark, odd_dir, "pitch_revisions")
     store.load(read_dataset(spark, odd_dir, "pitches"))
     store.merge(revisions.where("day(revised_at) > 1"))
-    store.compact()
-    loaded_files = store.pitches.folders()
-    store.merge(revisions)
-    assert store.pitches.folders() == loaded_files
+    for _ in range(2):
+        PitchStore(spark, str(tmp_path)).merge(revisions)
     assert_same_rows(store.read().drop("last_revised_at"), run_sql(ingest_sql.APPLY_REVISIONS, odd_dir))
     assert [row.game_pk for row in store.unmatched.read().collect()] == [404] * 3
 
 
+def test_a_feature_table_is_reused_only_for_a_named_source(spark, warehouse):
+    def build(length: int, **options) -> int:
+        return build_feature_table(frame(spark, appearance(length)), warehouse.features, **options).count()
+
+    assert [build(21), build(22), build(23, source={"path": "a"}), build(24, source={"path": "a"})] == [1, 2, 3, 3]
+
+
 def test_refreshing_features_twice_changes_nothing(spark, odd_dir, tmp_path):
     ingest.refresh_revised_features(spark, odd_dir, out_dir=tmp_path)
     again = ingest.refresh_revised_features(spark, odd_dir, out_dir=tmp_path)

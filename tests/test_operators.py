@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from moundwatch.operators.arrivals import statistics_on_arrival
 from moundwatch.operators.column_stats import column_medians, column_quantiles, median_by_column
 from moundwatch.operators.groups import fan_out, keep_first, oversized_groups
-from moundwatch.operators.lookups import KeySet, literal_table, small_side
+from moundwatch.operators.lookups import KeySet, broadcast_if_small, literal_table
 from moundwatch.operators.ordering import running_totals
 from moundwatch.operators.runs import consecutive_runs
 from moundwatch.operators.sequences import Reach, number_sequences
+from moundwatch.session import BROADCAST_ROWS_SETTING
+from tests.building import physical_plan, session_settings
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -116,9 +118,12 @@ def test_the_answers_to_a_popular_key_come_from_many_tasks(spark):
 
 
 def test_a_side_is_broadcast_only_within_its_limits(spark):
-    assert small_side(spark.range(10), max_rows=10).count() == 10
-    assert small_side(spark.range(11), max_rows=10) is None
-    assert small_side(spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text"))) is None
+    def is_broadcast(side) -> bool:
+        return "BroadcastExchange" in physical_plan(spark.range(99).join(broadcast_if_small(side), "id"))
+
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert is_broadcast(spark.range(40)) and not is_broadcast(spark.range(41))
+        assert not is_broadcast(spark.range(40).withColumn("text", F.repeat(F.lit("x"), 2**20)))
 
 
 def test_a_key_set_splits_rows_and_never_matches_null(spark):

@@ -43,6 +43,12 @@ def test_the_first_reason_that_applies_rejects_a_line(spark):
         line(events='"' + 'long "" note, ' * 20_000 + '"'): None,
         line(day="2024-03-20"): None,
         line(day="2024-09-29T23:59:59.5Z"): None,
+        line(events='"' + "," * 25_000 + '"'): None,
+        line() + "," * 25_000: "malformed",
+        line() + ',"x"' * 25_000: "malformed",
+        line(name='a"' + "," * 25_000 + '"'): "malformed",
+        line(name='"a"b' + "," * 25_000 + '"'): "malformed",
+        "," * 4096: "malformed",
         None: "malformed",
         "": "malformed",
         line()[:-1]: "malformed",

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from moundwatch.queries import ingest_sql, streaming_sql
 from moundwatch.queries.inputs import read_extracts
@@ -13,7 +14,7 @@ from moundwatch.streaming import views
 from moundwatch.streaming.feed import AppearanceLog, AppearanceView, FeedHealth, FeedLanding
 from moundwatch.streaming.jobs import MergingJob
 from moundwatch.streaming.upkeep import ExtractIngest, RevisionUpsert
-from tests.building import appearance, frame
+from tests.building import appearance, frame, physical_plan, rows_on_disk
 from tests.comparing import assert_same_rows, run_sql
 
 FIRST_PITCH = datetime(2025, 6, 1, 23, 40)
@@ -62,9 +63,8 @@ def test_feed_jobs_ignore_arrival_order_repeats_and_a_crash(spark, odd_dir, tmp_
 
 
 def test_pitches_without_a_pitcher_land_apart(spark, tmp_path):
-    job = FeedLanding(spark, tmp_path)
     for _ in range(2):
-        deliver(job, live_appearance(3, pitcher=None))
+        deliver(job := FeedLanding(spark, tmp_path), live_appearance(3, pitcher=None))
     assert (job.result().count(), job.table("unassigned").read().count()) == (0, 3)
 
 
@@ -96,10 +96,32 @@ def test_readings_are_written_once_from_what_had_arrived(spark, tmp_path):
     job = AppearanceLog(spark, tmp_path, views.arrival_readings)
     deliver(job, [pitches[0], pitches[2]])
     deliver_and_crash_before_the_commit(job, [pitches[1] | {"received_at": pitches[3]["received_at"]}, *pitches[2:]])
-    readings = sorted((row.pitch_number, row.pitches_seen, row.roll_velocity_mean) for row in job.result().collect())
+    readings = sorted((row.pitch_number, row.pitches_seen, row.roll_velocity_mean) for row in job.close().collect())
     assert readings == [(1, 1, 91.0), (2, 2, 91.5), (3, 2, 92.0), (4, 4, 92.5)]
 
 
+def test_pitches_received_at_one_instant_may_come_in_two_batches(spark, tmp_path):
+    first, second = live_appearance(2, release_speed=lambda n: 90.0 + n, received_at=FIRST_PITCH)
+    published = []
+    for batch in ([second], [first], live_appearance(1, game_pk=2)):
+        deliver(job := AppearanceLog(spark, tmp_path, views.arrival_readings), batch)
+        published.append(sorted((row.pitches_seen, row.roll_velocity_mean) for row in job.result().collect()))
+    assert published == [[], [], [(1, 91.0), (2, 91.5)]]
+    assert "Arrow" not in physical_plan(views.arrival_readings(job.table("pitches").read()))
+
+
+def test_written_rows_grow_with_the_batches_and_not_with_their_square(spark, tmp_path):
+    job, on_disk = AppearanceView(spark, tmp_path, DataFrame.distinct), []
+    for game in range(20):
+        # Each batch ends one game and starts the next.
+        pitches = live_appearance(10, game_pk=game)[5:] + live_appearance(5, game_pk=game + 1)
+        job.merge(frame(spark, pitches, FEED_COLUMNS))
+        on_disk.append(rows_on_disk(tmp_path))
+    assert job.result().count() == job.table("pitches").read().count() == 200
+    # A pitch is landed and folded, and its result written 1.5 times, carried over and folded: about 6 writes in all.
+    assert on_disk[-1] <= 6 * 200 and on_disk[-1] < 2.2 * on_disk[9] and len(job.table("results").folders()) < 10
+
+
 def test_the_first_line_of_a_pitch_wins_even_if_it_arrives_last(spark, odd_dir, tmp_path):
     extracts = read_extracts(spark, odd_dir)
     job = ExtractIngest(spark, tmp_path, extracts.files, read_dataset(spark, odd_dir, "seasons"))
@@ -113,5 +135,6 @@ def test_the_latest_revision_wins_even_if_it_arrives_first(spark, odd_dir, tmp_p
     revisions, job = read_dataset(spark, odd_dir, "pitch_revisions"), RevisionUpsert(spark, tmp_path)
     job.store.load(read_dataset(spark, odd_dir, "pitches"))
     deliver(job, revisions.where("day(revised_at) = 3"))
+    assert not job.store.pitches.read().where("n_revisions > 0").isEmpty() and "Join" not in physical_plan(job.result())
     deliver_and_crash_before_the_commit(job, revisions.where("day(revised_at) < 3"))
     assert_same_rows(job.result().drop("last_revised_at"), run_sql(ingest_sql.APPLY_REVISIONS, odd_dir))

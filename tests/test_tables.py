@@ -1,5 +1,6 @@
 """Stored tables change all at once, keep what they replace, and take repeated merges."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,10 @@ from moundwatch.operators.lookups import KeySet, literal_table
 from moundwatch.sources import merging
 from moundwatch.sources.files import Files
 from moundwatch.sources.merging import MergeTable
+from moundwatch.sources.publishing import Publication
 from moundwatch.sources.reports import Reports
 from moundwatch.sources.table import MissingTableError, Table, read_parquet
-from tests.building import files_under
+from tests.building import files_under, rows_on_disk, session_settings
 from tests.comparing import assert_same_rows
 
 
@@ -33,6 +35,7 @@ def test_replacing_a_partition_leaves_every_earlier_file_in_place(spark, tmp_pat
     assert content(read_parquet(spark, str(tmp_path))) == [(1, 10, "kept"), (2, 20, "new"), (None, 40, "undated")]
     assert content(table.read([None, 3])) == [(None, 40, "undated")]
     assert earlier.count() == 4 and before.items() <= files_under(tmp_path).items()
+    assert [folder.partition("/")[2] for folder in table.unused_folders()] == ["period=2", "period=3"]
 
 
 def test_a_write_that_fails_half_way_is_never_read(spark, tmp_path):
@@ -65,7 +68,7 @@ def test_csv_reports_read_back_exactly(spark, tmp_path):
 
 
 def test_appends_skip_stored_keys_and_are_folded_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merging, "_MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(merging, "_FOLDERS_PER_FOLD", 2)
     table = MergeTable(spark, str(tmp_path))
     for game in (10, 11, 11, 12):
         table.append_new(games(spark, (1, 10, None), (1, game, "a"), (1, game, "a")), ["game_pk", "note"])
@@ -73,22 +76,42 @@ def test_appends_skip_stored_keys_and_are_folded_together(spark, tmp_path, monke
     assert len(table.folders()) <= 2
 
 
-def test_replacing_groups_updates_inserts_and_deletes_and_can_be_repeated(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path))
-    table.append_new(games(spark, (1, 10, "old"), (1, 11, "gone"), (1, 12, "stays"), (2, 20, "far")), ["game_pk"])
-    touched, elsewhere = games(spark, (1, 10, ""), (1, 11, ""), (3, 30, "")), table.folders([2])
-    for _ in range(2):
-        rows = games(spark, (1, 10, "new"), (3, 30, "added"))
-        table.replace_groups(KeySet.of(touched, ["game_pk"]), rows, table.footprint(touched))
-        assert content(table.read()) == [(1, 10, "new"), (1, 12, "stays"), (2, 20, "far"), (3, 30, "added")]
-    assert table.folders([2]) == elsewhere
+@pytest.mark.parametrize("partition_by", [None, "period"])
+def test_replacing_groups_rewrites_only_their_files_and_can_be_repeated(spark, tmp_path, partition_by):
+    table = MergeTable(spark, str(tmp_path / "with space"), partition_by)
+    stored = [(1, 10, "old"), (1, 11, "gone"), (1, 12, "stays"), (1, 13, "next file"), (2, 20, "far")]
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        table.overwrite(games(spark, *stored).coalesce(1))
+    touched, rows = games(spark, (1, 10, ""), (1, 11, ""), (3, 30, "")), [(1, 10, "new"), (3, 30, "added")]
+    for n_written in (8, 10):
+        table.replace_groups(KeySet.of(touched, ["game_pk"]), games(spark, *rows))
+        assert content(read_parquet(spark, table.path)) == sorted(rows + stored[2:])
+        assert rows_on_disk(table.path) == n_written
+    assert sum(rows_on_disk(f"{table.path}/{unused}") for unused in table.unused_folders()) == 5
 
 
-def test_a_lookup_opens_only_partitions_that_can_hold_its_ids(spark, tmp_path):
+def test_a_lookup_opens_only_folders_that_can_hold_its_ids(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path))
     table.overwrite(games(spark, (4, 20, "written without a range")))
-    rows = games(spark, (1, 10, ""), (2, 20, "a"), (3, 20, "b"), (3, 30, ""), (4, 40, ""))
-    table.append_new(rows, ["game_pk", "note"])
+    for rows in ([(1, 10, "")], [(2, 20, "a"), (3, 20, "b"), (3, 30, "")]):
+        table.append_new(games(spark, *rows), ["game_pk", "note"])
     found = table.find(KeySet.of(games(spark, (9, 20, "")), ["game_pk"]))
     assert [period for period, _, _ in content(found)] == [2, 3, 4]
-    assert not any("period=1" in path for path in found.inputFiles())
+    assert not any("write=00000002" in path for path in found.inputFiles())
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_published_path_holds_only_the_current_rows_and_nothing_is_deleted(spark, tmp_path, file_format):
+    output = Publication(spark, str(tmp_path / "out"), file_format)
+    for n_rows, force, n_expected in ((5, False, 5), (3, False, 5), (2, True, 2)):
+        output.publish(partial(spark.range, n_rows), force)
+        assert spark.read.load(output.path, file_format, header=True).count() == n_expected
+    [previous] = (tmp_path / "_out.versions").glob("*-previous")
+    assert Publication(spark, str(previous), file_format).read().count() == 5
+
+
+def test_a_folder_of_someone_else_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("precious")
+    with pytest.raises(FileExistsError, match="not published"):
+        Publication(spark, str(tmp_path)).publish(partial(spark.range, 1), force=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
