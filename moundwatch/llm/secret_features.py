@@ -14,7 +14,7 @@ CANDIDATE = "|".join(
         # The password in a URL
         r"(?<=:)[^\s:/@]{6,64}+(?=@)",
         # A value assigned to a name
-        r"""(?=[^\s"'/=])(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"',;:?&]{8,}+(?![:?])""",
+        r"""(?=[^\s"'/=])(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"',;:?&]{8,512}+(?![^\s"',;&])""",
         # A JSON web token, or any long token with a digit or an inner capital
         r"(?<![\w+/-])(?=[\w+/-]{16})"
         r"(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?=[A-Za-z_+/-]*?(?:[0-9]|[a-z][A-Z])|[A-Z]{16})[\w+/-]++(?:==?+(?!\S))?)",

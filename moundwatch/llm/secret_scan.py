@@ -18,6 +18,7 @@ from moundwatch.llm.secret_features import CANDIDATE, candidate_features
 from moundwatch.models.mllib_export import exported_nodes
 from moundwatch.models.scorers import Node
 
+MASK = "[SECRET]"
 _FINDING = ("before", "value", "after", "path")
 _FIT_PARTITIONS = 4
 
@@ -62,7 +63,7 @@ def train_secret_forest(findings: DataFrame, settings: ForestSettings = ForestSe
 
 
 def scan_secrets(
-    docs: DataFrame, forest: Sequence[Node], path: str | None = None, threshold: float = 0.5, mask: str = "[SECRET]"
+    docs: DataFrame, forest: Sequence[Node], path: str | None = None, threshold: float = 0.5, mask: str = MASK
 ) -> DataFrame:
     """Add each text's `findings`, its `n_secrets`, and the text with its secrets masked as `redacted`.
 
@@ -77,7 +78,7 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, forest: Sequence[Node], path: str | None = None, threshold: float = 0.5, mask: str = "[SECRET]"
+    docs: DataFrame, forest: Sequence[Node], path: str | None = None, threshold: float = 0.5, mask: str = MASK
 ) -> DataFrame:
     """The same rows and columns, with the secrets that `scan_secrets` finds masked in `text`."""
     scanned = _scanned(docs, forest, path, threshold, mask)
