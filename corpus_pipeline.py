@@ -13,7 +13,7 @@ from moundwatch.llm.packing import pack_documents
 from moundwatch.llm.quality import drop_low_quality, learn_quality_rules
 from moundwatch.llm.queries import CONTEXT_TOKENS, cycling_weights, piece_manifest
 from moundwatch.llm.secret_examples import starter_findings
-from moundwatch.llm.secret_scan import redact_secrets, train_secret_forest
+from moundwatch.llm.secret_scan import MASK, redact_secrets, train_secret_forest
 from moundwatch.llm.tokenizing import tokenizer_file
 from moundwatch.sources.datasets import read_dataset
 
@@ -31,7 +31,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every text, and keep `n_chars` true. No row goes, and a null text stays null."""
     masked = redact_secrets(docs, train_secret_forest(starter_findings(spark)), path="source")
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
