@@ -18,8 +18,8 @@ from moundwatch.schema import APPEARANCE, LABEL, POSITION, ROW_KEY
 from moundwatch.session import concurrently, materialize, max_group_rows
 from moundwatch.settings import SPLIT_DEFAULTS, SplitSettings
 
-_FIT_PARTITION_ROWS = 50_000
-_MIN_FIT_PARTITIONS = 4
+_MIN_TASK_ROWS = 1_000
+_MAX_TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,8 @@ class FitRows:
         self.has_both_classes = all(row.n_rows for row in classes)
         self.balanced_weights = [row.balanced_weight for row in classes]
         self.boosted_weights = [row.boosted_weight for row in classes]
-        n_partitions = max(_MIN_FIT_PARTITIONS, math.ceil(self.n_rows / _FIT_PARTITION_ROWS))
+        # A fit runs thousands of short jobs, so tasks grow along with their number until they are full.
+        n_partitions = math.ceil(max(2, math.sqrt(self.n_rows / _MIN_TASK_ROWS), self.n_rows / _MAX_TASK_ROWS))
         self.rows = materialize(rows.repartition(n_partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
 
     @cached_property

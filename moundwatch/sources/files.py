@@ -21,6 +21,10 @@ class Files:
         """Whether the root holds a file or folder of this name."""
         return self._system.exists(self._path(name))
 
+    def is_vacant(self) -> bool:
+        """Whether the root is absent or an empty folder."""
+        return not self.exists() or not len(self._system.listStatus(self._path("")))
+
     def names(self, pattern: str) -> list[str]:
         """The last parts of the paths that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -44,7 +44,7 @@ class Publication:
             log.info("Reusing %s", self.path)
             return self.read()
         parent, name = self._files().parent_and_name()
-        if parent.exists(name) and not self.exists():
+        if not self.exists() and not self._files().is_vacant():
             raise FileExistsError(f"{self.path} exists but was not published by this library; choose a new path.")
 
         rows, draft = make_rows(), f"_{name}.versions/{uuid.uuid4().hex}"
