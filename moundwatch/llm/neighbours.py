@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwatch.llm.frames import stored
-from moundwatch.llm.permutations import InvertedFiles, nearest_pivots, smallest
+from moundwatch.llm.permutations import InvertedFiles, nearest_pivots, smallest, spread_pivots
 from moundwatch.operators.groups import keep_first, top_per_group
 
 _SHARD_SCHEMA = "shard long, ids binary, vectors binary, bounds binary, members binary, ranks binary"
@@ -26,12 +26,13 @@ _HIT_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score":
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The pivots are a sample of `n_pivots` vectors, drawn by hash, and a vector is posted under `prefix_length`.
+    """`n_pivots` are chosen from `pivot_sample` vectors drawn by hash, and a vector is posted under `prefix_length`.
 
     A shard holds about `shard_bytes` of vectors and postings, and a task answers about `block_queries` queries on it.
     """
 
     n_pivots: int = 1024
+    pivot_sample: int = 2048
     prefix_length: int = 128
     shard_bytes: int = 8 * 2**20
     block_queries: int = 4096
@@ -61,8 +62,9 @@ class PermutationIndex:
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         dimensions, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == dimensions)
-        sample = vectors.orderBy(F.xxhash64(F.lit(settings.seed), "id")).limit(settings.n_pivots).toArrow()
-        pivots = embeddings.sparkSession.sparkContext.broadcast(np.unique(_matrix(sample, dimensions), axis=0))
+        sample = vectors.orderBy(F.xxhash64(F.lit(settings.seed), "id")).limit(settings.pivot_sample).toArrow()
+        pivots = spread_pivots(_matrix(sample, dimensions), settings.n_pivots)
+        pivots = embeddings.sparkSession.sparkContext.broadcast(pivots)
 
         def post(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("id")
@@ -77,7 +79,7 @@ class PermutationIndex:
         shards = stored(dealt.groupBy("shard").applyInArrow(post, _SHARD_SCHEMA), "permutation-index")
         return cls(shards, n_shards, pivots, settings)
 
-    def search(self, queries: DataFrame, k: int = 10, rerank_share: float = 0.05, min_rerank: int = 200) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, rerank_share: float = 0.1, min_rerank: int = 200) -> DataFrame:
         """Each query's `k` nearest vectors found, other than its own id: `query_id`, `rank`, `vec_id` and `score`.
 
         The score is the exact Euclidean distance, and ties go to the smaller id. Of each shard, the best `rerank_share`

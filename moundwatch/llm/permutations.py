@@ -40,6 +40,16 @@ class InvertedFiles(NamedTuple):
         return length * (length + 1) - 2 * np.bincount(members, length - later_ranks, n_members).astype(np.int64)
 
 
+def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to `count` distinct vectors, each the farthest from those before it, so a dense clump gets few of them."""
+    norms, gaps, chosen = (sample**2).sum(axis=1), np.full(len(sample), np.inf), []
+    while len(chosen) < count and gaps.max(initial=0) > 0:
+        chosen.append(latest := gaps.argmax())
+        gaps = np.minimum(gaps, norms + norms[latest] - 2 * (sample @ sample[latest]))
+        gaps[latest] = 0
+    return np.unique(sample[chosen], axis=0)
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     """For each vector, the numbers of its `length` nearest pivots, nearest first."""
     length, half_norms = min(length, len(pivots)), (pivots**2).sum(axis=1) / 2

@@ -7,7 +7,7 @@ import pytest
 
 from moundwatch.llm import queries
 from moundwatch.llm.neighbours import IndexSettings, PermutationIndex
-from moundwatch.llm.permutations import InvertedFiles, nearest_pivots
+from moundwatch.llm.permutations import InvertedFiles, nearest_pivots, spread_pivots
 from moundwatch.sources.datasets import read_dataset
 from tests.llm.corpora import documents
 
@@ -38,6 +38,12 @@ def test_the_inverted_files_give_the_footrule_distance():
     assert (InvertedFiles.post(prefixes, 30).footrule(prefixes[3], 60) == abs(ranks - ranks[3]).sum(axis=1)).all()
 
 
+def test_a_clump_of_near_copies_gets_one_pivot():
+    sample = np.random.default_rng(2).normal(size=(300, 16))
+    sample[100:] = sample[0] + sample[100:] / 1000
+    assert (np.linalg.norm(spread_pivots(sample, 50) - sample[0], axis=1) < 0.1).sum() == 1
+
+
 def test_unusable_rows_ties_and_fewer_candidates_than_asked(spark):
     usable = [(0, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [0.0, 1.0]), (4, [1.0, 0.0]), (-7, [3e30, -2.5])]
     unusable = list(enumerate([None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]], start=10))
