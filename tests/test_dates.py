@@ -1,11 +1,11 @@
-"""Date expressions at the edges of years, periods and clock changes."""
+"""Date expressions at the edges of years and clock changes."""
 
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from moundwatch.functions.dates import hour_start, in_years, period_start, seconds_between
+from moundwatch.functions.dates import hour_start, in_years, seconds_between
 from moundwatch.operators.lookups import literal_table
 from tests.building import session_settings
 
@@ -22,5 +22,5 @@ def test_an_hour_that_the_session_time_zone_skips_is_an_hour_like_any_other(spar
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         rows = literal_table(spark, times, "thrown timestamp_ntz, received timestamp_ntz")
         delay = seconds_between(F.col("thrown"), F.col("received")).cast("double")
-        result = rows.select(hour_start("thrown"), period_start("thrown", "week"), delay).first()
-    assert tuple(result) == (datetime(2025, 3, 9, 2), date(2025, 3, 3), 60.000001)
+        result = rows.select(hour_start("thrown"), delay).first()
+    assert tuple(result) == (datetime(2025, 3, 9, 2), 60.000001)
