@@ -26,12 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmically many rounds. Finished components leave the graph, and each round is stored to cut the lineage.
     """
     rounds = []
-    while not rounds or not edges.isEmpty():
+    while (n_edges := edges.count()) or not rounds:
         lower = F.when(_rank("node") < _rank("root"), F.col("node")).otherwise(F.col("root")).alias("lower")
         ends = edges.select(F.explode(F.array("node", "root")).alias("node"), lower)
-        merges = stored(ends.groupBy("node").agg(F.min_by("lower", _rank("lower")).alias("component")), "merges")
+        lowest = F.min_by("lower", _rank("lower")).alias("component")
+        merges = stored(ends.groupBy("node").agg(lowest), "merges", n_edges)
         moved = edges.join(merges, "node").join(merges.toDF("root", "other"), "root").where("component != other")
-        edges = stored(moved.select("component", "other").toDF("node", "root").distinct(), "edges")
+        edges = stored(moved.select("component", "other").toDF("node", "root").distinct(), "edges", n_edges)
         rounds.append(merges)
     labels = rounds.pop()
     for merges in reversed(rounds):
@@ -54,7 +55,7 @@ def link_within_groups(
     """
     members = members.withColumn("share", F.least(F.col("n_bytes") / block_bytes, F.lit(1.0)))
     blocks = members.groupBy("group").agg(F.ceil(F.sum("share")).alias("n_blocks"))
-    crowded = stored(blocks.where("n_blocks > 2"), "crowded-groups")
+    crowded = stored(blocks.where("n_blocks > 2"), "crowded-groups", members.count())
 
     # The first block holds the lowest ranks, so tiles that share it name the same roots.
     n_blocks, block = F.col("n_blocks"), F.col("block")
@@ -106,13 +107,14 @@ def _seats_for_leftovers(members: DataFrame, forests: DataFrame) -> DataFrame:
     main = forests.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", "count").alias("root"))
     attached = forests.join(main, ["group", "root"], "semi")
     loose = F.col("root").isNull().alias("loose")
+    n_members = members.count()
     members = members.join(attached, ["group", "node"], "left").select("group", "node", "share", loose)
-    members = stored(members, "crowds")
+    members = stored(members, "crowds", n_members)
     blocks = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(F.col("loose"), F.col("share")).otherwise(0))).alias("n_loose"),
         F.ceil(F.sum(F.when(~F.col("loose"), F.col("share")).otherwise(0))).alias("n_attached"),
     )
-    dealt = members.join(stored(blocks.where("n_loose > 0"), "crowd-blocks"), "group")
+    dealt = members.join(stored(blocks.where("n_loose > 0"), "crowd-blocks", n_members), "group")
 
     loose, n_loose, n_attached = F.col("loose"), F.col("n_loose"), F.col("n_attached")
     block = F.when(loose, F.pmod(_rank("node"), n_loose)).otherwise(n_loose + F.pmod(_rank("node"), n_attached))

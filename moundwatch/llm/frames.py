@@ -7,6 +7,7 @@ from moundwatch.operators.groups import keep_first
 from moundwatch.session import fresh_folder
 
 ROW = "row"
+_ROWS_PER_TASK = 250_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,12 +26,15 @@ def digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, n_input_rows: int | None = None) -> DataFrame:
     """Write `rows` to a new table in the shared folder, where they outlive any executor, and read them back.
 
-    Nothing can need the shuffle files of that write again, so Spark is told to free them at once.
+    Nothing can need the shuffle files of that write again, so Spark is told to free them at once. Shuffles are sized
+    for the corpus; a step that works on far fewer `n_input_rows` can say so, and is not cut into as many crumbs.
     """
     spark = rows.sparkSession
+    if n_input_rows is not None:
+        rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, n_input_rows // _ROWS_PER_TASK))
     path, before = fresh_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

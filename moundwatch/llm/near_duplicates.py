@@ -22,6 +22,7 @@ from moundwatch.llm import arrays, frames
 from moundwatch.llm.components import PairTest, connected_components, link_within_groups
 from moundwatch.llm.signatures import SignatureScheme
 from moundwatch.operators.groups import keep_first
+from moundwatch.operators.lookups import broadcast_if_small
 
 # Buckets get only this many bit planes of each signature, which can only let more pairs through.
 _BUCKET_PLANES = 4
@@ -52,15 +53,17 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
     signed = _signed(texts, settings.scheme).withColumn("node", F.monotonically_increasing_id())
     signed = frames.stored(signed, "signatures")
     nodes = keep_first(signed.where("n_shingles > 0"), ["text_digest"], [F.asc_nulls_last("doc_id"), "node"])
-    nodes = frames.stored(nodes, "distinct-texts")
+    nodes = frames.stored(nodes, "distinct-texts", n_rows := signed.count())
 
     clusters = connected_components(close_signatures(nodes, settings))
-    components = connected_components(_confirmed_links(clusters, nodes, texts, settings))
-    linked = frames.stored(nodes.join(components, "node").select("component", "doc_id", "text_digest"), "components")
+    candidates = frames.stored(nodes.join(clusters.withColumnRenamed("component", "group"), "node"), "clusters", n_rows)
+    components = connected_components(_confirmed_links(candidates, texts, settings))
+    linked = candidates.join(components, "node").select("component", "doc_id", "text_digest")
+    linked = frames.stored(linked, "components", n_rows)
     first = keep_first(linked, ["component"], [F.asc_nulls_last("doc_id"), "text_digest"])
     keepers = linked.drop("doc_id").join(first.select("component", _document().alias("keeper")), "component")
     keepers = nodes.join(keepers, "text_digest", "left").withColumn("keeper", F.coalesce("keeper", _document()))
-    keepers = frames.stored(keepers.select("text_digest", "keeper"), "keepers")
+    keepers = frames.stored(keepers.select("text_digest", "keeper"), "keepers", n_rows)
 
     keeper = F.coalesce("keeper", _document())
     verdict = [keeper["doc_id"].alias("component_id"), (keeper == _document()).alias("kept")]
@@ -115,9 +118,7 @@ def _signed(texts: DataFrame, scheme: SignatureScheme) -> DataFrame:
     return sized.mapInArrow(sign, "doc_id long, text_digest binary, n_bytes int, n_shingles long, signature binary")
 
 
-def _confirmed_links(
-    clusters: DataFrame, nodes: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
-) -> DataFrame:
+def _confirmed_links(candidates: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Edges that span the links inside each candidate cluster."""
     scheme, min_percent = settings.scheme, settings.min_percent
 
@@ -136,9 +137,9 @@ def _confirmed_links(
 
         return linked
 
-    members = frames.stored(nodes.join(clusters.withColumnRenamed("component", "group"), "node"), "candidates")
-    wanted = members.select(_document().alias("key"), "node", "signature")
+    wanted = broadcast_if_small(candidates.select(_document().alias("key"), "node"))
     payloads = texts.select(_document().alias("key"), F.col("text").cast("binary")).join(wanted, "key").drop("key")
-    payloads = frames.stored(keep_first(payloads, ["node"], ["node"]).select("node", "signature", "text"), "texts")
-    members = members.select("group", "node", "n_bytes")
+    payloads = keep_first(payloads, ["node"], ["node"]).join(candidates, "node")
+    payloads = frames.stored(payloads.select("node", "signature", "text"), "texts")
+    members = candidates.select("group", "node", "n_bytes")
     return link_within_groups(members, payloads, make_test, settings.text_block_bytes)
