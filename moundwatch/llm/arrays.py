@@ -41,6 +41,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     """Cut an array of texts without nulls, between texts, into slices of about `limit` bytes."""
     for first, stop in cuts_by_size(bounds_of(pc.binary_length(texts).to_numpy()), limit):
         yield texts[first:stop]
+    _release_memory()
 
 
 def batch_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -48,6 +49,7 @@ def batch_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for first, stop in cuts_by_size(bounds_of(pc.binary_length(batch["text"]).to_numpy()), limit):
             yield batch[first:stop]
+        _release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, sized: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -95,3 +97,8 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     words, owners = flattened(pc.ascii_split_whitespace(texts))
     filled = pc.binary_length(words).to_numpy() > 0
     return words.dictionary_encode().filter(filled), owners[filled]
+
+
+def _release_memory() -> None:
+    """A Python worker outlives its task, and would otherwise idle on all that Arrow's allocator ever held."""
+    pa.default_memory_pool().release_unused()

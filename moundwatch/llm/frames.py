@@ -29,8 +29,9 @@ def digest(value: Column) -> Column:
 def stored(rows: DataFrame, purpose: str, n_input_rows: int | None = None) -> DataFrame:
     """Write `rows` to a new table in the shared folder, where they outlive any executor, and read them back.
 
-    Nothing can need the shuffle files of that write again, so Spark is told to free them at once. Shuffles are sized
-    for the corpus; a step that works on far fewer `n_input_rows` can say so, and is not cut into as many crumbs.
+    The table goes when the application ends. Nothing can need the shuffle files of the write again, so Spark is told
+    to free them at once. Shuffles are sized for the corpus; a step that works on far fewer `n_input_rows` can say so,
+    and is not cut into as many crumbs.
     """
     spark = rows.sparkSession
     if n_input_rows is not None:
@@ -41,6 +42,8 @@ def stored(rows: DataFrame, purpose: str, n_input_rows: int | None = None) -> Da
         rows.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
