@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # How many characters on each side of a candidate count as its neighbourhood.
 CONTEXT_CHARS = 48
 
-CANDIDATE = "|".join(
+_SHAPES = "|".join(
     (
         # A private key in PEM armour
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{16,}+)*+"
@@ -20,6 +20,8 @@ CANDIDATE = "|".join(
         r"(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?=[A-Za-z_+/-]*?(?:[0-9]|[a-z][A-Z])|[A-Z]{16})[\w+/-]++(?:==?+(?!\S))?)",
     )
 )
+# The two assertions in front spare nearly every position of a text from trying the shapes.
+CANDIDATE = rf"(?<![A-Za-z0-9])(?=\S{{7}})(?:{_SHAPES})"
 
 # How well-known kinds of credential begin.
 _KNOWN_FORMAT = r"^(?:A[KS]IA|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[sr]k_live_|sk-|AIza|hf_|npm_|eyJ|-----BEGIN)"
