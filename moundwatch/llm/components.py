@@ -22,20 +22,20 @@ _BATCH_BYTES = 2**21
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the edges (`node`, `root`), a `component`: one of the nodes that it can reach.
 
-    Each round merges every node into its neighbour of lowest rank. Ranks are hashes, so even a path needs only
-    logarithmically many rounds. Finished components leave the graph, and each round is stored to cut the lineage.
+    Each level merges every node into its neighbour of lowest rank. Ranks are hashes, so even a path needs only
+    logarithmically many levels. Finished components leave the graph, and each level is stored to cut the lineage.
     """
-    rounds = []
-    while (n_edges := edges.count()) or not rounds:
+    levels = []
+    while (n_edges := edges.count()) or not levels:
         lower = F.when(_rank("node") < _rank("root"), F.col("node")).otherwise(F.col("root")).alias("lower")
         ends = edges.select(F.explode(F.array("node", "root")).alias("node"), lower)
         lowest = F.min_by("lower", _rank("lower")).alias("component")
         merges = stored(ends.groupBy("node").agg(lowest), "merges", n_edges)
         moved = edges.join(merges, "node").join(merges.toDF("root", "other"), "root").where("component != other")
         edges = stored(moved.select("component", "other").toDF("node", "root").distinct(), "edges", n_edges)
-        rounds.append(merges)
-    labels = rounds.pop()
-    for merges in reversed(rounds):
+        levels.append(merges)
+    labels = levels.pop()
+    for merges in reversed(levels):
         followed = merges.join(labels.toDF("component", "later"), "component", "left")
         labels = followed.select("node", F.coalesce("later", "component").alias("component"))
     return labels

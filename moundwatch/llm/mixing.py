@@ -31,7 +31,7 @@ _SOURCE_SCHEMA = "source string, source_no int, source_size long, target double,
 class MixSettings:
     """The mix holds `total_share` times the corpus's words, and takes no source more than `max_passes` times over.
 
-    Targets are worked out on the Spark driver from one row per source; more than `max_sources` raise an error.
+    Targets are worked out from one collected row per source, so more than `max_sources` raise an error.
     """
 
     total_share: float = 1.0
