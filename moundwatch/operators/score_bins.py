@@ -16,7 +16,6 @@ from moundwatch.operators.thresholds import accumulate_counts, label_counts
 _SEARCH_STEPS = 11
 _EDGES = 2**_SEARCH_STEPS - 1
 _ACCURACY = 20_000
-_MAX_BROADCAST_GROUPS = 2_000
 
 
 def binned_threshold_table(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -30,7 +29,7 @@ def binned_threshold_table(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by)
         .agg(F.percentile_approx("score", levels, _ACCURACY).alias("edges"))
     )
-    located = _count_edges_passed(scored.join(broadcast_if_small(edges, _MAX_BROADCAST_GROUPS), list(by), "left"))
+    located = _count_edges_passed(scored.join(broadcast_if_small(edges), list(by), "left"))
     on_edge = F.get("edges", F.col("passed") - 1) == F.col("score")
     bins = located.groupBy(*by, "passed", on_edge.alias("on_edge")).agg(F.min("score").alias("score"), *label_counts())
     return accumulate_counts(bins.drop("passed", "on_edge"), by, largest_group=2 * _EDGES + 1)
