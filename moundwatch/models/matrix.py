@@ -35,14 +35,10 @@ class DesignMatrix:
 
 
 class FitRows:
-    """The fit rows of a design matrix, stored in the shared folder.
-
-    MLlib draws its samples partition by partition. The layout here follows from the rows alone, never from the cluster,
-    so one seed means one model everywhere.
-    """
+    """The fit rows of a design matrix, with their class weights."""
 
     def __init__(self, matrix: DesignMatrix) -> None:
-        rows = matrix.subset("fit").drop("subset")
+        self.rows = rows = matrix.subset("fit").drop("subset")
         self.spark = rows.sparkSession
         self.fill_values = matrix.fill_values
         classes = sorted(class_weights(rows).collect())
@@ -50,9 +46,17 @@ class FitRows:
         self.has_both_classes = all(row.n_rows for row in classes)
         self.balanced_weights = [row.balanced_weight for row in classes]
         self.boosted_weights = [row.boosted_weight for row in classes]
+
+    @cached_property
+    def in_fixed_layout(self) -> DataFrame:
+        """The rows for seeded learners, stored in the shared folder.
+
+        MLlib draws its samples partition by partition. This layout follows from the rows alone, never from the cluster,
+        so one seed means one model everywhere.
+        """
         # A fit runs thousands of short jobs, so tasks grow along with their number until they are full.
         n_partitions = math.ceil(max(2, math.sqrt(self.n_rows / _MIN_TASK_ROWS), self.n_rows / _MAX_TASK_ROWS))
-        self.rows = materialize(rows.repartition(n_partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
+        return materialize(self.rows.repartition(n_partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
 
     @cached_property
     def scaling(self) -> dict[str, tuple[float, float]]:
