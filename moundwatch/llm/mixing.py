@@ -93,7 +93,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     documents = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     n_shards = max(settings.min_shards, math.ceil(sum(source[-1] for source in planned) / settings.shard_blocks))
-    shards = _deal_blocks(sources, n_shards, settings.seed)
+    # There is a row per block, but it comes from a tiny table, so Spark would take it for small enough to broadcast.
+    shards = _deal_blocks(sources, n_shards, settings.seed).hint("merge")
     spans = _cut_blocks(documents, settings).join(shards, ["source_no", "block"])
     shuffled = [F.xxhash64(F.lit(settings.seed), "key", "pass_no", "block"), "serial"]
     spans = spans.withColumn("position", F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)) - 1)
