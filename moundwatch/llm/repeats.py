@@ -50,7 +50,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_route_bytes: int
 
     shared = frames.with_shared_key(_anchored_spans(texts, min_length), "anchor")
     suspects = frames.stored(shared.groupBy(_DOCUMENT).agg(F.collect_set("span").alias("suspects")), "suspects")
-    segments = _cut_segments(texts.join(suspects, _DOCUMENT), min_length)
+    # A later copy of a whole text cannot hold a first occurrence, so its segments need not travel.
+    originals = texts.groupBy(frames.digest(F.col("text")), "variant").agg(F.min("place").alias("place"))
+    segments = _cut_segments(texts.join(suspects.join(originals, _DOCUMENT, "semi"), _DOCUMENT), min_length)
     firsts = _first_occurrences(_route(segments, min_length, widest, max_route_bytes), min_length)
     firsts = firsts.groupBy(_DOCUMENT).agg(F.collect_list("span").alias("firsts"))
     marks = frames.stored(suspects.join(firsts, _DOCUMENT, "left"), "repeat-marks")
