@@ -5,6 +5,7 @@ stream in blocks. A splitting tree shares the blocks among the shards, each shar
 them, and is shuffled on its own. Only counts and keys move; texts join in at the very end, if at all.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from moundwatch.llm.splitting_tree import split_quotas
 from moundwatch.operators.lookups import literal_table
 from moundwatch.operators.ordering import running_totals
 
+log = logging.getLogger(__name__)
+
 # Weights by source name, or a function that makes them from the names in code-point order with null last.
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Mapping[str | None, float]]
 
@@ -128,6 +131,8 @@ def _plan_sources(sizes: DataFrame, weights: Weights, settings: MixSettings) ->
     if len(totals) > settings.max_sources:
         raise ValueError(f"There are more than {settings.max_sources} sources; group them or raise max_sources.")
     weights = weights(list(totals)) if callable(weights) else weights
+    if unlisted := [name for name in totals if name not in weights]:
+        log.warning("%d sources, such as %r, have no weight and are left out of the mix", len(unlisted), unlisted[0])
     total = Fraction(settings.total_share) * sum(totals.values())
     shares = [weights.get(name, 0) for name in totals]
     targets = capped_targets(list(totals.values()), shares, total, settings.max_passes)

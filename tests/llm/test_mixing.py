@@ -79,13 +79,14 @@ def test_each_source_gives_its_target_from_disjoint_spans(spark):
     assert tally(again.spans, *placing) == Counter(tuple(span[name] for name in placing) for span in spans)
 
 
-def test_whole_documents_repeat_or_go(spark):
+def test_whole_documents_repeat_or_go(spark, caplog):
     rows = [(n, prose(40, n), "common" if n > 9 else "rare") for n in range(100)] + [(100, prose(40, 100), "unlisted")]
     docs = documents(spark, [*rows, rows[0]], DOCS)
     mixed = mix_sources(docs, {"common": 1, "rare": 1}, SMALL).whole_documents(docs)
     copies = tally(mixed, "doc_id", "text", "source")
     assert mixed.columns == docs.columns and set(copies) < set(rows[:100])
     assert [copies[row] for row in rows[:10]] == [6] + [3] * 9 and copies.total() == 102
+    assert "'unlisted', have no weight" in caplog.text
 
 
 def test_an_empty_table_and_too_many_sources(spark):
