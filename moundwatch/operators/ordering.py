@@ -13,6 +13,7 @@ from moundwatch.session import materialize, max_group_rows
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_SERIAL = "_serial"
 
 
 def total_of(name: str) -> str:
@@ -48,7 +49,19 @@ def running_totals(
 
 def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in `name`, with the size of the group in `total_of(name)`."""
-    return running_totals(rows, by, order, {name: F.lit(1)})
+    return running_totals(rows, by, order, {name: F.lit(1)}) if by else _number_table(rows, order, name)
+
+
+def _number_table(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sorted slices count their own rows, so this needs no window and no second shuffle; only one shift per slice."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
+    shifts, n_rows = {}, 0
+    for number, first_serial, size in sorted(sliced.groupBy(_SLICE).agg(F.min(_SERIAL), F.count("*")).collect()):
+        shifts[number], n_rows = n_rows + 1 - first_serial, n_rows + size
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    place = F.col(_SERIAL) + F.get(F.expr(f"array({listed})"), _SLICE)
+    return sliced.select(*rows.columns, place.alias(name), F.lit(n_rows).cast("long").alias(total_of(name)))
 
 
 def _sums(by: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]) -> dict[str, Column]:

@@ -42,7 +42,7 @@ def write_season_ranking(
     settings: FeatureSettings = FEATURE_DEFAULTS,
 ) -> DataFrame:
     """Write `rank_season` in order as the report `season_<year>_ranking`, log its top, and return all of it."""
-    ranking = materialize(rank_season(pitches, source.load(model_name), year, settings))
+    ranking = rank_season(pitches, source.load(model_name), year, settings)
     leaders = sorted(ranking.where(F.col("place") <= max(top_n, 1)).collect())
     if not leaders:
         log.warning("No appearance of %d has %d pitches, so no ranking was written", year, settings.late_game_pitch)

@@ -15,7 +15,7 @@ from moundwatch.operators.arrivals import statistics_on_arrival
 from moundwatch.operators.column_stats import column_medians, column_quantiles, median_by_column
 from moundwatch.operators.groups import fan_out, keep_first, oversized_groups
 from moundwatch.operators.lookups import KeySet, broadcast_if_small, literal_table
-from moundwatch.operators.ordering import running_totals
+from moundwatch.operators.ordering import row_numbers, running_totals
 from moundwatch.operators.runs import consecutive_runs
 from moundwatch.operators.sequences import Reach, number_sequences
 from moundwatch.session import BROADCAST_ROWS_SETTING
@@ -41,6 +41,14 @@ def test_running_totals_carry_across_slices(spark, entries):
     assert set(map(tuple, result.collect())) == expected
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 200])
+def test_a_whole_table_is_numbered_across_slices(spark, n_rows):
+    rows = [(None if place % 11 == 0 else place * 7 % 13, place) for place in range(n_rows)]
+    result = row_numbers(literal_table(spark, rows, "score int, id int"), [], [F.desc("score"), "id"], "place")
+    in_order = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
+    assert set(map(tuple, result.collect())) == {(*row, place, n_rows) for place, row in enumerate(in_order, 1)}
+
+
 @given(st.lists(st.none() | st.floats(-1e300, 1e300) | st.sampled_from([0.0, 1.0, math.nan]), min_size=1, max_size=40))
 @example([1.0, 2.0, 3.0, 10.0, None])
 def test_medians_are_exact(spark, values):

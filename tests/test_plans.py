@@ -58,7 +58,13 @@ def test_the_design_matrix_is_never_shuffled(spark, sample_dir):
     assert "Exchange" not in steps(matrix.design_matrix(spark, sample_dir))
 
 
-@pytest.mark.parametrize("query", [matrix.ordered_holdout, evaluation.roc_curve, evaluation.metrics_by_pitcher])
+@pytest.mark.parametrize("query", [matrix.ordered_holdout, scoring.season_ranking])
+def test_a_sorted_table_is_numbered_without_another_shuffle(spark, sample_dir, query):
+    plan = physical_plan(query(spark, sample_dir))
+    assert not re.search("Exchange|Window|Join|CartesianProduct", plan)
+
+
+@pytest.mark.parametrize("query", [evaluation.roc_curve, evaluation.metrics_by_pitcher])
 def test_sorted_results_never_pass_through_one_task(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
