@@ -57,13 +57,13 @@ class LinearScorer:
         """The features that can change a probability."""
         return [term.feature for term in self.rows if term.feature in FEATURES and term.spread != 0]
 
-    def probability(self, inputs: Mapping[str, str]) -> Column:
+    def probability(self, inputs: Mapping[str, str], wanted: Column | None = None) -> Column:
         """The probability as one native expression, given the SQL expression for each feature."""
         slopes = {term: term.weight / term.spread for term in self.rows if term.feature in self.features}
         intercept = sum(term.weight for term in self.rows if term.feature == INTERCEPT)
         constant = intercept - math.fsum(term.center * slope for term, slope in slopes.items())
         parts = [f"coalesce({inputs[term.feature]}, {term.center}D) * {slope}D" for term, slope in slopes.items()]
-        return sigmoid(F.expr(" + ".join([*parts, f"{constant}D"])))
+        return _only(wanted, sigmoid(F.expr(" + ".join([*parts, f"{constant}D"]))))
 
 
 @dataclass(frozen=True)
@@ -89,18 +89,19 @@ class TreeScorer:
         """The number of trees."""
         return len(self._flat_trees)
 
-    def probability(self, inputs: Mapping[str, str]) -> Column:
+    def probability(self, inputs: Mapping[str, str], wanted: Column | None = None) -> Column:
         """The probability, given the SQL expression for each feature; null for a forest without trees."""
-        return self._from_yields(self._yields(inputs, [self.n_trees])[0], F.lit(self.n_trees))
+        return _only(wanted, self._from_yields(self._yields(inputs, [self.n_trees], wanted)[0], F.lit(self.n_trees)))
 
     def staged_probabilities(self, inputs: Mapping[str, str], tree_counts: Sequence[int]) -> Column:
         """An array of the probabilities from only the first so many trees, all in one walk."""
         return F.zip_with(self._yields(inputs, tree_counts), F.lit(list(tree_counts)), self._from_yields)
 
-    def _yields(self, inputs: Mapping[str, str], tree_counts: Sequence[int]) -> Column:
+    def _yields(self, inputs: Mapping[str, str], tree_counts: Sequence[int], wanted: Column | None = None) -> Column:
         # The closing null is what nodes with an unknown feature read.
         cells = [*(inputs[name] for name in self.features), "CAST(NULL AS double)"]
-        return running_yields(F.expr(f"array({', '.join(cells)})"), self._flat_trees, list(tree_counts))
+        # Spark calls a Python function for every row, even inside a condition, so the condition goes on its input.
+        return running_yields(_only(wanted, F.expr(f"array({', '.join(cells)})")), self._flat_trees, list(tree_counts))
 
     def _from_yields(self, total: Column, n_trees: Column) -> Column:
         return sigmoid(total) if self.kind == "boosted" else F.try_divide(total, n_trees)
@@ -138,6 +139,10 @@ def require_portable(n_rows: int) -> None:
         raise ValueError(f"The model has over {MAX_MODEL_ROWS} rows, too many to send to every executor.")
 
 
+def _only(wanted: Column | None, value: Column) -> Column:
+    return value if wanted is None else F.when(wanted, value)
+
+
 def _flatten(nodes: Mapping[int, Node], places: Mapping[str, int]) -> FlatTree:
     """Lay out the nodes that can be reached from the root, breadth first."""
     reached, inputs, values, children = [1], [], [], []

@@ -36,9 +36,12 @@ class FatigueModel:
         if differing:
             raise ValueError(f"The model was trained on features with other settings: {differing}")
 
-    def probability(self) -> Column:
-        """The probability of fatigue, for rows whose features are doubles without NaN."""
-        return self.scorer.probability(self._inputs())
+    def probability(self, wanted: Column | None = None) -> Column:
+        """The probability of fatigue, for rows whose features are doubles without NaN.
+
+        Rows that fail the condition `wanted` are not scored and get null.
+        """
+        return self.scorer.probability(self._inputs(), wanted)
 
     def staged_probabilities(self, tree_counts: Sequence[int]) -> Column:
         """For a tree model, an array of the probabilities from only the first so many trees."""

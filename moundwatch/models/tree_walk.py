@@ -24,17 +24,22 @@ class FlatTree(NamedTuple):
 
 
 def running_yields(inputs: Column, trees: Sequence[FlatTree], tree_counts: Sequence[int]) -> Column:
-    """For each of the ascending `tree_counts`, the summed yields of that many first trees for an array of `inputs`."""
+    """For each of the ascending `tree_counts`, the summed yields of that many first trees for an array of `inputs`.
+
+    A row whose array is null is not walked, and yields 0.
+    """
 
     @F.arrow_udf("array<double>")
     def walk_trees(rows: pa.Array) -> pa.Array:
-        cells = rows.flatten().to_numpy(zero_copy_only=False)
-        row_starts = rows.offsets.to_numpy()[:-1].astype(np.intp) - rows.offsets[0].as_py()
-        sums, total, done = np.zeros((len(rows), len(tree_counts))), np.zeros(len(rows)), 0
+        given, is_given = rows.drop_null(), rows.is_valid().to_numpy(zero_copy_only=False)
+        cells = given.flatten().to_numpy(zero_copy_only=False)
+        widths = given.value_lengths().to_numpy()
+        row_starts = np.cumsum(widths, dtype=np.intp) - widths
+        sums, total, done = np.zeros((len(rows), len(tree_counts))), np.zeros(len(given)), 0
         for stage, count in enumerate(tree_counts):
             for tree in trees[done:count]:
                 total += _walk(tree, cells, row_starts)
-            sums[:, stage], done = total, count
+            sums[is_given, stage], done = total, count
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(tree_counts), sums.ravel())
 
     return walk_trees(inputs)

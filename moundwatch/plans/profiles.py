@@ -10,7 +10,7 @@ from moundwatch.features.appearances import HEADER, appearance_headers, from_fir
 from moundwatch.models.store import ModelSource
 from moundwatch.operators.groups import fan_out
 from moundwatch.operators.lookups import KeySet, broadcast_if_small, measured_side
-from moundwatch.plans.scoring import UNFILLED, score_with_each, scoring_features
+from moundwatch.plans.scoring import UNFILLED, score_with_named, scoring_features
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.schema import APPEARANCE, POSITION, PROBABILITY, ROW_KEY
 from moundwatch.session import concurrently
@@ -41,7 +41,7 @@ def appearance_profiles(
 ) -> DataFrame:
     """One row per request and pitch: what was thrown, how it compares with the baselines, and its probability.
 
-    An appearance is computed once however often it is asked for, and may have any length.
+    An appearance of any length is measured once however often it is asked for, and scored by the requested models only.
     """
     answerable = _with_default_model(requests).where(has_appearance() & F.col("model").isin(*MODEL_NAMES))
     answerable, n_requests, names, *games = measured_side(
@@ -58,7 +58,9 @@ def appearance_profiles(
     appearances = appearances.with_columns({name: from_first_pitch(appearances, name) for name in HEADER})
     rows = scoring_features(appearances, list(models.values()), [*HEADER, *_MEASUREMENTS], settings, _READINGS)
     shown = [*ROW_KEY, *HEADER, *_MEASUREMENTS]
-    answers = fan_out(score_with_each(rows, models, [*shown, UNFILLED]), answerable, ["model", *APPEARANCE], n_requests)
+    question = ["model", *APPEARANCE]
+    asked = rows.join(answerable.select(question).distinct(), list(APPEARANCE))
+    answers = fan_out(score_with_named(asked, models, [*shown, UNFILLED]), answerable, question, n_requests)
     return answers.select("request_id", "model", *shown, f"{UNFILLED}.*", PROBABILITY)
 
 
