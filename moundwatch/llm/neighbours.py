@@ -5,20 +5,23 @@ its own pivot inverted files. Blocks of queries visit every shard, rank its vect
 the true distance to the best few only.
 """
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.llm.frames import stored
 from moundwatch.llm.permutations import InvertedFiles, nearest_pivots, smallest, spread_pivots
 from moundwatch.operators.groups import keep_first, top_per_group
+from moundwatch.operators.lookups import literal_table
 
+_HEADER_SCHEMA = "n_shards long, dimensions int, pivots binary, settings string"
 _SHARD_SCHEMA = "shard long, ids binary, vectors binary, bounds binary, members binary, ranks binary"
 _SHARD_TYPES = {"ids": "<i8", "vectors": "<f8", "bounds": "<i4", "members": "<i4", "ranks": "<i2"}
 _HIT_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -55,7 +58,7 @@ class PermutationIndex:
 
     @classmethod
     def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Self:
-        """Choose the pivots, post every vector, and store the shards in the shared folder."""
+        """Choose the pivots and post every vector. The index lasts as long as the application, unless it is saved."""
         if not 1 <= settings.prefix_length <= settings.n_pivots < 2**15:
             raise ValueError("There must be fewer than 32,768 pivots, and no fewer than a prefix holds.")
         vectors = stored(_usable(embeddings), "vectors")
@@ -79,6 +82,23 @@ class PermutationIndex:
         shards = stored(dealt.groupBy("shard").applyInArrow(post, _SHARD_SCHEMA), "permutation-index")
         return cls(shards, n_shards, pivots, settings)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open an index that `save` wrote. Only its pivots are read now."""
+        header = spark.read.schema(_HEADER_SCHEMA).parquet(f"{path}/header").first()
+        if header is None:
+            raise ValueError(f"The index at {path} was not saved to the end.")
+        pivots = spark.sparkContext.broadcast(np.frombuffer(header.pivots, "<f8").reshape(-1, header.dimensions))
+        shards = spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
+        return cls(shards, header.n_shards, pivots, IndexSettings(**json.loads(header.settings)))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder for later jobs. The header goes last, so half an index cannot be loaded."""
+        pivots = self.pivots.value
+        header = (self.n_shards, pivots.shape[1], pivots.astype("<f8").tobytes(), json.dumps(asdict(self.settings)))
+        self.shards.write.parquet(f"{path}/shards", compression="zstd")
+        literal_table(self.shards.sparkSession, [header], _HEADER_SCHEMA).write.parquet(f"{path}/header")
+
     def search(self, queries: DataFrame, k: int = 10, rerank_share: float = 0.1, min_rerank: int = 200) -> DataFrame:
         """Each query's `k` nearest vectors found, other than its own id: `query_id`, `rank`, `vec_id` and `score`.
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from moundwatch.llm import queries
 from moundwatch.llm.neighbours import IndexSettings, PermutationIndex
@@ -69,6 +70,17 @@ def test_recall_on_the_sample_vectors(spark, data_root, scale):
     assert len(found) == len(expected) and share_found(found, expected) >= 0.95
 
 
+def test_a_saved_index_answers_alike_and_is_never_overwritten(spark, tmp_path):
+    table = documents(spark, list(enumerate(np.random.default_rng(3).normal(size=(200, 6)).tolist())), VECTORS)
+    index = PermutationIndex.build(table, IndexSettings(n_pivots=32, prefix_length=8, shard_bytes=2**13))
+    index.save(str(tmp_path))
+    loaded = PermutationIndex.load(spark, str(tmp_path))
+    before, after = (sorted(each.search(table, min_rerank=0).collect()) for each in (index, loaded))
+    assert before == after and len(after) == 2000 and (loaded.n_shards, loaded.settings) == (3, index.settings)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        index.save(str(tmp_path))
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [], VECTORS)
     assert PermutationIndex.build(empty).search(documents(spark, [(0, [1.0])], VECTORS)).isEmpty()
