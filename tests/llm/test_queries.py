@@ -14,7 +14,7 @@ from moundwatch.llm.frames import stored
 from moundwatch.llm.tokenizing import tokenizer_file
 from moundwatch.operators.lookups import literal_table
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpora import awkward_rows, documents, edited, prose, tally
+from tests.llm.corpora import CLASHING, awkward_rows, documents, edited, prose, tally
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 STATED = {
@@ -66,6 +66,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert packed == expected
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_nulls_repeats_and_clashing_names(spark, tmp_path, name):
+    rows = [(1, None), (2, ""), (3, prose(80, 3)), (3, prose(80, 3)), (None, prose(80, 4)), (None, None)]
+    docs = write_tables(spark, tmp_path, rows, [(3, None), (None, 0)])
+    result = stored(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)), name)
+    if name == "packing":
+        assert tally(result.where("start = 0"), "doc_id") == Counter((doc_id,) for doc_id, _ in rows)
+        return
+    expected = {"quality_rules": rows[2:5], "near_dedup": set(rows), "secret_scan": rows, "source_mixing": rows[2:5]}
+    assert result.dtypes == docs.dtypes and {row[extra] for row in result.collect() for extra in CLASHING} == {"extra"}
+    assert tally(result, "doc_id", "text") == Counter(expected[name])
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
