@@ -31,3 +31,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def epoch_micros(moment: str) -> Column:
     """A timestamp without time zone as microseconds since 1970."""
     return (seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(moment)) * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: str) -> Column:
+    """The inverse of `epoch_micros`."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * `{micros}`")

@@ -24,6 +24,11 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
+def round_down(value: Column, step: int) -> Column:
+    """The largest multiple of `step` at or below a whole number, without a detour through floats."""
+    return value - F.pmod(value, F.lit(step))
+
+
 def ranking_value(value: Column | str) -> Column:
     """`value` at 9 decimals, so that the order in which floats were summed cannot decide a ranking."""
     return F.round(value, 9)
