@@ -1,4 +1,9 @@
-"""The flags and values of a single pitch that the window features are built from."""
+"""The flags and values of a single pitch that the window features are built from.
+
+Each is defined once, as SQL, and serves both as a column here and as a function in analysts' own statements.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,9 +11,62 @@ from pyspark.sql import functions as F
 from moundwatch.settings import FeatureSettings
 
 
+class Formula(NamedTuple):
+    """An SQL expression over the pitch columns named in `inputs`, in which NaN must already be null."""
+
+    inputs: tuple[str, ...]
+    sql: str
+    meaning: str
+
+
+def pitch_formulas(settings: FeatureSettings) -> dict[str, Formula]:
+    """All per-pitch flags and values, by name. The null policy decides what an unmeasured flag is."""
+    codes = ", ".join(map(string_literal, settings.fastball_codes)) or "NULL"
+    (low_angle, high_angle), (bottom, top) = settings.barrel_angles, settings.zone_heights
+    barrel = f"launch_speed >= {settings.barrel_speed}D AND launch_angle BETWEEN {low_angle}D AND {high_angle}D"
+    zone = f"abs(plate_x) <= {settings.zone_half_width}D AND plate_z BETWEEN {bottom}D AND {top}D"
+    return {
+        "is_fb": Formula(
+            ("pitch_type",),
+            f"coalesce(pitch_type IN ({codes}), false)",
+            "True for a fastball code; an unknown or missing code counts as offspeed.",
+        ),
+        "is_hard_contact": Formula(
+            ("launch_speed",),
+            _measured_flag(f"launch_speed >= {settings.hard_contact_speed}D", settings),
+            "1 for a ball hit hard, 0 for any other measured contact.",
+        ),
+        "fallback_barrel": Formula(
+            ("launch_speed", "launch_angle"),
+            _flag(barrel),
+            "1 for a ball hit very hard at the best angle, else 0.",
+        ),
+        "is_line_drive": Formula(("bb_type",), _flag("bb_type = 'line_drive'"), "1 for a line drive, else 0."),
+        "is_strike": Formula(("type",), _flag("type = 'S'"), "1 for a strike that was not put in play, else 0."),
+        "in_zone": Formula(
+            ("plate_x", "plate_z"),
+            _measured_flag(zone, settings),
+            "1 inside a fixed strike zone, 0 if a known coordinate is outside.",
+        ),
+        "movement_mag": Formula(
+            ("pfx_x", "pfx_z"), "sqrt(pfx_x * pfx_x + pfx_z * pfx_z)", "The length of the movement, in feet."
+        ),
+        "xwoba_fill": Formula(
+            ("estimated_woba_using_speedangle",),
+            "coalesce(estimated_woba_using_speedangle, 0D)",
+            "The expected worth of a ball in play, 0 without one.",
+        ),
+    }
+
+
+def pitch_values(settings: FeatureSettings) -> dict[str, Column]:
+    """The `pitch_formulas` as columns."""
+    return {name: F.expr(formula.sql) for name, formula in pitch_formulas(settings).items()}
+
+
 def is_fastball(settings: FeatureSettings) -> Column:
     """True for a fastball code; an unknown or missing code counts as offspeed."""
-    return F.coalesce(F.col("pitch_type").isin(*settings.fastball_codes), F.lit(False))
+    return F.expr(pitch_formulas(settings)["is_fb"].sql)
 
 
 def fastball_speed(settings: FeatureSettings) -> Column:
@@ -23,38 +81,22 @@ def offspeed_speed(settings: FeatureSettings) -> Column:
 
 def is_hard_contact(settings: FeatureSettings) -> Column:
     """1 for a ball hit hard, else 0; without a measurement the null policy decides."""
-    return _measured_flag(F.col("launch_speed") >= settings.hard_contact_speed, settings)
-
-
-def in_zone(settings: FeatureSettings) -> Column:
-    """1 inside a fixed strike zone, 0 if a known coordinate is outside; otherwise the null policy decides."""
-    inside = (F.abs("plate_x") <= settings.zone_half_width) & F.col("plate_z").between(*settings.zone_heights)
-    return _measured_flag(inside, settings)
+    return F.expr(pitch_formulas(settings)["is_hard_contact"].sql)
 
 
 def fallback_barrel(settings: FeatureSettings) -> Column:
     """1 for a ball hit very hard at the best angle: the stand-in where the source supplies no barrel flag."""
-    best_angle = F.col("launch_angle").between(*settings.barrel_angles)
-    return _flag((F.col("launch_speed") >= settings.barrel_speed) & best_angle)
+    return F.expr(pitch_formulas(settings)["fallback_barrel"].sql)
 
 
-def pitch_values(settings: FeatureSettings) -> dict[str, Column]:
-    """All per-pitch flags and values, by column name."""
-    return {
-        "is_fb": is_fastball(settings),
-        "is_hard_contact": is_hard_contact(settings),
-        "fallback_barrel": fallback_barrel(settings),
-        "is_line_drive": _flag(F.col("bb_type") == "line_drive"),
-        "is_strike": _flag(F.col("type") == "S"),
-        "in_zone": in_zone(settings),
-        "movement_mag": F.expr("sqrt(pfx_x * pfx_x + pfx_z * pfx_z)"),
-        "xwoba_fill": F.coalesce("estimated_woba_using_speedangle", F.lit(0.0)),
-    }
+def string_literal(text: str) -> str:
+    """A text as SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _flag(condition: Column) -> Column:
-    return F.when(condition, 1.0).otherwise(0.0)
+def _flag(condition: str) -> str:
+    return f"CASE WHEN {condition} THEN 1D ELSE 0D END"
 
 
-def _measured_flag(condition: Column, settings: FeatureSettings) -> Column:
-    return condition.cast("double") if settings.null_policy == "skip" else _flag(condition)
+def _measured_flag(condition: str, settings: FeatureSettings) -> str:
+    return f"CAST({condition} AS double)" if settings.null_policy == "skip" else _flag(condition)
