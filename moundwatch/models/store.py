@@ -4,23 +4,27 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Protocol
 
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.features.catalog import FEATURES
 from moundwatch.models.scorers import LinearScorer, Scorer, read_scorer
 from moundwatch.operators.lookups import literal_table
-from moundwatch.settings import DEFAULT_THRESHOLD, FeatureSettings
+from moundwatch.settings import DEFAULT_MODEL, DEFAULT_THRESHOLD, FeatureSettings
 from moundwatch.sources.datasets import read_dataset
 from moundwatch.sources.table import MissingTableError, Table
 
+_DEFAULT_RECORD = "default"
+
 
 @dataclass(frozen=True)
 class FatigueModel:
     """A scorer and what its training established.
 
     `fill_values` are the train medians that stand in for missing features. `feature_definition` says how the
-    features it learned from were measured, where that is known.
+    features it learned from were measured, where that is known. A model that has just been fitted also holds MLlib's
+    `classifier`, for export.
     """
 
     scorer: Scorer
@@ -28,6 +32,7 @@ class FatigueModel:
     threshold: float = DEFAULT_THRESHOLD
     importances: Mapping[str, float] = field(default_factory=dict)
     feature_definition: Mapping[str, Any] = field(default_factory=dict)
+    classifier: ProbabilisticClassificationModel | None = field(default=None, compare=False, repr=False)
 
     def require_trained_for(self, settings: FeatureSettings) -> None:
         """Fail if features measured with `settings` would mean something else than those the model learned from."""
@@ -58,6 +63,9 @@ class ModelSource(Protocol):
     def load(self, name: str) -> FatigueModel:
         """The model saved under `name`."""
 
+    def default_name(self) -> str:
+        """The model to use where none is named."""
+
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -79,11 +87,30 @@ class ModelStore:
         rows = literal_table(self.spark, model.scorer.rows, model.scorer.schema)
         self._table(name).overwrite(rows, notes)
 
-    def load(self, name: str) -> FatigueModel:
-        """The model last saved under `name`."""
+    def has(self, name: str) -> bool:
+        """Whether a model has been saved under `name`."""
+        return self._table(name).exists()
+
+    def set_default(self, name: str) -> None:
+        """Record which saved model to use where none is named. Earlier choices stay as versions of that record."""
+        if not self.has(name):
+            raise MissingTableError(f"No model named {name!r} has been saved under {self.path}.")
+        self._table(_DEFAULT_RECORD).overwrite(literal_table(self.spark, [[name]], "model string"), {"model": name})
+
+    def default_name(self) -> str:
+        """The model of `set_default`, or the boosted one until a choice is recorded."""
+        return self._table(_DEFAULT_RECORD).notes().get("model", DEFAULT_MODEL)
+
+    def default_threshold(self) -> float:
+        """The threshold saved with the recorded default, or 0.5 until a choice is recorded."""
+        return self._table(self.default_name()).notes()["threshold"] if self.has(_DEFAULT_RECORD) else DEFAULT_THRESHOLD
+
+    def load(self, name: str | None = None) -> FatigueModel:
+        """The model last saved under `name`, or the default."""
+        name = name or self.default_name()
         table = self._table(name)
         notes = table.notes()
-        if not notes:
+        if "kind" not in notes:
             raise MissingTableError(f"No model named {name!r} has been saved under {self.path}.")
         scorer = read_scorer(notes["kind"], table.read())
         saved_beside = ("fill_values", "threshold", "importances", "feature_definition")
@@ -106,3 +133,7 @@ class ModelTables:
             return FatigueModel(read_scorer(name, read_dataset(self.spark, self.data_dir, "linear_terms")))
         nodes = read_dataset(self.spark, self.data_dir, "tree_nodes")
         return FatigueModel(read_scorer(name, nodes.where(F.col("model") == name)))
+
+    def default_name(self) -> str:
+        """The tables record no choice, so this is always the boosted model."""
+        return DEFAULT_MODEL

@@ -14,7 +14,7 @@ from moundwatch.plans.scoring import UNFILLED, score_with_named, scoring_feature
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.schema import APPEARANCE, POSITION, PROBABILITY, ROW_KEY
 from moundwatch.session import concurrently
-from moundwatch.settings import DEFAULT_MODEL, FEATURE_DEFAULTS, MODEL_NAMES, FeatureSettings
+from moundwatch.settings import FEATURE_DEFAULTS, MODEL_NAMES, FeatureSettings
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def appearance_profiles(
 
     An appearance of any length is measured once however often it is asked for, and scored by the requested models only.
     """
-    answerable = _with_default_model(requests).where(has_appearance() & F.col("model").isin(*MODEL_NAMES))
+    answerable = _with_default_model(requests, source).where(has_appearance() & F.col("model").isin(*MODEL_NAMES))
     answerable, n_requests, names, *games = measured_side(
         answerable.select("request_id", "model", *APPEARANCE),
         F.count("*"),
@@ -76,13 +76,13 @@ def write_profiles(
     profiles = warehouse.profiles.read()
 
     reason = F.when(~has_appearance(), "missing_id").when(~F.col("model").isin(*MODEL_NAMES), "unknown_model")
-    unanswered = _with_default_model(requests).join(profiles.where(F.col(POSITION) == 1), "request_id", "anti")
+    unanswered = _with_default_model(requests, source).join(profiles.where(F.col(POSITION) == 1), "request_id", "anti")
     report = warehouse.reports.write(UNANSWERED_REPORT, unanswered.withColumn("reason", reason.otherwise("no_pitches")))
     for why, n_requests in sorted(report.groupBy("reason").count().collect()):
         log.warning("%d requests got no profile: %s", n_requests, why)
     return profiles
 
 
-def _with_default_model(requests: DataFrame) -> DataFrame:
+def _with_default_model(requests: DataFrame, source: ModelSource) -> DataFrame:
     asked = F.col("model") if "model" in requests.columns else F.lit(None)
-    return requests.withColumn("model", F.coalesce(asked, F.lit(DEFAULT_MODEL)))
+    return requests.withColumn("model", F.coalesce(asked, F.lit(source.default_name())))

@@ -14,7 +14,7 @@ from moundwatch.plans.alerts import late_game_aggregates, most_fatigued_first
 from moundwatch.plans.scoring import scoring_features
 from moundwatch.schema import APPEARANCE, POSITION, PROBABILITY, YEAR
 from moundwatch.session import materialize
-from moundwatch.settings import DEFAULT_MODEL, FEATURE_DEFAULTS, TOP_N, FeatureSettings
+from moundwatch.settings import FEATURE_DEFAULTS, TOP_N, FeatureSettings
 from moundwatch.sources.reports import Reports
 
 log = logging.getLogger(__name__)
@@ -37,12 +37,12 @@ def write_season_ranking(
     source: ModelSource,
     reports: Reports,
     year: int,
-    model_name: str = DEFAULT_MODEL,
+    model_name: str | None = None,
     top_n: int = TOP_N,
     settings: FeatureSettings = FEATURE_DEFAULTS,
 ) -> DataFrame:
     """Write `rank_season` in order as the report `season_<year>_ranking`, log its top, and return all of it."""
-    ranking = rank_season(pitches, source.load(model_name), year, settings)
+    ranking = rank_season(pitches, source.load(model_name or source.default_name()), year, settings)
     leaders = sorted(ranking.where(F.col("place") <= max(top_n, 1)).collect())
     if not leaders:
         log.warning("No appearance of %d has %d pitches, so no ranking was written", year, settings.late_game_pitch)

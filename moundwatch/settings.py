@@ -88,13 +88,17 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostedSettings:
-    """Gradient-boosted trees with logistic loss, each grown on a share of the rows and of the features."""
+    """Gradient-boosted trees with logistic loss, each grown on a share of the rows and of the features.
+
+    MLlib puts no penalty on leaves, so each must hold `min_leaf_share` of the total weight; `leaf_share_search` tunes it.
+    """
 
     trees: int = 500
     max_depth: int = 6
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
+    min_leaf_share: float = 0.0
     seed: int = 42
 
 
