@@ -28,8 +28,8 @@ def publish_features(
 
 
 def publish_warehouse(warehouse: Warehouse, folder: str) -> list[str]:
-    """Publish the current combined table, feature table and reports under their names, and return those names."""
-    tables = {"combined": warehouse.combined, "features": warehouse.features}
+    """Publish the current pitches, features, scores and reports under their names, and return those names."""
+    tables = {"combined": warehouse.combined, "features": warehouse.features, "scores": warehouse.scores}
     tables |= {name: warehouse.reports.table(name) for name in warehouse.reports.names()}
     finished = {name: table for name, table in tables.items() if table.exists()}
     if not finished:

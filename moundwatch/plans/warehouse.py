@@ -16,10 +16,13 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.seasons = Table(spark, f"{self.root}/seasons", partition_by="season")
-        self.rejects = Table(spark, f"{self.root}/rejects", partition_by="season")
+        self.rejects = MergeTable(spark, f"{self.root}/rejects", partition_by="season", id_column="line_id")
         self.unkeyed = Table(spark, f"{self.root}/unkeyed")
-        self.combined = Table(spark, f"{self.root}/combined", partition_by=YEAR)
+        self.combined = MergeTable(spark, f"{self.root}/combined", partition_by=YEAR)
         self.features = MergeTable(spark, f"{self.root}/features", partition_by=YEAR)
+        self.scores = MergeTable(spark, f"{self.root}/scores", partition_by=YEAR)
+        self.taken_files = Table(spark, f"{self.root}/taken_files")
+        self.team_totals = Table(spark, f"{self.root}/team_totals")
         self.profiles = Table(spark, f"{self.root}/profiles")
         self.predictions = Table(spark, f"{self.root}/predictions")
         self.models = ModelStore(spark, f"{self.root}/models")
