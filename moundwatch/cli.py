@@ -6,18 +6,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moundwatch.features.sql_functions import register_pitches
+from moundwatch.models.experiments import leaf_share_search
+from moundwatch.models.matrix import design_matrix
 from moundwatch.operators.lookups import literal_table
+from moundwatch.plans.catch_up import catch_up
+from moundwatch.plans.concurrency import concurrency_profile
 from moundwatch.plans.ingest import combine_columnar
 from moundwatch.plans.profiles import write_profiles
+from moundwatch.plans.promotion import promote_best, train_and_export
 from moundwatch.plans.publishing import publish_features, publish_warehouse
 from moundwatch.plans.rankings import write_season_ranking
+from moundwatch.plans.revision_history import audit_trail, compare_pitch_tables
 from moundwatch.plans.run import RunOptions, run_stages
 from moundwatch.plans.scoring import predict_batch
+from moundwatch.plans.team_totals import TeamTotals
 from moundwatch.plans.training import train_and_compare
 from moundwatch.plans.warehouse import Warehouse
+from moundwatch.plans.workload import WORKLOAD_SPANS, calendar_workload, daily_totals
 from moundwatch.schema import POSITION
 from moundwatch.session import get_session
-from moundwatch.settings import DEFAULT_MODEL, DEFAULT_THRESHOLD, MODEL_NAMES, TOP_N, Settings, load_settings
+from moundwatch.settings import DEFAULT_THRESHOLD, MODEL_NAMES, TOP_N, Settings, load_settings
 from moundwatch.sources.calendar import default_calendar
 from moundwatch.sources.extracts import ExtractFolder
 from moundwatch.sources.table import read_parquet
@@ -56,6 +65,12 @@ def _run(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings
         result.training.summary.show(truncate=False)
 
 
+def _catch_up(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Carry newly landed CSV extracts through to the stored pitches, features and scores."""
+    extracts, calendar = ExtractFolder(warehouse.spark, arguments.extracts), _calendar(arguments, warehouse)
+    catch_up(extracts, calendar, warehouse, warehouse.models, arguments.model, settings.features)
+
+
 def _load(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> None:
     """Build the combined pitch table from Parquet files instead of CSV extracts."""
     extracts = [read_parquet(warehouse.spark, path) for path in arguments.paths]
@@ -79,6 +94,26 @@ def _train(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settin
     result.summary.show(truncate=False)
 
 
+def _tune(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Compare leaf sizes of the boosted model on the validation rows."""
+    matrix = design_matrix(_feature_rows(arguments, warehouse), settings.training.split)
+    search = leaf_share_search(matrix, settings=settings.training.boosted)
+    warehouse.reports.write_one_file("leaf_share_search", search, "min_leaf_share").show(truncate=False)
+
+
+def _promote(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Make the saved model that does best on the validation rows the default."""
+    matrix = design_matrix(_feature_rows(arguments, warehouse), settings.training.split)
+    comparison = promote_best(matrix, warehouse.models, warehouse.models)
+    warehouse.reports.write_one_file("promotion", comparison, "model").show(truncate=False)
+
+
+def _export(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Train a model and save it as an MLlib pipeline that needs none of this code."""
+    name = arguments.model or warehouse.models.default_name()
+    train_and_export(_feature_rows(arguments, warehouse), name, arguments.out, settings.training)
+
+
 def _profile(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Score one appearance pitch by pitch."""
     request = literal_table(
@@ -102,11 +137,54 @@ def _rank(arguments: argparse.Namespace, warehouse: Warehouse, settings: Setting
 def _predict(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> None:
     """Give a batch of feature rows probabilities and decisions."""
     model = warehouse.models.load(arguments.model)
-    threshold = model.threshold if arguments.tuned else arguments.threshold
+    usual = DEFAULT_THRESHOLD if arguments.model else warehouse.models.default_threshold()
+    threshold = model.threshold if arguments.tuned else usual if arguments.threshold is None else arguments.threshold
     warehouse.predictions.overwrite(predict_batch(read_parquet(warehouse.spark, arguments.batch), model, threshold))
     log.info("Wrote the predictions to %s", warehouse.predictions.path)
 
 
+def _sql(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Run a statement that may use the flag functions and the views pitch_features and pitch_baselines."""
+    register_pitches(warehouse.combined.read(), settings=settings.features)
+    rows = warehouse.spark.sql(arguments.statement)
+    (warehouse.reports.write(arguments.report, rows) if arguments.report else rows).show(truncate=False)
+
+
+def _workload(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> None:
+    """Report each pitcher's pitches over the last calendar days, and their days of rest."""
+    warehouse.reports.write("workload", calendar_workload(daily_totals(warehouse.combined.read()), arguments.spans))
+
+
+def _totals(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Add Parquet tables of further games to the summary by year, team and pitch type."""
+    totals = TeamTotals(warehouse.team_totals, settings.features)
+    for path in arguments.paths:
+        totals.add(read_parquet(warehouse.spark, path), path.rstrip("/"))
+    warehouse.reports.write("team_totals", totals.read())
+
+
+def _audit(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> None:
+    """Report what each of the source's corrections changes in the stored pitches."""
+    revisions = read_parquet(warehouse.spark, arguments.revisions)
+    warehouse.reports.write("audit_trail", audit_trail(revisions, warehouse.combined.read()))
+
+
+def _diff(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> None:
+    """Report the rows that were added and removed between two versions of a pitch table."""
+    old, new = (read_parquet(warehouse.spark, path) for path in (arguments.old, arguments.new))
+    changes = warehouse.reports.write("table_diff", compare_pitch_tables(old, new).changes())
+    changes.groupBy("change_type").count().show()
+
+
+def _concurrency(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings) -> None:
+    """Report how many appearances of a stored feed were under way together."""
+    warehouse.reports.write("concurrency", concurrency_profile(read_parquet(warehouse.spark, arguments.feed)))
+
+
+def _feature_rows(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
+    return read_parquet(warehouse.spark, arguments.features or warehouse.features.path)
+
+
 def _calendar(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     return read_parquet(spark, arguments.calendar) if arguments.calendar else default_calendar(spark)
@@ -122,10 +200,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    warehouse, calendar, model = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, calendar, model, feature_table = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="folder of the tables, models and reports")
     calendar.add_argument("--calendar", help="Parquet table of season, start_date and end_date (default: built in)")
-    model.add_argument("--model", choices=MODEL_NAMES, default=DEFAULT_MODEL)
+    model.add_argument("--model", choices=MODEL_NAMES, help="default: the promoted model, or else the boosted one")
+    feature_table.add_argument("--features", help="feature table (default: the warehouse's)")
 
     run = subcommand("run", _run, warehouse, calendar)
     run.add_argument("--extracts", help="folder of landed CSV files")
@@ -134,8 +213,14 @@ def _parser() -> argparse.ArgumentParser:
     for stage in ("ingest", "features", "training"):
         run.add_argument(f"--skip-{stage}", action="store_true")
 
+    catching_up = subcommand("catch-up", _catch_up, warehouse, calendar, model)
+    catching_up.add_argument("--extracts", required=True, help="folder of landed CSV files")
+
     subcommand("load", _load, warehouse).add_argument("paths", nargs="+", help="Parquet tables; earlier ones win")
-    subcommand("train", _train, warehouse).add_argument("--features", help="feature table (default: the warehouse's)")
+    subcommand("train", _train, warehouse, feature_table)
+    subcommand("tune", _tune, warehouse, feature_table)
+    subcommand("promote", _promote, warehouse, feature_table)
+    subcommand("export", _export, warehouse, feature_table, model).add_argument("--out", required=True, help="new path")
     subcommand("publish", _publish, warehouse).add_argument("--out", required=True, help="folder for the plain copies")
 
     features = subcommand("features", _features)
@@ -154,6 +239,21 @@ def _parser() -> argparse.ArgumentParser:
     predict = subcommand("predict", _predict, warehouse, model)
     predict.add_argument("--batch", required=True, help="Parquet table with the 38 feature columns")
     threshold = predict.add_mutually_exclusive_group()
-    threshold.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+    threshold.add_argument("--threshold", type=float, help="default: 0.5, or the promoted model's if none is named")
     threshold.add_argument("--tuned", action="store_true", help="use the threshold saved with the model")
+
+    sql = subcommand("sql", _sql, warehouse)
+    sql.add_argument("statement")
+    sql.add_argument("--report", help="name under which to save the whole result")
+
+    workload = subcommand("workload", _workload, warehouse)
+    workload.add_argument("--spans", nargs="+", type=int, default=WORKLOAD_SPANS, help="lengths in days")
+
+    diff = subcommand("diff", _diff, warehouse)
+    for version in ("old", "new"):
+        diff.add_argument(version, help="Parquet table")
+
+    subcommand("totals", _totals, warehouse).add_argument("paths", nargs="+", help="Parquet tables of whole games")
+    subcommand("audit", _audit, warehouse).add_argument("--revisions", required=True, help="Parquet table")
+    subcommand("concurrency", _concurrency, warehouse).add_argument("--feed", required=True, help="Parquet table")
     return parser

@@ -27,7 +27,7 @@ filled AS (
 
 WIDE_ROWS = widened("feature_rows")
 
-_MATRIX = f"""WITH {WIDE_ROWS},
+MATRIX_STEPS = f"""{WIDE_ROWS},
 holdout AS (
   SELECT {ROW_KEY}, row_number() OVER (ORDER BY {ROW_KEY}) AS row_position,
          CASE WHEN count(*) OVER () - row_position < ceil(0.15 * count(*) OVER ()) THEN 'validation' ELSE 'fit' END
@@ -36,6 +36,7 @@ holdout AS (
 matrix AS (
   SELECT {ROW_KEY}, coalesce(subset, 'test') AS subset, {each_feature("{0}")}, fatigue_label
   FROM filled LEFT JOIN holdout USING ({ROW_KEY}))"""
+_WITH_MATRIX = f"WITH {MATRIX_STEPS}"
 
 SPLIT_STATS = """
 SELECT subset, count(game_pk) AS n_rows,
@@ -46,14 +47,14 @@ LEFT JOIN feature_rows ON subset = CASE WHEN year(game_date) BETWEEN 2019 AND 20
                                         WHEN year(game_date) IN (2024, 2025) THEN 'test' ELSE 'unused' END
 GROUP BY ALL"""
 
-ORDERED_HOLDOUT = f"{_MATRIX} SELECT * FROM holdout"
+ORDERED_HOLDOUT = f"{_WITH_MATRIX} SELECT * FROM holdout"
 
 TRAIN_MEDIANS = f"""WITH {WIDE_ROWS}
 SELECT feature, count(value) AS n_values, count(game_pk) - count(value) AS n_missing, median(value) AS median_value
 FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN (FROM train {BY_FEATURE}) USING (feature)
 GROUP BY ALL"""
 
-DESIGN_MATRIX = f"{_MATRIX} SELECT * FROM matrix"
+DESIGN_MATRIX = f"{_WITH_MATRIX} SELECT * FROM matrix"
 
 _OVER_FIT = "FILTER (subset = 'fit') OVER ()"
 _STANDARDISED = each_feature(
@@ -61,9 +62,9 @@ _STANDARDISED = each_feature(
     f" ELSE stddev_pop({{0}}) {_OVER_FIT} END AS {{0}}"
 )
 
-STANDARDIZE_FEATURES = f"{_MATRIX} SELECT {ROW_KEY}, subset, {_STANDARDISED} FROM matrix"
+STANDARDIZE_FEATURES = f"{_WITH_MATRIX} SELECT {ROW_KEY}, subset, {_STANDARDISED} FROM matrix"
 
-CLASS_WEIGHTS = f"""{_MATRIX},
+CLASS_WEIGHTS = f"""{_WITH_MATRIX},
 classes AS (
   SELECT fatigue_label, count(game_pk) AS n_rows
   FROM (VALUES (0), (1)) AS labels(fatigue_label) LEFT JOIN (FROM matrix WHERE subset = 'fit') USING (fatigue_label)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundwatch.features.appearances import distinct_pitches
 from moundwatch.features.catalog import FEATURES, widen_features
+from moundwatch.models.matrix import design_matrix
 from moundwatch.models.store import FatigueModel, ModelTables
 from moundwatch.plans import model_checks, profiles, rankings, scoring
 from moundwatch.plans.feature_table import labelled_features
+from moundwatch.plans.promotion import promote_best
 from moundwatch.plans.publishing import SeasonOutputs
 from moundwatch.plans.revisions import correct_pitches, fold_revisions
 from moundwatch.queries.inputs import open_warehouse, output_folder
@@ -38,6 +40,12 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_by_year(read_dataset(spark, data_dir, "feature_rows"), _all_models(spark, data_dir))
 
 
+def promote_default_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record the saved model that does best on validation as the default, and count the alerts that a switch moves."""
+    matrix = design_matrix(read_dataset(spark, data_dir, "feature_rows"))
+    return promote_best(matrix, ModelTables(spark, data_dir), open_warehouse(spark, out_dir).models)
+
+
 def appearance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the appearance that each request names is in the pitch history, and whose it is."""
     requests = read_dataset(spark, data_dir, "profile_requests")

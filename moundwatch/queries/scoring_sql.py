@@ -3,7 +3,7 @@
 from moundwatch.queries.evaluation_sql import ranking_figures
 from moundwatch.queries.features_sql import APPEARANCE_HEADER, DISTINCT_PITCHES, feature_steps
 from moundwatch.queries.ingest_sql import CORRECTED_PITCHES
-from moundwatch.queries.matrix_sql import BY_FEATURE, ROW_KEY, WIDE_ROWS, each_feature, widened
+from moundwatch.queries.matrix_sql import BY_FEATURE, MATRIX_STEPS, ROW_KEY, WIDE_ROWS, each_feature, widened
 
 
 def scoring_steps(rows: str, *models: str) -> str:
@@ -35,7 +35,8 @@ scored AS (
   FROM inputs JOIN asked USING (row_id) JOIN linear_sums USING (row_id) LEFT JOIN tree_sums USING (row_id, model))"""
 
 
-def _filled(rows: str, partition: str) -> str:
+def filled_with_medians(rows: str, partition: str) -> str:
+    """The given feature rows, with each gap filled by the median of its partition."""
     medians = each_feature("coalesce({0}, median({0}) OVER scope) AS {0}")
     return f"SELECT * REPLACE ({medians}) FROM {rows} WINDOW scope AS ({partition})"
 
@@ -45,7 +46,7 @@ _LATE_GAME = """count(*) AS total_pitches, avg(fatigue_proba) FILTER (game_pitch
              max(fatigue_proba) AS max_fatigue_proba"""
 _MOST_FATIGUED_FIRST = "ORDER BY round(mean_late_fatigue, 9) DESC, game_pk, pitcher"
 
-PREDICT_BATCH = f"""WITH RECURSIVE {WIDE_ROWS}, {scoring_steps(_filled("wide", ""), "boosted")}
+PREDICT_BATCH = f"""WITH RECURSIVE {WIDE_ROWS}, {scoring_steps(filled_with_medians("wide", ""), "boosted")}
 SELECT {ROW_KEY}, fatigue_proba, CAST(fatigue_proba >= 0.5 AS INT) AS fatigued FROM scored"""
 
 SCORE_SAVED_MODELS = f"""WITH RECURSIVE {WIDE_ROWS}, {scoring_steps("FROM wide", *_ALL_MODELS)}
@@ -60,6 +61,32 @@ SELECT model, game_year, n_rows, n_positive, roc_auc, pr_auc,
        coalesce(n_hits / nullif(n_positive, 0), 0) AS recall_1
 FROM ({ranking_figures("usable", "model, game_year")})"""
 
+PROMOTE_DEFAULT_MODEL = f"""
+WITH RECURSIVE {MATRIX_STEPS}, {scoring_steps("FROM matrix WHERE subset != 'fit'", *_ALL_MODELS)},
+usable AS MATERIALIZED (
+  SELECT model, subset, row_id, round(fatigue_proba, 9) AS score, fatigue_label AS label
+  FROM scored WHERE score IS NOT NULL),
+figures AS ({ranking_figures("usable", "model, subset")}),
+points AS (
+  SELECT model, score, avg(label) OVER falling AS p,
+         coalesce(sum(label) OVER falling / nullif(sum(label) OVER (PARTITION BY model), 0), 0) AS r
+  FROM usable WHERE subset = 'validation' WINDOW falling AS (PARTITION BY model ORDER BY score DESC)),
+tuned AS (
+  SELECT model, coalesce(first(score ORDER BY 2 * p * r / (p + r + 1e-9) DESC, score), 0.5e0) AS threshold
+  FROM (SELECT unnest({list(_ALL_MODELS)}) AS model) LEFT JOIN points USING (model) GROUP BY model),
+alerts AS (SELECT model, row_id FROM usable JOIN tuned USING (model) WHERE subset = 'test' AND score >= threshold),
+compared AS (
+  SELECT model, count(row_id) AS n_alerts,
+         count(row_id) FILTER (row_id IN (SELECT row_id FROM alerts WHERE model = 'boosted')) AS n_shared
+  FROM tuned LEFT JOIN alerts USING (model) GROUP BY model)
+SELECT model, row_number() OVER (ORDER BY round(tuning.pr_auc, 9) DESC NULLS LAST, model) = 1 AS is_default,
+       tuning.pr_auc AS validation_pr_auc, threshold, test.roc_auc AS test_roc_auc, test.pr_auc AS test_pr_auc,
+       n_alerts - n_shared AS alerts_gained,
+       (SELECT n_alerts FROM compared WHERE model = 'boosted') - n_shared AS alerts_lost
+FROM tuned JOIN compared USING (model)
+LEFT JOIN (FROM figures WHERE subset = 'validation') AS tuning USING (model)
+LEFT JOIN (FROM figures WHERE subset = 'test') AS test USING (model)"""
+
 APPEARANCE_LOOKUP = f"""
 SELECT request_id, game_pk, pitcher,
        CASE WHEN game_pk IS NULL OR pitcher IS NULL THEN 'incomplete'
@@ -69,7 +96,7 @@ FROM profile_requests LEFT JOIN ({APPEARANCE_HEADER}) AS header USING (game_pk,
 
 APPEARANCE_PROFILE = f"""
 WITH RECURSIVE {feature_steps(f"{DISTINCT_PITCHES} SEMI JOIN profile_requests USING (game_pk, pitcher)")},
-{scoring_steps(_filled("measured", "PARTITION BY game_pk, pitcher"), *_ALL_MODELS)}
+{scoring_steps(filled_with_medians("measured", "PARTITION BY game_pk, pitcher"), *_ALL_MODELS)}
 SELECT request_id, model, {ROW_KEY}, opening.player_name, opening.game_date, own.pitch_type, own.release_speed,
        own.release_spin_rate, own.baseline_velocity, own.baseline_spin_rate, own.roll_velocity_mean,
        own.velocity_decay, own.roll_hc_rate, fatigue_proba
@@ -83,7 +110,7 @@ JOIN (SELECT game_pk, pitcher, player_name, game_date FROM numbered WHERE game_p
 def _ranking(pitches: str) -> str:
     return f"""
 WITH RECURSIVE {feature_steps(f"{pitches} WHERE year(game_date) = 2024")},
-{scoring_steps(_filled("measured", "PARTITION BY game_pk, pitcher"), "boosted")}
+{scoring_steps(filled_with_medians("measured", "PARTITION BY game_pk, pitcher"), "boosted")}
 SELECT row_number() OVER ({_MOST_FATIGUED_FIRST}) AS place, *
 FROM (SELECT pitcher, max(player_name) FILTER (game_pitch_num = 1) AS player_name, game_pk,
              max(game_date) FILTER (game_pitch_num = 1) AS game_date, {_LATE_GAME}
@@ -96,7 +123,7 @@ _PITCHES_WITH_YEAR = f"SELECT *, CAST(year(game_date) AS INT) AS game_year FROM
 
 TOP_APPEARANCES_BY_SEASON = f"""
 WITH RECURSIVE {feature_steps(_PITCHES_WITH_YEAR, "game_year, game_pk, pitcher")},
-{scoring_steps(_filled("measured", "PARTITION BY game_year, game_pk, pitcher"), "logistic")}
+{scoring_steps(filled_with_medians("measured", "PARTITION BY game_year, game_pk, pitcher"), "logistic")}
 SELECT game_year, CAST(row_number() OVER (PARTITION BY game_year {_MOST_FATIGUED_FIRST}) AS INT) AS place,
        * EXCLUDE (game_year)
 FROM (SELECT game_year, game_pk, pitcher, {_LATE_GAME}
@@ -122,7 +149,7 @@ JOIN (SELECT feature AS tried, median(value) AS median_value FROM wide {BY_FEATU
 
 EXPLAIN_ALERTS = f"""WITH {WIDE_ROWS},
 flagged AS MATERIALIZED (
-  WITH RECURSIVE {scoring_steps(_filled("wide", ""), "boosted")}
+  WITH RECURSIVE {scoring_steps(filled_with_medians("wide", ""), "boosted")}
   SELECT {ROW_KEY}, {each_feature("{0}")}, fatigue_proba AS original FROM scored WHERE round(fatigue_proba, 9) >= 0.5),
 effects AS (
   WITH RECURSIVE {scoring_steps(_TRIALS, "boosted")}

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from moundwatch.functions.dates import epoch_micros
 from moundwatch.models.store import ModelTables
+from moundwatch.operators.change_points import CusumTest
 from moundwatch.queries.inputs import read_extracts
 from moundwatch.schema import PITCH_KEY, REVISABLE_COLUMNS
 from moundwatch.session import fresh_folder
 from moundwatch.settings import DEFAULT_MODEL
 from moundwatch.sources.datasets import read_dataset
 from moundwatch.streaming import views
+from moundwatch.streaming.change_points import SPEED_TEST, SpeedWatch
 from moundwatch.streaming.feed import AppearanceLog, AppearanceView, FeedHealth, FeedLanding
-from moundwatch.streaming.jobs import MergingJob, replay
+from moundwatch.streaming.jobs import LiveJob, replay
+from moundwatch.streaming.spells import SPELL_GAP_SECONDS, SpellWatch
 from moundwatch.streaming.upkeep import ExtractIngest, ModelMonitor, RevisionUpsert
 
 
@@ -55,10 +58,20 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_feed(spark, data_dir, partial(AppearanceLog, view=views.arrival_readings))
 
 
+def stream_speed_change_points(spark: SparkSession, data_dir: str, test: CusumTest = SPEED_TEST) -> DataFrame:
+    """Each live fastball's accumulated shortfall against the baseline, and whether it marks a lasting drop."""
+    return _replay_feed(spark, data_dir, partial(SpeedWatch, test=test))
+
+
+def stream_play_spells(spark: SparkSession, data_dir: str, gap_seconds: float = SPELL_GAP_SECONDS) -> DataFrame:
+    """Each appearance cut into unbroken spells of pitching by the clock, with their load and the rest before them."""
+    return _replay_feed(spark, data_dir, partial(SpellWatch, gap_seconds=gap_seconds))
+
+
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined pitch table, built up line by line instead of season by season."""
     extracts, calendar = read_extracts(spark, data_dir), read_dataset(spark, data_dir, "seasons")
-    job = ExtractIngest(spark, _job_folder(spark), extracts.files, calendar)
+    job = ExtractIngest(spark, _job_folder(spark), lambda: extracts.files, calendar)
     return replay(job, extracts.lines, F.col("line_id"))
 
 
@@ -81,6 +94,6 @@ def _job_folder(spark: SparkSession) -> str:
     return fresh_folder(spark, "live-job")
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, make_job: Callable[..., MergingJob]) -> DataFrame:
+def _replay_feed(spark: SparkSession, data_dir: str, make_job: Callable[..., LiveJob]) -> DataFrame:
     feed = read_dataset(spark, data_dir, "pitch_feed")
     return replay(make_job(spark, _job_folder(spark)), feed, epoch_micros("received_at"))

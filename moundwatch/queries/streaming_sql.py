@@ -73,3 +73,43 @@ SELECT model, CAST(date_trunc('month', game_date) AS DATE) AS month_start, count
        count(*) FILTER (score < 0.5 AND label = 1) AS fn, count(*) FILTER (score < 0.5 AND label = 0) AS tn,
        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_1
 FROM logged GROUP BY model, month_start"""
+
+_FASTBALL_SPEED = "CASE WHEN pitch_type IN ('FF', 'SI', 'FC') THEN release_speed END"
+
+STREAM_SPEED_CHANGE_POINTS = f"""
+WITH RECURSIVE arrivals AS (
+  SELECT {_KEY}, {_FASTBALL_SPEED} AS speed, row_number() OVER arriving AS place,
+         epoch_us(received_at) - lag(epoch_us(received_at)) OVER arriving > 21600000000 AS after_gap
+  FROM ({_FEED}) WHERE pitcher IS NOT NULL
+  WINDOW arriving AS (PARTITION BY game_pk, pitcher ORDER BY received_at, at_bat_number, pitch_number)),
+sequences AS (
+  SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY game_pk, pitcher ORDER BY place) AS run FROM arrivals),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY game_pk, pitcher, run ORDER BY place) AS INT) AS pitches_seen
+  FROM sequences),
+baselines AS (
+  SELECT game_pk, pitcher, run, avg(speed) AS baseline_velocity_fb FROM numbered
+  WHERE pitches_seen <= 15 AND speed IS NOT NULL GROUP BY ALL),
+tested AS MATERIALIZED (
+  SELECT *, row_number() OVER (PARTITION BY game_pk, pitcher, run ORDER BY place) AS step
+  FROM numbered JOIN baselines USING (game_pk, pitcher, run) WHERE pitches_seen > 15 AND speed IS NOT NULL),
+sums(game_pk, pitcher, run, step, cusum) AS (
+  SELECT game_pk, pitcher, run, CAST(0 AS BIGINT), 0e0 FROM baselines
+  UNION ALL
+  SELECT game_pk, pitcher, run, step,
+         greatest(0e0, if(cusum >= 4.5e0 - 1e-9, 0e0, cusum) + baseline_velocity_fb - speed - 0.75e0)
+  FROM (SELECT * REPLACE (step + 1 AS step) FROM sums) JOIN tested USING (game_pk, pitcher, run, step))
+SELECT {_KEY}, pitches_seen, baseline_velocity_fb, cusum, cusum >= 4.5e0 - 1e-9 AS change_point
+FROM tested JOIN sums USING (game_pk, pitcher, run, step)"""
+
+STREAM_PLAY_SPELLS = f"""
+WITH paused AS (
+  SELECT game_pk, pitcher, thrown_at, {_FASTBALL_SPEED} AS speed,
+         epoch_us(thrown_at) - lag(epoch_us(thrown_at)) OVER (PARTITION BY game_pk, pitcher ORDER BY thrown_at) AS pause
+  FROM ({_FEED}) WHERE pitcher IS NOT NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (pause > 120000000) OVER (PARTITION BY game_pk, pitcher ORDER BY thrown_at) AS spell
+  FROM paused)
+SELECT game_pk, pitcher, min(thrown_at) AS spell_start, max(thrown_at) AS spell_end, count(*) AS n_pitches,
+       avg(speed) AS mean_fb_velocity, max(pause) FILTER (pause > 120000000) / 1e6 AS rest_seconds
+FROM numbered GROUP BY game_pk, pitcher, spell"""

@@ -2,6 +2,7 @@
 
 A new version is written beside the path and then renamed into place. The version it replaces is kept in the hidden
 sibling folder `_<name>.versions`, so nothing is deleted, and a folder that was not published here is never touched.
+If a job stops between the two renames, whoever opens the path next completes the swap.
 """
 
 import logging
@@ -17,6 +18,7 @@ from moundwatch.sources.table import READ_OPTIONS, WRITE_OPTIONS, FileFormat, Mi
 log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_published_schema"
+_REPLACED = "-previous"
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,8 @@ class Publication:
 
     def exists(self) -> bool:
         """Whether a finished version lies at the path."""
+        if not self._files().exists():
+            self._complete_swap()
         return self._files().exists(_SCHEMA_FILE)
 
     def read(self) -> DataFrame:
@@ -51,9 +55,16 @@ class Publication:
         rows.write.save(f"{parent.root}/{draft}", self.file_format, **WRITE_OPTIONS[self.file_format])
         parent.publish_text(f"{draft}/{_SCHEMA_FILE}", rows.schema.toNullable().toDDL())
         if parent.exists(name):
-            parent.rename(name, f"{parent.root}/{draft}-previous")
+            parent.rename(name, f"{parent.root}/{draft}{_REPLACED}")
         parent.rename(draft, f"{parent.root}/{name}")
         return self.read()
 
+    def _complete_swap(self) -> None:
+        """A draft that a version has made way for is finished, and belongs at the path."""
+        parent, name = self._files().parent_and_name()
+        versions = set(parent.names(f"_{name}.versions/*"))
+        if draft := next((version for version in versions if version + _REPLACED in versions), None):
+            parent.rename(f"_{name}.versions/{draft}", f"{parent.root}/{name}")
+
     def _files(self) -> Files:
         return Files(self.spark, str(self.path))

@@ -1,7 +1,9 @@
 """Live upkeep of the batch side's tables: new extract lines, corrections, and a watch on logged scores."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moundwatch.operators.groups import keep_first
 from moundwatch.operators.lookups import KeySet
@@ -17,20 +19,30 @@ from moundwatch.streaming.jobs import LiveJob, MergingJob
 class ExtractIngest(MergingJob):
     """Keeps a combined pitch table as lines land. A pitch's first line by origin wins, even if it arrives last.
 
-    The files and the calendar are read once, so the job must be restarted to learn of a new file.
+    `read_files` is asked for the list of files before every batch. A line whose file is not listed yet waits among the
+    rejects, and is read again by the first batch or start that knows its file.
     """
 
     input_columns = LINE_COLUMNS
 
-    def __init__(self, spark: SparkSession, folder: str, files: DataFrame, calendar: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, read_files: Callable[[], DataFrame], calendar: DataFrame
+    ) -> None:
         super().__init__(spark, folder)
         self.combined = self.table("combined")
         self.rejects = self.table("rejects", partition_by="season", id_column="line_id")
-        self._layouts = file_layouts(files, calendar)
+        self._read_files = read_files
+        self._calendar = calendar
+
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Take in the waiting lines first, as no batch may come."""
+        self._retry_waiting_lines()
+        return super().start(stream, **trigger)
 
     def merge(self, batch: DataFrame) -> None:
         """Merge the batch's accepted lines, and quarantine the others."""
-        parsed = materialize(parse_lines(batch, self._layouts))
+        self._retry_waiting_lines()
+        parsed = self._parse(batch)
         concurrently(
             self.spark,
             [
@@ -43,6 +55,20 @@ class ExtractIngest(MergingJob):
         """Each pitch once, with the origin of its winning line."""
         return self.combined.read()
 
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        return materialize(parse_lines(lines, file_layouts(self._read_files(), self._calendar)))
+
+    def _retry_waiting_lines(self) -> None:
+        if not self.rejects.folders([None]):
+            return
+        waiting = self.rejects.read([None]).join(self._read_files(), "file_id", "semi").select(*LINE_COLUMNS)
+        if waiting.isEmpty():
+            return
+        parsed = self._parse(waiting)
+        # The pitches go first: once a line has left the rejects, nothing brings it back.
+        self._merge_pitches(accepted(parsed))
+        self.rejects.replace_groups(KeySet.of(parsed, ["line_id"]), rejected(parsed))
+
     def _merge_pitches(self, copies: DataFrame) -> None:
         games = KeySet.of(copies, ["game_pk"])
         if self.combined.exists():
