@@ -1,15 +1,25 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.operators.groups import keep_first
-from moundwatch.session import fresh_folder
+from moundwatch.operators.lookups import MAX_BROADCAST_BYTES
+from moundwatch.session import fresh_folder, max_broadcast_rows
 
 ROW = "row"
 _ROWS_PER_TASK = 250_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scopes = threading.local()
+_writes_lock = threading.Lock()
+# For each session with writes under way: their number, and its own value of the setting that they switch on.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+
 
 def doc_id() -> Column:
     """The `doc_id` column as a long."""
@@ -29,22 +39,50 @@ def digest(value: Column) -> Column:
 def stored(rows: DataFrame, purpose: str, n_input_rows: int | None = None) -> DataFrame:
     """Write `rows` to a new table in the shared folder, where they outlive any executor, and read them back.
 
-    The table goes when the application ends. Nothing can need the shuffle files of the write again, so Spark is told
-    to free them at once. Shuffles are sized for the corpus; a step that works on far fewer `n_input_rows` can say so,
-    and is not cut into as many crumbs.
+    The table lies in a `scratch_folder`. Nothing can need the shuffle files of the write again, so Spark is told to
+    free them at once. Shuffles are sized for the corpus; a step that works on far fewer `n_input_rows` can say so, and
+    is not cut into as many crumbs.
     """
     spark = rows.sparkSession
     if n_input_rows is not None:
         rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, n_input_rows // _ROWS_PER_TASK))
-    path, before = fresh_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    path = scratch_folder(spark, purpose)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path, mode="append", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one. It goes at the end of this thread's `scratch_scope`, or of the program."""
+    path = fresh_folder(spark, purpose)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    getattr(_scopes, "made", []).append((file_system, folder))
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the `with` block when the block ends."""
+    outer, _scopes.made = getattr(_scopes, "made", []), []
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(rows.schema).parquet(path)
+        made, _scopes.made = _scopes.made, outer
+        for file_system, folder in made:
+            file_system.delete(folder, True)
+
+
+def join_side(table: DataFrame) -> DataFrame:
+    """A `stored` table, marked for broadcast if its rows and bytes allow, and else for a shuffle.
+
+    Left to itself, Spark would go by the size of the compressed files, which can hide millions of rows.
+    """
+    limit, size = max_broadcast_rows(table.sparkSession), F.octet_length(F.struct("*").cast("string"))
+    is_small = table.count() <= limit and table.agg(F.zeroifnull(F.sum(size))).first()[0] <= MAX_BROADCAST_BYTES
+    return table.hint("broadcast" if is_small else "merge")
 
 
 def wrapped(rows: DataFrame, *working: Column) -> DataFrame:
@@ -82,3 +120,25 @@ def running_sums(amounts: Column) -> Column:
         return F.transform(sums, lambda value, index: value + F.coalesce(F.get(sums, index - reach), F.lit(0)))
 
     return F.aggregate(steps, amounts.cast("array<long>"), add_earlier)
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Spark would otherwise compute `value` wherever it is named, even for each element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _writes_lock:
+        n_writes, before = _writes.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _writes[spark] = n_writes + 1, before
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            n_writes, before = _writes.pop(spark)
+            if n_writes > 1:
+                _writes[spark] = n_writes - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
