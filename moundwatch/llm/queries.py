@@ -1,15 +1,20 @@
 """The corpus operators with production settings, on the tables of a data folder."""
 
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.llm.chats import format_chats
+from moundwatch.llm.collocations import mine_phrases, top_phrases
+from moundwatch.llm.frames import join_side, stored
 from moundwatch.llm.mixing import mix_sources
 from moundwatch.llm.near_duplicates import find_near_duplicates
 from moundwatch.llm.neighbours import PermutationIndex
 from moundwatch.llm.packing import pack_documents
+from moundwatch.llm.personal_data import find_personal_data
+from moundwatch.llm.personal_formats import FORMATS
 from moundwatch.llm.quality import judge_quality, learn_quality_rules
 from moundwatch.llm.repeats import remove_repeats
 from moundwatch.llm.secret_examples import starter_findings
@@ -17,10 +22,12 @@ from moundwatch.llm.secret_scan import scan_secrets, train_secret_forest
 from moundwatch.llm.token_counts import count_tokens
 from moundwatch.llm.tokenizing import tokenizer_file
 from moundwatch.llm.url_rules import RULE_SCHEMA, judge_urls
+from moundwatch.llm.vector_codes import Codebooks
 from moundwatch.operators.lookups import literal_table
 from moundwatch.sources.datasets import read_dataset
 
 CONTEXT_TOKENS = 1024
+PHRASES_PER_LANGUAGE = 2000
 # Host, path and verdict of the crawl's URL rules.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -113,3 +120,37 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged conversations that no other one continues, as ChatML text with the spans to train on."""
     chats = format_chats(read_dataset(spark, data_dir, "conversations"))
     return chats.withColumn("loss_spans", F.to_json("loss_spans"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its error, its label's total error and the codebooks' checksum."""
+    embeddings = read_dataset(spark, data_dir, "embeddings")
+    codebooks = Codebooks.fit(embeddings)
+    coded = codebooks.encode(embeddings.select("vec_id", "embedding", F.struct("label").alias("label")))
+    coded = stored(coded.drop("embedding"), "vector-codes")
+    by_label = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    checksum = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    code, checksum = F.lower(F.hex("code")).alias("code"), F.lit(checksum).alias("codebooks_sha256")
+    return coded.join(join_side(by_label), "label").select("vec_id", code, "error", "label_error", checksum)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a checksum of what has a strict format, and all that was found."""
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("base_spans.kind", lambda own: own == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_dataset(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *map(count_of, FORMATS),
+        F.sha2(written("base_spans"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    return top_phrases(mine_phrases(read_dataset(spark, data_dir, "documents")), PHRASES_PER_LANGUAGE)

@@ -69,3 +69,36 @@ SELECT conv_id, part, count(*)::INT AS n_turns, string_agg(whole, '' ORDER BY pl
                        FILTER (role = 'assistant'), '') || ']' AS loss_spans
 FROM located GROUP BY conv_id, part
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS w
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (SELECT lang, size, unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)])
+                 AS phrase
+          FROM pieces, range(1, 4) AS sizes(size))
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS w, f AS a FROM counts WHERE size > 1 AND f >= 10
+), around AS (
+    SELECT lang, unnest([w[1] || ' ' || w[2], w[2] || ' ' || w[3]]) AS phrase, a FROM candidates WHERE len(w) = 3
+), cuts AS (
+    SELECT own.lang, own.phrase, own.a, w, unnest(range(1, len(w))) AS k FROM candidates own
+    ANTI JOIN around ON own.lang = around.lang AND own.phrase = around.phrase AND 100 * around.a >= 50 * own.a
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(w[:k], ' ')
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(w[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -21,6 +21,7 @@ STATED = {
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.url_verdicts: queries_sql.URL_VERDICTS,
     queries.formatted_chats: queries_sql.FORMATTED_CHATS,
+    queries.collocations: queries_sql.COLLOCATIONS,
 }
 
 
