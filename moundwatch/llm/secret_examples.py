@@ -30,12 +30,15 @@ _FORMATS = (
     ("sk_live_", _ALPHANUMERIC, 24),
     ("xoxb-", _ALPHANUMERIC + string.digits * 4 + "---", 50),
 )
-_CREDENTIAL_NAMES = "password passwd pwd db_password secret client_secret token auth_token api_key apiKey".split()
+_PASSWORD_NAMES = "password passwd pwd db_password secret client_secret".split()
+_CREDENTIAL_NAMES = [*_PASSWORD_NAMES, "token", "auth_token", "api_key", "apiKey"]
+_MISLEADING_NAMES = "key sort_key keywords max_tokens token_type tokenizer auth_mode passengers password_length".split()
 _IDENTIFIER_NAMES = "sha1 sha256 md5 checksum digest commit revision etag integrity id request_id order".split()
 _PLAIN_NAMES = "name title class file host module output region source".split()
 _PLACEHOLDERS = (
     "<your-token-here> ${DB_PASSWORD} {{client_secret}} YOUR_API_KEY_HERE xxxxxxxxxxxxxxxxxxxx ************ changeme "
-    "os.environ[ process.env.AUTH_TOKEN read_secret() settings.SECRET_KEY 0000000000000000 placeholder required"
+    "os.environ[ process.env.AUTH_TOKEN read_secret() settings.SECRET_KEY 0000000000000000 placeholder required "
+    "$PASSWORD %s {} **** ... true False null None str [REDACTED] input( getpass.getpass() self.password"
 ).split()
 _WORDS = (
     "about account after application because between build client connection default garden handler information "
@@ -66,8 +69,10 @@ class _FindingMaker(random.Random):
         if self.random() < 0.35:
             prefix, alphabet, length = self.choice(_FORMATS)
             alphabet += string.digits * self.choice((0, 0, 2, 5))
-            value = prefix + self._string(alphabet, length, length) if self.random() < 0.9 else self._private_key()
+            value = prefix + self._string(alphabet, length, length) if self.random() < 0.8 else self._private_key()
             return self.choice((assigned, ("", ""), ("", ""))), self._with_stray_word(value)
+        if self.random() < 0.4:
+            return self._password()
         values = (
             self._string(_HEX, 12, 24),
             self._string(_HEX, 24, 64),
@@ -82,8 +87,17 @@ class _FindingMaker(random.Random):
         return self.choice((assigned,) * 12 + others), self._with_stray_word(self.choice(values))
 
     def _private_key(self) -> str:
-        kind = self.choice(("", "RSA ", "EC ", "OPENSSH "))
-        return f"-----BEGIN {kind}PRIVATE KEY-----\n{self._string(_BASE64, 48, 300)}\n-----END {kind}PRIVATE KEY-----"
+        label = self.choice(("{}", "RSA {}", "EC {}", "OPENSSH {}", "PGP {} BLOCK")).format("PRIVATE KEY")
+        encrypted = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{self._string(_HEX.upper(), 32, 32)}", ""]
+        body = [self._string(_BASE64, 64, 64) for _ in range(self.choice((1, 3, 8, 25)))]
+        lines = [f"-----BEGIN {label}-----", *self.choice(([], [], encrypted)), *body, f"-----END {label}-----"]
+        return self.choice(("\n", "\n", "\\n")).join(lines)
+
+    def _password(self) -> tuple[tuple[str, str], str]:
+        """Any characters and any length, where the name leaves no doubt."""
+        signs = self.choice(("", "!#$%&*?:", string.punctuation.translate(str.maketrans("", "", "\"'`\\/<>"))))
+        value = self._string(_ALPHANUMERIC + signs, *self.choice(((5, 8), (7, 12), (12, 40), (40, 900))))
+        return self.choice((self._assignment(_PASSWORD_NAMES),) * 5 + (("ftp://app:", "@files.invalid"),)), value
 
     def _with_stray_word(self, value: str) -> str:
         """Now and then a random string spells a short word, and is no less of a secret for it."""
@@ -92,7 +106,7 @@ class _FindingMaker(random.Random):
     def _look_alike(self) -> tuple[tuple[str, str], str]:
         bare, plain, credential = ("", ""), self._assignment(_PLAIN_NAMES), self._assignment(_CREDENTIAL_NAMES)
         identifier, mentioned = self._assignment(_IDENTIFIER_NAMES), (f"{self.choice(_IDENTIFIER_NAMES)} ", "")
-        prefix, _, length = self.choice(_FORMATS)
+        (prefix, _, length), misleading = self.choice(_FORMATS), self._assignment(_MISLEADING_NAMES)
         kinds = (
             ((identifier, mentioned, bare), self._string(_HEX, 16, 64)),
             ((identifier, mentioned), self._string(_BASE64, 20, 88)),
@@ -102,14 +116,26 @@ class _FindingMaker(random.Random):
             ((plain, bare), self.choice("-_/").join([*self.choices(_WORDS, k=3), self._string(string.digits, 1, 8)])),
             ((plain, bare), self.choice((str.lower, str.upper))(self._words(self.randint(2, 4), ""))),
             ((credential,), self.choice(_PLACEHOLDERS)),
+            ((credential,), self.choice(("${@}", "$@", "{{@}}", "<@>")).replace("@", self._variable_name())),
             ((credential, bare), self.choice((prefix + self.choice("xX0") * length, self.choice(_WORDS)))),
+            ((misleading,), self.choice((self._words(self.randint(1, 2), "_"), self._string(string.digits, 1, 5)))),
+            ((credential, misleading), self._words(self.randint(2, 7), " ").capitalize()),
+            ((misleading, ("password: ", ""), ("mailto:", "@mail.invalid")), self._invented_word()),
         )
         settings, value = self.choice(kinds)
         return self.choice(settings), value
 
     def _assignment(self, names: list[str]) -> tuple[str, str]:
         name, quote = self.choice((str, str, str.upper))(self.choice(names)), self.choice(("", "", '"', "'"))
-        return name + self.choice(("=", " = ", ": ", '": ')) + quote, quote
+        if self.random() < 0.08:
+            return f"<{name}>", f"</{name}>"
+        return name + self.choice(("=", " = ", ": ", '": ', " => ", " := ")) + quote, quote
+
+    def _variable_name(self) -> str:
+        return "_".join(self._invented_word() for _ in range(self.randint(1, 3))).upper()
+
+    def _invented_word(self) -> str:
+        return self.choice((str, str, str.capitalize))(self._string(string.ascii_lowercase, 1, 9))
 
     def _string(self, alphabet: str, shortest: int, longest: int) -> str:
         return "".join(self.choices(alphabet, k=self.randint(shortest, longest)))

@@ -6,22 +6,44 @@ from pyspark.sql import functions as F
 # How many characters on each side of a candidate count as its neighbourhood.
 CONTEXT_CHARS = 48
 
-_SHAPES = "|".join(
-    (
-        # A private key in PEM armour
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{16,}+)*+"
-        r"(?:[A-Za-z0-9+/=\s]{0,20}-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        # The password in a URL
-        r"(?<=:)[^\s:/@]{6,64}+(?=@)",
-        # A value assigned to a name
-        r"""(?=[^\s"'/=])(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"',;:?&]{8,512}+(?![^\s"',;&])""",
-        # A JSON web token, or any long token with a digit or an inner capital
-        r"(?<![\w+/-])(?=[\w+/-]{16})"
-        r"(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?=[A-Za-z_+/-]*?(?:[0-9]|[a-z][A-Z])|[A-Z]{16})[\w+/-]++(?:==?+(?!\S))?)",
-    )
+# No pattern limits the length of a value. Each is possessive and cannot run past the next place where it could start
+# again, unless it then matches, so any text is scanned in linear time.
+_KEY_LABEL = r"[A-Z0-9 ]*?PRIVATE KEY(?: BLOCK)?-----"
+# A private key from BEGIN to END, whatever lies between. Where the END is missing, its headers and lines of Base64.
+_ARMOUR = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+    r"|(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/]++=++))*+)"
 )
-# The two assertions in front spare nearly every position of a text from trying the shapes.
-CANDIDATE = rf"(?<![A-Za-z0-9])(?=\S{{7}})(?:{_SHAPES})"
+_CREDENTIAL_NAME = r"(?<=(?i:pass|pwd|secret|token|key|credential|auth(?!or(?!i[sz])))[\w-]{0,24})"
+_ASSIGNS = r"""(?:\\?["'])?+\s*+(?::=|=>|[=:](?![=:]))"""
+_SCHEME = r"(?:(?i:bearer|basic|token) ++)?+"
+# After the name of a credential, a value is taken whole, whatever it holds. Each entry is what leads to such a value,
+# and the value: in escaped quotes, in quotes, between tags, or up to a space or the next parameter.
+_NAMED_VALUES = (
+    (rf'{_ASSIGNS}\s*+\\"{_SCHEME}', r'[^\\\n]++(?=\\")'),
+    *((rf"{_ASSIGNS}\s*+{quote}{_SCHEME}", rf"(?:[^{quote}\\\n]++|\\.)++(?={quote})") for quote in "\"'`"),
+    (r">\s*+", r"[^<>]++(?=</)"),
+    (rf"{_ASSIGNS}[ \t]*+{_SCHEME}", r"""(?![>\\])(?:[^\s"'`,;&]++|[,;&](?![\s"']|\w++=|$))++"""),
+)
+_URL_USER = r"://[^\s:/@]{0,15}+:"
+_ANYWHERE = (
+    _ARMOUR,
+    # A password before the host that it opens
+    r"(?<=:)[^\s:/@]++(?=@)",
+    # A value assigned to any name
+    r"""(?=[^\s"'/=])(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"',;:?&=]{8,}+=*+(?![^\s"',;&])""",
+    # A JSON web token, or any long token with a digit or an inner capital
+    r"(?<![\w+/-])(?=[\w+/-]{16})"
+    r"(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?=[A-Za-z_+/-]*?(?:[0-9]|[a-z][A-Z])|[A-Z]{16})[\w+/-]++(?:==?+(?!\S))?)",
+)
+_NAMED = "|".join(f"{lead}(?:{_ARMOUR}|{value})" for lead, value in _NAMED_VALUES)
+# A match is a candidate, perhaps after a `LEAD`. The first assertions spare nearly every position from trying more.
+CANDIDATE = (
+    rf"""(?<=\w)(?=\\?["']?\s*+[=:>]){_CREDENTIAL_NAME}(?:{_NAMED})"""
+    rf"""|{_URL_USER}[^\s/"'<>]+(?=@)"""
+    rf"""|(?<![A-Za-z0-9])(?:(?<=:)|(?=\S{{8}}))(?:{"|".join(_ANYWHERE)})"""
+)
+LEAD = rf"\A(?:{'|'.join([_URL_USER, *(lead for lead, _ in _NAMED_VALUES)])})"
 
 # How well-known kinds of credential begin.
 _KNOWN_FORMAT = r"^(?:A[KS]IA|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[sr]k_live_|sk-|AIza|hf_|npm_|eyJ|-----BEGIN)"
@@ -33,8 +55,14 @@ _DICTIONARY = (
     "replace request required response sample secret server service session setting string system test text token "
     "type update user value version with xxxx your"
 ).split()
-# Neighbouring words that speak for a credential, for a harmless identifier, and for an example.
-_CREDENTIAL_WORDS = "pass|pwd|secret|token|key|credential|auth|bearer"
+# Whole values that stand for something else: a slot in a template, a variable, a call, a row of stars or a keyword.
+_STAND_IN = (
+    r"^(?:<[\w -]+>|\$?\{+[\w .:-]*\}+|\$[A-Z_]+|%s|[a-z_]++(?:\.[A-Za-z_]++)*+[(\[][\w.]*[)\]]?|[*.xX]+|\[[A-Z]+\]"
+    r"|(?i:true|false|yes|no|nil|null|none|str|bool|int))$"
+)
+# Neighbouring words that speak for a password, for any credential, for a harmless identifier, and for an example.
+_PASSWORD_WORDS = "password|passwd|passphrase|pwd|(?<![a-z])pass(?![a-z])|secret"
+_CREDENTIAL_WORDS = "pass|pwd|secret|token|key|credential|auth|bearer|basic"
 _IDENTIFIER_WORDS = r"sha\d|md5|hash|digest|checksum|commit|revision|etag|uuid|(?<![a-z])id\b|version|integrity|order"
 _EXAMPLE_WORDS = r"example(?!\.)|sample|placeholder|dummy|fake|replace"
 # Paths that tend to hold examples and checksums, and paths that tend to hold settings.
@@ -53,22 +81,28 @@ def candidate_features(finding: Column) -> dict[str, Column]:
         return F.regexp_count(value, F.lit(pattern)) / length
 
     def named_by(words: str) -> Column:
-        return before.rlike(rf"(?:{words})\w*(?:\W{{1,5}}| is\W{{1,3}})$")
+        return before.rlike(rf"(?:{words})\w*(?:\W+| is\W+)$")
 
+    opens_host = before.rlike(r"://\S*:$") & after.startswith("@")
     features = {
         "length": length,
         "digit_share": rate("[0-9]"),
         "capital_share": rate("[A-Z]"),
         "punctuation_share": rate(r"[-_./ ]"),
+        "space_share": rate(r"\s"),
         "template_share": rate(r"[<>{}()\[\]*]|[^\x00-\x7F]"),
         "letter_digit_transitions": rate("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "case_transitions": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "repeat_transitions": rate(r"(.)(?=\1{5})"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(_DICTIONARY), "")) / length,
         "known_format": value.rlike(_KNOWN_FORMAT),
+        "stand_in": value.rlike(_STAND_IN),
+        "plain_words": value.rlike("^[A-Z]?[a-z]{0,15}+(?:[ _-][a-z]++)*+$"),
+        "enclosed": before.rlike("""["'`>]$""") & after.rlike(r"""^\\?["'`<]"""),
         "example_path": path.rlike(_EXAMPLE_PATHS),
         "settings_path": path.rlike(_SETTINGS_PATHS),
-        "credential_word_before": named_by(_CREDENTIAL_WORDS) | (before.rlike(r"://\S*:$") & after.startswith("@")),
+        "password_word_before": before.rlike(rf"(?:{_PASSWORD_WORDS})\W+$") | opens_host,
+        "credential_word_before": named_by(_CREDENTIAL_WORDS) | opens_host,
         "identifier_word_before": named_by(_IDENTIFIER_WORDS),
         "example_word_near": F.concat_ws(" ", before, after).rlike(_EXAMPLE_WORDS),
     }

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwatch.llm import frames
-from moundwatch.llm.secret_features import CANDIDATE, candidate_features
+from moundwatch.llm.secret_features import CANDIDATE, LEAD, candidate_features
 from moundwatch.models.mllib_export import exported_nodes
 from moundwatch.models.scorers import Node
 
@@ -70,9 +70,9 @@ def scan_secrets(
     A finding has its `start` and `stop` in code points from 0, the forest's `score`, and `is_secret`, which holds from
     `threshold` on. It never holds the candidate itself. `path` names a column with the document's path or origin.
 
-    A null text has no findings and stays null, a null path is empty, and a long text is scanned whole. Every row is
-    scanned on its own and returned, also repeats and rows without an id, with all its columns; those named like a
-    result are replaced. An empty table gives an empty result.
+    A null text has no findings and stays null, and a null path is empty. A long text is scanned whole, and a secret of
+    any length is masked whole. Every row is scanned on its own and returned, also repeats and rows without an id, with
+    all its columns; those named like a result are replaced. An empty table gives an empty result.
     """
     return frames.unwrapped(_scanned(docs, forest, path, threshold, mask), "findings", "n_secrets", "redacted")
 
@@ -108,11 +108,15 @@ def _scanned(docs: DataFrame, forest: Sequence[Node], path: str | None, threshol
     rows = rows.withColumn("gaps", F.when(n_values > 0, F.split("text", CANDIDATE)).otherwise(F.array(F.lit(""))))
     before, after = F.slice("gaps", 1, n_values).alias("before"), F.slice("gaps", 2, n_values).alias("after")
     previous = F.slice(F.array_prepend("values", ""), 1, n_values).alias("previous")
-    rows = rows.withColumn("candidates", F.arrays_zip(previous, before, F.col("values").alias("value"), after))
+
+    def without_lead(match: Column) -> Column:
+        lead, value = F.regexp_extract(match["values"], LEAD, 0), F.regexp_replace(match["values"], LEAD, "")
+        return match.withField("lead", lead).withField("value", value)
 
     def describe(candidate: Column) -> Column:
-        # A long name can be a candidate itself, and is still the neighbour of its value.
-        in_context = candidate.withField("before", F.concat(candidate["previous"], candidate["before"]))
+        # A long name can be a candidate itself, and is still the neighbour of its value, across any spacing.
+        lead = F.regexp_replace(candidate["lead"], r"\s+", " ")
+        in_context = candidate.withField("before", F.concat(candidate["previous"], candidate["before"], lead))
         features = candidate_features(in_context.withField("path", F.col("path")))
         return F.struct(*(feature.alias(name) for name, feature in features.items()))
 
@@ -123,11 +127,13 @@ def _scanned(docs: DataFrame, forest: Sequence[Node], path: str | None, threshol
         return span.withField("score", score).withField("is_secret", score >= threshold)
 
     def rewrite(candidate: Column, score: Column) -> Column:
-        return F.concat(F.when(score >= threshold, mask).otherwise(candidate["value"]), candidate["after"])
+        value = F.when(score >= threshold, mask).otherwise(candidate["value"])
+        return F.concat(candidate["lead"], value, candidate["after"])
 
+    rows = rows.withColumn("candidates", F.transform(F.arrays_zip(previous, before, "values", after), without_lead))
     rows = rows.withColumn("features", F.transform("candidates", describe))
     rows = rows.withColumn("scores", forest_scores(forest, "features"))
-    stops = frames.running_sums(F.transform("candidates", lambda c: F.length(c["before"]) + F.length(c["value"])))
+    stops = frames.running_sums(F.transform("candidates", lambda c: F.length(c["before"]) + F.length(c["values"])))
     n_secrets = F.size(F.filter("scores", lambda score: score >= threshold))
     rewritten = F.concat(F.col("gaps")[0], F.array_join(F.zip_with("candidates", "scores", rewrite), ""))
     return rows.select(
