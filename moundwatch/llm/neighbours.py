@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by a permutation index.
 
-The vectors are dealt by id into shards of bounded size, so a much-copied vector crowds none of them. Each shard has
-its own pivot inverted files. Blocks of queries visit every shard, rank its vectors by footrule distance, and measure
-the true distance to the best few only.
+The leading pivots are homes, and each vector lives in the list of the nearest one. A long list is dealt by id into
+shards of bounded size, each with its own pivot inverted files. A query visits only the lists of its nearest homes, ranks
+their vectors by footrule distance, and measures the true distance to the best of them. How many homes and how many
+vectors is set by what the exact neighbours of a sample of the queries would have needed.
 """
 
 import json
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,44 +18,72 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwatch.llm.frames import stored
+from moundwatch.llm.arrays import binary_array
+from moundwatch.llm.frames import join_side, stored
 from moundwatch.llm.permutations import InvertedFiles, nearest_pivots, smallest, spread_pivots
 from moundwatch.operators.groups import keep_first, top_per_group
 from moundwatch.operators.lookups import literal_table
 
-_HEADER_SCHEMA = "n_shards long, dimensions int, pivots binary, settings string"
-_SHARD_SCHEMA = "shard long, ids binary, vectors binary, bounds binary, members binary, ranks binary"
+_LIST = ["length", "home"]
+_HEADER_SCHEMA = "spaces array<struct<length int, pivots binary, list_sizes array<long>>>, settings string"
 _SHARD_TYPES = {"ids": "<i8", "vectors": "<f8", "bounds": "<i4", "members": "<i4", "ranks": "<i2"}
-_HIT_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_SHARD_SCHEMA = "length int, home long, shard long, " + ", ".join(f"{name} binary" for name in _SHARD_TYPES)
+_ROUTED_SCHEMA = "id long, vector array<double>, length int, prefix binary, home long, probe long"
+_HIT_SCHEMA = "length int, query_id long, vec_id long, score double, probe long, depth double"
+_ROWS_PER_STEP = 512
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """`n_pivots` are chosen from `pivot_sample` vectors drawn by hash, and a vector is posted under `prefix_length`.
+    """Up to `n_pivots` are chosen from `pivot_sample` vectors drawn by hash; a vector is posted under `prefix_length`.
 
-    A shard holds about `shard_bytes` of vectors and postings, and a task answers about `block_queries` queries on it.
+    There is a home for about every `list_rows` vectors, as long as pivots last. A shard holds about `shard_bytes` of
+    vectors and postings, and a task answers about `block_queries` queries on it. A search is tuned to `target_recall`
+    on at most `tuning_queries` drawn by hash; a length of which those hold only some, and under `min_tuning_queries`,
+    is searched exactly.
     """
 
     n_pivots: int = 1024
     pivot_sample: int = 2048
     prefix_length: int = 128
+    list_rows: int = 1024
     shard_bytes: int = 8 * 2**20
     block_queries: int = 4096
+    target_recall: float = 0.97
+    tuning_queries: int = 200
+    min_tuning_queries: int = 30
     seed: int = 0
 
 
+class Effort(NamedTuple):
+    """A query visits its `n_probes` nearest homes, and measures the best `rerank_share` of each shard there."""
+
+    n_probes: int
+    rerank_share: float
+
+
+EXACT = Effort(2**15, 1.0)
+
+
+class _Space(NamedTuple):
+    """The pivots for the vectors of one length, and how many vectors live with each of the leading ones."""
+
+    pivots: np.ndarray
+    list_sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """An index of all usable rows of a table with `vec_id` and `embedding`.
 
-    Rows without an id take no part, nor do vectors that are null, empty or zero, hold a null or non-finite component,
-    or differ in length from most others. Of rows with one id, the smallest vector counts. Other columns are ignored.
-    The same holds for queries, and an empty table on either side gives an empty result.
+    Vectors of each length are indexed apart, and a query is answered from those of its own length. Rows without an id
+    take no part, nor do vectors that are null, empty or zero, or hold a null or non-finite component. Of rows with one
+    id, the smallest vector counts. Other columns are ignored. The same holds for queries, and an empty table on either
+    side gives an empty result.
     """
 
     shards: DataFrame
-    n_shards: int
-    pivots: Broadcast[np.ndarray]
+    spaces: Broadcast[dict[int, _Space]]
     settings: IndexSettings
 
     @classmethod
@@ -61,26 +91,29 @@ class PermutationIndex:
         """Choose the pivots and post every vector. The index lasts as long as the application, unless it is saved."""
         if not 1 <= settings.prefix_length <= settings.n_pivots < 2**15:
             raise ValueError("There must be fewer than 32,768 pivots, and no fewer than a prefix holds.")
-        vectors = stored(_usable(embeddings), "vectors")
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        dimensions, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == dimensions)
-        sample = vectors.orderBy(F.xxhash64(F.lit(settings.seed), "id")).limit(settings.pivot_sample).toArrow()
-        pivots = spread_pivots(_matrix(sample, dimensions), settings.n_pivots)
-        pivots = embeddings.sparkSession.sparkContext.broadcast(pivots)
+        vectors, share = stored(_usable(embeddings), "vectors"), embeddings.sparkSession.sparkContext.broadcast
+        sample = dict(_by_length(_drawn(vectors, settings.pivot_sample, settings.seed).toArrow()))
+        spaces = {}
+        for length, n_vectors in vectors.where(F.col("length").isin(*sample)).groupBy("length").count().collect():
+            pivots = spread_pivots(_matrix(sample[length]), settings.n_pivots)
+            n_homes = min(math.ceil(n_vectors / settings.list_rows), len(pivots))
+            spaces[length] = _Space(pivots, np.zeros(n_homes, dtype=np.int64))
 
         def post(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("id")
-            matrix = _matrix(rows, dimensions)
-            files = InvertedFiles.post(nearest_pivots(matrix, pivots.value, settings.prefix_length), len(pivots.value))
-            parts = {"ids": rows["id"].to_numpy(), "vectors": matrix, **files._asdict()}
+            files = InvertedFiles.post(_prefixes(rows), settings.n_pivots)
+            parts = {"ids": rows["id"].to_numpy(), "vectors": _matrix(rows), **files._asdict()}
             packed = {name: [parts[name].astype(kind, copy=False).tobytes()] for name, kind in _SHARD_TYPES.items()}
-            return pa.table({"shard": rows["shard"][:1]} | packed)
+            return pa.table({name: rows[name][:1] for name in (*_LIST, "shard")} | packed)
 
-        n_shards = max(1, math.ceil(n_vectors * (8 * dimensions + 6 * settings.prefix_length) / settings.shard_bytes))
-        dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
-        shards = stored(dealt.groupBy("shard").applyInArrow(post, _SHARD_SCHEMA), "permutation-index")
-        return cls(shards, n_shards, pivots, settings)
+        homed = stored(_routed(vectors, share(spaces), settings, {}, Effort(1, 0.0), 0), "homed-vectors")
+        lists = stored(homed.groupBy(_LIST).count(), "pivot-lists")
+        for length, home, n_vectors in lists.where(F.col("length").isin(*spaces)).collect():
+            spaces[length].list_sizes[home] = n_vectors
+        n_shards = F.ceil(F.col("count") * (8 * F.col("length") + 6 * settings.prefix_length) / settings.shard_bytes)
+        dealt = homed.join(join_side(lists), _LIST).withColumn("shard", F.pmod(F.xxhash64("id"), n_shards))
+        shards = dealt.groupBy(*_LIST, "shard").applyInArrow(post, _SHARD_SCHEMA)
+        return cls(stored(shards, "permutation-index"), share(spaces), settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -88,65 +121,146 @@ class PermutationIndex:
         header = spark.read.schema(_HEADER_SCHEMA).parquet(f"{path}/header").first()
         if header is None:
             raise ValueError(f"The index at {path} was not saved to the end.")
-        pivots = spark.sparkContext.broadcast(np.frombuffer(header.pivots, "<f8").reshape(-1, header.dimensions))
+        spaces = {
+            length: _Space(np.frombuffer(pivots, "<f8").reshape(-1, length), np.array(list_sizes))
+            for length, pivots, list_sizes in header.spaces
+        }
         shards = spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
-        return cls(shards, header.n_shards, pivots, IndexSettings(**json.loads(header.settings)))
+        return cls(shards, spark.sparkContext.broadcast(spaces), IndexSettings(**json.loads(header.settings)))
 
     def save(self, path: str) -> None:
         """Write the index to a new folder for later jobs. The header goes last, so half an index cannot be loaded."""
-        pivots = self.pivots.value
-        header = (self.n_shards, pivots.shape[1], pivots.astype("<f8").tobytes(), json.dumps(asdict(self.settings)))
+        spaces = [
+            (length, space.pivots.astype("<f8").tobytes(), space.list_sizes.tolist())
+            for length, space in self.spaces.value.items()
+        ]
+        header = literal_table(self.shards.sparkSession, [(spaces, json.dumps(asdict(self.settings)))], _HEADER_SCHEMA)
         self.shards.write.parquet(f"{path}/shards", compression="zstd")
-        literal_table(self.shards.sparkSession, [header], _HEADER_SCHEMA).write.parquet(f"{path}/header")
+        header.write.parquet(f"{path}/header")
 
-    def search(self, queries: DataFrame, k: int = 10, rerank_share: float = 0.1, min_rerank: int = 200) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, effort: Effort | None = None) -> DataFrame:
         """Each query's `k` nearest vectors found, other than its own id: `query_id`, `rank`, `vec_id` and `score`.
 
-        The score is the exact Euclidean distance, and ties go to the smaller id. Of each shard, the best `rerank_share`
-        by footrule are measured, and at least `min_rerank`. A share of 1 makes the search exact.
+        The score is the exact Euclidean distance, and ties go to the smaller id. Without an `effort`, it is set by
+        `tune`. However small it is, a query gets `k` answers if there are as many vectors of its length.
         """
-        pivots, prefix_length, dimensions = self.pivots, self.settings.prefix_length, self.pivots.value.shape[1]
-
-        def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-            if not (shard.num_rows and block.num_rows):
-                return _HIT_SCHEMA.empty_table()
-            parts = {name: np.frombuffer(shard[name][0].as_py(), kind) for name, kind in _SHARD_TYPES.items()}
-            ids, vectors = parts.pop("ids"), parts.pop("vectors").reshape(-1, dimensions)
-            files, matrix, hits = InvertedFiles(**parts), _matrix(block, dimensions), []
-            n_rerank = max(k + 1, min_rerank, math.ceil(rerank_share * len(ids)))
-            prefixes = nearest_pivots(matrix, pivots.value, prefix_length)
-            for query_id, query, prefix in zip(block["id"].to_numpy(), matrix, prefixes, strict=True):
-                candidates = smallest(files.footrule(prefix, len(ids)), n_rerank)
-                candidates = candidates[ids[candidates] != query_id]
-                scores = np.sqrt(((vectors[candidates] - query) ** 2).sum(axis=1))
-                best = smallest(scores, k)
-                hits.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
-            return pa.table([np.concatenate(column) for column in zip(*hits, strict=True)], schema=_HIT_SCHEMA)
-
-        asked = stored(_usable(queries).where(F.size("vector") == dimensions), "queries")
-        n_blocks = max(1, math.ceil(asked.count() / self.settings.block_queries))
-        visitors = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-        visitors = visitors.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.n_shards - 1))))
-        hosts = self.shards.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1))))
-        tiles = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
-        hits = tiles.applyInArrow(answer, "query_id long, vec_id long, score double")
-        nearest = top_per_group(hits, ["query_id"], ["score", "vec_id"], k)
+        asked = stored(_usable(queries), "queries")
+        nearest = self._nearest(asked, k, {} if effort else self._tuned(asked, k), effort or EXACT)
         return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
-    def recall(self, queries: DataFrame, k: int = 10, **options: float) -> float | None:
-        """The share of the true `k` nearest that `search` finds with these options, or None if there are none."""
-        exact = self.search(queries, k, rerank_share=1.0).select("query_id", "vec_id")
-        compared = exact.join(self.search(queries, k, **options), exact.columns, "left")
+    def tune(self, queries: DataFrame, k: int = 10) -> dict[int, Effort]:
+        """For each length, the effort that finds the target share of the sampled queries' true neighbours."""
+        return self._tuned(stored(_usable(queries), "queries"), k)
+
+    def recall(self, queries: DataFrame, k: int = 10, effort: Effort | None = None) -> float | None:
+        """The share of the true `k` nearest that `search` finds, or None if there are none."""
+        exact = self.search(queries, k, EXACT).select("query_id", "vec_id")
+        compared = exact.join(self.search(queries, k, effort), exact.columns, "left")
         return compared.agg(F.avg(F.col("rank").isNotNull().cast("double"))).first()[0]
 
+    def _tuned(self, asked: DataFrame, k: int) -> dict[int, Effort]:
+        """Half of the allowed misses may lie with homes that are too far, and half too deep in the footrule order."""
+        sample = stored(_drawn(asked, self.settings.tuning_queries, ~self.settings.seed), "tuning-queries")
+        truths = dict(_by_length(self._nearest(sample, k, {}, EXACT).toArrow()))
+        level, efforts = (1 + self.settings.target_recall) / 2, {}
+        for length, n_asked in asked.where(F.col("length").isin(*truths)).groupBy("length").count().collect():
+            if len(truths[length]["query_id"].unique()) >= min(n_asked, self.settings.min_tuning_queries):
+                probe, depth = (np.quantile(truths[length][name], level, method="higher") for name in ("probe", "depth"))
+                efforts[length] = Effort(int(probe) + 1, float(depth))
+        return efforts
+
+    def _nearest(self, asked: DataFrame, k: int, efforts: Mapping[int, Effort], default: Effort) -> DataFrame:
+        visits = stored(_routed(asked, self.spaces, self.settings, efforts, default, k + 1), "visits")
+        n_blocks = F.ceil(F.count("*") / self.settings.block_queries).alias("n_blocks")
+        last_shards = self.shards.groupBy(_LIST).agg(F.max("shard").alias("last_shard"))
+        tiling = join_side(stored(visits.groupBy(_LIST).agg(n_blocks).join(last_shards, _LIST), "tiling"))
+        visitors = visits.join(tiling, _LIST).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+        visitors = visitors.withColumn("shard", F.explode(F.expr("sequence(0L, last_shard)")))
+        hosts = self.shards.join(tiling, _LIST).withColumn("block", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
+
+        def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
+            names = [column.split()[0] for column in _HIT_SCHEMA.split(",")]
+            hits = [(np.empty(0, np.int32), *(np.empty(0, kind) for kind in (int, int, float, int, float)))]
+            if shard.num_rows and block.num_rows:
+                hits += _hits(shard, block, k, efforts.get(shard["length"][0].as_py(), default).rerank_share)
+            return pa.table([np.concatenate(column) for column in zip(*hits, strict=True)], names)
+
+        tile = [*_LIST, "shard", "block"]
+        hosts, visitors = (side.drop("n_blocks", "last_shard").groupBy(tile) for side in (hosts, visitors))
+        hits = hosts.cogroup(visitors).applyInArrow(answer, _HIT_SCHEMA)
+        return top_per_group(hits, ["query_id"], ["score", "vec_id"], k)
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>").alias("vector")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), vector)
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
-    return keep_first(rows.where(usable), ["id"], ["vector"])
+    return keep_first(rows.where(usable), ["id"], ["vector"]).withColumn("length", F.size("vector"))
+
+
+def _drawn(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    return vectors.orderBy(F.xxhash64(F.lit(seed), "id")).limit(count)
+
+
+def _routed(
+    vectors: DataFrame,
+    spaces: Broadcast[dict[int, _Space]],
+    settings: IndexSettings,
+    efforts: Mapping[int, Effort],
+    default: Effort,
+    min_vectors: int,
+) -> DataFrame:
+    """Each vector with its `prefix`, once for each of its nearest homes, and for more until they hold `min_vectors`.
+
+    A length too rare to be in the pivot sample has a single list.
+    """
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
+        for length, rows in (group for step in steps for group in _by_length(pa.Table.from_batches([step]))):
+            pivots, list_sizes = spaces.value.get(length) or _Space(np.zeros((1, length)), np.zeros(1))
+            matrix, n_probes = _matrix(rows), efforts.get(length, default).n_probes
+            prefixes = nearest_pivots(matrix, pivots, settings.prefix_length).astype("<i2").view(np.uint8)
+            homes = nearest_pivots(matrix, pivots[: len(list_sizes)], len(list_sizes) if min_vectors else n_probes)
+            met_before = np.cumsum(list_sizes[homes], axis=1) - list_sizes[homes]
+            owners, probes = np.nonzero((np.arange(homes.shape[1]) < n_probes) | (met_before < min_vectors))
+            packed = binary_array(prefixes.ravel(), np.arange(len(rows) + 1) * prefixes.shape[1])
+            described = rows.append_column("prefix", packed)
+            for some in np.array_split(np.arange(len(owners)), math.ceil(len(owners) / (8 * _ROWS_PER_STEP))):
+                visited = pa.array(homes[owners[some], probes[some]].astype(np.int64))
+                routed = described.take(owners[some]).append_column("home", visited)
+                yield from routed.append_column("probe", pa.array(probes[some])).to_batches()
+
+    return vectors.mapInArrow(route, _ROUTED_SCHEMA)
+
+
+def _hits(shard: pa.Table, visitors: pa.Table, k: int, rerank_share: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each visitor's best `k` in a shard, with their `depth`: the share of the shard that had to be measured for them."""
+    parts = {name: np.frombuffer(shard[name][0].as_py(), kind) for name, kind in _SHARD_TYPES.items()}
+    ids, length = parts.pop("ids"), np.int32(shard["length"][0].as_py())
+    vectors, files = parts.pop("vectors").reshape(-1, length), InvertedFiles(**parts)
+    n_rerank = max(k + 1, math.ceil(rerank_share * len(ids)))
+    columns = visitors["id"].to_numpy(), _matrix(visitors), _prefixes(visitors), visitors["probe"].to_numpy()
+    for query_id, query, prefix, probe in zip(*columns, strict=True):
+        footrule = files.footrule(prefix, len(ids))
+        candidates = smallest(footrule, n_rerank)
+        candidates = candidates[ids[candidates] != query_id]
+        scores = np.sqrt(((vectors[candidates] - query) ** 2).sum(axis=1))
+        best = smallest(scores, k)
+        turns = footrule * len(ids) + np.arange(len(ids))
+        depths = np.count_nonzero(turns <= turns[candidates[best], None], axis=1) / len(ids)
+        yield tuple(np.broadcast_arrays(length, query_id, ids[candidates[best]], scores[best], probe, depths))
+
+
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    lengths = rows["length"].to_numpy()
+    return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+def _prefixes(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["prefix"].to_pylist()), "<i2").reshape(len(rows), -1)

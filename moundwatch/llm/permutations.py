@@ -8,7 +8,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from moundwatch.llm.arrays import bounds_of
+from moundwatch.llm.arrays import bounds_of, ranges
 
 _ROWS_PER_STEP = 512
 
@@ -32,22 +32,22 @@ class InvertedFiles(NamedTuple):
 
         Lists without a common pivot are at the largest distance, so only the files of the given pivots are read.
         """
-        length = len(prefix)
-        files = [slice(self.bounds[pivot], self.bounds[pivot + 1]) for pivot in prefix.tolist()]
-        members = np.concatenate([self.members[file] for file in files])
-        own_ranks = np.repeat(np.arange(length, dtype=np.int16), np.diff(self.bounds)[prefix])
-        later_ranks = np.maximum(own_ranks, np.concatenate([self.ranks[file] for file in files]))
-        return length * (length + 1) - 2 * np.bincount(members, length - later_ranks, n_members).astype(np.int64)
+        length, sizes = len(prefix), self.bounds[prefix + 1] - self.bounds[prefix]
+        postings = ranges(self.bounds[prefix], sizes)
+        later_ranks = np.maximum(np.repeat(np.arange(length, dtype=np.int16), sizes), self.ranks[postings])
+        savings = np.bincount(self.members[postings], length - later_ranks, n_members)
+        return length * (length + 1) - 2 * savings.astype(np.int64)
 
 
 def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to `count` distinct vectors, each the farthest from those before it, so a dense clump gets few of them."""
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     norms, gaps, chosen = (sample**2).sum(axis=1), np.full(len(sample), np.inf), []
     while len(chosen) < count and gaps.max(initial=0) > 0:
         chosen.append(latest := gaps.argmax())
         gaps = np.minimum(gaps, norms + norms[latest] - 2 * (sample @ sample[latest]))
         gaps[latest] = 0
-    return np.unique(sample[chosen], axis=0)
+    return sample[chosen]
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:

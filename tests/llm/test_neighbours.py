@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from moundwatch.llm import queries
-from moundwatch.llm.neighbours import IndexSettings, PermutationIndex
+from moundwatch.llm.neighbours import Effort, IndexSettings, PermutationIndex
 from moundwatch.llm.permutations import InvertedFiles, nearest_pivots, spread_pivots
 from moundwatch.sources.datasets import read_dataset
 from tests.llm.corpora import documents
@@ -45,11 +45,15 @@ def test_a_clump_of_near_copies_gets_one_pivot():
     assert (np.linalg.norm(spread_pivots(sample, 50) - sample[0], axis=1) < 0.1).sum() == 1
 
 
-def test_unusable_rows_ties_and_fewer_candidates_than_asked(spark):
+def test_unusable_rows_mixed_lengths_ties_and_fewer_candidates_than_asked(spark):
     usable = [(0, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [0.0, 1.0]), (4, [1.0, 0.0]), (-7, [3e30, -2.5])]
     unusable = list(enumerate([None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]], start=10))
-    rows = documents(spark, usable + unusable + [usable[1], (4, [2.0, 0.0]), (None, [1.0, 1.0]), (16, [1.0])], VECTORS)
-    assert sorted(map(tuple, PermutationIndex.build(rows).search(rows).collect())) == plain_search(usable, dict(usable))
+    shorter, longer = [(16, [1.0]), (17, [4.0]), (18, [2.0])], [(20, [1.0, 2.0, 3.0]), (21, [1.0, 0.0, 0.0])]
+    others = [usable[1], (4, [2.0, 0.0]), (None, [1.0, 1.0]), (30, [1.0] * 9)]
+    rows = documents(spark, usable + unusable + shorter + longer + others, VECTORS)
+    # A sample of two leaves at least one of the three lengths without pivots.
+    found = PermutationIndex.build(rows, IndexSettings(pivot_sample=2, list_rows=1)).search(rows).collect()
+    assert sorted(found) == [hit for alike in (usable, shorter, longer) for hit in plain_search(alike, dict(alike))]
 
 
 def test_recall_over_shards_and_blocks_when_a_third_of_the_rows_are_copies(spark):
@@ -57,9 +61,22 @@ def test_recall_over_shards_and_blocks_when_a_third_of_the_rows_are_copies(spark
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     table = documents(spark, rows, VECTORS)
-    index, asked = PermutationIndex.build(table, IndexSettings(shard_bytes=2**22, block_queries=40)), "vec_id % 100 = 0"
+    index, asked = PermutationIndex.build(table, IndexSettings(shard_bytes=2**21, block_queries=40)), "vec_id % 100 = 0"
     recall = share_found(index.search(table.where(asked)).collect(), plain_search(rows, range(0, 9000, 100)))
-    assert index.n_shards == 3 and recall >= 0.95 and index.recall(table.where(asked)) == pytest.approx(recall)
+    assert recall >= 0.95 and index.recall(table.where(asked)) == pytest.approx(recall)
+    assert index.shards.selectExpr("max(shard) > 0 AND max(length(ids)) / 8 < 2200").first()[0]
+
+
+def test_the_effort_follows_the_data_and_holds_for_queries_outside_the_sample(spark):
+    chance = np.random.default_rng(4)
+    scattered = chance.normal(size=(4000, 384))
+    clumped = chance.normal(size=(40, 24))[chance.integers(0, 40, 4000)] + chance.normal(size=(4000, 24)) / 5
+    kinds = [list(enumerate(scattered.tolist())), list(enumerate(clumped.tolist(), 4000))]
+    table = documents(spark, kinds[0] + kinds[1], VECTORS)
+    index, asked = PermutationIndex.build(table, IndexSettings(list_rows=200)), table.where("vec_id % 16 = 0")
+    found, efforts = index.search(asked).collect(), index.tune(asked)
+    assert efforts[24].n_probes <= 3 and efforts[384].n_probes > 10
+    assert all(share_found(found, plain_search(rows, dict(rows[::16]))) >= 0.9 for rows in kinds)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -72,11 +89,11 @@ def test_recall_on_the_sample_vectors(spark, data_root, scale):
 
 def test_a_saved_index_answers_alike_and_is_never_overwritten(spark, tmp_path):
     table = documents(spark, list(enumerate(np.random.default_rng(3).normal(size=(200, 6)).tolist())), VECTORS)
-    index = PermutationIndex.build(table, IndexSettings(n_pivots=32, prefix_length=8, shard_bytes=2**13))
+    index = PermutationIndex.build(table, IndexSettings(n_pivots=32, prefix_length=8, list_rows=8, shard_bytes=2**10))
     index.save(str(tmp_path))
     loaded = PermutationIndex.load(spark, str(tmp_path))
-    before, after = (sorted(each.search(table, min_rerank=0).collect()) for each in (index, loaded))
-    assert before == after and len(after) == 2000 and (loaded.n_shards, loaded.settings) == (3, index.settings)
+    before, after = (sorted(each.search(table, effort=Effort(1, 0.0)).collect()) for each in (index, loaded))
+    assert before == after and len(after) == 2000 and loaded.settings == index.settings
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         index.save(str(tmp_path))
 
