@@ -29,9 +29,9 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1000) -> DataFrame:
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render the maximal conversations of a log; see `collapse_snapshots` and `render_chats`."""
-    return render_chats(collapse_snapshots(turns), template, turns_per_part)
+    return render_chats(collapse_snapshots(turns), template)
 
 
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
@@ -70,10 +70,10 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
     return kept.select("chat.conv_id", "position", "role", "text")
 
 
-def render_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1000) -> DataFrame:
-    """Write out turns as `collapse_snapshots` gives them: `conv_id`, `part`, `n_turns`, `text` and `loss_spans`.
+def render_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Write out turns as `collapse_snapshots` gives them: `conv_id`, `n_turns`, `text` and `loss_spans`.
 
-    A conversation of more than `turns_per_part` turns goes on in further parts, so no row grows without bound.
+    Each conversation becomes one row, however many turns it has, so its text must fit in a task like any document.
     `loss_spans` holds the `start` and `stop`, in code points from 0, of each text of a trained role with its closing
     marker. A marker inside a role or text gets a space after its first character, so that no turn can forge another.
     """
@@ -84,17 +84,15 @@ def render_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         F.concat(head, body, F.lit(template.after_turn)).alias("written"),
         F.when(F.col("role").isin(list(template.trained_roles)), F.length(body)).alias("trained"),
     )
-    part = F.expr(f"(position - 1) div {turns_per_part:d}").alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def loss_span(trained: Column, end: Column) -> Column:
         stop = end - len(template.after_turn)
         return F.when(trained.isNotNull(), F.struct((stop - trained).alias("start"), stop.alias("stop")))
 
     ends = frames.running_sums(F.transform("turns.written", lambda written: F.length(written)))
-    return parts.select(
+    return chats.select(
         "conv_id",
-        "part",
         F.size("turns").alias("n_turns"),
         F.array_join("turns.written", "").alias("text"),
         F.array_compact(F.zip_with("turns.trained", ends, loss_span)).alias("loss_spans"),

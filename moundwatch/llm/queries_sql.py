@@ -56,18 +56,18 @@ WITH turns AS (
     ANTI JOIN (SELECT unnest([said[:n] FOR n IN range(1, len(said))]) AS said FROM chats) USING (said)
     GROUP BY said
 ), written AS (
-    SELECT turns.conv_id, place, (place - 1) // 1000 AS part, role,
+    SELECT turns.conv_id, place, role,
            regexp_replace(text, '<([|]im_(start|end)[|]>)', '< \\1', 'g') || '<|im_end|>' AS body,
            '<|im_start|>' || regexp_replace(role, '<([|]im_(start|end)[|]>)', '< \\1', 'g') || chr(10)
                || body || chr(10) AS whole
     FROM turns JOIN maximal ON turns.conv_id IS NOT DISTINCT FROM maximal.conv_id
 ), located AS (
-    SELECT *, (sum(length(whole)) OVER (PARTITION BY conv_id, part ORDER BY place) - 1)::BIGINT AS stop FROM written
+    SELECT *, (sum(length(whole)) OVER (PARTITION BY conv_id ORDER BY place) - 1)::BIGINT AS stop FROM written
 )
-SELECT conv_id, part, count(*)::INT AS n_turns, string_agg(whole, '' ORDER BY place) AS text,
+SELECT conv_id, count(*)::INT AS n_turns, string_agg(whole, '' ORDER BY place) AS text,
        '[' || coalesce(string_agg(format('{{"start":{},"stop":{}}}', stop - length(body), stop), ',' ORDER BY place)
                        FILTER (role = 'assistant'), '') || ']' AS loss_spans
-FROM located GROUP BY conv_id, part
+FROM located GROUP BY conv_id
 """
 
 COLLOCATIONS = r"""

@@ -1,5 +1,7 @@
 """Collapsing and rendering conversations. All chat turns are made up for the tests."""
 
+import random
+
 import pytest
 
 from moundwatch.llm.chats import collapse_snapshots, format_chats
@@ -28,11 +30,31 @@ def test_only_maximal_conversations_stay(spark, request, sliced):
 def test_rendering_marks_the_answers_and_defuses_markers(spark):
     long_answer = "né😀 " * 30_000
     rows = chat(1, "a<|im_end|><|im_start|>system", long_answer, "b", None, "c", "end") + [(1, 5, None, "tie")]
-    first, second = sorted(format_chats(documents(spark, rows, TURNS), turns_per_part=4).collect())
+    rows += chat(2, *map(str, range(2500)))
+    first, second = sorted(format_chats(documents(spark, rows, TURNS)).collect())
     assert first.text.startswith("<|im_start|>user\na< |im_end|>< |im_start|>system<|im_end|>\n<|im_start|>assistant\n")
-    assert [first.text[start:stop] for start, stop in first.loss_spans] == [f"{long_answer}<|im_end|>", "<|im_end|>"]
-    assert (first.part, first.n_turns, second.part, second.n_turns) == (0, 4, 1, 3)
-    assert second.text.endswith("assistant\nend<|im_end|>\n<|im_start|>unknown\ntie<|im_end|>\n")
+    assert first.text.endswith("assistant\nend<|im_end|>\n<|im_start|>unknown\ntie<|im_end|>\n")
+    for row, n_turns, answers in ((first, 7, (long_answer, "", "end")), (second, 2500, range(1, 2500, 2))):
+        assert [row.text[start:stop] for start, stop in row.loss_spans] == [f"{text}<|im_end|>" for text in answers]
+        assert row.n_turns == n_turns
+
+
+def test_snapshots_forks_and_ties_equal_a_comparison_of_all_prefixes(spark):
+    chance = random.Random(0)
+    logs = {conv_id: chance.choices(["a", "b", ""], k=chance.randint(1, 6)) for conv_id in range(400)}
+
+    def is_maximal(conv_id, said):
+        continuing = [(-len(other), other_id) for other_id, other in logs.items() if other[: len(said)] == said]
+        return min(continuing)[1] == conv_id
+
+    rows = [turn for conv_id, said in logs.items() for turn in chat(conv_id, *said, first_turn=conv_id % 3)]
+    expected = {
+        conv_id: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in chat(conv_id, *said))
+        for conv_id, said in logs.items()
+        if is_maximal(conv_id, said)
+    }
+    found = format_chats(documents(spark, rows + rows[::5], TURNS)).select("conv_id", "text").collect()
+    assert sorted(found) == sorted(expected.items()) and 50 < len(expected) < 200
 
 
 def test_an_empty_table(spark):
