@@ -48,9 +48,13 @@ class Rule:
 
 @dataclass(frozen=True)
 class CoveringSettings:
-    """A rule needs `min_support` rows and `min_precision` among them, so that noise in the labels makes none."""
+    """A rule needs `min_support` rows and `min_precision` among them, so that noise in the labels makes none.
+
+    Learning ends when no target rows are left to explain, or after `max_rules` accepted or `max_rejections` failed ones.
+    """
 
     max_rules: int = 20
+    max_rejections: int = 20
     max_conditions: int = 4
     min_support: int = 4
     min_support_share: float = 0.002
@@ -69,21 +73,27 @@ def first_match(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column
 def learn_rules(
     measures: pd.DataFrame, is_target: np.ndarray, settings: CoveringSettings = CoveringSettings()
 ) -> tuple[Rule, ...]:
-    """Rules that cover the target rows and few others, in the order in which they apply."""
+    """Rules that cover the target rows and few others, in the order in which they apply.
+
+    The rows of a failed rule are set aside so that the search moves on, but later rules are still judged on them.
+    """
     random, rules = np.random.default_rng(settings.seed), []
     min_support = max(settings.min_support, round(settings.min_support_share * len(measures)))
-    while len(rules) < settings.max_rules and is_target.sum() >= min_support:
+    in_play, n_rejections = np.ones(len(measures), dtype=bool), 0
+    while len(rules) < settings.max_rules and n_rejections < settings.max_rejections:
         prunes = _every_third(is_target, random)
-        conditions = _grow(measures[~prunes], is_target[~prunes], settings.max_conditions, 2 * min_support // 3)
-        if not conditions:
+        grows = in_play & ~prunes
+        conditions = _grow(measures[grows], is_target[grows], settings.max_conditions, 2 * min_support // 3)
+        if not conditions or is_target[in_play].sum() < min_support:
             break
         rule = _prune(conditions, measures[prunes], is_target[prunes])
         covered = rule.covers(measures).to_numpy()
         confirmed = 2 * is_target[covered & prunes].sum() > (covered & prunes).sum()
         if not confirmed or covered.sum() < min_support or is_target[covered].mean() < settings.min_precision:
-            break
+            in_play, n_rejections = in_play & ~covered, n_rejections + 1
+            continue
         rules.append(rule)
-        measures, is_target = measures[~covered], is_target[~covered]
+        measures, is_target, in_play = measures[~covered], is_target[~covered], in_play[~covered]
     return tuple(rules)
 
 

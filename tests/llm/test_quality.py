@@ -43,6 +43,14 @@ def test_covering_recovers_conjunctions_from_noisy_labels():
     assert learn_rules(rows, chance.random(8000) < 0.1) == ()
 
 
+def test_covering_goes_on_past_a_large_noisy_region():
+    chance = np.random.default_rng(1)
+    rows = pd.DataFrame(chance.random((6000, 3)), columns=list("abc"))
+    rules = learn_rules(rows, ((rows.b > 0.97) | ((rows.a > 0.7) & (chance.random(6000) < 0.6))).to_numpy())
+    predicted = np.any([rule.covers(rows) for rule in rules], axis=0)
+    assert predicted[rows.b > 0.97].mean() > 0.95 and predicted[rows.b <= 0.97].mean() < 0.01
+
+
 def test_the_first_rule_that_covers_a_row_names_it(spark):
     rules = [Rule((Condition("x", True, 2.5), Condition("x", False, 3))), Rule((Condition("x", True, 1.5),))]
     names = [row[0] for row in spark.range(1, 5).select(first_match(rules, {"x": F.col("id")})).collect()]
