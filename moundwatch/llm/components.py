@@ -42,7 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, make_test: Callable[[pa.RecordBatch], PairTest], block_bytes: int
+    members: DataFrame,
+    payloads: DataFrame,
+    make_test: Callable[[pa.RecordBatch], PairTest],
+    block_bytes: int,
+    find_strangers: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Edges (`node`, `root`) that connect exactly the nodes which links inside groups connect.
 
@@ -52,6 +56,7 @@ def link_within_groups(
 
     A larger group first has its first block, a random sample, meet each other block. That attaches most members of a
     dense group to one main component at linear cost. Only the members left over then meet every block.
+    `find_strangers` gets their `group` and `node`, and may return some of which no two are linked; those need not meet.
     """
     members = members.withColumn("share", F.least(F.col("n_bytes") / block_bytes, F.lit(1.0)))
     blocks = members.groupBy("group").agg(F.ceil(F.sum("share")).alias("n_blocks"))
@@ -68,7 +73,8 @@ def link_within_groups(
     if crowded.isEmpty():
         return forests.drop("crowd")
 
-    seats = _seats_for_leftovers(dealt.where(block > 0), forests.withColumnRenamed("crowd", "group").dropna())
+    crowd_forests = forests.withColumnRenamed("crowd", "group").dropna()
+    seats = _seats_for_leftovers(dealt.where(block > 0), crowd_forests, find_strangers)
     return stored(forests.union(_search_tiles(seats, payloads, make_test)).drop("crowd").distinct(), "forests")
 
 
@@ -102,25 +108,34 @@ def _rank(node: str) -> Column:
     return F.xxhash64(node)
 
 
-def _seats_for_leftovers(members: DataFrame, forests: DataFrame) -> DataFrame:
-    """Tiles in which every member outside its group's main component meets every other member."""
+def _seats_for_leftovers(
+    members: DataFrame, forests: DataFrame, find_strangers: Callable[[DataFrame], DataFrame] | None
+) -> DataFrame:
+    """Tiles in which all members of a group meet, except two of its main component or two strangers."""
     main = forests.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", "count").alias("root"))
     attached = forests.join(main, ["group", "root"], "semi")
-    loose = F.col("root").isNull().alias("loose")
+    party = F.when(F.isnull("root"), "loose").otherwise("attached").alias("party")
     n_members = members.count()
-    members = members.join(attached, ["group", "node"], "left").select("group", "node", "share", loose)
+    members = members.join(attached, ["group", "node"], "left").select("group", "node", "share", party)
     members = stored(members, "crowds", n_members)
-    blocks = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("loose"), F.col("share")).otherwise(0))).alias("n_loose"),
-        F.ceil(F.sum(F.when(~F.col("loose"), F.col("share")).otherwise(0))).alias("n_attached"),
-    )
-    dealt = members.join(stored(blocks.where("n_loose > 0"), "crowd-blocks", n_members), "group")
-
-    loose, n_loose, n_attached = F.col("loose"), F.col("n_loose"), F.col("n_attached")
-    block = F.when(loose, F.pmod(_rank("node"), n_loose)).otherwise(n_loose + F.pmod(_rank("node"), n_attached))
-    meets = F.explode(F.sequence(F.lit(0), n_loose + F.when(loose, n_attached).otherwise(0) - 1))
-    tile = F.xxhash64("group", F.least(block, "meets"), F.greatest(block, "meets"))
-    return dealt.withColumn("meets", meets).select("node", F.col("group").alias("crowd"), tile.alias("tile"))
+    if find_strangers:
+        strangers = find_strangers(members.where("party = 'loose'")).withColumn("found", F.lit("stranger"))
+        marked = members.join(strangers, ["group", "node"], "left").withColumn("party", F.coalesce("found", "party"))
+        members = stored(marked.drop("found"), "crowds", n_members)
+    party, parties = F.col("party"), ("loose", "attached", "stranger")
+    sizes = [F.ceil(F.sum(F.when(party == name, F.col("share")).otherwise(0))).alias(name) for name in parties]
+    blocks = members.groupBy("group").agg(*sizes).where("loose > 0 OR least(attached, stranger) > 0")
+    dealt = members.join(stored(blocks, "crowd-blocks", n_members), "group")
+
+    # The blocks of the three parties are numbered in turn. All but loose members skip the blocks of their own party.
+    n_loose, n_attached, n_strangers = map(F.col, parties)
+    first = F.when(party == "loose", 0).when(party == "attached", n_loose).otherwise(n_loose + n_attached)
+    n_own = F.when(party == "loose", n_loose).when(party == "attached", n_attached).otherwise(n_strangers)
+    n_skipped = F.when(party == "loose", 0).otherwise(n_own)
+    turns = F.explode(F.sequence(F.lit(0), n_loose + n_attached + n_strangers - n_skipped - 1))
+    block, meets = first + F.pmod(_rank("node"), n_own), F.col("turn") + (F.col("turn") >= first).cast("int") * n_skipped
+    tile = F.xxhash64("group", F.least(block, meets), F.greatest(block, meets))
+    return dealt.withColumn("turn", turns).select("node", F.col("group").alias("crowd"), tile.alias("tile"))
 
 
 def _search_tiles(seats: DataFrame, payloads: DataFrame, make_test: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:

@@ -4,6 +4,7 @@
 2. The multi-index puts all signatures within the distance threshold into a common bucket (see `SignatureScheme`).
    Connecting the close ones in each bucket gives candidate clusters, without moving any text.
 3. Texts travel once, to their cluster. There, pairs with close signatures are confirmed on their full shingle sets.
+   Shingles that no other text has bound a pair's similarity, which refutes pages of one template without comparing them.
 4. The confirmed links are closed into components.
 
 Neither step 2 nor step 3 caps a bucket or lists its pairs; see `link_within_groups`.
@@ -11,7 +12,7 @@ Neither step 2 nor step 3 caps a bucket or lists its pairs; see `link_within_gro
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,8 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
 
     A null text or one without words has an empty set and is linked with nothing, not even its copies. Rows equal in id
     and text are one document and all get its result. A null id comes after all others, and different texts under one
-    id are ordered by digest, so each component keeps exactly one document. Other columns are ignored, and an empty
-    table gives an empty result.
+    id are ordered by digest, so each component keeps exactly one document. A long text is signed and compared whole.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(frames.doc_id(), frames.text()).withColumn("text_digest", frames.digest(F.col("text")))
     signed = _signed(texts, settings.scheme).withColumn("node", F.monotonically_increasing_id())
@@ -99,6 +100,29 @@ def close_signatures(nodes: DataFrame, settings: NearDuplicateSettings = NearDup
     return link_within_groups(members, shortened, make_test, settings.signature_block_bytes)
 
 
+def similarity_test(rows: pa.RecordBatch, settings: NearDuplicateSettings = NearDuplicateSettings()) -> PairTest:
+    """Whether pairs of rows with a `signature` and a `text` are linked. Full sets decide what no bound can refute."""
+    scheme, signatures, contents = settings.scheme, _signature_matrix(rows), rows["text"]
+    shingles = cache(lambda row: scheme.shingles(contents[row].as_py()))
+    hashes, owners = scheme.distinct_hashes(contents.cast(pa.string()))
+    _, which, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    sizes, n_common = (np.bincount(some, minlength=len(rows)) for some in (owners, owners[n_holders[which] > 1]))
+
+    def similar(left: int, right: int) -> bool:
+        shared = len(shingles(left) & shingles(right))
+        return 100 * shared >= settings.min_percent * (len(shingles(left)) + len(shingles(right)) - shared)
+
+    def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        most = np.minimum(n_common[left], n_common[right])
+        hits = 100 * most >= settings.min_percent * (sizes[left] + sizes[right] - most)
+        if hits.any():
+            hits[np.flatnonzero(hits)] = scheme.are_close(signatures[left[hits]], signatures[right[hits]])
+            hits[np.flatnonzero(hits)] = list(map(similar, left[hits].tolist(), right[hits].tolist()))
+        return hits
+
+    return linked
+
+
 def _document() -> Column:
     return F.struct("doc_id", "text_digest")
 
@@ -120,26 +144,29 @@ def _signed(texts: DataFrame, scheme: SignatureScheme) -> DataFrame:
 
 def _confirmed_links(candidates: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Edges that span the links inside each candidate cluster."""
-    scheme, min_percent = settings.scheme, settings.min_percent
-
-    def make_test(rows: pa.RecordBatch) -> PairTest:
-        signatures, contents = _signature_matrix(rows), rows["text"]
-        shingles = cache(lambda row: scheme.shingles(contents[row].as_py()))
-
-        def similar(left: int, right: int) -> bool:
-            shared = len(shingles(left) & shingles(right))
-            return 100 * shared >= min_percent * (len(shingles(left)) + len(shingles(right)) - shared)
-
-        def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            close = scheme.are_close(signatures.take(left, axis=0), signatures.take(right, axis=0))
-            close[np.flatnonzero(close)] = list(map(similar, left[close].tolist(), right[close].tolist()))
-            return close
-
-        return linked
-
     wanted = broadcast_if_small(candidates.select(_document().alias("key"), "node"))
     payloads = texts.select(_document().alias("key"), F.col("text").cast("binary")).join(wanted, "key").drop("key")
     payloads = keep_first(payloads, ["node"], ["node"]).join(candidates, "node")
     payloads = frames.stored(payloads.select("node", "signature", "text"), "texts")
     members = candidates.select("group", "node", "n_bytes")
-    return link_within_groups(members, payloads, make_test, settings.text_block_bytes)
+    make_test, find_strangers = partial(similarity_test, settings=settings), partial(_strangers, payloads, settings)
+    return link_within_groups(members, payloads, make_test, settings.text_block_bytes, find_strangers)
+
+
+def _strangers(payloads: DataFrame, settings: NearDuplicateSettings, members: DataFrame) -> DataFrame:
+    """The members that would miss the threshold even against a twin that differs only in their private shingles.
+
+    Of two such texts, the one with fewer private shingles is no closer to the other than to that twin.
+    """
+
+    def hash_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.batch_slices(batches):
+            hashes, owners = settings.scheme.distinct_hashes(rows["text"].cast(pa.string()))
+            sized = rows.select(["group", "node"]).append_column("size", np.bincount(owners, minlength=len(rows)))
+            yield sized.take(owners).append_column("shingle", hashes.view(np.int64))
+
+    texts = members.join(payloads, "node").select("group", "node", "text")
+    shingles = texts.mapInArrow(hash_shingles, "group long, node long, size long, shingle long")
+    holders = [F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("n_holders")]
+    private = shingles.groupBy("group", "shingle").agg(*holders).where("n_holders = 1").groupBy("group", "node", "size")
+    return private.count().where(f"100 * (size - count) < {settings.min_percent} * (size + count)").select("group", "node")

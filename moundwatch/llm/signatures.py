@@ -57,6 +57,12 @@ class SignatureScheme:
         """
         return 8 * -(-self.n_symbols // 64)
 
+    def distinct_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each text's distinct shingles, and the number of the text that each comes from."""
+        hashes, sizes = self._shingle_hashes(texts)
+        distinct = [np.unique(hashes[low:high]) for low, high in pairwise(bounds_of(sizes))]
+        return np.concatenate(distinct), np.repeat(np.arange(len(texts)), list(map(len, distinct)))
+
     def sign(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of distinct shingles, and its signature as a row of bytes."""
         hashes, sizes = self._shingle_hashes(texts)

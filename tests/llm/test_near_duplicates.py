@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from moundwatch.llm import components
 from moundwatch.llm.components import connected_components, spanning_roots
-from moundwatch.llm.near_duplicates import NearDuplicateSettings, find_near_duplicates
+from moundwatch.llm.near_duplicates import NearDuplicateSettings, find_near_duplicates, similarity_test
 from moundwatch.llm.signatures import SignatureScheme
 from moundwatch.operators.lookups import literal_table
 from tests.llm.corpora import WORD, awkward_rows, documents, edited, prose, tally
@@ -106,5 +107,36 @@ def test_a_family_far_larger_than_a_block_loses_no_link(spark):
     assert tally(find_near_duplicates(documents(spark, rows), tiny_blocks), *COLUMNS) == expected
 
 
+def template_pages(n_pages):
+    """Texts that are about 67% alike."""
+    return [f"{prose(124, 'template')} {prose(30, n)}" for n in range(n_pages)]
+
+
+def test_pages_of_one_template_are_refuted_without_comparing_their_sets(monkeypatch):
+    texts, scheme, compared = template_pages(600), SignatureScheme(), []
+    texts += [edited(texts[0], 1, 0)]
+    signatures = [signature.tobytes() for signature in scheme.sign(pa.array(texts))[1]]
+    rows = pa.record_batch({"signature": signatures, "text": [text.encode() for text in texts]})
+    shingles = SignatureScheme.shingles
+    monkeypatch.setattr(SignatureScheme, "shingles", lambda self, text: compared.append(text) or shingles(self, text))
+    assert spanning_roots(np.zeros(601), similarity_test(rows)).tolist() == [*range(600), 0]
+    assert len(compared) == 2
+
+
+def test_pages_of_one_template_meet_only_the_few_that_could_match_them(spark, monkeypatch):
+    texts, n_seats, search = template_pages(300), [], components._search_tiles
+
+    def counting(seats, payloads, make_test):
+        n_seats.append(seats.count() if "text" in payloads.columns else 0)
+        return search(seats, payloads, make_test)
+
+    monkeypatch.setattr(components, "_search_tiles", counting)
+    rows = list(enumerate(texts + [f"{texts[0]} {n}" for n in range(12)] + [f"{text} x" for text in texts[1:4]]))
+    found = find_near_duplicates(documents(spark, rows), NearDuplicateSettings(text_block_bytes=7000))
+    assert tally(found, *COLUMNS) == plain_groups(rows)
+    # About 50 blocks hold these texts, and each would otherwise meet them all.
+    assert sum(n_seats) < 12 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert not tally(find_near_duplicates(documents(spark, [])), *COLUMNS)
