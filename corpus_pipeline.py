@@ -3,10 +3,12 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwatch.llm.frames import stored
+from moundwatch.llm.frames import scratch_folder, scratch_scope
 from moundwatch.llm.mixing import mix_sources
 from moundwatch.llm.near_duplicates import drop_near_duplicates
 from moundwatch.llm.packing import pack_documents
@@ -16,32 +18,48 @@ from moundwatch.llm.secret_examples import starter_findings
 from moundwatch.llm.secret_scan import MASK, redact_secrets, train_secret_forest
 from moundwatch.llm.tokenizing import tokenizer_file
 from moundwatch.sources.datasets import read_dataset
+from moundwatch.sources.publishing import Publication
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the rules learned from `labels` reject, which includes null and empty texts."""
+    """Drop what the base rules or the rules learned from `labels` reject, which includes null and empty texts.
+
+    Each text is judged whole and on its own, so repeated rows stay or go together. An empty table stays empty.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, read_dataset(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: the one with the smallest id. Texts without words all stay."""
+    """Keep one row of each group of near duplicates: the one with the smallest id. Texts without words all stay.
+
+    Long texts are compared whole, a repeated row stays once, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and keep `n_chars` true. No row goes, and a null text stays null."""
+    """Mask the credentials in every text, and keep `n_chars` true. No row goes, and a null text stays null.
+
+    Long texts are scanned whole, repeated rows all stay, and an empty table stays empty.
+    """
     masked = redact_secrets(docs, train_secret_forest(starter_findings(spark)), path="source")
     n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes out whole, 0 to 3 times. Texts without words go."""
+    """Bring the sources to their weights: a document comes out whole, 0 to 3 times. Texts without words go.
+
+    A repeated row counts as a document each time, a long text is never cut, and an empty table stays empty.
+    """
     return mix_sources(docs, cycling_weights).whole_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats included, into sequences of token ids. A null text is the end-of-text id alone."""
+    """Cut every row, repeats included, into sequences of token ids. A null text is the end-of-text id alone.
+
+    A long text fills as many sequences as it needs, and an empty table gives none.
+    """
     return piece_manifest(pack_documents(docs, tokenizer_file(), CONTEXT_TOKENS), "ids")
 
 
@@ -54,9 +72,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, writing each result as Parquet in the shared folder for the next."""
-    docs = read_dataset(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, writing each result as Parquet under its name for the next.
+
+    Run again with the same `out_dir`, it resumes at the first stage that is not finished; other input needs a new one.
+    Without one, the results last as long as the application. A stage's scratch tables go as soon as it is written.
+    """
+    folder = out_dir or scratch_folder(spark, "corpus")
+    docs, input_is_new = read_dataset(spark, sf_dir, "documents"), False
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result = Publication(spark, f"{folder}/{name}")
+        input_is_new = input_is_new or not result.exists()
+        with scratch_scope():
+            docs = result.publish(partial(stage, spark, docs, sf_dir), force=input_is_new)
     return docs
