@@ -1,7 +1,9 @@
 """The ready-made corpus queries and the pipeline."""
 
+import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,8 +15,9 @@ from moundwatch.llm import queries, queries_sql
 from moundwatch.llm.frames import stored
 from moundwatch.llm.tokenizing import tokenizer_file
 from moundwatch.operators.lookups import literal_table
+from moundwatch.session import concurrently
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpora import CLASHING, awkward_rows, documents, edited, prose, tally
+from tests.llm.corpora import CLASHING, WORD, awkward_rows, documents, edited, prose, tally
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 STATED = {
@@ -38,6 +41,39 @@ def test_queries_match_their_sql(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir), run_sql(STATED[query], sample_dir))
 
 
+def test_the_derived_columns_of_the_queries(spark, tmp_path):
+    passage, other = "<" + prose(40, "passage") + ">", prose(700, "other")
+    texts = {3: passage, 4: f"a{passage}b{passage}c", 5: other, 7: "x y z " * 20, 8: None}
+    write_tables(spark, tmp_path, texts.items(), [])
+    texts[8], library = "", Tokenizer.from_file(tokenizer_file())
+    ids = {doc_id: library.encode(text, add_special_tokens=False).ids for doc_id, text in texts.items()}
+
+    left = {3: (passage, 0), 4: ("abc", 2), 5: (other, 0), 7: ("x y z ", 1), 8: ("", 0)}
+    for doc_id, n_bytes, n_removed, n_spans, checksum in queries.repeated_passages(spark, tmp_path).collect():
+        whole, kept = texts[doc_id].encode(), left[doc_id][0].encode()
+        assert (n_bytes, n_removed, n_spans) == (len(whole), len(whole) - len(kept), left.pop(doc_id)[1])
+        assert checksum == hashlib.sha256(kept).hexdigest()
+    counts = [(doc_id, len(texts[doc_id].encode()), len(own), doc_id == 5) for doc_id, own in ids.items()]
+    assert not left and sorted(queries.token_counts(spark, tmp_path).collect()) == counts
+
+    pieces = queries.packed_pieces(spark, tmp_path).collect()
+    for doc_id, start, length, checksum, doc_tokens, _, offset in pieces:
+        own = np.array([*ids[doc_id], 0], "<u4")
+        assert (checksum, doc_tokens, offset) == (zlib.crc32(own[start : start + length]), len(own), 0)
+    assert sum(piece.length for piece in pieces) == sum(len(own) + 1 for own in ids.values())
+
+    sizes = {doc_id: len(WORD.findall(text)) for doc_id, text in texts.items()}
+    verdicts = queries.quality_verdicts(spark, tmp_path).select("doc_id", "n_words", "base_failed", "kept").collect()
+    assert sorted(verdicts) == [(doc_id, size, doc_id != 5, doc_id == 5) for doc_id, size in sizes.items()]
+
+    # The sources a, b and null weigh 1, 2 and 3. The last stops at three times its size, and the others share the rest.
+    rest = sum(sizes.values()) - 3 * sizes[3]
+    targets = {"a": rest / 3, "b": 2 * rest / 3, None: 3 * sizes[3]}
+    mix = queries.source_mix(spark, tmp_path).collect()
+    assert {row.source: row.target for row in mix} == pytest.approx(targets)
+    assert {name: sum(row.taken for row in mix if row.source == name) for name in targets} == pytest.approx(targets, abs=1)
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     # The shouted texts are corrupted on purpose, and the password is made up for the test.
     rows = [(n, prose(100, n).upper() if n % 5 == 0 else prose(100, n)) for n in range(100, 200)]
@@ -83,3 +119,36 @@ def test_each_stage_alone_on_nulls_repeats_and_clashing_names(spark, tmp_path, n
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_pipeline_resumes_after_any_stage_and_frees_its_scratch_tables(spark, tmp_path, monkeypatch):
+    calls, scratch_files, failing = [], [], ["a", "b", "c"]
+
+    def stage_named(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            scratch = stored(docs.withColumn("text", F.concat("text", F.lit(name))), "test")
+            scratch_files.extend(scratch.inputFiles())
+            if name in failing:
+                failing.remove(name)
+                raise RuntimeError("made-up power cut")
+            return scratch
+
+        return name, stage
+
+    write_tables(spark, tmp_path, [(1, ">")], [])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage_named, "abc")))
+    for _ in range(3):
+        with pytest.raises(RuntimeError, match="power cut"):
+            corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").first().text == ">abc"
+    assert calls == list("aabbcc") and scratch_files
+    assert not any(Path(file.removeprefix("file:")).exists() for file in scratch_files)
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    concurrently(spark, [lambda n=n: stored(spark.range(10**n), "test") for n in range(6)])
+    assert spark.conf.get(setting) == before
