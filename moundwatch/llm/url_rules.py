@@ -1,11 +1,13 @@
 """Allowing and blocking URLs by pattern rules, with built-in Spark functions only.
 
 Each rule is filed under one literal token that any URL it fits must contain: the one that is rarest among the URLs.
-A URL's tokens then fetch a few candidate rules by an equi-join, and only those run their regular expressions. The
-work therefore follows the number of URLs, not URLs times rules.
+A URL's tokens then fetch a few candidate rules, and only those run their regular expressions. The work therefore follows
+the number of URLs, not URLs times rules. A small index is a map inside the scan, and a large one is joined.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moundwatch.llm import frames
@@ -19,6 +21,7 @@ _TOKEN = "[A-Za-z0-9]+"
 _LITERAL_TOKEN = r"(?<![A-Za-z0-9*])[A-Za-z0-9]++(?!\*)"
 # Every URL has this token, so rules without a literal token are filed under it.
 _ANY_URL = ""
+_MAX_RULES_IN_SCAN = 64
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -31,21 +34,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The longest rule wins, then `block`, then the last in code-point order. Without one, `rule` is null and the verdict
     is `default`. Rules whose verdict is neither `allow` nor `block` raise an error.
 
-    A null url, or one without `://`, has an empty host and path. Every row is returned, also repeats, with all its
-    columns; those named like a result are replaced. An empty table gives an empty result.
+    A null url, or one without `://`, has an empty host and path, and a long one is read whole. Every row is returned,
+    also repeats, with all its columns; those named like a result are replaced. An empty table gives an empty result.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host")
     located = frames.wrapped(pages, host, F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"))
     tokens = F.array_append(_tokens(F.col("host"), F.col("path"), _TOKEN), _ANY_URL)
-    probes = located.select("host", "path").distinct().withColumn("token", F.explode(tokens))
 
-    candidates = probes.join(broadcast_if_small(index_rules(rules, probes)), "token")
-    fitting = candidates.where(F.regexp_like(F.concat("host", "path"), "pattern"))
-    winners = keep_first(fitting, ["host", "path"], [F.length("rule").desc(), F.desc("verdict"), F.desc("rule")])
-    decided = frames.stored(winners.select("host", "path", "rule", "verdict"), "url-verdicts")
-    judged = located.join(decided, ["host", "path"], "left").fillna({"verdict": default})
-    return frames.unwrapped(judged, "host", "path", "rule", "verdict")
+    index = frames.stored(index_rules(rules, located.select(F.explode(tokens).alias("token"))), "url-index")
+    precedence = [F.length("rule").desc(), F.desc("verdict"), F.desc("rule")]
+    if 0 < len(few := index.orderBy(precedence).take(_MAX_RULES_IN_SCAN + 1)) <= _MAX_RULES_IN_SCAN:
+        judged = located.withColumn("winner", _first_fitting(few, tokens)).select("*", "winner.*")
+    else:
+        probes = located.select("host", "path").distinct().withColumn("token", F.explode(tokens))
+        fitting = probes.join(frames.join_side(index), "token").where(F.regexp_like(F.concat("host", "path"), "pattern"))
+        winners = keep_first(fitting, ["host", "path"], precedence).select("host", "path", "rule", "verdict")
+        judged = located.join(frames.join_side(frames.stored(winners, "url-verdicts")), ["host", "path"], "left")
+    return frames.unwrapped(judged.fillna({"verdict": default}), "host", "path", "rule", "verdict")
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
@@ -66,6 +72,20 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     return keep_first(counted, ["pattern", "verdict"], [F.asc_nulls_first("count"), "token"]).drop("count")
 
 
+def _first_fitting(index: Sequence[Row], tokens: Column) -> Column:
+    """The `rule` and `verdict` of the first entry that one of the tokens fetches and whose pattern fits."""
+    filed = {entry.token: [n for n, other in enumerate(index) if other.token == entry.token] for entry in index}
+    by_token = F.create_map(*(F.lit(part) for pair in filed.items() for part in pair))
+    candidates = F.flatten(F.array_compact(F.transform(tokens, lambda token: by_token[token])))
+
+    def fits(number: Column) -> Column:
+        url = F.concat("host", "path")
+        return F.coalesce(*(F.when(number == n, url.rlike(entry.pattern)) for n, entry in enumerate(index)))
+
+    outcomes = [F.struct(F.lit(entry.rule).alias("rule"), F.lit(entry.verdict).alias("verdict")) for entry in index]
+    return frames.computed_once(F.array_min(F.filter(candidates, fits)), lambda first: F.get(F.array(*outcomes), first))
+
+
 def _tokens(host: Column, path: Column, pattern: str) -> Column:
     """The distinct tokens of a host and a path. Those of the path start with a slash, to keep the two apart."""
     in_path = F.transform(F.regexp_extract_all(path, F.lit(pattern), 0), lambda token: F.concat(F.lit("/"), token))

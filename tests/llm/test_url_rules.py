@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 
 from moundwatch.llm.url_rules import RULE_SCHEMA, index_rules, judge_urls
 from moundwatch.operators.lookups import literal_table
+from moundwatch.session import BROADCAST_ROWS_SETTING
+from tests.building import physical_plan, session_settings
 from tests.llm.corpora import documents, tally
 
 PAGES = "page_id long, url string"
@@ -31,7 +33,8 @@ def plain_verdict(url, rules):
     return host, path, rule, verdict
 
 
-def test_the_index_finds_every_rule_that_fits(spark):
+@pytest.mark.parametrize(("n_pairs", "join"), [(25, None), (60, "SortMergeJoin")])
+def test_the_index_finds_every_rule_that_fits_and_broadcasts_no_large_table(spark, n_pairs, join):
     chance = random.Random(0)
 
     def name(parts, separator, most):
@@ -40,14 +43,16 @@ def test_the_index_finds_every_rule_that_fits(spark):
     labels, folders = ["a", "ab", "b-a", "org", "test"], ["en", "en1", "1", "12", "a.b", "c+(d)", ""]
     rules = [
         (name([*labels, "*", "a*"], ".", 2), "/" + name([*folders, "*", "e*1"], "/", 2), verdict)
-        for verdict in ("allow", "block") * 60
+        for verdict in ("allow", "block") * n_pairs
     ]
     rules += [rules[0], (None, "/12/", "block"), ("B-A.test", None, "block"), ("*", "/*+", "block")]
     urls = [f"https://{name(labels, '.', 3)}/{name(folders, '/', 3)}" for _ in range(500)]
     urls += [None, "", "a.org/en", "://", "http://A.ORG", "http://a.org?x=/en", "http://a.org:80/e#f", "x://É.Org/E\n1"]
     urls += ["http://xorg/en/", "http://a.test/r?u=http://ab.org/en", "http://b-a.test/" + "en/" * 5000]
     pages = [*enumerate(urls), (1, urls[1]), (None, urls[2])]
-    judged = judge_urls(documents(spark, pages, PAGES), literal_table(spark, rules, RULE_SCHEMA))
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "20"}):
+        judged = judge_urls(documents(spark, pages, PAGES), literal_table(spark, rules, RULE_SCHEMA))
+    assert re.findall(r"\w+Join", physical_plan(judged)) == ([join] if join else [])
     expected = Counter((page_id, *plain_verdict(url, rules), "extra") for page_id, url in pages)
     assert tally(judged, "page_id", "host", "path", "rule", "verdict", "token") == expected
 
