@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moundwatch.operators.groups import oversized_groups
 from moundwatch.operators.lookups import broadcast_if_small
-from moundwatch.session import materialize
+from moundwatch.session import materialize, shuffle_partitions
 
 _GROUP = "_scan_group"
 _SLICE = "_scan_slice"
@@ -83,7 +83,10 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapp
     beyond = _along(sliced.groupBy(_GROUP, _SLICE).agg(*summaries), [_GROUP], [_SLICE], scans)
     beyond = broadcast_if_small(beyond.select(_GROUP, _SLICE, F.struct(*scans).alias(_BEYOND)))
 
-    pieces = rows.join(oversized, _GROUP, "anti").unionByName(sliced, allowMissingColumns=True)
+    # Each slice gets a task of its own, which hashing their numbers would not ensure.
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    intact = rows.join(oversized, _GROUP, "anti").withColumn(_SLICE, F.pmod(F.hash(_GROUP), F.lit(n_tasks)))
+    pieces = intact.unionByName(sliced).repartitionById(n_tasks, _SLICE)
     scanned = _along(pieces, [*keys, _SLICE], order, scans).join(beyond, [_GROUP, _SLICE], "left")
     extended = {name: each.extend(F.col(name), F.col(_BEYOND)[name]) for name, each in scans.items()}
     return scanned.withColumns(extended).select(*columns)
