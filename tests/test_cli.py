@@ -47,6 +47,12 @@ def test_run_then_profile_rank_and_predict(spark, odd_dir, tmp_path, capsys, cap
     assert command(f"predict --batch {warehouse.features.path} --model logistic --tuned") == 0
     assert warehouse.predictions.read().where("fatigued IN (0, 1)").count() == warehouse.features.read().count()
 
+    assert command("promote") == 0 and command(f"predict --batch {warehouse.features.path}") == 0
+    (chosen,) = warehouse.reports.table("promotion").read().where("is_default").collect()
+    assert warehouse.predictions.read().where(f"(fatigue_proba >= {chosen.threshold!r}D) != (fatigued = 1)").isEmpty()
+    assert command("tune") == 0 and warehouse.reports.table("leaf_share_search").read().count() == 4
+    assert command(f"export --model forest --out {tmp_path}/handed") == 0 and (tmp_path / "handed/stages").exists()
+
     for _ in range(2):
         assert command(f"publish --out {tmp_path}/plain") == 0
     assert spark.read.parquet(f"{tmp_path}/plain/combined").count() == warehouse.combined.read().count()
@@ -54,10 +60,32 @@ def test_run_then_profile_rank_and_predict(spark, odd_dir, tmp_path, capsys, cap
     ranking = pd.concat(map(pd.read_csv, sorted((tmp_path / "plain/season_2024_ranking").glob("*.csv"))))
     assert ranking.place.tolist() == [1, 2, 3, 4]
 
+    assert command(f"catch-up --extracts {tmp_path}/landed --calendar {odd_dir}/seasons.parquet") == 0
+    assert warehouse.scores.read().count() == warehouse.combined.read().where("pitcher IS NOT NULL").count() > 0
+
     assert main(["rank", "--year", "2024", "--warehouse", warehouse.root]) == 1
     assert "other settings: {'window': 10}" in caplog.text
 
 
+def test_reports_across_the_history(spark, odd_dir, tmp_path):
+    frame(spark, appearance(3)).write.parquet(f"{tmp_path}/old")
+    frame(spark, appearance(5)).write.parquet(f"{tmp_path}/new")
+    commands = {
+        "workload": (["workload", "--spans", "3"], 1),
+        "mine": (["sql", "SELECT * FROM pitch_baselines WHERE is_fb('SI')", "--report", "mine"], 1),
+        "table_diff": (["diff", f"{tmp_path}/old", f"{tmp_path}/new"], 2),
+        "team_totals": (["totals", f"{tmp_path}/new"], 8),
+        "concurrency": (["concurrency", "--feed", f"{odd_dir}/pitch_feed.parquet"], 13),
+    }
+    revisions = f"{odd_dir}/pitch_revisions.parquet"
+    commands["audit_trail"] = ["audit", "--revisions", revisions], len(pd.read_parquet(revisions))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    assert main(["load", f"{tmp_path}/new", "--warehouse", warehouse.root]) == 0
+    for report, (arguments, n_rows) in commands.items():
+        assert main([*arguments, "--warehouse", warehouse.root]) == 0
+        assert warehouse.reports.table(report).read().count() == n_rows
+
+
 def test_the_feature_stage_runs_from_one_path_to_another(spark, tmp_path):
     counts = []
     for length, force in ((25, []), (30, []), (22, ["--force"])):

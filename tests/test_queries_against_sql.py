@@ -7,6 +7,8 @@ from moundwatch.queries import (
     evaluation_sql,
     features,
     features_sql,
+    history,
+    history_sql,
     ingest,
     ingest_sql,
     matrix,
@@ -23,6 +25,7 @@ from tests.comparing import assert_same_rows, run_sql
 MODULES = (
     (ingest, ingest_sql),
     (features, features_sql),
+    (history, history_sql),
     (matrix, matrix_sql),
     (scoring, scoring_sql),
     (evaluation, evaluation_sql),
@@ -43,6 +46,9 @@ MAIN_JOBS = (
     "appearance_profile",
     "season_ranking",
     "model_summary",
+    "concurrent_appearances",
+    "pitching_duels",
+    "sql_times_through_order",
 )
 QUERIES_THAT_SPLIT_GROUPS = (
     "build_feature_table",
@@ -58,6 +64,8 @@ QUERIES_THAT_SPLIT_GROUPS = (
     "pitcher_season_leaderboard",
     "alert_episodes",
     "stream_delayed_labels",
+    "revision_audit_trail",
+    "pitcher_calendar_workload",
 )
 QUERIES_THAT_BROADCAST = (
     "extract_rejects",

@@ -1,9 +1,6 @@
 """The live jobs under late rows, reversed arrival and stops in the middle of a batch."""
 
-from datetime import datetime, timedelta
-
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from moundwatch.queries import ingest_sql, streaming_sql
@@ -12,38 +9,10 @@ from moundwatch.schema import FEED_COLUMNS
 from moundwatch.sources.datasets import read_dataset
 from moundwatch.streaming import views
 from moundwatch.streaming.feed import AppearanceLog, AppearanceView, FeedHealth, FeedLanding
-from moundwatch.streaming.jobs import MergingJob
 from moundwatch.streaming.upkeep import ExtractIngest, RevisionUpsert
 from tests.building import appearance, frame, physical_plan, rows_on_disk
 from tests.comparing import assert_same_rows, run_sql
-
-FIRST_PITCH = datetime(2025, 6, 1, 23, 40)
-
-
-def live_appearance(length: int, **values) -> list[dict]:
-    """An appearance with one pitch a minute, which runs past midnight."""
-    times = dict.fromkeys(("thrown_at", "received_at"), lambda n: FIRST_PITCH + timedelta(minutes=n))
-    return appearance(length, **(times | values))
-
-
-def deliver(job, rows) -> None:
-    rows = frame(job.spark, rows, FEED_COLUMNS) if isinstance(rows, list) else rows
-    rows.write.parquet(f"{job.folder}/inbox", mode="append")
-    job.catch_up(f"{job.folder}/inbox")
-
-
-def deliver_and_crash_before_the_commit(job: MergingJob, rows) -> None:
-    """Stop after the batch is written but before Spark records that, so that the restart repeats it."""
-    merge = job.merge
-
-    def merge_then_crash(batch):
-        merge(batch)
-        raise RuntimeError("made-up power cut")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up power cut"):
-        patch.setattr(job, "merge", merge_then_crash)
-        deliver(job, rows)
-    job.catch_up(f"{job.folder}/inbox")
+from tests.live import FIRST_PITCH, deliver, deliver_and_crash_before_the_commit, live_appearance
 
 
 @pytest.mark.parametrize(
@@ -122,10 +91,15 @@ def test_written_rows_grow_with_the_batches_and_not_with_their_square(spark, tmp
     assert on_disk[-1] <= 6 * 200 and on_disk[-1] < 2.2 * on_disk[9] and len(job.table("results").folders()) < 10
 
 
-def test_the_first_line_of_a_pitch_wins_even_if_it_arrives_last(spark, odd_dir, tmp_path):
+def test_the_first_line_of_a_pitch_wins_even_if_it_arrives_last_or_before_its_file_is_listed(spark, odd_dir, tmp_path):
     extracts = read_extracts(spark, odd_dir)
-    job = ExtractIngest(spark, tmp_path, extracts.files, read_dataset(spark, odd_dir, "seasons"))
+    listings = [extracts.files.where("file_id != 5")]
+    job = ExtractIngest(spark, tmp_path, lambda: listings[-1], read_dataset(spark, odd_dir, "seasons"))
     deliver(job, extracts.lines.where("file_id >= 5"))
+    assert job.result().where("file_id = 5").isEmpty()
+    listings.append(extracts.files)
+    job.catch_up(f"{job.folder}/inbox")
+    assert not job.result().where("file_id = 5").isEmpty()
     deliver_and_crash_before_the_commit(job, extracts.lines.where("file_id < 5"))
     assert_same_rows(job.result(), run_sql(streaming_sql.STREAM_EXTRACT_INGEST, odd_dir))
     assert_same_rows(job.rejects.read().drop("season"), run_sql(ingest_sql.EXTRACT_REJECTS, odd_dir))

@@ -115,3 +115,17 @@ def test_a_folder_of_someone_else_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError, match="not published"):
         Publication(spark, str(tmp_path)).publish(partial(spark.range, 1), force=True)
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_a_publication_that_stopped_between_its_renames_is_completed(spark, tmp_path, monkeypatch):
+    def rename_all_but_the_last(files, name, new_path):
+        if new_path.endswith("/out"):
+            raise RuntimeError("made-up power cut")
+        rename(files, name, new_path)
+
+    rename, publication = Files.rename, Publication(spark, f"{tmp_path}/out")
+    publication.publish(lambda: spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Files, "rename", rename_all_but_the_last)
+        publication.publish(lambda: spark.range(2), force=True)
+    assert not (tmp_path / "out").exists() and publication.read().count() == 2
