@@ -9,20 +9,23 @@ CONTEXT_CHARS = 48
 # No pattern limits the length of a value. Each is possessive and cannot run past the next place where it could start
 # again, unless it then matches, so any text is scanned in linear time.
 _KEY_LABEL = r"[A-Z0-9 ]*?PRIVATE KEY(?: BLOCK)?-----"
+_KEY_LINE = r"(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/]++=++"
 # A private key from BEGIN to END, whatever lies between. Where the END is missing, its headers and lines of Base64.
 _ARMOUR = (
     rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
-    r"|(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/]++=++))*+)"
+    rf"|(?:(?:\s|\\[nr])*+(?:{_KEY_LINE}))*+)"
 )
 _CREDENTIAL_NAME = r"(?<=(?i:pass|pwd|secret|token|key|credential|auth(?!or(?!i[sz])))[\w-]{0,24})"
 _ASSIGNS = r"""(?:\\?["'])?+\s*+(?::=|=>|[=:](?![=:]))"""
 _SCHEME = r"(?:(?i:bearer|basic|token) ++)?+"
+# Prose that holds a long token or an assignment is no single value, so that those are judged on their own.
+_SPACE = r" (?![\w+/-]{16}|\w++=)"
 # After the name of a credential, a value is taken whole, whatever it holds. Each entry is what leads to such a value,
 # and the value: in escaped quotes, in quotes, between tags, or up to a space or the next parameter.
 _NAMED_VALUES = (
-    (rf'{_ASSIGNS}\s*+\\"{_SCHEME}', r'[^\\\n]++(?=\\")'),
-    *((rf"{_ASSIGNS}\s*+{quote}{_SCHEME}", rf"(?:[^{quote}\\\n]++|\\.)++(?={quote})") for quote in "\"'`"),
-    (r">\s*+", r"[^<>]++(?=</)"),
+    (rf'{_ASSIGNS}\s*+\\"{_SCHEME}', rf'(?:[^\\\n ]++|{_SPACE})++(?=\\")'),
+    *((rf"{_ASSIGNS}\s*+{mark}{_SCHEME}", rf"(?:[^{mark}\\\n ]++|\\.|{_SPACE})++(?={mark})") for mark in "\"'`"),
+    (r">\s*+", rf"(?:[^<> ]++|{_SPACE})++(?=</)"),
     (rf"{_ASSIGNS}[ \t]*+{_SCHEME}", r"""(?![>\\])(?:[^\s"'`,;&]++|[,;&](?![\s"']|\w++=|$))++"""),
 )
 _URL_USER = r"://[^\s:/@]{0,15}+:"
