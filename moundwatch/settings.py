@@ -90,8 +90,8 @@ class ForestSettings:
 class BoostedSettings:
     """Gradient-boosted trees with logistic loss, each grown on a share of the rows and of the features.
 
-    MLlib puts no penalty on leaves and would overfit, so each must hold `min_leaf_share` of the total weight. That share
-    was chosen by `leaf_share_search` on a small sample; millions of rows can bear a smaller one.
+    MLlib puts no penalty on leaves and would overfit, so each must hold `min_leaf_share` of the total weight. That
+    share was chosen by `leaf_share_search` on a small sample; millions of rows can bear a smaller one.
     """
 
     trees: int = 500

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import product
+from operator import ge, gt, le, lt
 from random import Random
 
 import pytest
@@ -26,8 +27,8 @@ def nulls_first(values):
 
 def plain_lookup(offers, key, moment, forward, inclusive, per_column, within):
     own = sorted((row[1:] for row in offers if key is not None and row[0] == key), key=nulls_first, reverse=forward)
-    signs = [(nulls_first(row[:1]) > nulls_first([moment])) - (nulls_first(row[:1]) < nulls_first([moment])) for row in own]
-    allowed = [row for row, sign in zip(own, signs, strict=True) if sign == 2 * forward - 1 or (inclusive and not sign)]
+    lies_right = [[lt, le], [gt, ge]][forward][inclusive]
+    allowed = [row for row in own if lies_right(nulls_first(row[:1]), nulls_first([moment]))]
     for column in (1, 2):
         nearest = next((row for row in allowed[::-1] if row[column] is not None or not per_column), None)
         near = nearest and (within is None or (None not in (moment, nearest[0]) and abs(moment - nearest[0]) <= within))
@@ -44,11 +45,9 @@ def test_every_kind_of_lookup_with_ties_nulls_and_a_hot_key(spark, request, spli
         return random.choice([None, *range(12), *[0] * 12]), random.choice([None, *range(-20, 20)])
 
     asked = [(*place(), n) for n in range(150)] + [(99, 0, 150)]
-    offers = [(*place(), random.choice([None, None, 1, 2]), random.choice([*[None] * 12, "a", "b"])) for _ in range(120)]
-    lookups = [
-        Lookup(literal_table(spark, offers, f"k int, t int, x{n} int, y{n} string"), *kind[:3], kind[3] and F.lit(kind[3]))
-        for n, kind in enumerate(KINDS)
-    ]
+    offers = [(*place(), random.choice([None, None, 1, 2]), random.choice([*[None] * 12, *"ab"])) for _ in range(120)]
+    tables = [literal_table(spark, offers, f"k int, t int, x{n} int, y{n} string") for n in range(len(KINDS))]
+    lookups = [Lookup(table, *kind[:3], kind[3] and F.lit(kind[3])) for table, kind in zip(tables, KINDS, strict=True)]
     joined = as_of_join(literal_table(spark, asked, "k int, t int, id int"), ["k"], ["t"], *lookups, number_as="nth")
     rows = joined.collect()
     expected = [(*row, *(value for kind in KINDS for value in plain_lookup(offers, *row[:2], *kind))) for row in asked]
@@ -78,7 +77,8 @@ def test_dates_take_an_interval_as_tolerance_and_cost_one_shuffle(spark):
 
 
 def test_an_audit_trail_by_hand(spark):
-    (pitch,), monday, tuesday = appearance(1, launch_speed=math.nan, barrel=0.0), *(datetime(2024, 6, n) for n in (3, 4))
+    (pitch,) = appearance(1, launch_speed=math.nan, barrel=0.0)
+    monday, tuesday = datetime(2024, 6, 3), datetime(2024, 6, 4)
     key = {name: pitch[name] for name in PITCH_KEY}
     revisions = [
         key | {"revision_id": 9, "revised_at": monday, "launch_speed": 97.0},

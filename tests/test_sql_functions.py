@@ -49,15 +49,16 @@ def test_functions_in_a_database_serve_other_sessions_and_follow_the_settings(sp
     spark.sql(f"CREATE DATABASE flags LOCATION '{tmp_path}/flags'")
     settings = FeatureSettings(fastball_codes=("it's", "a\\b"), hard_contact_speed=90, null_policy="zero")
     assert "flags.in_zone" in register_flags(spark, settings, "flags")
-    calls = "SELECT flags.is_fb(?), flags.is_fb(?), flags.is_fb('FF'), flags.is_hard_contact(90), flags.in_zone(NULL, 2)"
-    assert spark.newSession().sql(calls, list(settings.fastball_codes)).first() == (True, True, False, 1, 0)
+    calls = ["is_fb(?)", "is_fb(?)", "is_fb('FF')", "is_hard_contact(90)", "in_zone(NULL, 2)"]
+    statement = "SELECT " + ", ".join(f"flags.{call}" for call in calls)
+    assert spark.newSession().sql(statement, list(settings.fastball_codes)).first() == (True, True, False, 1, 0)
     with pytest.raises(ValueError, match="as a name in SQL"):
         register_flags(spark, database="a; b")
 
 
 def test_times_through_the_order_by_hand(spark):
-    batters = [7, None, 8, 7]
-    pitches = appearance(16, inning_topbot="Top", batter=lambda n: batters[(n - 1) // 4], launch_speed=lambda n: 80.0 + n)
+    met = {"batter": lambda n: [7, None, 8, 7][(n - 1) // 4], "launch_speed": lambda n: 80.0 + n}
+    pitches = appearance(16, inning_topbot="Top", **met)
     pitches += appearance(2, pitcher=2, inning_topbot="Top", batter=7) + appearance(1, pitcher=0, inning_topbot="top")
     rows = times_through_order(frame(spark, pitches + pitches[:3])).collect()
     assert sorted((*row[1:5], row.hc_rate) for row in rows) == [

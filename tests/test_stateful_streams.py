@@ -33,8 +33,8 @@ def spells_of(rows):
     def since_start(moment):
         return (moment - FIRST_PITCH).total_seconds()
 
-    own = rows.where("game_pk = 1").collect()
-    return sorted((since_start(row.spell_start), since_start(row.spell_end), row.n_pitches, row.rest_seconds) for row in own)
+    own = rows.where("game_pk = 1").select("spell_start", "spell_end", "n_pitches", "rest_seconds").collect()
+    return sorted((since_start(start), since_start(end), *load) for start, end, *load in own)
 
 
 def test_both_measures_on_a_stored_feed_equal_their_sql(spark, odd_dir):

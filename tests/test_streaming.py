@@ -10,7 +10,7 @@ from moundwatch.sources.datasets import read_dataset
 from moundwatch.streaming import views
 from moundwatch.streaming.feed import AppearanceLog, AppearanceView, FeedHealth, FeedLanding
 from moundwatch.streaming.upkeep import ExtractIngest, RevisionUpsert
-from tests.building import appearance, frame, physical_plan, rows_on_disk
+from tests.building import frame, physical_plan, rows_on_disk
 from tests.comparing import assert_same_rows, run_sql
 from tests.live import FIRST_PITCH, deliver, deliver_and_crash_before_the_commit, live_appearance
 
