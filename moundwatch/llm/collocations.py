@@ -23,7 +23,7 @@ def mine_phrases(
 
     The columns are `lang`, `phrase`, its count `a`, the counts `l` and `r` of its two sides at its weakest cut, the
     language's number of words `n`, and `score`, which is `floor(1000000 * a * a / (l * r))`. Of cuts with equal scores
-    the first counts. A phrase is left out if a longer frequent one around it accounts for `nested_percent` of its count.
+    the first counts. A phrase is left out if a longer frequent one around it makes up `nested_percent` of its count.
 
     Nulls, long texts, repeated rows, other columns and empty tables are treated as in `count_ngrams`.
     """

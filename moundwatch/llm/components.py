@@ -133,7 +133,8 @@ def _seats_for_leftovers(
     n_own = F.when(party == "loose", n_loose).when(party == "attached", n_attached).otherwise(n_strangers)
     n_skipped = F.when(party == "loose", 0).otherwise(n_own)
     turns = F.explode(F.sequence(F.lit(0), n_loose + n_attached + n_strangers - n_skipped - 1))
-    block, meets = first + F.pmod(_rank("node"), n_own), F.col("turn") + (F.col("turn") >= first).cast("int") * n_skipped
+    block, turn = first + F.pmod(_rank("node"), n_own), F.col("turn")
+    meets = F.when(turn < first, turn).otherwise(turn + n_skipped)
     tile = F.xxhash64("group", F.least(block, meets), F.greatest(block, meets))
     return dealt.withColumn("turn", turns).select("node", F.col("group").alias("crowd"), tile.alias("tile"))
 

@@ -50,7 +50,7 @@ class Rule:
 class CoveringSettings:
     """A rule needs `min_support` rows and `min_precision` among them, so that noise in the labels makes none.
 
-    Learning ends when no target rows are left to explain, or after `max_rules` accepted or `max_rejections` failed ones.
+    Learning ends when too few target rows are left, or after `max_rules` accepted or `max_rejections` failed ones.
     """
 
     max_rules: int = 20

@@ -44,7 +44,7 @@ class CellMemo:
         return nearest, ((points - self.entries[nearest]) ** 2).sum(axis=1)
 
     def _candidate_lists(self, points: np.ndarray) -> np.ndarray:
-        """The number of each point's list of candidates. Cells with equal lists share one, and are measured together."""
+        """The number of each point's list of candidates. Cells with equal lists are measured together."""
         cells = (points - self._origin) // self._side
         cells[((cells < 0) | (cells >= self._slabs)).any(axis=1)] = -1
         packed = pa.py_buffer(np.ascontiguousarray(cells, dtype=np.int32))

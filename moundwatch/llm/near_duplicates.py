@@ -4,7 +4,7 @@
 2. The multi-index puts all signatures within the distance threshold into a common bucket (see `SignatureScheme`).
    Connecting the close ones in each bucket gives candidate clusters, without moving any text.
 3. Texts travel once, to their cluster. There, pairs with close signatures are confirmed on their full shingle sets.
-   Shingles that no other text has bound a pair's similarity, which refutes pages of one template without comparing them.
+   Private shingles, which no other text has, bound the similarity and so refute pages of one template cheaply.
 4. The confirmed links are closed into components.
 
 Neither step 2 nor step 3 caps a bucket or lists its pairs; see `link_within_groups`.
@@ -169,4 +169,5 @@ def _strangers(payloads: DataFrame, settings: NearDuplicateSettings, members: Da
     shingles = texts.mapInArrow(hash_shingles, "group long, node long, size long, shingle long")
     holders = [F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("n_holders")]
     private = shingles.groupBy("group", "shingle").agg(*holders).where("n_holders = 1").groupBy("group", "node", "size")
-    return private.count().where(f"100 * (size - count) < {settings.min_percent} * (size + count)").select("group", "node")
+    misses_twin = f"100 * (size - count) < {settings.min_percent} * (size + count)"
+    return private.count().where(misses_twin).select("group", "node")

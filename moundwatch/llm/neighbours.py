@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by a permutation index.
 
 The leading pivots are homes, and each vector lives in the list of the nearest one. A long list is dealt by id into
-shards of bounded size, each with its own pivot inverted files. A query visits only the lists of its nearest homes, ranks
-their vectors by footrule distance, and measures the true distance to the best of them. How many homes and how many
+shards of bounded size, each with its own pivot inverted files. A query visits only the lists of its nearest homes,
+ranks their vectors by footrule distance, and measures the true distance to the best. How many homes and how many
 vectors is set by what the exact neighbours of a sample of the queries would have needed.
 """
 
@@ -164,8 +164,9 @@ class PermutationIndex:
         truths = dict(_by_length(self._nearest(sample, k, {}, EXACT).toArrow()))
         level, efforts = (1 + self.settings.target_recall) / 2, {}
         for length, n_asked in asked.where(F.col("length").isin(*truths)).groupBy("length").count().collect():
-            if len(truths[length]["query_id"].unique()) >= min(n_asked, self.settings.min_tuning_queries):
-                probe, depth = (np.quantile(truths[length][name], level, method="higher") for name in ("probe", "depth"))
+            truth = truths[length]
+            if len(truth["query_id"].unique()) >= min(n_asked, self.settings.min_tuning_queries):
+                probe, depth = (np.quantile(truth[name], level, method="higher") for name in ("probe", "depth"))
                 efforts[length] = Effort(int(probe) + 1, float(depth))
         return efforts
 
@@ -236,7 +237,7 @@ def _routed(
 
 
 def _hits(shard: pa.Table, visitors: pa.Table, k: int, rerank_share: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each visitor's best `k` in a shard, with their `depth`: the share of the shard that had to be measured for them."""
+    """Each visitor's best `k` in a shard, with their `depth`: the share of it that must be measured to find them."""
     parts = {name: np.frombuffer(shard[name][0].as_py(), kind) for name, kind in _SHARD_TYPES.items()}
     ids, length = parts.pop("ids"), np.int32(shard["length"][0].as_py())
     vectors, files = parts.pop("vectors").reshape(-1, length), InvertedFiles(**parts)

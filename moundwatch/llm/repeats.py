@@ -40,7 +40,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_route_bytes: int
 
     A null text is empty, and a text shorter than `min_length` is never cut. Rows equal in id and text are one document
     and all get its result. Different texts under one id are ordered by their hash, and rows without an id come last.
-    Other columns are ignored, and an empty table gives an empty result.
+    A long text is read whole. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 4 * min_length <= max_route_bytes <= MAX_SYMBOLS:
         raise ValueError(f"max_route_bytes must lie between {4 * min_length} and {MAX_SYMBOLS}.")

@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by pattern rules, with built-in Spark functions only.
 
 Each rule is filed under one literal token that any URL it fits must contain: the one that is rarest among the URLs.
-A URL's tokens then fetch a few candidate rules, and only those run their regular expressions. The work therefore follows
-the number of URLs, not URLs times rules. A small index is a map inside the scan, and a large one is joined.
+A URL's tokens then fetch a few candidate rules, and only those run their regular expressions. The work therefore
+follows the number of URLs, not URLs times rules. A small index is a map inside the scan, and a large one is joined.
 """
 
 from collections.abc import Sequence
@@ -48,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         judged = located.withColumn("winner", _first_fitting(few, tokens)).select("*", "winner.*")
     else:
         probes = located.select("host", "path").distinct().withColumn("token", F.explode(tokens))
-        fitting = probes.join(frames.join_side(index), "token").where(F.regexp_like(F.concat("host", "path"), "pattern"))
+        candidates = probes.join(frames.join_side(index), "token")
+        fitting = candidates.where(F.regexp_like(F.concat("host", "path"), "pattern"))
         winners = keep_first(fitting, ["host", "path"], precedence).select("host", "path", "rule", "verdict")
         judged = located.join(frames.join_side(frames.stored(winners, "url-verdicts")), ["host", "path"], "left")
     return frames.unwrapped(judged.fillna({"verdict": default}), "host", "path", "rule", "verdict")

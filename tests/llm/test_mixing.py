@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,13 +54,21 @@ def test_the_tree_keeps_every_quota_and_fills_shards_evenly(spark, n_shards):
     assert sorted(sizes) == list(range(n_shards)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def plain_targets(sizes, weights):
+    """Try every set of sources as the ones that stop at three times their size."""
+    for capped in (chosen for n in range(len(weights)) for chosen in combinations(weights, n)):
+        free_weight = sum(weight for name, weight in weights.items() if name not in capped)
+        level = Fraction(sizes.total() - sum(3 * sizes[name] for name in capped), free_weight)
+        if all((level * weight > 3 * sizes[name]) == (name in capped) for name, weight in weights.items()):
+            return {name: min(level * weight, 3 * sizes[name]) for name, weight in weights.items()}
+
+
 def test_each_source_gives_its_target_from_disjoint_spans(spark):
     rows, sizes = corpus(), Counter()
     for _, text, source in rows:
         sizes[source] += len(WORD.findall(text or ""))
     names = ["Z", "big", "tiny", "void", "é", None]
-    targets = capped_targets([sizes[name] for name in names], [1, 2, 3, 1, 2, 3], Fraction(sizes.total()), 3)
-    targets = dict(zip(names, targets, strict=True))
+    targets = plain_targets(sizes, dict(zip(names, [1, 2, 3, 1, 2, 3], strict=True)))
 
     mix = mix_sources(documents(spark, rows, DOCS), cycling_weights, SMALL)
     usage, taken = mix.usage().collect(), Counter()

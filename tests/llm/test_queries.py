@@ -71,7 +71,8 @@ def test_the_derived_columns_of_the_queries(spark, tmp_path):
     targets = {"a": rest / 3, "b": 2 * rest / 3, None: 3 * sizes[3]}
     mix = queries.source_mix(spark, tmp_path).collect()
     assert {row.source: row.target for row in mix} == pytest.approx(targets)
-    assert {name: sum(row.taken for row in mix if row.source == name) for name in targets} == pytest.approx(targets, abs=1)
+    taken = {name: sum(row.taken for row in mix if row.source == name) for name in targets}
+    assert taken == pytest.approx(targets, abs=1)
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
