@@ -18,6 +18,7 @@ from moundwatch.llm import frames
 from moundwatch.llm.splitting_tree import split_quotas
 from moundwatch.operators.lookups import literal_table
 from moundwatch.operators.ordering import running_totals
+from moundwatch.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,9 @@ class Mix:
         middle = F.shiftright("size", 1) - F.col("first_word")
         places = self.spans.where((middle >= 0) & (middle < F.col("n_words"))).select("key", "shard", "position")
         placed = frames.one_row_per_key(docs, _key()).join(frames.stored(places, "mix-places"), "key")
-        return frames.unwrapped(placed.repartition("shard").sortWithinPartitions("shard", "position"))
+        # Shards are dealt to the tasks in turn; hashed, several would share a task while others stay empty.
+        dealt = placed.repartitionById(shuffle_partitions(docs.sparkSession), F.col("shard").cast("int"))
+        return frames.unwrapped(dealt.sortWithinPartitions("shard", "position"))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
