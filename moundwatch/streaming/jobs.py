@@ -1,6 +1,6 @@
 """What all live jobs share: reading an inbox folder as a stream, and replaying a stored table through one.
 
-No job uses a watermark, because the source sets no bound on lateness and no row may be dropped.
+The source sets no bound on lateness and no pitch may be dropped, so a watermark is only ever used to evict state.
 """
 
 from abc import ABC, abstractmethod
