@@ -22,6 +22,8 @@ VERDICT_COLUMNS = {"n_seen": "bigint", "baseline": "double", "cusum": "double",
 _STATE_SCHEMA = "place array<bigint>, n_seen bigint, early_total double, n_early bigint, cusum double"
 # Sums this close to the limit reach it, so that rounding cannot decide a verdict.
 _TOLERANCE = 1e-9
+# Spark takes any time before 1970 for late, and pandas holds none after 2262, so the watermark's clock stays between.
+_CLOCK_RANGE = (1_000, 9 * 10**15)
 
 
 @dataclass(frozen=True)
@@ -126,6 +128,7 @@ def change_points(
 
     if not rows.isStreaming:
         return inputs.distinct().repartition(*keys).sortWithinPartitions(*names).mapInPandas(run_through, schema)
-    clocked = inputs.withColumn("_clock", F.timestamp_micros(order[0]))
+    earliest, latest = map(F.lit, _CLOCK_RANGE)
+    clocked = inputs.withColumn("_clock", F.timestamp_micros(F.least(F.greatest(order[0], earliest), latest)))
     by_key = clocked.withWatermark("_clock", f"{max(slack_seconds, 1):d} seconds").groupBy(*keys)
     return by_key.applyInPandasWithState(carry_on, schema, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
