@@ -54,7 +54,7 @@ class PitchStore:
         else:
             ordered = nans_as_nulls(pitches).distinct().repartitionByRange(*PITCH_KEY)
         unrevised = {"n_revisions": F.lit(0).cast("bigint"), "last_revised_at": F.lit(None).cast("timestamp_ntz")}
-        self.pitches.overwrite(ordered.sortWithinPartitions(*PITCH_KEY).withColumns(unrevised))
+        self.pitches.overwrite_in_order(ordered.withColumns(unrevised), PITCH_KEY)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions to the stored pitches, and set aside those that name no stored pitch."""

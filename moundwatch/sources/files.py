@@ -29,6 +29,10 @@ class Files:
         """The last parts of the paths that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """The number of `names`, without fetching them."""
+        return len(self._matches(pattern))
+
     def parent_and_name(self) -> tuple[Self, str]:
         """The folder that holds the root, and the root's name in it."""
         root = self._system.makeQualified(self._make_path(self.root))

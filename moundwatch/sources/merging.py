@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from moundwatch.operators.lookups import KeySet
 from moundwatch.session import concurrently
+from moundwatch.sources.files import Files
 from moundwatch.sources.table import Table, file_in_table
 
 # For each folder that a merge wrote: the lowest id, the highest id and the number of rows of that write.
 _CONTENTS_NOTE = "contents"
 _FOLDERS_PER_FOLD = 8
 _SMALL_FOLDER_ROWS = 1_000_000
+_STRETCH = "id_stretch"
 
 
 class MergeTable(Table):
@@ -34,6 +36,18 @@ class MergeTable(Table):
         super().__init__(spark, path, partition_by)
         self.id_column = id_column
 
+    def overwrite_in_order(self, rows: DataFrame, order: Sequence[str], tasks_per_folder: int = 64) -> None:
+        """`overwrite` with rows that are range-partitioned by id, in folders that each hold one stretch of the ids."""
+        stretch, ids = F.floor(F.spark_partition_id() / tasks_per_folder), F.col(self.id_column)
+        stretched, contents = rows.withColumn(_STRETCH, stretch).sortWithinPartitions(_STRETCH, *order), {}
+        with self._files.scratch_folder() as scratch:
+            stretched.write.parquet(staged := f"{scratch}/rows", partitionBy=_STRETCH)
+            written = self.spark.read.schema(stretched.schema).parquet(staged).groupBy(_STRETCH)
+            for number, *figures in written.agg(F.min(ids), F.max(ids), F.count("*")).collect():
+                contents[folder := self._new_write()] = figures
+                Files(self.spark, staged).rename(f"{_STRETCH}={number}", self._full_path(folder))
+        self._commit(list(contents), self.folders(), rows.schema, {_CONTENTS_NOTE: contents})
+
     def find(self, keys: KeySet) -> DataFrame:
         """The stored rows that match `keys`, whose first column must be the id."""
         return keys.select_from(self._near(keys.low, keys.high))

@@ -128,7 +128,7 @@ class Table:
         retired = [file for file in {*self._retired_files(), *dropped} if _folder_of(file) in folders]
         n_retired = Counter(map(_folder_of, retired))
         for folder in folders & set(map(_folder_of, dropped)):
-            if n_retired[folder] == len(self._files.names(f"{folder}/part-*")):
+            if n_retired[folder] == self._files.count(f"{folder}/part-*"):
                 folders.remove(folder)
         state = {
             "version": self.version() + 1,

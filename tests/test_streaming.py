@@ -93,13 +93,13 @@ def test_written_rows_grow_with_the_batches_and_not_with_their_square(spark, tmp
 
 def test_the_first_line_of_a_pitch_wins_even_if_it_arrives_last_or_before_its_file_is_listed(spark, odd_dir, tmp_path):
     extracts = read_extracts(spark, odd_dir)
-    listings = [extracts.files.where("file_id != 5")]
+    listings = [extracts.files.where("file_id != 9")]
     job = ExtractIngest(spark, tmp_path, lambda: listings[-1], read_dataset(spark, odd_dir, "seasons"))
     deliver(job, extracts.lines.where("file_id >= 5"))
-    assert job.result().where("file_id = 5").isEmpty()
+    assert job.result().where("file_id = 9").isEmpty()
     listings.append(extracts.files)
     job.catch_up(f"{job.folder}/inbox")
-    assert not job.result().where("file_id = 5").isEmpty()
+    assert not job.result().where("file_id = 9").isEmpty()
     deliver_and_crash_before_the_commit(job, extracts.lines.where("file_id < 5"))
     assert_same_rows(job.result(), run_sql(streaming_sql.STREAM_EXTRACT_INGEST, odd_dir))
     assert_same_rows(job.rejects.read().drop("season"), run_sql(ingest_sql.EXTRACT_REJECTS, odd_dir))

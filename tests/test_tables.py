@@ -129,3 +129,12 @@ def test_a_publication_that_stopped_between_its_renames_is_completed(spark, tmp_
         patch.setattr(Files, "rename", rename_all_but_the_last)
         publication.publish(lambda: spark.range(2), force=True)
     assert not (tmp_path / "out").exists() and publication.read().count() == 2
+
+
+def test_a_lookup_opens_only_the_folder_of_a_sorted_load_that_holds_its_ids(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), id_column="id")
+    table.overwrite_in_order(spark.range(0), ["id"])
+    assert table.read().isEmpty()
+    table.overwrite_in_order(spark.range(600, numPartitions=6), ["id"], tasks_per_folder=2)
+    found = table.find(KeySet.of(spark.range(250, 252), ["id"]))
+    assert (len(table.folders()), table.read().count(), len(found.inputFiles()), found.count()) == (3, 600, 2, 2)
