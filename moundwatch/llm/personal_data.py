@@ -50,7 +50,9 @@ def discover_identifiers(
     text = F.col("text")
     described = F.when(text.rlike(ANY_HINT), F.transform(matches(text, MENTION), describe)).alias("mentions")
     by_text = docs.select(frames.text()).select(frames.digest(text).alias("text_digest"), described)
-    mentions = frames.stored(by_text.select("text_digest", F.inline("mentions")), "mentions")
+    # For a plain `inline`, Spark would first test each array for emptiness, and search the text again to do so.
+    mentions = by_text.select("text_digest", F.inline_outer("mentions")).where(F.isnotnull("instance"))
+    mentions = frames.stored(mentions, "mentions")
 
     known = mentions.select("instance", "kind")
     if seeds is not None:
