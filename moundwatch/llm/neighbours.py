@@ -63,13 +63,9 @@ class Effort(NamedTuple):
 
 
 EXACT = Effort(2**15, 1.0)
-
-
-class _Space(NamedTuple):
-    """The pivots for the vectors of one length, and how many vectors live with each of the leading ones."""
-
-    pivots: np.ndarray
-    list_sizes: np.ndarray
+# For each length of vector, its pivots and how many vectors live with each of the leading ones. These are plain tuples,
+# because a broadcast cannot bring a class along to executors that lack this package.
+_Spaces = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -83,7 +79,7 @@ class PermutationIndex:
     """
 
     shards: DataFrame
-    spaces: Broadcast[dict[int, _Space]]
+    spaces: Broadcast[_Spaces]
     settings: IndexSettings
 
     @classmethod
@@ -97,7 +93,7 @@ class PermutationIndex:
         for length, n_vectors in vectors.where(F.col("length").isin(*sample)).groupBy("length").count().collect():
             pivots = spread_pivots(_matrix(sample[length]), settings.n_pivots)
             n_homes = min(math.ceil(n_vectors / settings.list_rows), len(pivots))
-            spaces[length] = _Space(pivots, np.zeros(n_homes, dtype=np.int64))
+            spaces[length] = pivots, np.zeros(n_homes, dtype=np.int64)
 
         def post(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("id")
@@ -109,7 +105,8 @@ class PermutationIndex:
         homed = stored(_routed(vectors, share(spaces), settings, {}, Effort(1, 0.0), 0), "homed-vectors")
         lists = stored(homed.groupBy(_LIST).count(), "pivot-lists")
         for length, home, n_vectors in lists.where(F.col("length").isin(*spaces)).collect():
-            spaces[length].list_sizes[home] = n_vectors
+            _, list_sizes = spaces[length]
+            list_sizes[home] = n_vectors
         n_shards = F.ceil(F.col("count") * (8 * F.col("length") + 6 * settings.prefix_length) / settings.shard_bytes)
         dealt = homed.join(join_side(lists), _LIST).withColumn("shard", F.pmod(F.xxhash64("id"), n_shards))
         shards = dealt.groupBy(*_LIST, "shard").applyInArrow(post, _SHARD_SCHEMA)
@@ -122,7 +119,7 @@ class PermutationIndex:
         if header is None:
             raise ValueError(f"The index at {path} was not saved to the end.")
         spaces = {
-            length: _Space(np.frombuffer(pivots, "<f8").reshape(-1, length), np.array(list_sizes))
+            length: (np.frombuffer(pivots, "<f8").reshape(-1, length), np.array(list_sizes))
             for length, pivots, list_sizes in header.spaces
         }
         shards = spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
@@ -131,8 +128,8 @@ class PermutationIndex:
     def save(self, path: str) -> None:
         """Write the index to a new folder for later jobs. The header goes last, so half an index cannot be loaded."""
         spaces = [
-            (length, space.pivots.astype("<f8").tobytes(), space.list_sizes.tolist())
-            for length, space in self.spaces.value.items()
+            (length, pivots.astype("<f8").tobytes(), list_sizes.tolist())
+            for length, (pivots, list_sizes) in self.spaces.value.items()
         ]
         header = literal_table(self.shards.sparkSession, [(spaces, json.dumps(asdict(self.settings)))], _HEADER_SCHEMA)
         self.shards.write.parquet(f"{path}/shards", compression="zstd")
@@ -206,7 +203,7 @@ def _drawn(vectors: DataFrame, count: int, seed: int) -> DataFrame:
 
 def _routed(
     vectors: DataFrame,
-    spaces: Broadcast[dict[int, _Space]],
+    spaces: Broadcast[_Spaces],
     settings: IndexSettings,
     efforts: Mapping[int, Effort],
     default: Effort,
@@ -220,7 +217,7 @@ def _routed(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
         for length, rows in (group for step in steps for group in _by_length(pa.Table.from_batches([step]))):
-            pivots, list_sizes = spaces.value.get(length) or _Space(np.zeros((1, length)), np.zeros(1))
+            pivots, list_sizes = spaces.value.get(length) or (np.zeros((1, length)), np.zeros(1))
             matrix, n_probes = _matrix(rows), efforts.get(length, default).n_probes
             prefixes = nearest_pivots(matrix, pivots, settings.prefix_length).astype("<i2").view(np.uint8)
             homes = nearest_pivots(matrix, pivots[: len(list_sizes)], len(list_sizes) if min_vectors else n_probes)

@@ -17,7 +17,7 @@ from moundwatch.llm.arrays import run_heads
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 # A key is one number from each array. The first holds its top bits, and is spread evenly.
-type Keys = Sequence[np.ndarray]
+Keys = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
