@@ -4,16 +4,20 @@ A plain window sends each group to one task. Here the rows are cut into even sli
 order, each slice accumulates its own rows, and the totals of earlier slices are added afterwards.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundwatch.session import materialize, max_group_rows
+from moundwatch.session import materialize, max_group_rows, shuffle_partitions
 
 _SLICE = "_slice"
 _GROUP = "_group"
 _SERIAL = "_serial"
+_GROUP_HASH = "_group_hash"
+_VALUE = "_value"
+_SAMPLES_PER_SLICE = 100
 
 
 def total_of(name: str) -> str:
@@ -33,18 +37,33 @@ def running_totals(
     `order` must tell the rows of a group apart. A caller that knows a bound on the size of a group can pass it as
     `largest_group`; if one task can take that many rows, a plain window is used.
     """
-    if by and largest_group is not None and largest_group <= max_group_rows(rows.sparkSession):
+    if _fits_a_task(rows, by, largest_group):
         return rows.withColumns(_sums(by, order, amounts))
 
     # Range boundaries are sampled afresh by every action, so the slices are fixed before they are read twice.
     ranged = rows.repartitionByRange(*by, *order)
     sliced = materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _GROUP: F.struct(*by)}))
-    within = _sums((_SLICE, *by), order, amounts)
-    # Only one group can cross each boundary, so this side has at most two rows per shuffle partition.
-    elsewhere = F.broadcast(_sums_in_other_slices(sliced, amounts))
-    joined = sliced.withColumns(within).join(elsewhere, [_SLICE, _GROUP], "left")
-    completed = [(F.col(name) + F.coalesce(f"_other_{name}", F.lit(0))).alias(name) for name in within]
-    return joined.select(*rows.columns, *completed)
+    return _accumulate(sliced, _sums_in_other_slices(sliced, amounts), by, order, amounts, rows.columns)
+
+
+def running_totals_by_value(
+    rows: DataFrame, by: Sequence[str], value: Column, amounts: Mapping[str, Column], largest_group: int | None = None
+) -> DataFrame:
+    """`running_totals` in the ascending order of one numeric `value`, with one shuffle of the rows instead of two.
+
+    Spark's own range partitioning tells a row's slice only after moving it, and a window then moves it again. Here the
+    edges of the slices come from a sample of about 100 rows per task, so each row is sent straight to its slice.
+    """
+    if _fits_a_task(rows, by, largest_group):
+        return rows.withColumns(_sums(by, [value], amounts))
+
+    # Null sorts before every number.
+    place = {_GROUP_HASH: F.xxhash64(F.lit(0), *by), _VALUE: F.coalesce(value.cast("double"), F.lit(-math.inf))}
+    placed = materialize(rows).withColumns(place | {_GROUP: F.struct(*by)})
+    edges = _slice_edges(placed)
+    sliced = _with_slices(placed, edges).drop(*place)
+    dealt = sliced.repartitionById(len(edges) + 1, _SLICE)
+    return _accumulate(dealt, _sums_in_other_slices(sliced, amounts), by, [value], amounts, rows.columns)
 
 
 def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -64,6 +83,48 @@ def _number_table(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return sliced.select(*rows.columns, place.alias(name), F.lit(n_rows).cast("long").alias(total_of(name)))
 
 
+def _fits_a_task(rows: DataFrame, by: Sequence[str], largest_group: int | None) -> bool:
+    return bool(by) and largest_group is not None and largest_group <= max_group_rows(rows.sparkSession)
+
+
+def _slice_edges(placed: DataFrame) -> list[tuple[int, float]]:
+    """The ascending places at which the second and each later slice begin."""
+    spark, n_rows = placed.sparkSession, placed.count()
+    n_slices = max(2, min(shuffle_partitions(spark), math.ceil(n_rows / max_group_rows(spark))))
+    share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(n_rows, 1))
+    sample = sorted(placed.select(_GROUP_HASH, _VALUE).sample(share, seed=0).where(~F.isnan(_VALUE)).collect())
+    return sorted({sample[len(sample) * number // n_slices] for number in range(1, n_slices)}) if sample else []
+
+
+def _with_slices(placed: DataFrame, edges: Sequence[tuple[int, float]]) -> DataFrame:
+    """Number each row by the edges at or before its place, in a binary search that stays in generated code."""
+    hashes = F.expr(f"array({', '.join(f'{group_hash}L' for group_hash, _ in edges)})")
+    values = F.split(F.lit(",".join(repr(value) for _, value in edges)), ",").cast("array<double>")
+    own_hash, sliced = F.col(_GROUP_HASH), placed.withColumn(_SLICE, F.lit(0))
+    for power in reversed(range(len(edges).bit_length())):
+        further = F.col(_SLICE) + 2**power
+        edge_hash, edge_value = F.get(hashes, further - 1), F.get(values, further - 1)
+        is_past = (own_hash > edge_hash) | ((own_hash == edge_hash) & (F.col(_VALUE) >= edge_value))
+        sliced = sliced.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
+    return sliced
+
+
+def _accumulate(
+    sliced: DataFrame,
+    elsewhere: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+    columns: Sequence[str],
+) -> DataFrame:
+    """The `columns`, followed by the sums within each slice plus those `elsewhere`."""
+    within = _sums((_SLICE, *by), order, amounts)
+    # Only one group can cross each boundary, so that side has at most two rows per shuffle partition.
+    joined = sliced.withColumns(within).join(F.broadcast(elsewhere), [_SLICE, _GROUP], "left")
+    completed = [(F.col(name) + F.coalesce(f"_other_{name}", F.lit(0))).alias(name) for name in within]
+    return joined.select(*columns, *completed)
+
+
 def _sums(by: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]) -> dict[str, Column]:
     ordered = Window.partitionBy(*by).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

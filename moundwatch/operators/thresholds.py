@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwatch.functions.numbers import ratio_or_zero
-from moundwatch.operators.ordering import running_totals, total_of
+from moundwatch.operators.ordering import running_totals_by_value, total_of
 
 # Added to the denominator of F1 while tuning, so that it is defined where precision and recall are both 0.
 F1_SMOOTHING = 1e-9
@@ -31,7 +31,7 @@ def accumulate_counts(counts: DataFrame, by: Sequence[str], largest_group: int |
     """The threshold table of rows that already hold `pos` and `neg` for each distinct `score`."""
     amounts = {"tp": F.col("pos"), "fp": F.col("neg"), "point_no": F.lit(1)}
     return (
-        running_totals(counts, by, [F.desc("score")], amounts, largest_group)
+        running_totals_by_value(counts, by, -F.col("score"), amounts, largest_group)
         .withColumnsRenamed({total_of("tp"): "n_positive", total_of("fp"): "n_negative"})
         .drop(total_of("point_no"))
     )

@@ -15,7 +15,7 @@ from moundwatch.operators.arrivals import statistics_on_arrival
 from moundwatch.operators.column_stats import column_medians, column_quantiles, median_by_column
 from moundwatch.operators.groups import fan_out, keep_first, oversized_groups
 from moundwatch.operators.lookups import KeySet, broadcast_if_small, literal_table
-from moundwatch.operators.ordering import row_numbers, running_totals
+from moundwatch.operators.ordering import row_numbers, running_totals, running_totals_by_value
 from moundwatch.operators.runs import consecutive_runs
 from moundwatch.operators.sequences import Reach, number_sequences
 from moundwatch.session import BROADCAST_ROWS_SETTING
@@ -41,6 +41,28 @@ def test_running_totals_carry_across_slices(spark, entries):
     assert set(map(tuple, result.collect())) == expected
 
 
+@pytest.mark.parametrize(("by", "n_rows"), [(["key"], 0), (["key"], 1), (["key"], 3000), ([], 6), ([], 3000)])
+def test_running_totals_by_value_with_odd_values_and_a_hot_group(spark, by, n_rows):
+    values = [None, -math.inf, 0.0, 5e-324, math.inf, math.nan, *np.random.default_rng(0).normal(size=3000).tolist()]
+    rows = [(n, ("hot", "hot", None, f"key {n % 40}")[n % 4], value) for n, value in enumerate(values[:n_rows])]
+    table = literal_table(spark, rows, "id int, key string, value double")
+    result = running_totals_by_value(table, by, F.col("value"), {"so_far": F.col("id")})
+
+    groups = {}
+    for n, key, _ in sorted(rows, key=lambda row: (-1, 0) if row[2] is None else (math.isnan(row[2]), row[2])):
+        groups.setdefault(key if by else None, []).append(n)
+    expected = [(*pair, sum(ids)) for ids in groups.values() for pair in zip(ids, accumulate(ids), strict=True)]
+    assert sorted(result.drop("key", "value").collect()) == sorted(expected)
+
+
+def test_running_totals_by_value_move_each_row_once_and_load_tasks_evenly(spark):
+    rows = spark.range(40_000).selectExpr("if(id % 10 = 0, id, -1) AS key", "pow(id, 8) AS value")
+    result = running_totals_by_value(rows, ["key"], F.col("value"), {"place": F.lit(1)})
+    assert physical_plan(result).partition("BroadcastExchange")[0].count("Exchange") == 1
+    loads = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 8 and max(loads) < 1.4 * 40_000 / 8
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 200])
 def test_a_whole_table_is_numbered_across_slices(spark, n_rows):
     rows = [(None if place % 11 == 0 else place * 7 % 13, place) for place in range(n_rows)]
