@@ -4,7 +4,7 @@
 2. The multi-index puts all signatures within the distance threshold into a common bucket (see `SignatureScheme`).
    Connecting the close ones in each bucket gives candidate clusters, without moving any text.
 3. Texts travel once, to their cluster. There, pairs with close signatures are confirmed on their full shingle sets.
-   Private shingles, which no other text has, bound the similarity and so refute pages of one template cheaply.
+   Exact upper bounds on the similarity come first, and refute pages of one template cheaply (see `OverlapBounds`).
 4. The confirmed links are closed into components.
 
 Neither step 2 nor step 3 caps a bucket or lists its pairs; see `link_within_groups`.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from moundwatch.llm import arrays, frames
 from moundwatch.llm.components import PairTest, connected_components, link_within_groups
+from moundwatch.llm.overlap_bounds import OverlapBounds
 from moundwatch.llm.signatures import SignatureScheme
 from moundwatch.operators.groups import keep_first
 from moundwatch.operators.lookups import broadcast_if_small
@@ -104,17 +105,14 @@ def similarity_test(rows: pa.RecordBatch, settings: NearDuplicateSettings = Near
     """Whether pairs of rows with a `signature` and a `text` are linked. Full sets decide what no bound can refute."""
     scheme, signatures, contents = settings.scheme, _signature_matrix(rows), rows["text"]
     shingles = cache(lambda row: scheme.shingles(contents[row].as_py()))
-    hashes, owners = scheme.distinct_hashes(contents.cast(pa.string()))
-    _, which, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
-    sizes, n_common = (np.bincount(some, minlength=len(rows)) for some in (owners, owners[n_holders[which] > 1]))
+    bounds = OverlapBounds(*scheme.distinct_hashes(contents.cast(pa.string())), len(rows))
 
     def similar(left: int, right: int) -> bool:
         shared = len(shingles(left) & shingles(right))
         return 100 * shared >= settings.min_percent * (len(shingles(left)) + len(shingles(right)) - shared)
 
     def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        most = np.minimum(n_common[left], n_common[right])
-        hits = 100 * most >= settings.min_percent * (sizes[left] + sizes[right] - most)
+        hits = bounds.may_reach(left, right, settings.min_percent)
         if hits.any():
             hits[np.flatnonzero(hits)] = scheme.are_close(signatures[left[hits]], signatures[right[hits]])
             hits[np.flatnonzero(hits)] = list(map(similar, left[hits].tolist(), right[hits].tolist()))

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from moundwatch.llm import components
 from moundwatch.llm.components import connected_components, spanning_roots
 from moundwatch.llm.near_duplicates import NearDuplicateSettings, find_near_duplicates, similarity_test
+from moundwatch.llm.overlap_bounds import OverlapBounds
 from moundwatch.llm.signatures import SignatureScheme
 from moundwatch.operators.lookups import literal_table
 from tests.llm.corpora import WORD, awkward_rows, documents, edited, prose, tally
@@ -80,6 +81,17 @@ def test_tile_search_connects_what_all_pairs_connect(rows):
     assert roots.tolist() == [min(groups[row]) for row in range(len(rows))]
 
 
+@settings(max_examples=300)
+@given(st.lists(st.frozensets(st.integers(0, 14)), min_size=2, max_size=12), st.integers(1, 100))
+def test_overlap_bounds_never_refute_a_pair_that_reaches_the_threshold(sets, min_percent):
+    hash_of = np.random.default_rng(min_percent).integers(0, 2**64, 15, dtype=np.uint64)
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    bounds = OverlapBounds(hash_of[[element for own in sets for element in own]], owners, len(sets))
+    verdicts = bounds.may_reach(*np.triu_indices(len(sets), 1), min_percent)
+    for (one, other), possible in zip(combinations(sets, 2), verdicts, strict=True):
+        assert possible or 100 * len(one & other) < min_percent * len(one | other)
+
+
 def test_components_of_a_path_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(25)] + [(100, 101 + n) for n in range(50)] + [(-1, -2), (-2, -1)]
     found = dict(connected_components(literal_table(spark, edges, "node long, root long")).collect())
@@ -112,8 +124,15 @@ def template_pages(n_pages):
     return [f"{prose(124, 'template')} {prose(30, n)}" for n in range(n_pages)]
 
 
-def test_pages_of_one_template_are_refuted_without_comparing_their_sets(monkeypatch):
-    texts, scheme, compared = template_pages(600), SignatureScheme(), []
+def pages_of_recurring_parts(n_pages):
+    """Texts without a shingle of their own. Two share at most one of their three parts, and are then 67% alike."""
+    pages = [enumerate((n % 25, n // 25, (n + n // 25) % 25)) for n in range(n_pages)]
+    return [" ".join(f"{prose(40, slot)} {prose(14, (slot, part))}" for slot, part in page) for page in pages]
+
+
+@pytest.mark.parametrize("make_pages", [template_pages, pages_of_recurring_parts])
+def test_pages_of_one_template_are_refuted_without_comparing_their_sets(monkeypatch, make_pages):
+    texts, scheme, compared = make_pages(600), SignatureScheme(), []
     texts += [edited(texts[0], 1, 0)]
     signatures = [signature.tobytes() for signature in scheme.sign(pa.array(texts))[1]]
     rows = pa.record_batch({"signature": signatures, "text": [text.encode() for text in texts]})
