@@ -7,9 +7,11 @@ multivariate hypergeometric draw, so every source keeps its total and every shar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundwatch.llm.frames import computed_once, running_sums
+from moundwatch.session import shuffle_partitions
+
 # A draw looks this many standard deviations around its mean; what lies beyond is below the precision of a double.
 _REACH = 9
-_LEVELS_PER_STAGE = 8
 
 
 def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
@@ -21,9 +23,11 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     entry = F.struct("source_no", F.lit(0).cast("long").alias("first_slot"), "n_blocks")
     root = quotas.where("n_blocks > 0").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     nodes = root.select(F.lit(0).cast("long").alias("shard"), F.lit(n_shards).cast("long").alias("width"), "entries")
+    n_tasks, middle = 1, (F.col("shard") + F.col("width") / 2) / n_shards
     for level in range((n_shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(2**level, "shard")
+        # Each node gets a task of its own until all tasks are in use; from there on a task keeps its subtrees.
+        if n_tasks < (wanted := min(2**level, shuffle_partitions(quotas.sparkSession))):
+            nodes, n_tasks = nodes.repartitionById(wanted, (middle * wanted).cast("int")), wanted
         nodes = _children(nodes, seed)
     return nodes.select("shard", F.inline("entries"))
 
@@ -51,27 +55,47 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Colu
     return F.aggregate(F.sequence(low, high), state(F.lit(1.0), F.lit(0.0), low), visit, lambda end: end["choice"])
 
 
+def multivariate_hypergeometric(sizes: Column, drawn: Column, seed: Column) -> Column:
+    """How many items of each kind are among `drawn` of all, for an array of the kinds' `sizes`.
+
+    One draw shares the items between the two halves of the kinds, and each half is shared out in the same way. That
+    takes about one draw per kind, and builds the result by doubling instead of copying it for every kind.
+    """
+
+    def share_out(ends: Column) -> Column:
+        n_kinds = F.size(ends)
+
+        def items_before(kind: Column) -> Column:
+            return F.coalesce(F.get(ends, F.least(kind, n_kinds) - 1), F.lit(0))
+
+        def halve(counts: Column, level: Column) -> Column:
+            def urn_of(n_drawn: Column, number: Column) -> Column:
+                firsts = (F.call_function("shiftleft", 2 * number + n_halves, level) for n_halves in range(3))
+                low, middle, high = map(items_before, firsts)
+                figures = F.struct(high - low, middle - low, n_drawn, F.xxhash64(seed, level, number))
+                return figures.cast("struct<population long, marked long, drawn long, seed long>")
+
+            return F.flatten(F.transform(F.transform(counts, urn_of), _both_shares))
+
+        levels = F.sequence(F.length(F.bin(F.greatest(n_kinds - 1, F.lit(1)))) - 1, F.lit(0))
+        return F.slice(F.aggregate(levels, F.array(drawn.cast("long")), halve), 1, n_kinds)
+
+    return computed_once(running_sums(sizes), share_out)
+
+
+def _both_shares(urn: Column) -> Column:
+    marked = hypergeometric(urn["population"], urn["marked"], urn["drawn"], urn["seed"])
+    return computed_once(marked, lambda n: F.array(n, urn["drawn"] - n))
+
+
 def _children(nodes: DataFrame, seed: int) -> DataFrame:
     """Split each node's range of shards in two. A node of one shard passes through as its own right half."""
     shard, width, entries = F.col("shard"), F.col("width"), F.col("entries")
     total = F.aggregate("entries.n_blocks", F.lit(0).cast("long"), lambda so_far, n_blocks: so_far + n_blocks)
     sized = nodes.withColumns({"half": F.shiftright(width, 1), "total": total})
     room = F.expr("(total div width) * half + least(total % width, half)")
-
-    def state(population: Column, room: Column, counts: Column) -> Column:
-        return F.struct(population.alias("population"), room.alias("room"), counts.alias("counts"))
-
-    def draw_next(so_far: Column, entry: Column) -> Column:
-        node_seed = F.xxhash64(F.lit(seed), shard, width, entry["source_no"])
-        drawn = hypergeometric(so_far["population"], entry["n_blocks"], so_far["room"], node_seed)
-        remaining = so_far["population"] - entry["n_blocks"]
-        # The array of one element binds the draw, which would otherwise be computed for each of its uses.
-        return F.transform(
-            F.array(drawn), lambda n: state(remaining, so_far["room"] - n, F.array_append(so_far["counts"], n))
-        )[0]
-
-    start = state(F.col("total"), room, F.array().cast("array<long>"))
-    drawn = sized.withColumn("left", F.aggregate(entries, start, draw_next, lambda end: end["counts"]))
+    node_seed = F.xxhash64(F.lit(seed), shard, width)
+    drawn = sized.withColumn("left", multivariate_hypergeometric(entries["n_blocks"], room, node_seed))
 
     def child(first_shard: Column, n_shards: Column, shares: Column) -> Column:
         filled = F.filter(shares, lambda entry: entry["n_blocks"] > 0)

@@ -3,14 +3,14 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from moundwatch.llm.mixing import MixSettings, capped_targets, mix_sources
 from moundwatch.llm.queries import cycling_weights
-from moundwatch.llm.splitting_tree import hypergeometric, split_quotas
+from moundwatch.llm.splitting_tree import hypergeometric, multivariate_hypergeometric, split_quotas
 from moundwatch.operators.lookups import literal_table
 from tests.llm.corpora import WORD, awkward_rows, documents, prose, tally
 
@@ -42,9 +42,20 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     assert mean == pytest.approx(2000, abs=2) and variance == pytest.approx(1000, rel=0.1)
 
 
-@pytest.mark.parametrize("n_shards", [1, 7, 300])
-def test_the_tree_keeps_every_quota_and_fills_shards_evenly(spark, n_shards):
-    quotas = {0: 1000, 1: 3, 2: 0, 3: 250}
+@pytest.mark.parametrize("sizes", [[6], [4, 3], [3, 0, 1, 4, 2]])
+def test_joint_draws_follow_the_multivariate_distribution(spark, sizes):
+    counts = multivariate_hypergeometric(F.lit(sizes), F.lit(4), F.col("id"))
+    found = Counter(tuple(row[0]) for row in spark.range(6000).select(counts).collect())
+    possible = [outcome for outcome in product(*(range(size + 1) for size in sizes)) if sum(outcome) == 4]
+    assert set(found) == set(possible)
+    for outcome in possible:
+        chance = math.prod(map(math.comb, sizes, outcome)) / math.comb(sum(sizes), 4)
+        assert found[outcome] / 6000 == pytest.approx(chance, abs=0.02)
+
+
+@pytest.mark.parametrize(("n_shards", "n_sources"), [(1, 4), (7, 4), (300, 4), (20, 10_000)])
+def test_the_tree_keeps_every_quota_and_fills_shards_evenly(spark, n_shards, n_sources):
+    quotas = {0: 1000, 1: 3, 2: 0, 3: 250} | {source: source % 9 for source in range(4, n_sources)}
     shares = split_quotas(literal_table(spark, quotas.items(), "source_no int, n_blocks long"), n_shards, 0)
     slots, sizes = defaultdict(list), Counter()
     for shard, source, first_slot, n_blocks in sorted(shares.collect()):
