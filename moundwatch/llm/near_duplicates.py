@@ -32,12 +32,16 @@ _BUCKET_PLANES = 4
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
-    """Texts are linked from a Jaccard similarity of `min_percent`. The block sizes only bound a task's work."""
+    """Texts are linked from a Jaccard similarity of `min_percent`.
+
+    The block sizes change no result. Bytes bound a tile's memory, and `text_block_rows` the pairs among short texts.
+    """
 
     min_percent: int = 75
     scheme: SignatureScheme = SignatureScheme()
     signature_block_bytes: int = 2**17
     text_block_bytes: int = 2**20
+    text_block_rows: int = 256
 
 
 def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
@@ -146,7 +150,8 @@ def _confirmed_links(candidates: DataFrame, texts: DataFrame, settings: NearDupl
     payloads = texts.select(_document().alias("key"), F.col("text").cast("binary")).join(wanted, "key").drop("key")
     payloads = keep_first(payloads, ["node"], ["node"]).join(candidates, "node")
     payloads = frames.stored(payloads.select("node", "signature", "text"), "texts")
-    members = candidates.select("group", "node", "n_bytes")
+    least_bytes = F.lit(settings.text_block_bytes / settings.text_block_rows)
+    members = candidates.select("group", "node", F.greatest("n_bytes", least_bytes).alias("n_bytes"))
     make_test, find_strangers = partial(similarity_test, settings=settings), partial(_strangers, payloads, settings)
     return link_within_groups(members, payloads, make_test, settings.text_block_bytes, find_strangers)
 

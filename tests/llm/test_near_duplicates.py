@@ -157,5 +157,20 @@ def test_pages_of_one_template_meet_only_the_few_that_could_match_them(spark, mo
     assert sum(n_seats) < 12 * len(rows)
 
 
+def test_many_short_near_copies_are_spread_over_tiles_of_bounded_rows(spark, monkeypatch):
+    tile_sizes, search = [], components._search_tiles
+
+    def measuring(seats, payloads, make_test):
+        if "text" in payloads.columns:
+            tile_sizes.extend(tally(seats, "tile").values())
+        return search(seats, payloads, make_test)
+
+    monkeypatch.setattr(components, "_search_tiles", measuring)
+    rows = [(n, f"{prose(40, 'short')} {n}") for n in range(400)]
+    found = find_near_duplicates(documents(spark, rows), NearDuplicateSettings(text_block_rows=40))
+    assert tally(found, *COLUMNS) == plain_groups(rows)
+    assert len(tile_sizes) >= 9 and max(tile_sizes) < 3 * 40
+
+
 def test_an_empty_table(spark):
     assert not tally(find_near_duplicates(documents(spark, [])), *COLUMNS)
