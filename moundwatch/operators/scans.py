@@ -86,7 +86,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapp
     # Each slice gets a task of its own, which hashing their numbers would not ensure.
     n_tasks = shuffle_partitions(rows.sparkSession)
     intact = rows.join(oversized, _GROUP, "anti").withColumn(_SLICE, F.pmod(F.hash(_GROUP), F.lit(n_tasks)))
-    pieces = intact.unionByName(sliced).repartitionById(n_tasks, _SLICE)
+    # The filter keeps every row. It hides the checkpoint's stale constraints, on which Spark fails to plan a union.
+    pieces = intact.unionByName(sliced.where(F.col(_SLICE) >= 0)).repartitionById(n_tasks, _SLICE)
     scanned = _along(pieces, [*keys, _SLICE], order, scans).join(beyond, [_GROUP, _SLICE], "left")
     extended = {name: each.extend(F.col(name), F.col(_BEYOND)[name]) for name, each in scans.items()}
     return scanned.withColumns(extended).select(*columns)
