@@ -6,7 +6,7 @@ work follows the number of rows however many share a key, and any number of tabl
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ class Lookup:
     The match is the latest row before the moment asked for, or the earliest after it if `forward`. A row of that very
     moment counts if `inclusive`. With `per_column`, a null means "no change", and each value comes from the nearest row
     that has one. `within` is the largest distance allowed in the first order column, as a number or an interval.
+
+    With `nearest`, both directions are searched and the closer match in that column wins; `forward` then only decides a
+    tie. A match at an unknown distance loses to one at a known distance.
     """
 
     table: DataFrame
@@ -31,6 +34,7 @@ class Lookup:
     inclusive: bool = True
     per_column: bool = False
     within: Column | None = None
+    nearest: bool = False
 
 
 def as_of_join(
@@ -53,15 +57,18 @@ def as_of_join(
     offers, scans, results = [], {}, []
     for number, (lookup, names) in enumerate(zip(lookups, value_names, strict=True)):
         offers.append(offer := f"_as_of_offer_{number}")
-        # Whether a lookup row of the same moment is seen depends on the side of the asking rows that it is sorted to.
-        side = F.lit(1 if lookup.inclusive == lookup.forward else -1).alias(_SIDE)
-        sides.append(lookup.table.dropna(subset=list(keys)).select(*place, side, F.struct(*names).alias(offer)))
+        keyed = lookup.table.dropna(subset=list(keys)).select(*place, F.struct(*names).alias(offer))
+        searches = _searches(lookup)
+        sides += [keyed.withColumn(_SIDE, F.lit(side)) for side in set(searches.values())]
         for together in [[name] for name in names] if lookup.per_column else [names]:
-            match, values = f"_as_of_match_{len(scans)}", [F.col(offer)[name].alias(name) for name in together]
+            matches, values = [], [F.col(offer)[name].alias(name) for name in together]
             counts = F.isnotnull(values[0] if lookup.per_column else offer)
-            offered = F.when(counts, F.struct(order[0], *values))
-            scans[match] = first_after(offered) if lookup.forward else last_before(offered)
-            results += [_if_near(F.col(match), order[0], lookup.within)[name].alias(name) for name in together]
+            for forward, side in searches.items():
+                offered = F.when(counts & (F.col(_SIDE) == side), F.struct(order[0], *values))
+                matches.append(F.col(match := f"_as_of_match_{len(scans)}"))
+                scans[match] = first_after(offered) if forward else last_before(offered)
+            best = _if_near(reduce(partial(_closer, order[0]), matches), order[0], lookup.within)
+            results += [best[name].alias(name) for name in together]
     if number_as:
         scans[number_as] = count_before(F.col(_SIDE) == 0)
         results.append((F.col(number_as) + 1).alias(number_as))
@@ -71,5 +78,24 @@ def as_of_join(
     return scan(merged, keys, [*order, _SIDE, *offers], scans).where(F.col(_SIDE) == 0).select(*own, *results)
 
 
+def _searches(lookup: Lookup) -> dict[bool, int]:
+    """For each direction, the preferred one first, the side of the asking rows that the lookup's rows are sorted to.
+
+    That side decides whether the search sees a row of the same moment.
+    """
+    inclusive = {lookup.forward: lookup.inclusive} | ({not lookup.forward: False} if lookup.nearest else {})
+    return {forward: 1 if sees_ties == forward else -1 for forward, sees_ties in inclusive.items()}
+
+
+def _distance(match: Column, moment: str) -> Column:
+    return F.abs(F.col(moment) - match[moment])
+
+
+def _closer(moment: str, preferred: Column, other: Column) -> Column:
+    distance = _distance(other, moment)
+    other_wins = F.coalesce(distance < _distance(preferred, moment), distance.isNotNull() | preferred.isNull())
+    return F.when(other_wins, other).otherwise(preferred)
+
+
 def _if_near(match: Column, moment: str, within: Column | None) -> Column:
-    return match if within is None else F.when(F.abs(F.col(moment) - match[moment]) <= within, match)
+    return match if within is None else F.when(_distance(match, moment) <= within, match)

@@ -56,6 +56,39 @@ def test_every_kind_of_lookup_with_ties_nulls_and_a_hot_key(spark, request, spli
     assert hot == list(enumerate(sorted(moment for _, moment in hot), 1))
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_the_nearest_match_on_either_side_with_ties_and_a_hot_key(spark, request, split):
+    if split:
+        request.getfixturevalue("tiny_tasks")
+    random, kinds = Random(1), list(product((False, True), (False, True), (None, 2)))
+    asked = [(random.choice([None, 0, 0, 0, 1, 2, 9]), random.randrange(-30, 30)) for _ in range(150)]
+    offers = [(random.choice([None, 0, 0, 0, 1, 2]), random.randrange(-25, 25), n) for n in range(40)]
+
+    def plain_nearest(key, moment, forward, inclusive, within):
+        gaps = [(at - moment, value) for own, at, value in offers if key is not None and own == key]
+        allowed = [(gap, value) for gap, value in gaps if (gap or inclusive) and abs(gap) <= (within or math.inf)]
+        sides = [(abs(gap), gap > 0 if gap else forward, value) for gap, value in allowed]
+        ranked = [(distance, ahead != forward, value if ahead else -value, value) for distance, ahead, value in sides]
+        return min(ranked)[-1] if ranked else None
+
+    tables = [literal_table(spark, offers, f"k int, t int, x{n} int") for n in range(len(kinds))]
+    lookups = [
+        Lookup(table, forward, inclusive, within=within and F.lit(within), nearest=True)
+        for table, (forward, inclusive, within) in zip(tables, kinds, strict=True)
+    ]
+    joined = as_of_join(literal_table(spark, asked, "k int, t int"), ["k"], ["t"], *lookups)
+    expected = [(*row, *(plain_nearest(*row, *kind) for kind in kinds)) for row in asked]
+    assert Counter(map(tuple, joined.collect())) == Counter(expected)
+
+
+def test_a_match_without_a_moment_is_nearest_only_if_there_is_no_other(spark):
+    offers = literal_table(spark, [(1, None, "always"), (1, 50, "far"), (2, None, "always")], "k int, t int, v string")
+    rows = literal_table(spark, [(1, 0), (2, 0)], "k int, t int")
+    joined = as_of_join(rows, ["k"], ["t"], Lookup(offers, nearest=True))
+    assert physical_plan(joined).count("Exchange") == 1
+    assert sorted(joined.collect()) == [(1, 0, "far"), (2, 0, "always")]
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_one_match_is_carried_through_all_the_tasks_of_a_hot_key(spark):
     rows = spark.range(4000).selectExpr("1 AS k", "id AS t")
