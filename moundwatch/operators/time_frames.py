@@ -1,6 +1,6 @@
-"""Aggregates over the last so many days, or other ticks of a clock, however many rows those hold.
+"""Aggregates over the last or the next so many days, or other ticks of a clock, however many rows those hold.
 
-Time is cut into blocks, and each row is lent to the next block if a frame there can reach it. Rows should be totals,
+Time is cut into blocks, and each row is lent to an adjacent block if a frame there can reach it. Rows should be totals,
 one per key and tick; a task then never gets more than a block of one key, and nothing has to be measured first.
 """
 
@@ -18,10 +18,19 @@ _BLOCK = "_frame_block"
 
 
 class TimeFrame(NamedTuple):
-    """An `aggregate` over the rows of the current tick and of the `length - 1` ticks before it."""
+    """An `aggregate` over the rows of `length` ticks, the last of which lies `lag` ticks before the current one.
+
+    A lag of 1 sees only what was known before the tick began, and a negative lag looks ahead.
+    """
 
     aggregate: Column
     length: int
+    lag: int = 0
+
+    @property
+    def offsets(self) -> tuple[int, int]:
+        """The frame's first and last tick, counted from the current one."""
+        return 1 - self.length - self.lag, -self.lag
 
 
 def with_time_frames(rows: DataFrame, keys: Sequence[str], tick: Column, frames: Mapping[str, TimeFrame]) -> DataFrame:
@@ -29,21 +38,20 @@ def with_time_frames(rows: DataFrame, keys: Sequence[str], tick: Column, frames:
 
     Null keys equal each other. A row without a tick lies in no frame, and its own frames are null.
     """
-    lengths = [frame.length for frame in frames.values()]
-    if min(lengths, default=0) < 1:
+    if min((frame.length for frame in frames.values()), default=0) < 1:
         raise ValueError("Give at least one frame, and each a length of at least one tick.")
-    reach = max(lengths) - 1
-    block_ticks = max(max_group_rows(rows.sparkSession), reach)
+    offsets = [0, *(offset for frame in frames.values() for offset in frame.offsets)]
+    block_ticks = max(max_group_rows(rows.sparkSession), *map(abs, offsets))
     at = F.col(_TICK)
-    home, last_reader = round_down(at, block_ticks), round_down(at + reach, block_ticks)
+    home, *readers = (round_down(at - offset, block_ticks) for offset in dict.fromkeys((0, min(offsets), max(offsets))))
     ordered = Window.partitionBy(*keys, _BLOCK).orderBy(_TICK)
     framed = {
-        name: F.when(at.isNotNull(), frame.aggregate.over(ordered.rangeBetween(1 - frame.length, 0)))
+        name: F.when(at.isNotNull(), frame.aggregate.over(ordered.rangeBetween(*frame.offsets)))
         for name, frame in frames.items()
     }
     return (
         rows.withColumn(_TICK, tick.cast("bigint"))
-        .withColumn(_BLOCK, F.explode(F.array_distinct(F.array(home, last_reader))))
+        .withColumn(_BLOCK, F.explode(F.array_distinct(F.array(home, *readers))))
         .withColumns(framed)
         .where(F.col(_BLOCK).eqNullSafe(home))
         .drop(_TICK, _BLOCK)

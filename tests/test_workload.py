@@ -28,6 +28,21 @@ def test_frames_reach_across_blocks_of_time(spark, lengths):
     assert Counter(map(tuple, framed.collect())) == Counter(expected)
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("shapes", [[(3, 1)], [(2, -3)], [(7, 1), (5, -2), (2, 10), (6, -6)]])
+def test_frames_that_lag_or_look_ahead_borrow_from_both_sides(spark, shapes):
+    random = Random(1)
+    rows = [(random.choice([1, 1, 2]), random.randrange(-40, 40), n + 1) for n in range(90)]
+
+    def total(key, tick, length, lag):
+        return sum(n for own, at, n in rows if own == key and 0 <= tick - lag - at < length) or None
+
+    frames = {f"frame_{n}": TimeFrame(F.sum("n"), *shape) for n, shape in enumerate(shapes)}
+    framed = with_time_frames(literal_table(spark, rows, "key int, tick int, n int"), ["key"], F.col("tick"), frames)
+    expected = [(*row, *(total(*row[:2], *shape) for shape in shapes)) for row in rows]
+    assert Counter(map(tuple, framed.collect())) == Counter(expected)
+
+
 def test_a_frame_must_hold_a_tick(spark):
     with pytest.raises(ValueError, match="at least one tick"):
         with_time_frames(spark.range(1), [], F.col("id"), {"nothing": TimeFrame(F.count("*"), 0)})
