@@ -1,7 +1,8 @@
 """A one-sided CUSUM test, which tells when the values of a sequence have dropped below their early level for good.
 
 The test is that of Page, "Continuous Inspection Schemes" (1954). Each step depends on the one before, so it runs row by
-row, and all that it remembers of a sequence is a few numbers. Tables and streams go through the same steps.
+row, and all that it remembers of a sequence is a few numbers. Tables and streams go through the same steps: a stream
+resumes from those numbers in every micro-batch, and a table in every block of a key that is too large for one task.
 """
 
 import math
@@ -15,6 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from moundwatch.functions.numbers import nans_as_nulls
+from moundwatch.operators.groups import oversized_groups
+from moundwatch.operators.lookups import broadcast_if_small
+from moundwatch.operators.resetting_sums import ENTERING, entering_sums
+from moundwatch.operators.scans import count_before, last_before, scan
+from moundwatch.session import materialize, max_group_rows
+
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,6 +32,10 @@ _STATE_SCHEMA = "place array<bigint>, n_seen bigint, early_total double, n_early
 _TOLERANCE = 1e-9
 # Spark takes any time before 1970 for late, and pandas holds none after 2262, so the watermark's clock stays between.
 _CLOCK_RANGE = (1_000, 9 * 10**15)
+# Rows of a key are numbered from 0, and a sequence or a block is known by the number of its first row.
+_NUMBER, _SEQUENCE, _BLOCK = "_number", "_sequence", "_block"
+_RESUMED = "_resumed"
+_RESUMED_TYPE = "struct<n_seen bigint, early_total double, n_early bigint, cusum double>"
 
 
 @dataclass(frozen=True)
@@ -106,9 +118,9 @@ def change_points(
         current, sequence = None, _Sequence()
         for batch in batches:
             verdicts = []
-            for key, place, reading in records(batch):
-                if key != current:
-                    current, sequence = key, _Sequence()
+            for (key, place, reading), resumed in zip(records(batch), batch[_RESUMED].tolist(), strict=True):
+                if resumed or key != current:
+                    current, sequence = key, _Sequence(**(resumed or {}))
                 if verdict := sequence.step(place, reading, test):
                     verdicts.append((*key, *place, *verdict))
             yield from as_frames(verdicts)
@@ -127,8 +139,46 @@ def change_points(
         yield from as_frames(verdicts)
 
     if not rows.isStreaming:
-        return inputs.distinct().repartition(*keys).sortWithinPartitions(*names).mapInPandas(run_through, schema)
+        blocks = _in_blocks(nans_as_nulls(inputs), list(keys), order, value, test)
+        return blocks.repartition(*keys, _BLOCK).sortWithinPartitions(*names).mapInPandas(run_through, schema)
     earliest, latest = map(F.lit, _CLOCK_RANGE)
     clocked = inputs.withColumn("_clock", F.timestamp_micros(F.least(F.greatest(order[0], earliest), latest)))
     by_key = clocked.withWatermark("_clock", f"{max(slack_seconds, 1):d} seconds").groupBy(*keys)
     return by_key.applyInPandasWithState(carry_on, schema, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _in_blocks(rows: DataFrame, keys: list[str], order: Sequence[str], value: str, test: CusumTest) -> DataFrame:
+    """The rows with their block. A key that fits a task is one block; in others, each first row has its state."""
+    whole = rows.withColumns({_BLOCK: F.lit(0).cast("bigint"), _RESUMED: F.lit(None).cast(_RESUMED_TYPE)})
+    oversized = oversized_groups(rows, keys)
+    if oversized is None:
+        return whole
+
+    # A baseline lies within the first block of its sequence, which therefore starts from nothing.
+    block_rows = max(max_group_rows(rows.sparkSession), test.baseline_rows)
+    sequence, n_before = [*keys, _SEQUENCE], F.col(_NUMBER) - F.col(_SEQUENCE)
+    numbered = _numbered(rows.join(oversized, keys, "semi"), keys, order, test.gap_micros)
+    placed = numbered.withColumn(_BLOCK, F.col(_NUMBER) - n_before % block_rows)
+
+    early = F.when(n_before < test.baseline_rows, F.col(value))
+    totals = [F.sum(early).alias("_early_total"), F.count(early).alias("_n_early"), F.count("*").alias("_length")]
+    baselines = broadcast_if_small(placed.groupBy(sequence).agg(*totals).where(F.col("_length") > block_rows))
+    shortfall = F.try_divide("_early_total", "_n_early") - F.col(value) - test.allowance
+    step = F.when(n_before >= test.baseline_rows, shortfall)
+    sums = entering_sums(placed.join(baselines, sequence), sequence, _BLOCK, _NUMBER, step, test.limit - _TOLERANCE)
+    states = broadcast_if_small(sums.where(F.col(_BLOCK) > F.col(_SEQUENCE)).join(baselines, sequence))
+
+    state = F.struct(n_before, *map(F.zeroifnull, ("_early_total", "_n_early", ENTERING))).cast(_RESUMED_TYPE)
+    resumed = F.when(F.col(_NUMBER) == F.col(_BLOCK), state).alias(_RESUMED)
+    blocks = placed.join(states, [*sequence, _BLOCK], "left").select(*rows.columns, _BLOCK, resumed)
+    return whole.join(oversized, keys, "anti").unionByName(blocks)
+
+
+def _numbered(rows: DataFrame, keys: list[str], order: Sequence[str], gap_micros: int) -> DataFrame:
+    """Each distinct row with its number and its sequence."""
+    arrival = F.col(order[0])
+    counting = {_NUMBER: count_before(F.lit(True)), "_previous": last_before(arrival)}
+    counted = materialize(scan(materialize(rows.dropDuplicates([*keys, *order])), keys, order, counting))
+    opening = F.when(F.isnull("_previous") | (arrival - F.col("_previous") > gap_micros), F.col(_NUMBER))
+    opened = scan(counted, keys, order, {_SEQUENCE: last_before(opening)})
+    return materialize(opened.withColumn(_SEQUENCE, F.coalesce(opening, _SEQUENCE)).drop("_previous"))

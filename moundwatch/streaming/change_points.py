@@ -62,3 +62,7 @@ class SpeedWatch(LiveJob):
     def result(self) -> DataFrame:
         """All verdicts so far."""
         return self.spark.read.schema(ddl(_RESULT_COLUMNS)).parquet(self.path)
+
+    def missed(self, feed: DataFrame) -> DataFrame:
+        """The verdicts on a stored feed that this job has not written, as when a pitch was delivered out of order."""
+        return speed_change_points(feed, self.test, self.settings).join(self.result(), list(PITCH_KEY), "anti")

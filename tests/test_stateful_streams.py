@@ -70,6 +70,13 @@ def test_change_points_by_hand_through_restarts_copies_and_a_lost_commit(spark,
     assert_same_rows(job.result(), speed_change_points(spark.read.parquet(f"{tmp_path}/inbox"), SHORT_TEST))
 
 
+def test_pitches_that_were_delivered_out_of_order_can_be_listed(spark, tmp_path):
+    pitches = at_seconds(*range(5))
+    deliver(job := SpeedWatch(spark, tmp_path, SHORT_TEST), pitches[:3] + pitches[4:])
+    deliver(job, pitches[3:4])
+    assert [row.pitches_seen for row in job.missed(frame(spark, pitches, FEED_COLUMNS)).collect()] == [4]
+
+
 def test_late_pitches_add_extend_and_join_written_spells(spark, tmp_path):
     on_time, late = (0, 120, 240.5, 1000, 1000), (200, 1100, 3000)
     pitches, elsewhere = at_seconds(*on_time, *late, 9000), at_seconds(5000, game_pk=2)
