@@ -13,6 +13,7 @@ from moundwatch.operators.lookups import literal_table
 from moundwatch.plans.catch_up import catch_up
 from moundwatch.plans.concurrency import concurrency_profile
 from moundwatch.plans.ingest import combine_columnar
+from moundwatch.plans.outings import BORROWING_DAYS, borrow_baselines, pregame_readiness, summarize_outings
 from moundwatch.plans.profiles import write_profiles
 from moundwatch.plans.promotion import promote_best, train_and_export
 from moundwatch.plans.publishing import publish_features, publish_warehouse
@@ -155,6 +156,13 @@ def _workload(arguments: argparse.Namespace, warehouse: Warehouse, _: Settings)
     warehouse.reports.write("workload", calendar_workload(daily_totals(warehouse.combined.read()), arguments.spans))
 
 
+def _outings(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Report how ready each pitcher came into each appearance, and stand-ins for its untracked baselines."""
+    outings = summarize_outings(warehouse.combined.read(), settings.features)
+    warehouse.reports.write("readiness", pregame_readiness(outings, tuple(arguments.spans), settings.features))
+    warehouse.reports.write("borrowed_baselines", borrow_baselines(outings, arguments.borrow_days))
+
+
 def _totals(arguments: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Add Parquet tables of further games to the summary by year, team and pitch type."""
     totals = TeamTotals(warehouse.team_totals, settings.features)
@@ -249,6 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     workload = subcommand("workload", _workload, warehouse)
     workload.add_argument("--spans", nargs="+", type=int, default=WORKLOAD_SPANS, help="lengths in days")
 
+    outings = subcommand("outings", _outings, warehouse)
+    outings.add_argument("--spans", nargs=2, type=int, default=WORKLOAD_SPANS, help="a short and a long span of days")
+    outings.add_argument("--borrow-days", type=int, default=BORROWING_DAYS, help="how far to look for a baseline")
+
     diff = subcommand("diff", _diff, warehouse)
     for version in ("old", "new"):
         diff.add_argument(version, help="Parquet table")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundwatch.features.appearances import distinct_pitches
 from moundwatch.operators.lookups import broadcast_if_small
-from moundwatch.plans import concurrency
+from moundwatch.plans import concurrency, outings
 from moundwatch.plans.batting_order import times_through_order
 from moundwatch.plans.revision_history import audit_trail, compare_pitch_tables
 from moundwatch.plans.revisions import correct_pitches, fold_revisions
@@ -36,6 +36,16 @@ def pitcher_calendar_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_workload(daily_totals(_pitches(spark, data_dir)))
 
 
+def pregame_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load, rest and usual speed that a pitcher brought into each appearance, and whether they started it slow."""
+    return outings.pregame_readiness(outings.summarize_outings(_pitches(spark, data_dir)))
+
+
+def borrowed_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each appearance's speed and spin baselines, untracked ones taken from the pitcher's nearest day that has them."""
+    return outings.borrow_baselines(outings.summarize_outings(_pitches(spark, data_dir)))
+
+
 def team_pitch_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store volume, speed, spin and hard contact at every level of year, team and pitch type, and read them back."""
     totals = TeamTotals(open_warehouse(spark, out_dir).team_totals)

@@ -1,5 +1,6 @@
 """The results of the queries across the stored history, stated in DuckDB SQL."""
 
+from moundwatch.plans.outings import ARM_BASELINES
 from moundwatch.queries.features_sql import DISTINCT_PITCHES, feature_steps, without_nans
 from moundwatch.queries.ingest_sql import CORRECTED_PITCHES
 from moundwatch.schema import PITCH_COLUMNS, REVISABLE_COLUMNS
@@ -47,6 +48,44 @@ SELECT pitcher, game_date, n_pitches, n_games,
        CAST(min(age) FILTER (age > 0) - 1 AS INT) AS rest_days
 FROM pairs GROUP BY ALL"""
 
+_OUTINGS = f"""{feature_steps(DISTINCT_PITCHES)},
+outings AS (
+  SELECT game_pk, pitcher, arg_min(game_date, game_pitch_num) AS game_date, total_pitches, {", ".join(ARM_BASELINES)},
+         max(fb_velocity_decay) FILTER (game_pitch_num = total_pitches) AS final_fb_decay
+  FROM measured GROUP BY ALL)"""
+
+PREGAME_READINESS = f"""WITH {_OUTINGS},
+pairs AS (
+  SELECT own.*, earlier, own.game_date - earlier.game_date AS age
+  FROM outings own LEFT JOIN outings earlier ON own.pitcher = earlier.pitcher AND earlier.game_date < own.game_date),
+summed AS (
+  SELECT game_pk, pitcher, game_date, baseline_velocity_fb,
+         avg(earlier.baseline_velocity_fb) FILTER (age <= 28) AS usual_velocity_fb,
+         CAST(coalesce(sum(earlier.total_pitches) FILTER (age <= 7), 0) AS BIGINT) AS prior_pitches_7d,
+         CAST(coalesce(sum(earlier.total_pitches) FILTER (age <= 28), 0) AS BIGINT) AS prior_pitches_28d,
+         first(earlier ORDER BY age, earlier.game_pk DESC) AS previous, CAST(min(age) - 1 AS INT) AS rest_days
+  FROM pairs GROUP BY ALL)
+SELECT game_pk, pitcher, game_date, baseline_velocity_fb, usual_velocity_fb,
+       round(usual_velocity_fb - baseline_velocity_fb, 9) >= 1.5e0 AS starts_slow, prior_pitches_7d, prior_pitches_28d,
+       4e0 * prior_pitches_7d / nullif(prior_pitches_28d, 0) AS load_ratio, previous.game_pk AS previous_game_pk,
+       rest_days, previous.total_pitches AS previous_pitches, previous.final_fb_decay AS previous_fb_decay
+FROM summed"""
+
+_OWN_OR_BORROWED = ",\n       ".join(
+    f"""coalesce(any_value({name}), arg_min(lender.{name}, remoteness)) AS {name},
+       arg_min(lender.game_date, remoteness) FILTER ({name} IS NULL AND lender.{name} IS NOT NULL) AS {name}_from"""
+    for name in ARM_BASELINES
+)
+
+BORROWED_BASELINES = f"""WITH {_OUTINGS},
+days AS (SELECT pitcher, game_date, avg(COLUMNS('baseline_.*')) FROM outings GROUP BY ALL),
+pairs AS (
+  SELECT own.*, lender, abs(lender.game_date - own.game_date + 0.25e0) AS remoteness
+  FROM outings own JOIN days lender ON own.pitcher = lender.pitcher AND abs(lender.game_date - own.game_date) <= 28)
+SELECT game_pk, pitcher, game_date,
+       {_OWN_OR_BORROWED}
+FROM pairs GROUP BY ALL"""
+
 # With true counts where the query has estimates.
 EXACT_TEAM_PITCH_TOTALS = f"""
 SELECT CAST(grouping(game_year, team, pitch_type) AS INT) AS total_level, game_year, team, pitch_type,

@@ -72,6 +72,7 @@ def test_reports_across_the_history(spark, odd_dir, tmp_path):
     frame(spark, appearance(5)).write.parquet(f"{tmp_path}/new")
     commands = {
         "workload": (["workload", "--spans", "3"], 1),
+        "readiness": (["outings", "--spans", "3", "9"], 1),
         "mine": (["sql", "SELECT * FROM pitch_baselines WHERE is_fb('SI')", "--report", "mine"], 1),
         "table_diff": (["diff", f"{tmp_path}/old", f"{tmp_path}/new"], 2),
         "team_totals": (["totals", f"{tmp_path}/new"], 8),

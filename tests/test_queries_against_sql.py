@@ -49,6 +49,8 @@ MAIN_JOBS = (
     "concurrent_appearances",
     "pitching_duels",
     "sql_times_through_order",
+    "pregame_readiness",
+    "borrowed_baselines",
 )
 QUERIES_THAT_SPLIT_GROUPS = (
     "build_feature_table",
@@ -66,6 +68,8 @@ QUERIES_THAT_SPLIT_GROUPS = (
     "stream_delayed_labels",
     "revision_audit_trail",
     "pitcher_calendar_workload",
+    "pregame_readiness",
+    "borrowed_baselines",
 )
 QUERIES_THAT_BROADCAST = (
     "extract_rejects",
