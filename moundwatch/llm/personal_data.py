@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from moundwatch.llm import frames
 from moundwatch.llm.bootstrapping import BootstrapSettings, bootstrap
 from moundwatch.llm.personal_formats import ANY_HINT, FORMATS, MENTION, format_of, format_spans, matches, shape_of
+from moundwatch.operators.groups import keep_first
 
 # How many words before and after a mention make up each of its patterns.
 _PATTERN_WORDS = ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
@@ -36,36 +37,30 @@ def discover_identifiers(
     `seeds` may add known identifiers, as a `value` with its `kind`; the kind can be a new one, such as `passport`.
     Values are compared without case and punctuation, and stored only as digests. Copies of a text count once.
     """
-
-    def describe(match: Column) -> Column:
-        fields = {
-            "start": match["start"],
-            "end": match["end"],
-            "instance": _instance(match["value"]),
-            "kind": format_of(match["value"]),
-            "patterns": _patterns(match),
-        }
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    text = F.col("text")
-    described = F.when(text.rlike(ANY_HINT), F.transform(matches(text, MENTION), describe)).alias("mentions")
-    by_text = docs.select(frames.text()).select(frames.digest(text).alias("text_digest"), described)
-    # For a plain `inline`, Spark would first test each array for emptiness, and search the text again to do so.
-    mentions = by_text.select("text_digest", F.inline_outer("mentions")).where(F.isnotnull("instance"))
-    mentions = frames.stored(mentions, "mentions")
-
+    mentions = _mentions(docs)
     known = mentions.select("instance", "kind")
     if seeds is not None:
         given = seeds.select(_instance(F.col("value").cast("string")).alias("instance"), "kind").dropna()
         known = known.union(given)
-    learned = bootstrap(mentions.select(F.explode("patterns").alias("pattern"), "instance"), known, settings)
-
+    learned = bootstrap(_edges(mentions), known, settings)
     # A seed is found again even where it is written without its strict format.
-    kinds = learned.instances.select(*known.columns).union(known.dropna()).groupBy("instance").agg(F.min("kind"))
-    kinds = frames.stored(kinds.toDF("instance", "kind"), "identifiers").hint("merge")
-    added = mentions.where(F.isnull("kind")).drop("kind", "patterns").distinct().join(kinds, "instance")
-    spans = added.groupBy("text_digest").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
-    return Discoveries(learned.patterns, frames.stored(spans, "discovered-spans"))
+    identifiers = learned.instances.select(*known.columns).union(known.dropna())
+    kinds = identifiers.groupBy("instance").agg(F.min("kind").alias("kind"))
+    return Discoveries(learned.patterns, _added_spans(mentions, kinds))
+
+
+def recognise_identifiers(docs: DataFrame, patterns: DataFrame) -> Discoveries:
+    """Find identifiers by the `patterns` of earlier `Discoveries`, in a batch that may be too small to learn from.
+
+    A value takes the kind of its strict format, or else of its most trusted pattern, and is then found wherever it
+    stands in the batch. Patterns with a null are ignored; without any, only strict values are found again.
+    """
+    mentions = _mentions(docs)
+    trusted = frames.stored(patterns.select("pattern", "kind", "confidence").dropna(), "given-patterns")
+    reached = _edges(mentions).join(frames.join_side(trusted), "pattern").drop("pattern")
+    strict = mentions.select("instance", "kind", F.lit(1.0).alias("confidence")).dropna()
+    kinds = keep_first(reached.unionByName(strict), ["instance"], [F.desc("confidence"), "kind"])
+    return Discoveries(patterns, _added_spans(mentions, kinds.drop("confidence")))
 
 
 def find_personal_data(docs: DataFrame, discoveries: Discoveries | None = None) -> DataFrame:
@@ -109,6 +104,39 @@ def mask_personal_data(docs: DataFrame, discoveries: Discoveries | None = None)
     return frames.unwrapped(_with_spans(docs, discoveries).withColumn(frames.ROW, rewritten))
 
 
+def _mentions(docs: DataFrame) -> DataFrame:
+    """Every value that may be an identifier: its text and place, its `instance`, its strict `kind` and `patterns`."""
+
+    def describe(match: Column) -> Column:
+        fields = {
+            "start": match["start"],
+            "end": match["end"],
+            "instance": _instance(match["value"]),
+            "kind": format_of(match["value"]),
+            "patterns": _patterns(match),
+        }
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    text = F.col("text")
+    described = F.when(text.rlike(ANY_HINT), F.transform(matches(text, MENTION), describe)).alias("mentions")
+    by_text = docs.select(frames.text()).select(frames.digest(text).alias("text_digest"), described)
+    # For a plain `inline`, Spark would first test each array for emptiness, and search the text again to do so.
+    mentions = by_text.select("text_digest", F.inline_outer("mentions")).where(F.isnotnull("instance"))
+    return frames.stored(mentions, "mentions")
+
+
+def _edges(mentions: DataFrame) -> DataFrame:
+    return mentions.select(F.explode("patterns").alias("pattern"), "instance")
+
+
+def _added_spans(mentions: DataFrame, kinds: DataFrame) -> DataFrame:
+    """For each text, the mentions without a strict format whose instance has one of `kinds`."""
+    kinds = frames.stored(kinds, "identifiers").hint("merge")
+    added = mentions.where(F.isnull("kind")).drop("kind", "patterns").distinct().join(kinds, "instance")
+    spans = added.groupBy("text_digest").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
+    return frames.stored(spans, "discovered-spans")
+
+
 def _with_spans(docs: DataFrame, discoveries: Discoveries | None) -> DataFrame:
     def with_place(span: Column) -> Column:
         place = F.nullif(F.array_position(F.lit(list(FORMATS)), span["kind"]), F.lit(0))

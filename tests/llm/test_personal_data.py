@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from moundwatch.llm import queries
 from moundwatch.llm.bootstrapping import BootstrapSettings, bootstrap
-from moundwatch.llm.personal_data import discover_identifiers, find_personal_data, mask_personal_data
+from moundwatch.llm.personal_data import (
+    discover_identifiers,
+    find_personal_data,
+    mask_personal_data,
+    recognise_identifiers,
+)
 from moundwatch.llm.personal_formats import MENTION, format_spans
 from moundwatch.operators.lookups import literal_table
 from moundwatch.sources.datasets import read_dataset
@@ -126,6 +131,22 @@ def test_masking_joins_overlaps_and_leaves_other_rows_alone(story):
     assert masked[402, "\ufeffMail [EMAIL]\ufeff or [EMAIL], [PHONE]"] == 1
 
 
+def test_saved_patterns_mask_a_batch_that_is_too_small_to_learn_from(spark, story, tmp_path):
+    story[1].patterns.write.parquet(f"{tmp_path}/patterns")
+    patterns = spark.read.parquet(f"{tmp_path}/patterns")
+    expected = {
+        "Call me on 555 0777 about order 5550888": "Call me on [PHONE] about order 5550888",
+        "it was 555-0777, passport no Z12345": "it was [PHONE], passport no [PASSPORT]",
+        "call me on 4111 1111 1111 9 or 4111.1111.1111.9": "call me on [CARD] or [CARD]",
+        "": "",
+        None: None,
+    }
+    batch = documents(spark, [*enumerate(expected)] * 2)
+    masked = mask_personal_data(batch, recognise_identifiers(batch, patterns))
+    assert tally(masked, "doc_id", "text") == Counter([*enumerate(expected.values())] * 2)
+    assert recognise_identifiers(batch.limit(0), patterns.limit(0)).spans.isEmpty()
+
+
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
     texts = dict(read_dataset(spark, sample_dir, "documents").select("doc_id", "text").collect())
     for doc_id, *counts, checksum, spans in queries.personal_data_spans(spark, sample_dir).collect():
