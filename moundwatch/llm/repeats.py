@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from moundwatch.llm import arrays, frames
 from moundwatch.llm.anchors import Segments, anchor_length, find_segments
 from moundwatch.llm.run_length_index import MAX_SYMBOLS, SEPARATOR, later_occurrences
+from moundwatch.session import max_broadcast_rows, shuffle_partitions
 
 # A document's key, which is also its place in the corpus order.
 _DOCUMENT = ["place", "variant"]
@@ -48,7 +49,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_route_bytes: int
     texts = docs.select(frames.doc_id(), frames.text().cast("binary").alias("text"))
     texts = texts.withColumns({"place": F.coalesce("doc_id", F.lit(_LAST_PLACE)), "variant": F.xxhash64("text")})
 
-    shared = frames.with_shared_key(_anchored_spans(texts, min_length), "anchor")
+    shared = _with_shared_anchor(_anchored_spans(texts, min_length))
     suspects = frames.stored(shared.groupBy(_DOCUMENT).agg(F.collect_set("span").alias("suspects")), "suspects")
     # A later copy of a whole text cannot hold a first occurrence, so its segments need not travel.
     originals = texts.groupBy(frames.digest(F.col("text")), "variant").agg(F.min("place").alias("place"))
@@ -88,6 +89,22 @@ def _anchored_spans(texts: DataFrame, window: int) -> DataFrame:
     return texts.select(*_DOCUMENT, "text").mapInArrow(anchor, f"anchor long, span long, {_DOCUMENT_SCHEMA}")
 
 
+def _with_shared_anchor(spans: DataFrame) -> DataFrame:
+    """The spans whose anchor occurs more than once. `spans` is computed twice, which is cheaper than storing it.
+
+    An anchor is hot if it would fill a quarter of a task, so there are fewer than `max_hot`. Every task knows those,
+    and scatters their spans over the shuffle instead of sending them to one place.
+    """
+    spark = spans.sparkSession
+    shared = frames.stored(spans.groupBy("anchor").count().where("count > 1"), "shared-anchors")
+    max_hot = max(1, min(4 * shuffle_partitions(spark), max_broadcast_rows(spark)))
+    n_shared = shared.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    hot = shared.where(F.col("count") > n_shared // max_hot).select("anchor", F.lit(True).alias("hot"))
+    address = F.when(F.col("hot"), F.xxhash64("span", *_DOCUMENT)).otherwise(F.col("anchor"))
+    scattered = spans.join(F.broadcast(hot), "anchor", "left").withColumn("anchor", address)
+    return scattered.join(shared.hint("merge"), "anchor", "left").where("hot OR count > 1").select("span", *_DOCUMENT)
+
+
 def _cut_segments(texts: DataFrame, window: int) -> DataFrame:
     """The bytes of every suspect segment. Spark's own `substring` would copy the whole text for each."""
 

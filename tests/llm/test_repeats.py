@@ -10,11 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from moundwatch.llm import repeats
 from moundwatch.llm.anchors import find_segments
 from moundwatch.llm.arrays import bounds_of
 from moundwatch.llm.repeats import kept_text, remove_repeats
 from moundwatch.llm.run_length_index import SEPARATOR, RunLengthIndex, later_occurrences, suffix_array
 from moundwatch.sources.datasets import read_dataset
+from tests.building import session_settings
 from tests.llm.corpora import awkward_rows, documents, prose
 
 END = bytes([SEPARATOR])
@@ -100,6 +102,15 @@ def test_a_phrase_in_every_document_is_split_until_no_route_is_crowded(spark):
     assert removal(documents(spark, rows), min_length=64, max_route_bytes=256) == plain_removal(rows, 64)
 
 
+def test_the_spans_of_a_hot_anchor_are_spread_over_all_tasks(spark):
+    anchor = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 - id div 6 ELSE id END AS anchor"
+    spans = spark.range(6000).selectExpr(anchor, "id AS span", "id AS place", "id AS variant")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shared = repeats._with_shared_anchor(spans).select("span", F.spark_partition_id()).collect()
+    assert sorted(span for span, _ in shared) == [n for n in range(6000) if n % 3 < 2]
+    assert max(Counter(task for _, task in shared).values()) < 0.2 * len(shared)
+
+
 def test_the_sample_corpus(spark, sample_dir):
     docs = read_dataset(spark, sample_dir, "documents")
     assert removal(docs) == plain_removal(list(map(tuple, docs.select("doc_id", "text").collect())), 100)
