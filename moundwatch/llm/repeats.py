@@ -6,6 +6,7 @@ One suffix array over a whole corpus fits no machine, so the work is sharded by
 2. The other segments are suspects. Copies of one are pre-aggregated to the earliest, and it is routed by its anchor,
    so all occurrences of a window meet. A route that is too large for a task is split by longer anchors.
 3. Each shard gets a run-length index, whose matching statistics tell which windows occur there for the first time.
+   A segment that is alone on its route has nothing to be matched with.
 4. Every other suspect window is a repeat, and the bytes it covers are cut.
 
 Hashes only filter and route. Whether two windows are equal is decided on their bytes.
@@ -169,15 +170,23 @@ def _split_into_bands(segments: DataFrame, window: int, width: int) -> DataFrame
 def _first_occurrences(routed: DataFrame, window: int) -> DataFrame:
     """The spans of suspect windows that start nowhere earlier in the corpus."""
 
+    def match(shard: pa.RecordBatch) -> pa.RecordBatch:
+        data, bounds = arrays.flat_bytes(shard["segment"])
+        text, begins = np.insert(data, bounds[1:], SEPARATOR), bounds + np.arange(len(bounds))
+        is_window = _covered(begins[:-1], begins[1:] - window, len(text))
+        starts, stops = _runs(is_window & ~later_occurrences(text, window))
+        owners = np.searchsorted(begins, starts, side="right") - 1
+        spans = _pack(shard["start"].to_numpy()[owners] + starts - begins[owners], stops - starts)
+        return pa.record_batch({"span": spans} | _documents(shard, owners))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in arrays.whole_groups(batches, "route", "segment", _SHARD_BYTES):
-            data, bounds = arrays.flat_bytes(shard["segment"])
-            text, begins = np.insert(data, bounds[1:], SEPARATOR), bounds + np.arange(len(bounds))
-            is_window = _covered(begins[:-1], begins[1:] - window, len(text))
-            starts, stops = _runs(is_window & ~later_occurrences(text, window))
-            owners = np.searchsorted(begins, starts, side="right") - 1
-            spans = _pack(shard["start"].to_numpy()[owners] + starts - begins[owners], stops - starts)
-            yield pa.record_batch({"span": spans} | _documents(shard, owners))
+        for rows in arrays.whole_groups(batches, "route", "segment", arrays.SLICE_BYTES):
+            # A segment's windows hold its anchor at different offsets, so one that is alone on its route has no match.
+            heads = arrays.run_heads(rows["route"].to_numpy())
+            alone = np.flatnonzero(is_alone := heads & np.roll(heads, -1))
+            n_windows = np.diff(arrays.flat_bytes(rows["segment"])[1]) - window + 1
+            yield pa.record_batch({"span": _pack(rows["start"].to_numpy(), n_windows)[alone]} | _documents(rows, alone))
+            yield from map(match, arrays.whole_groups([rows.filter(~is_alone)], "route", "segment", _SHARD_BYTES))
 
     in_corpus_order = routed.drop("lead").repartition("route").sortWithinPartitions("route", *_DOCUMENT, "start")
     return in_corpus_order.mapInArrow(search, f"span long, {_DOCUMENT_SCHEMA}")
