@@ -5,11 +5,11 @@ of another entry. The entries that remain are worked out when a cell is first me
 """
 
 import numpy as np
-import pyarrow as pa
 
 from moundwatch.llm.arrays import run_heads
 
 _ROWS_PER_STEP = 2048
+_BEYOND_THE_GRID = -1
 
 
 class CellMemo:
@@ -28,9 +28,10 @@ class CellMemo:
         for _ in range(n_cells.bit_length() - 1):
             self._slabs[(extent / self._slabs).argmax()] *= 2
         self._side = -(-extent // self._slabs)
-        self._list_of_cell: dict[bytes, int] = {}
-        self._list_numbers: dict[bytes, int] = {}
-        self._lists: list[np.ndarray] = []
+        self._strides = self._slabs.prod() // self._slabs.cumprod()
+        self._list_of_cell = {_BEYOND_THE_GRID: 0}
+        self._list_numbers = {np.ones(len(entries), dtype=bool).tobytes(): 0}
+        self._lists = [np.arange(len(entries))]
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest entry, the lower one on a tie, and the squared distance to it."""
@@ -45,28 +46,36 @@ class CellMemo:
 
     def _candidate_lists(self, points: np.ndarray) -> np.ndarray:
         """The number of each point's list of candidates. Cells with equal lists are measured together."""
-        cells = (points - self._origin) // self._side
-        cells[((cells < 0) | (cells >= self._slabs)).any(axis=1)] = -1
-        packed = pa.py_buffer(np.ascontiguousarray(cells, dtype=np.int32))
-        hashed = pa.Array.from_buffers(pa.binary(4 * cells.shape[1]), len(cells), [None, packed]).dictionary_encode()
-        met = hashed.dictionary.to_pylist()
-        new = [cell for cell in met if cell not in self._list_of_cell]
+        slabs = (points - self._origin) // self._side
+        within = ((slabs >= 0) & (slabs < self._slabs)).all(axis=1)
+        # A cell's hash has its slabs for digits, so no two cells collide.
+        cells, cell_of_point = np.unique(np.where(within, slabs @ self._strides, _BEYOND_THE_GRID), return_inverse=True)
+        new = np.array([cell for cell in cells.tolist() if cell not in self._list_of_cell])
         for first in range(0, len(new), _ROWS_PER_STEP):
             self._memoise(new[first : first + _ROWS_PER_STEP])
-        return np.array([self._list_of_cell[cell] for cell in met], dtype=np.int64)[hashed.indices.to_numpy()]
+        return np.array([self._list_of_cell[cell] for cell in cells.tolist()], dtype=np.int64)[cell_of_point]
 
-    def _memoise(self, keys: list[bytes]) -> None:
-        cells = np.frombuffer(b"".join(keys), np.int32).reshape(len(keys), -1)
-        least, greatest = np.zeros((2, len(cells), len(self.entries)), dtype=np.int64)
-        for axis, components in enumerate(self.entries.T):
-            slabs, slab_of_cell = np.unique(cells[:, axis], return_inverse=True)
-            below = (self._origin[axis] + slabs * self._side[axis])[:, None] - components
-            above = 1 - self._side[axis] - below
-            least += (np.maximum(np.maximum(below, above), 0) ** 2)[slab_of_cell]
-            greatest += (np.minimum(below, above) ** 2)[slab_of_cell]
-        survivors = (least <= greatest.min(axis=1, keepdims=True)) | (cells[:, :1] < 0)
-        for key, survives in zip(keys, survivors, strict=True):
-            self._list_of_cell[key] = self._list_numbers.setdefault(survives.tobytes(), len(self._lists))
+    def _box_distances(self, boxes: np.ndarray, axes: range) -> np.ndarray:
+        """By box, the least and the greatest squared distance of each entry along some axes.
+
+        Distances add up over axes, and many boxes agree in half of them, so each distinct half is measured once.
+        """
+        if len(axes) == 1:
+            side, components = self._side[axes[0]], self.entries[:, axes[0]]
+            below = self._origin[axes[0]] + boxes[:, None] * side - components
+            above = 1 - side - below
+            return np.stack([np.maximum(np.maximum(below, above), 0), np.minimum(below, above)], axis=1) ** 2
+        front, back = axes[: len(axes) // 2], axes[len(axes) // 2 :]
+        halves = np.divmod(boxes, self._slabs[back].prod())
+        (fronts, front_of_box), (backs, back_of_box) = (np.unique(half, return_inverse=True) for half in halves)
+        distances = self._box_distances(fronts, front)[front_of_box]
+        distances += self._box_distances(backs, back)[back_of_box]
+        return distances
+
+    def _memoise(self, cells: np.ndarray) -> None:
+        least, greatest = self._box_distances(cells, range(len(self._slabs))).swapaxes(0, 1)
+        for cell, survives in zip(cells.tolist(), least <= greatest.min(axis=1, keepdims=True), strict=True):
+            self._list_of_cell[cell] = self._list_numbers.setdefault(survives.tobytes(), len(self._lists))
             if len(self._lists) < len(self._list_numbers):
                 self._lists.append(np.flatnonzero(survives))
 

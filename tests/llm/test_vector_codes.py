@@ -51,6 +51,15 @@ def test_boxes_rule_out_most_entries_of_short_parts():
     assert memo.n_measured < 0.02 * 256 * len(points)
 
 
+def test_boxes_rule_out_the_other_clumps_of_long_parts():
+    random = np.random.default_rng(0)
+    centres = random.integers(-4000, 4000, (32, 3)) @ np.eye(3, 16, dtype=np.int64)
+    points = centres[random.integers(0, 32, 5000)] + random.integers(-30, 30, (5000, 16))
+    memo = CellMemo(points[:256], n_cells=4096)
+    assert np.array_equal(memo.nearest(points), plain_nearest(points, points[:256]))
+    assert memo.n_measured < 0.1 * 256 * len(points)
+
+
 def test_odd_rows_repeats_and_short_vectors(spark, tmp_path):
     vectors = (np.random.default_rng(1).integers(-9, 9, (40, 6)) / 7).tolist()
     vectors[1], vectors[30:34] = vectors[0], [[0.0] * 6, [], [-0.25], [3e3] * 6]
