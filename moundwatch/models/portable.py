@@ -8,14 +8,14 @@ probability of fatigue.
 
 import uuid
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from moundwatch.features.catalog import FEATURES, require_features
 from moundwatch.models.scorers import INTERCEPT, LinearScorer
-from moundwatch.models.store import FatigueModel
+from moundwatch.models.store import Classifier, FatigueModel
 from moundwatch.schema import PROBABILITY
 from moundwatch.sources.files import Files
 from moundwatch.sources.table import MissingTableError
@@ -37,12 +37,11 @@ def as_pipeline(model: FatigueModel) -> PipelineModel:
     prepared = {f"_input_{name}": value for name, value in inputs.items()}
     selected = ", ".join(f"{value} AS {name}" for name, value in prepared.items())
 
-    classifier = model.classifier.copy().setFeaturesCol(_VECTOR).setRawPredictionCol("").setPredictionCol("")
     return PipelineModel(
         [
             SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
             VectorAssembler(inputCols=list(prepared), outputCol=_VECTOR),
-            classifier,
+            *_classifying_stages(model.classifier),
             SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(prepared)}, {_VECTOR}) FROM __THIS__"),
         ]
     )
@@ -70,3 +69,21 @@ def score_with_export(rows: DataFrame, path: str) -> DataFrame:
         raise MissingTableError(f"No model has been exported to {path}.")
     scored = PipelineModel.load(str(path)).transform(rows)
     return scored.withColumn(PROBABILITY, vector_to_array("probability")[1]).drop("probability")
+
+
+def _classifying_stages(classifier: Classifier, output: str = "probability") -> list[Transformer]:
+    """Stages that add the vector of a classifier's probabilities, or its mean over all trees of several groves."""
+    if not isinstance(classifier, tuple):
+        stage = classifier.copy().setFeaturesCol(_VECTOR).setRawPredictionCol("").setPredictionCol("")
+        return [stage.setProbabilityCol(output)]
+    groves = {f"_grove_{number}": grove for number, grove in enumerate(classifier)}
+    # SQL can read the entries of a vector only from its text, which keeps every digit.
+    votes = [f"from_json(string({name}), 'array<double>')[1] * {grove.getNumTrees}" for name, grove in groves.items()]
+    mean = f"({' + '.join(votes)}) / {sum(grove.getNumTrees for grove in classifier)}"
+    return [
+        *(stage for name, grove in groves.items() for stage in _classifying_stages(grove, name)),
+        SQLTransformer(statement=f"SELECT *, {mean} AS _fatigued FROM __THIS__"),
+        SQLTransformer(statement="SELECT *, 1 - _fatigued AS _fresh FROM __THIS__"),
+        VectorAssembler(inputCols=["_fresh", "_fatigued"], outputCol=output),
+        SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(groves)}, _fresh, _fatigued) FROM __THIS__"),
+    ]
