@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from moundwatch.functions.dates import in_years
 from moundwatch.functions.numbers import nans_as_nulls
+from moundwatch.operators.lookups import split_by_keys
 from moundwatch.operators.sequences import LENGTH, Reach, Sequences, number_sequences
 from moundwatch.schema import APPEARANCE, PITCH_KEY, PITCH_ORDER, POSITION, YEAR
+from moundwatch.session import materialize
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
 
 HAS_BARREL_FLAGS = "has_barrel_flags"
@@ -26,9 +28,14 @@ def clean_pitches(pitches: DataFrame) -> DataFrame:
 def distinct_pitches(pitches: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each pitch once, with NaN as null: all its columns, or its key and the given ones.
 
-    Rows that share a pitch key are copies, so dropping the other columns first loses no pitch.
+    Rows that share a pitch key are copies, so dropping the other columns first loses no pitch. Whole rows are wide,
+    so their keys are counted first, and only the rows whose key may repeat are shuffled.
     """
-    return nans_as_nulls(pitches if columns is None else pitches.select(*PITCH_KEY, *columns)).distinct()
+    if columns is not None:
+        return nans_as_nulls(pitches.select(*PITCH_KEY, *columns)).distinct()
+    repeated = materialize(pitches.groupBy(*PITCH_KEY).count().where(F.col("count") > 1).drop("count"))
+    suspect, single = split_by_keys(pitches, repeated)
+    return nans_as_nulls(single).unionByName(nans_as_nulls(suspect).distinct())
 
 
 def with_year(rows: DataFrame) -> DataFrame:

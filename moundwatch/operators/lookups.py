@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from moundwatch.session import materialize, max_broadcast_rows
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A Bloom filter has at most this many blocks of four 64-bit words, 8 MB in all, however many keys it holds.
+_BLOOM_BLOCKS = 2**18
+_BLOOM_WORDS = 4
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -39,6 +42,23 @@ def measured_side(side: DataFrame, *aggregates: Column) -> tuple:
     return F.broadcast(stored) if is_small else stored, *figures
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the `keys`, and the others, which surely have none. Nulls equal each other.
+
+    The rows are not shuffled but held against a broadcast Bloom filter of the keys, so that an exact join or grouping
+    needs to move only the first part. The more keys there are, the more rows land in that part needlessly.
+    """
+    kinds = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'try_cast(`{name}` AS {kinds[name]})' for name in keys.columns)})"
+    block = F.expr(f"pmod({digest}, {_BLOOM_BLOCKS})")
+    bits = {f"_word_{n}": f"shiftleft(1L, int(shiftright({digest}, {32 + 6 * n}) & 63))" for n in range(_BLOOM_WORDS)}
+    words = [F.expr(f"bit_or({bit})").alias(word) for word, bit in bits.items()]
+    bloom = keys.groupBy(block.alias("_bloom_block")).agg(*words)
+    probed = rows.join(F.broadcast(bloom), block == F.col("_bloom_block"), "left")
+    may_match = F.expr(" AND ".join(f"(coalesce({word}, 0L) & {bit}) != 0" for word, bit in bits.items()))
+    return probed.where(may_match).drop(*bloom.columns), probed.where(~may_match).drop(*bloom.columns)
+
+
 @dataclass(frozen=True)
 class KeySet:
     """Keys to pick or drop rows by, with the range of their first column; null keys match nothing."""

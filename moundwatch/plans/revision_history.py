@@ -24,7 +24,7 @@ def audit_trail(revisions: DataFrame, pitches: DataFrame) -> DataFrame:
     """
     revisions = nans_as_nulls(revisions.select(*REVISION_COLUMNS))
     revised = KeySet.of(revisions, PITCH_KEY).select_from(pitches.select(*PITCH_KEY, *REVISABLE_COLUMNS))
-    stored = materialize(distinct_pitches(revised).withColumn("matched", F.lit(True)))
+    stored = materialize(distinct_pitches(revised, REVISABLE_COLUMNS).withColumn("matched", F.lit(True)))
     states = stored.unionByName(revisions, allowMissingColumns=True)
     before = states.withColumnsRenamed({name: f"old_{short}" for name, short in _SHORT_NAMES.items()})
     successors = revisions.select(*PITCH_KEY, *_REVISION_ORDER, F.col("revised_at").alias("superseded_at"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moundwatch.functions.numbers import nans_as_nulls
 from moundwatch.operators.groups import oversized_groups
-from moundwatch.operators.lookups import KeySet, broadcast_if_small
+from moundwatch.operators.lookups import KeySet, broadcast_if_small, split_by_keys
 from moundwatch.plans.feature_table import labelled_features
 from moundwatch.schema import APPEARANCE, PITCH_KEY, REVISABLE_COLUMNS
 from moundwatch.session import concurrently, materialize
@@ -25,8 +25,15 @@ def fold_revisions(revisions: DataFrame) -> DataFrame:
     return nans_as_nulls(revisions).groupBy(*PITCH_KEY).agg(F.struct(*latest, *history).alias("correction"))
 
 
-def correct_pitches(pitches: DataFrame, corrections: DataFrame) -> DataFrame:
-    """`pitches` with the values of `fold_revisions` in place of their own, wherever a correction has one."""
+def correct_pitches(pitches: DataFrame, corrections: DataFrame, mostly_revised: bool = False) -> DataFrame:
+    """`pitches` with the values of `fold_revisions` in place of their own, wherever a correction has one.
+
+    The join shuffles its input once corrections are many. Unless the pitches are known to be `mostly_revised`, those
+    that no correction names go around it.
+    """
+    if not mostly_revised:
+        named, others = split_by_keys(pitches, corrections.select(*PITCH_KEY))
+        return others.unionByName(correct_pitches(named, corrections, mostly_revised=True))
     fields = corrections.schema["correction"].dataType.names
     revised = {name: f"coalesce(correction.{name}, {name}) AS {name}" for name in fields}
     joined = pitches.join(corrections, list(PITCH_KEY), "left")
@@ -68,7 +75,7 @@ class PitchStore:
             ],
         )
         unmatched = revisions.join(found, list(PITCH_KEY), "anti").select(*revisions.columns)
-        corrected = correct_pitches(found, fold_revisions(self.log.find(named)))
+        corrected = correct_pitches(found, fold_revisions(self.log.find(named)), mostly_revised=True)
         concurrently(
             self._spark,
             [
