@@ -52,11 +52,14 @@ def feature_shift(features: DataFrame, split: SplitSettings = SPLIT_DEFAULTS) ->
 
 
 def compare_versions(before: DataFrame, after: DataFrame, models: dict[str, FatigueModel]) -> DataFrame:
-    """How labels, decisions and metrics of each model and test year differ between two versions of the features."""
+    """How labels, decisions and metrics of each model and test year differ between two versions of the features.
+
+    Each version is scanned three times, so it should be stored rather than computed as it is read.
+    """
     by, sides = ["model", YEAR], {"before": before, "after": after}
 
     def evaluate(side: str) -> tuple[DataFrame, DataFrame]:
-        scored = materialize(score_test_years(materialize(sides[side]), models))
+        scored = materialize(score_test_years(sides[side], models))
         metrics = ranking_metrics(threshold_table(scored, by), by).selectExpr(
             *by, f"n_positive + n_negative AS n_{side}", f"roc_auc AS roc_auc_{side}", f"pr_auc AS pr_auc_{side}"
         )

@@ -97,11 +97,26 @@ def refresh_features(
     Only appearances with a revised pitch are recomputed, and their stored rows are swapped as a whole, since a
     correction can add or remove labels. Returns the table, in which those rows are marked as `refreshed`.
     """
-    corrections = broadcast_if_small(fold_revisions(revisions))
-    touched = KeySet.of(pitches.join(corrections, list(PITCH_KEY), "semi"), APPEARANCE)
-    affected = touched.select_from(pitches)
-    rebuilt = labelled_features(correct_pitches(affected, corrections), settings).withColumn("refreshed", F.lit(True))
-    table.replace_groups(touched, rebuilt)
+    touched, rebuilt = _rebuild_touched(pitches, revisions, settings)
+    table.replace_groups(touched, rebuilt.withColumn("refreshed", F.lit(True)))
 
     stored = table.read()
     return stored.withColumn("refreshed", F.isnotnull("refreshed") if "refreshed" in stored.columns else F.lit(False))
+
+
+def revised_features(
+    features: DataFrame, pitches: DataFrame, revisions: DataFrame, settings: FeatureSettings = FEATURE_DEFAULTS
+) -> DataFrame:
+    """What `features`, some columns of the `labelled_features` of `pitches`, become once all `revisions` are applied.
+
+    Features never look beyond their appearance, so only appearances with a revised pitch are computed again.
+    """
+    touched, rebuilt = _rebuild_touched(pitches, revisions, settings)
+    return touched.remove_from(features).unionByName(materialize(rebuilt.select(*features.columns)))
+
+
+def _rebuild_touched(pitches: DataFrame, revisions: DataFrame, settings: FeatureSettings) -> tuple[KeySet, DataFrame]:
+    """The appearances that have a revised pitch, and their features and labels as corrected."""
+    corrections = broadcast_if_small(fold_revisions(revisions))
+    touched = KeySet.of(pitches.join(corrections, list(PITCH_KEY), "semi"), APPEARANCE)
+    return touched, labelled_features(correct_pitches(touched.select_from(pitches), corrections), settings)

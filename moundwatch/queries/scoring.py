@@ -12,10 +12,10 @@ from moundwatch.plans import model_checks, profiles, rankings, scoring
 from moundwatch.plans.feature_table import labelled_features
 from moundwatch.plans.promotion import promote_best
 from moundwatch.plans.publishing import SeasonOutputs
-from moundwatch.plans.revisions import correct_pitches, fold_revisions
+from moundwatch.plans.revisions import correct_pitches, fold_revisions, revised_features
 from moundwatch.queries.inputs import open_warehouse, output_folder
 from moundwatch.schema import LABEL, PROBABILITY, ROW_KEY
-from moundwatch.session import concurrently
+from moundwatch.session import concurrently, materialize
 from moundwatch.settings import DEFAULT_MODEL, DEFAULT_THRESHOLD, MODEL_NAMES
 from moundwatch.sources.datasets import read_dataset
 
@@ -90,10 +90,8 @@ def opponent_results_around_alert(
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the source's corrections move the labels, decisions and test metrics of the saved models."""
     pitches, revisions = read_dataset(spark, data_dir, "pitches"), read_dataset(spark, data_dir, "pitch_revisions")
-    before, after = (
-        labelled_features(side).select(*ROW_KEY, "game_date", *FEATURES, LABEL)
-        for side in (pitches, correct_pitches(pitches, fold_revisions(revisions)))
-    )
+    before = materialize(labelled_features(pitches).select(*ROW_KEY, "game_date", *FEATURES, LABEL))
+    after = revised_features(before, pitches, revisions)
     return model_checks.compare_versions(before, after, _all_models(spark, data_dir))
 
 

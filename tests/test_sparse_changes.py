@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 from moundwatch.features.appearances import distinct_pitches
 from moundwatch.functions.numbers import nans_as_nulls
 from moundwatch.operators.lookups import literal_table, split_by_keys
-from moundwatch.plans.revisions import correct_pitches, fold_revisions
+from moundwatch.plans.feature_table import labelled_features
+from moundwatch.plans.revisions import correct_pitches, fold_revisions, revised_features
 from moundwatch.schema import REVISION_COLUMNS
 from moundwatch.session import materialize
 from tests.building import appearance, frame, session_settings
@@ -59,3 +61,11 @@ def test_only_revised_pitches_are_shuffled_whole(spark, fixed_plans):
     corrected = correct_pitches(materialize(frame(spark, PITCHES)), corrections)
     assert rows_shuffled_with(corrected, "home_team") == 1
     assert_same_rows(corrected, frame(spark, [*PITCHES[:29], REVISION, *PITCHES[30:]]))
+
+
+def test_revised_features_equal_a_full_rebuild_but_measure_only_touched_appearances(spark):
+    pitches, revisions = materialize(frame(spark, PITCHES)), frame(spark, [REVISION], REVISION_COLUMNS)
+    with patch("moundwatch.plans.revisions.labelled_features", wraps=labelled_features) as measuring:
+        revised = revised_features(materialize(labelled_features(pitches)), pitches, revisions)
+    assert [call.args[0].count() for call in measuring.call_args_list] == [40]
+    assert_same_rows(revised, labelled_features(frame(spark, [*PITCHES[:29], REVISION, *PITCHES[30:]])))
