@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from moundwatch.features.appearances import distinct_pitches
 from moundwatch.functions.numbers import nans_as_nulls
-from moundwatch.operators.lookups import literal_table, split_by_keys
+from moundwatch.operators.lookups import KeySet, literal_table, split_by_keys
 from moundwatch.plans.feature_table import labelled_features
 from moundwatch.plans.revisions import correct_pitches, fold_revisions, revised_features
-from moundwatch.schema import REVISION_COLUMNS
-from moundwatch.session import materialize
-from tests.building import appearance, frame, session_settings
+from moundwatch.schema import APPEARANCE, REVISION_COLUMNS
+from moundwatch.session import BROADCAST_ROWS_SETTING, materialize
+from tests.building import appearance, frame, physical_plan, session_settings
 from tests.comparing import assert_same_rows
 
 PITCHES = [pitch for game in range(1, 6) for pitch in appearance(40, game_pk=game, launch_speed=80.0)]
@@ -69,3 +69,22 @@ def test_revised_features_equal_a_full_rebuild_but_measure_only_touched_appearan
         revised = revised_features(materialize(labelled_features(pitches)), pitches, revisions)
     assert [call.args[0].count() for call in measuring.call_args_list] == [40]
     assert_same_rows(revised, labelled_features(frame(spark, [*PITCHES[:29], REVISION, *PITCHES[30:]])))
+
+
+def test_keys_too_many_to_broadcast_shuffle_only_their_own_rows(spark, fixed_plans):
+    pitches = materialize(frame(spark, PITCHES))
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        keys = KeySet.of(pitches.where("game_pk IN (1, 5)"), APPEARANCE)
+    for rows, games in ((keys.select_from(pitches), (1, 5)), (keys.remove_from(pitches), (2, 3, 4))):
+        assert rows_shuffled_with(rows, "home_team") == 80
+        assert_same_rows(rows, pitches.where(f"game_pk IN {games}"))
+
+
+def test_columns_that_no_feature_reads_pass_the_windows_in_one_piece(spark):
+    plan = physical_plan(labelled_features(materialize(frame(spark, PITCHES))).select("home_team", "fatigue_label"))
+    assert "home_team#" not in plan[plan.index("Window") : plan.index("Exchange")]
+
+
+def test_nan_becomes_null_also_in_columns_that_no_feature_reads(spark):
+    table = labelled_features(frame(spark, appearance(22, spin_axis={1: math.nan, 2: 180.0}.get)))
+    assert dict(table.select("game_pitch_num", "spin_axis").collect()) == {1: None, 2: 180.0}
