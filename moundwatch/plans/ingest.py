@@ -12,6 +12,7 @@ from moundwatch.features.appearances import distinct_pitches, with_year
 from moundwatch.operators.groups import keep_first
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.schema import PITCH_COLUMNS, PITCH_KEY, YEAR
+from moundwatch.session import tuned_for_wide_rows
 from moundwatch.sources.calendar import with_season
 from moundwatch.sources.extracts import Extracts
 from moundwatch.sources.files import Files
@@ -151,7 +152,8 @@ def store_by_season(pitches: DataFrame, calendar: DataFrame, table: Table) -> No
 
 
 def _store_combined(warehouse: Warehouse, pitches: DataFrame, notes: dict) -> None:
-    warehouse.combined.overwrite(with_year(pitches).sortWithinPartitions(YEAR, *PITCH_KEY), notes)
+    with tuned_for_wide_rows(warehouse.spark):
+        warehouse.combined.overwrite(with_year(pitches).sortWithinPartitions(YEAR, *PITCH_KEY), notes)
 
 
 def _count_combined(warehouse: Warehouse) -> int:
@@ -166,7 +168,8 @@ def _store_lines(parsed: DataFrame, staging: str, warehouse: Warehouse, force: b
     A season with only rejects comes up in every run, but is stored just once.
     """
     spark, lines = warehouse.spark, parsed.withColumn("accepted", F.isnull("reason").cast("int"))
-    lines.write.parquet(staging, partitionBy=["accepted", "season"])
+    with tuned_for_wide_rows(spark):
+        lines.write.parquet(staging, partitionBy=["accepted", "season"])
     outcomes = [F.count_if(F.col("accepted") == flag) for flag in (1, 0)]
     counts = spark.read.schema(lines.schema).parquet(staging).groupBy("season").agg(*outcomes).collect()
     for season, n_accepted, n_rejected in counts:
