Build the corrected version of publish_outputs on the first one

Symptom: After the corrections, publish_outputs removed the source's copies a second time and computed the features of every appearance again.
Evidence: On 2.09 million pitches the second version scanned the source three more times and sent 2,053,901 rows through the feature windows, though corrections name appearances with only 374,024.
Fix: Correct the pitch table just published, compute features from it for the named appearances, and carry the other feature rows over. Outputs left by an earlier run are never built on, and all three paths are still replaced whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3798 -> 3373 s, shuffle 6.37 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 4.32 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 16795 -> 12780 s, shuffle 38.73 -> 25.14 GB, spill 0.00 -> 0.00 GB, read 20.79 -> 33.19 GB, longest task 64 -> 54 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 4060 -> 3312 s, shuffle 6.52 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 4.42 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwatch.models.store import FatigueModel
+from moundwatch.operators.lookups import KeySet
 from moundwatch.plans.feature_table import labelled_features
 from moundwatch.plans.rankings import rank_season
+from moundwatch.plans.revisions import correct_pitches
 from moundwatch.plans.warehouse import Warehouse
 from moundwatch.schema import APPEARANCE, LABEL
+from moundwatch.session import materialize
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
 from moundwatch.sources.publishing import Publication
 from moundwatch.sources.table import MissingTableError, read_parquet
@@ -50,9 +53,22 @@ class SeasonOutputs:
 
     def publish(self, pitches: DataFrame, model: FatigueModel, year: int, force: bool = False) -> None:
         """Publish distinct `pitches`, and the features and the ranking from what was published."""
-        published = Publication(self.spark, self.pitch_path).publish(lambda: pitches, force)
+        published = self._pitches().publish(lambda: pitches, force)
         publish_features(self.spark, self.pitch_path, self.feature_path, force)
-        self._ranking().publish(lambda: rank_season(published, model, year).orderBy("place"), force)
+        self._publish_ranking(published, model, year, force)
+
+    def publish_and_correct(self, pitches: DataFrame, corrections: DataFrame, model: FatigueModel, year: int) -> None:
+        """`publish`, and then replace all three outputs with those after the `corrections` of `fold_revisions`.
+
+        The second version builds on the first only if this call wrote it. What was there before may stem from other
+        pitches, so then everything is derived from `pitches` again.
+        """
+        was_published = any(output.exists() for output in (self._pitches(), self._features(), self._ranking()))
+        self.publish(pitches, model, year)
+        if was_published:
+            self.publish(correct_pitches(pitches, corrections), model, year, force=True)
+        else:
+            self._correct(materialize(corrections), model, year)
 
     def by_appearance(self) -> DataFrame:
         """What the three paths hold about each appearance."""
@@ -65,5 +81,23 @@ class SeasonOutputs:
         labelled = pitches.join(labels, list(APPEARANCE), "left").fillna(0, ["n_labelled", "n_positive"])
         return labelled.join(places, list(APPEARANCE), "left")
 
+    def _correct(self, corrections: DataFrame, model: FatigueModel, year: int) -> None:
+        """Features never look beyond their appearance, so those that no correction names are carried over."""
+        pitches, features = self._pitches(), self._features()
+        corrected = pitches.publish(lambda: correct_pitches(pitches.read(), corrections), force=True)
+        named = KeySet.of(corrections, APPEARANCE)
+        rebuilt = labelled_features(materialize(named.select_from(corrected)))
+        features.publish(lambda: named.remove_from(features.read()).unionByName(rebuilt), force=True)
+        self._publish_ranking(corrected, model, year, force=True)
+
+    def _publish_ranking(self, pitches: DataFrame, model: FatigueModel, year: int, force: bool) -> None:
+        self._ranking().publish(lambda: rank_season(pitches, model, year).orderBy("place"), force)
+
+    def _pitches(self) -> Publication:
+        return Publication(self.spark, self.pitch_path)
+
+    def _features(self) -> Publication:
+        return Publication(self.spark, self.feature_path)
+
     def _ranking(self) -> Publication:
         return Publication(self.spark, self.ranking_path, "csv")

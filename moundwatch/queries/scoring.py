@@ -12,7 +12,7 @@ from moundwatch.plans import model_checks, profiles, rankings, scoring
 from moundwatch.plans.feature_table import labelled_features
 from moundwatch.plans.promotion import promote_best
 from moundwatch.plans.publishing import SeasonOutputs
-from moundwatch.plans.revisions import correct_pitches, fold_revisions, revised_features
+from moundwatch.plans.revisions import fold_revisions, revised_features
 from moundwatch.queries.inputs import open_warehouse, output_folder
 from moundwatch.schema import LABEL, PROBABILITY, ROW_KEY
 from moundwatch.session import concurrently, materialize
@@ -106,8 +106,7 @@ def publish_outputs(spark: SparkSession, data_dir: str, year: int = 2024, out_di
     outputs = SeasonOutputs(spark, f"{folder}/pitches", f"{folder}/features", f"{folder}/season_{year}_ranking")
     pitches = distinct_pitches(read_dataset(spark, data_dir, "pitches"))
     revisions = read_dataset(spark, data_dir, "pitch_revisions")
-    outputs.publish(pitches, model, year)
-    outputs.publish(correct_pitches(pitches, fold_revisions(revisions)), model, year, force=True)
+    outputs.publish_and_correct(pitches, fold_revisions(revisions), model, year)
     return outputs.by_appearance()
 
 
