@@ -11,7 +11,7 @@ from moundwatch.functions.numbers import nans_as_nulls
 from moundwatch.operators.groups import oversized_groups
 from moundwatch.operators.lookups import KeySet, broadcast_if_small, split_by_keys
 from moundwatch.plans.feature_table import labelled_features
-from moundwatch.schema import APPEARANCE, PITCH_KEY, REVISABLE_COLUMNS
+from moundwatch.schema import APPEARANCE, PITCH_KEY, REVISABLE_COLUMNS, USED_COLUMNS
 from moundwatch.session import concurrently, materialize
 from moundwatch.settings import FEATURE_DEFAULTS, FeatureSettings
 from moundwatch.sources.merging import MergeTable
@@ -111,12 +111,15 @@ def revised_features(
 
     Features never look beyond their appearance, so only appearances with a revised pitch are computed again.
     """
-    touched, rebuilt = _rebuild_touched(pitches, revisions, settings)
+    needed = [name for name in pitches.columns if name in USED_COLUMNS or name in features.columns]
+    touched, rebuilt = _rebuild_touched(pitches.select(*needed), revisions, settings)
     return touched.remove_from(features).unionByName(materialize(rebuilt.select(*features.columns)))
 
 
 def _rebuild_touched(pitches: DataFrame, revisions: DataFrame, settings: FeatureSettings) -> tuple[KeySet, DataFrame]:
     """The appearances that have a revised pitch, and their features and labels as corrected."""
     corrections = broadcast_if_small(fold_revisions(revisions))
-    touched = KeySet.of(pitches.join(corrections, list(PITCH_KEY), "semi"), APPEARANCE)
-    return touched, labelled_features(correct_pitches(touched.select_from(pitches), corrections), settings)
+    # Matching, correcting and numbering each read their input, so the appearances in question are picked out once.
+    named = materialize(KeySet.of(corrections, APPEARANCE).select_from(pitches))
+    touched = KeySet.of(named.join(corrections, list(PITCH_KEY), "semi"), APPEARANCE)
+    return touched, labelled_features(correct_pitches(touched.select_from(named), corrections), settings)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from moundwatch.features.appearances import distinct_pitches
 from moundwatch.functions.numbers import nans_as_nulls
 from moundwatch.operators.lookups import KeySet, literal_table, split_by_keys
-from moundwatch.plans.feature_table import labelled_features
-from moundwatch.plans.revisions import correct_pitches, fold_revisions, revised_features
-from moundwatch.schema import APPEARANCE, REVISION_COLUMNS
+from moundwatch.plans.feature_table import build_feature_table, labelled_features
+from moundwatch.plans.revisions import correct_pitches, fold_revisions, refresh_features, revised_features
+from moundwatch.schema import APPEARANCE, LABEL, REVISION_COLUMNS, ROW_KEY
 from moundwatch.session import BROADCAST_ROWS_SETTING, materialize
+from moundwatch.sources.merging import MergeTable
 from tests.building import appearance, frame, physical_plan, session_settings
 from tests.comparing import assert_same_rows
 
@@ -71,6 +72,39 @@ def test_revised_features_equal_a_full_rebuild_but_measure_only_touched_appearan
     assert_same_rows(revised, labelled_features(frame(spark, [*PITCHES[:29], REVISION, *PITCHES[30:]])))
 
 
+def test_a_refresh_reads_the_pitches_once(spark, tmp_path):
+    pitches, table, n_read = frame(spark, PITCHES), MergeTable(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    build_feature_table(pitches, table)
+    refresh_features(table, pitches.mapInArrow(counted, pitches.schema), frame(spark, [REVISION], REVISION_COLUMNS))
+    assert n_read.value == len(PITCHES)
+
+
+@pytest.mark.parametrize("matched", [True, False])
+def test_copies_null_keys_and_stray_revisions_touch_no_further_appearance(spark, tmp_path, matched):
+    odd = [PITCHES[0], PITCHES[40] | {"pitcher": None}]
+    strays = [REVISION | key for key in ({"game_pk": 2, "pitch_number": 9}, {"game_pk": 9}, odd[1])]
+    pitches, table = materialize(frame(spark, [*PITCHES, *odd])), MergeTable(spark, str(tmp_path))
+    revisions = frame(spark, [*strays, REVISION, REVISION] if matched else strays, REVISION_COLUMNS)
+    rebuilt = labelled_features(frame(spark, [*PITCHES[:29], REVISION, *PITCHES[30:]] if matched else PITCHES))
+    some = build_feature_table(pitches, table).select(*ROW_KEY, "home_team", "roll_hc_rate", LABEL)
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        assert_same_rows(revised_features(some, pitches, revisions), rebuilt.select(*some.columns))
+        refreshed = refresh_features(table, pitches, revisions)
+    assert_same_rows(refreshed, rebuilt.selectExpr("*", f"game_pk = 1 AND {matched} AS refreshed"))
+
+
+def test_without_revisions_the_features_stay_as_they_are(spark):
+    pitches = materialize(frame(spark, PITCHES))
+    features = materialize(labelled_features(pitches).select(*ROW_KEY, LABEL))
+    assert_same_rows(revised_features(features, pitches, frame(spark, [], REVISION_COLUMNS)), features)
+
+
 def test_keys_too_many_to_broadcast_shuffle_only_their_own_rows(spark, fixed_plans):
     pitches = materialize(frame(spark, PITCHES))
     with session_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
